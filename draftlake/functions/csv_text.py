@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_ANY_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\n]*+)'
 _WELL_QUOTED_FILE = rf"\A{_ANY_FIELD}(?:(?:,|\r?\n){_ANY_FIELD})*+\z"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_FIELD_AND_COMMA = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -32,20 +32,19 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one well-quoted record, still in their quotes."""
+    """The fields of one well-quoted record, without their outer quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's value: outer quotes removed and doubled quotes halved."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The value of one of `split_fields`: doubled quotes become single ones."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(record: Column) -> Column:
     """The column names in a header record."""
-    return F.transform(split_fields(record), unquote)
+    return F.transform(split_fields(record), unescape)
 
 
 def is_boolean(value: Column) -> Column:

@@ -1,5 +1,6 @@
 """Expressions over teams, which are arrays of five champion indexes."""
 
+import json
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -35,16 +36,34 @@ def team_key(blue: Column | str, red: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array(lineup_key(blue), lineup_key(red))), "/")
 
 
-def subsets(members: str, sizes: Iterable[int]) -> Column:
-    """The subsets of the given sizes of the sorted set in column `members`.
+def subset_places(members: str, sizes: Iterable[int]) -> Column:
+    """Every way to choose some of a set's places, as arrays; explode it to list the subsets.
 
-    The set holds at most one team, so there are never more than 32 subsets. They are spelled
-    out per set size because, unlike lambda functions, that keeps the stage in generated code.
+    The set in column `members` holds at most one team, so there are never more than 32. They
+    come from a constant table, which keeps the generated code small enough to be compiled.
     """
     sizes = tuple(sizes)
-    branches = []
-    for held in range(TEAM_SIZE, min(sizes) - 1, -1):
-        elements = [f"`{members}`[{place}]" for place in range(held)]
-        chosen = [", ".join(some) for size in sizes for some in combinations(elements, size)]
-        branches.append(f"WHEN {held} THEN array({', '.join(f'array({c})' for c in chosen)})")
-    return F.expr(f"CASE size(`{members}`) {' '.join(branches)} END")
+    by_set_size = [
+        [places for size in sizes for places in combinations(range(held), size)]
+        for held in range(TEAM_SIZE + 1)
+    ]
+    table = json.dumps(by_set_size).replace("[", "array(").replace("]", ")")
+    return F.expr(f"get({table}, size({members}))")
+
+
+def subset(members: str, places: str, size: int) -> Column:
+    """The `size` members at the given places."""
+    return F.expr(f"array({', '.join(f'{members}[{places}[{at}]]' for at in range(size))})")
+
+
+def set_code(members: str, places: str | None = None) -> Column:
+    """A sorted set of numbers from 1 to 4095, or its members at `places`, as one bigint.
+
+    Codes are much cheaper than arrays to join and group by. A set larger than a team has none.
+    """
+    chosen = [f"get({places}, {at})" if places else at for at in range(TEAM_SIZE)]
+    digits = [
+        f"shiftleft(coalesce(get({members}, {place}), 0L), {12 * at})"
+        for at, place in enumerate(chosen)
+    ]
+    return F.expr(f"if(size({members}) <= {TEAM_SIZE}, {' | '.join(digits)}, NULL)")

@@ -33,12 +33,23 @@ class ChampionIndex:
 
     def contains_sql(self, value: str) -> str:
         """SQL that tells whether the expression `value` is a known code."""
-        if not len(self):
-            return "false"
-        first, last = int(self.codes[0]), int(self.codes[-1])
-        if last - first + 1 == len(self):
-            return f"{value} >= {first} AND {value} <= {last}"
-        return f"{value} IN ({', '.join(map(str, self.codes))})"
+        if self._has_no_gaps:
+            return f"{value} >= {self.codes[0]} AND {value} <= {self.codes[-1]}"
+        return f"{value} IN ({self._listed})" if len(self) else "false"
+
+    def number_sql(self, value: str) -> str:
+        """SQL for the 1-based place of the known code in the expression `value`."""
+        if self._has_no_gaps:
+            return f"int({value} - ({self.codes[0]}) + 1)"
+        return f"int(array_position(array({self._listed}), {value}))"
+
+    @property
+    def _has_no_gaps(self) -> bool:
+        return len(self) > 0 and int(self.codes[-1]) - int(self.codes[0]) + 1 == len(self)
+
+    @property
+    def _listed(self) -> str:
+        return ", ".join(f"{code}L" for code in self.codes)
 
 
 def read_vectors(table: DataFrame, column: str) -> tuple[ChampionIndex, np.ndarray]:

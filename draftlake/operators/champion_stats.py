@@ -36,7 +36,7 @@ def champion_tallies(games: DataFrame, *by: str) -> DataFrame:
         .groupBy(*by, "champion_idx")
         .agg(
             F.count_if(is_pick).alias("picks"),
-            F.count_if(is_pick & seat_won(seat)).alias("wins"),
+            F.count_if(is_pick & seat_won("seat")).alias("wins"),
             F.count_if(is_pick & is_first_mention).alias("games_picked"),
             F.count_if(~is_pick).alias("games_banned"),
             F.count_if(is_first_mention).alias("games_present"),

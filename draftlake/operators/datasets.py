@@ -19,6 +19,7 @@ from draftlake.operators.games import GAME_KEY
 from draftlake.operators.picks import stack
 from draftlake.operators.quality import require_none
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.plans.workspace import materialize
 from draftlake.sources.store import Store
 
 TEST_PERCENT = 20
@@ -48,11 +49,10 @@ def split_exactly(matches: DataFrame, seed: int, test_percent: int = TEST_PERCEN
     """
     if not 0 <= test_percent <= 100:
         raise ValueError("test_percent must be from 0 to 100")
-    examples = matches.select(*GAME_KEY, "league", *EXAMPLE_COLUMNS)
-    shuffled = with_shuffle_rank(examples, GAME_KEY, seed)
-    test_size = test_percent * shuffled.count() // 100
+    examples = materialize(matches.select(*GAME_KEY, "league", *EXAMPLE_COLUMNS))
+    test_size = test_percent * examples.count() // 100
     split = F.when(F.col("shuffle_rank") <= test_size, "test").otherwise("train")
-    return shuffled.withColumn("split", split)
+    return with_shuffle_rank(examples, GAME_KEY, seed).withColumn("split", split)
 
 
 def save_dataset(

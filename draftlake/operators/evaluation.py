@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.functions.scores import log_loss, predicted_label, win_probability
-from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, as_set, subsets
+from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, as_set, subset_places
 from draftlake.models.arrays import from_matrix, to_matrix
 from draftlake.models.base import WinModel
 from draftlake.models.synergy import SynergyModel
@@ -145,8 +145,8 @@ def pair_expectations(examples: DataFrame, model: SynergyModel) -> DataFrame:
     return (
         teams_of(examples.withColumn("blue_chance", win_probability(model.logit())), "blue_chance")
         .withColumn("team", as_set("team"))
-        .withColumn("pair", F.explode(subsets("team", [2])))
-        .groupBy(F.col("pair")[0].alias("champion_a"), F.col("pair")[1].alias("champion_b"))
+        .withColumn("places", F.explode(subset_places("team", [2])))
+        .groupBy(F.expr("team[places[0]] AS champion_a"), F.expr("team[places[1]] AS champion_b"))
         .agg(
             F.count("*").alias("teams"),
             (F.count_if("won") / F.count("*")).alias("observed_rate"),
@@ -161,7 +161,7 @@ def results_by_advice_rank(examples: DataFrame, model: SynergyModel) -> DataFram
     return (
         examples.withColumn("ranks", _advice_ranks(model))
         .select("split", "result_binary", F.posexplode_outer("ranks").alias("seat", "advice_rank"))
-        .withColumn("won", seat_won(F.col("seat")))
+        .withColumn("won", seat_won("seat"))
         .groupBy("split", "advice_rank")
         .agg(*picks_and_wins())
         .select("*", win_rate())

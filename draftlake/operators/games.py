@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.functions.dates import utc_day
 from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, side_name
-from draftlake.operators.picks import names_blue_winner
-from draftlake.plans.ranking import top_per_group
 
 GAME_KEY = ("source", "gameid")
 MATCH_COLUMNS = ("league", "result", "blue_champions", "red_champions", "result_binary")
@@ -16,39 +14,38 @@ POSITIONS = ("top", "jng", "mid", "bot", "sup")
 
 
 def game_tallies() -> list[Column]:
-    """The fixed-size aggregates from which `game_fault` judges a game."""
+    """The counts by which `game_fault` judges a game."""
     return [
-        F.count("*").alias("game_rows"),
-        F.count_if("is_blue").alias("blue_rows"),
-        F.count_if(~F.col("is_blue")).alias("red_rows"),
-        F.count_if(F.col("champion_idx").isNull()).alias("unknown_picks"),
-        F.count_if(names_blue_winner()).alias("rows_naming_blue"),
-        F.count_if(~names_blue_winner()).alias("rows_naming_red"),
-        F.min("league").alias("league"),
-        F.max("league").alias("last_league"),
+        F.expr("count(*) AS game_rows"),
+        F.expr("count_if(is_blue) AS blue_rows"),
+        F.expr("count_if(NOT is_blue) AS red_rows"),
+        F.expr("count_if(champion_idx IS NULL) AS unknown_picks"),
+        F.expr("count_if(won = is_blue) AS rows_naming_blue"),
+        F.expr("count_if(won != is_blue) AS rows_naming_red"),
     ]
 
 
 def game_fault() -> Column:
-    """The first rule that a tallied game breaks; null if it is valid."""
-    return (
-        F.when(F.col("game_rows") != GAME_SIZE, "row_count")
-        .when(F.least("blue_rows", "red_rows") != TEAM_SIZE, "sides")
-        .when(F.col("league") != F.col("last_league"), "league")
-        .when(F.col("unknown_picks") > 0, "champion")
-        .when(F.greatest("rows_naming_blue", "rows_naming_red") != GAME_SIZE, "winner")
+    """The first rule that a game breaks, from its tallies and `mixed_leagues`; null if none."""
+    return F.expr(
+        f"""CASE
+            WHEN game_rows != {GAME_SIZE} THEN 'row_count'
+            WHEN least(blue_rows, red_rows) != {TEAM_SIZE} THEN 'sides'
+            WHEN mixed_leagues THEN 'league'
+            WHEN unknown_picks > 0 THEN 'champion'
+            WHEN greatest(rows_naming_blue, rows_naming_red) != {GAME_SIZE} THEN 'winner'
+        END"""
     )
 
 
-def match_columns(champions: Column) -> list[Column]:
-    """`MATCH_COLUMNS` of a valid tallied game, given its ten champions with Blue's first."""
-    blue_won = F.col("rows_naming_blue") > 0
+def match_columns() -> list[Column]:
+    """`MATCH_COLUMNS` of a valid game, from its tallies, `league` and ten `champions` by seat."""
     return [
         F.col("league"),
-        side_name(blue_won).alias("result"),
-        F.slice(champions, 1, TEAM_SIZE).alias("blue_champions"),
-        F.slice(champions, TEAM_SIZE + 1, TEAM_SIZE).alias("red_champions"),
-        blue_won.cast("int").alias("result_binary"),
+        F.expr("if(rows_naming_blue > 0, 'Blue', 'Red') AS result"),
+        F.expr(f"slice(champions, 1, {TEAM_SIZE}) AS blue_champions"),
+        F.expr(f"slice(champions, {TEAM_SIZE + 1}, {TEAM_SIZE}) AS red_champions"),
+        F.expr("int(rows_naming_blue > 0) AS result_binary"),
     ]
 
 
@@ -57,53 +54,51 @@ def valid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Rows that differ in the `within` columns, such as a file or a fetch, are never combined.
     """
-    return _fold(picks, [*within, *GAME_KEY], {}, {})
+    return _fold(picks, [*within, *GAME_KEY], {})
 
 
 def detailed_games(picks: DataFrame) -> DataFrame:
     """`valid_games` with the details that statistics need.
 
-    `positions`, `player_ids` and, if bans were encoded, `bans` hold ten values, Blue's first.
+    `position_codes`, `player_ids` and, if bans were encoded, `bans` hold a value per seat.
     `played_day`, `patch` and `tier` come from the game's first row. Each detail is an aggregate
     of its own, so the ones a query leaves unused are pruned down to the scan.
     """
-    position = F.col("position")
-    per_pick = {
-        "positions": F.when(position.isin(*POSITIONS), position),
-        "player_ids": F.col("player_id"),
+    codes = " ".join(f"WHEN '{name}' THEN {code}" for code, name in enumerate(POSITIONS))
+    derived = {"position": F.expr(f"CASE position {codes} END"), "played_day": utc_day("played_at")}
+    details = {
+        "position_codes": _by_seat("position"),
+        "player_ids": _by_seat("player_id"),
+        **{name: f"min_by({name}, line_no)" for name in ("played_day", "patch", "tier")},
     }
     if "ban_idx" in picks.columns:
-        per_pick["bans"] = F.col("ban_idx")
-    per_game = {"played_day": utc_day("played_at"), "patch": F.col("patch"), "tier": F.col("tier")}
-    return _fold(picks, GAME_KEY, per_pick, per_game)
+        details["bans"] = _by_seat("ban_idx")
+    return _fold(picks.withColumns(derived), GAME_KEY, details)
 
 
 def invalid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Every game that `valid_games` leaves out, with its row counts and the reason."""
+    """Every game that `valid_games` leaves out, with its full row counts and the reason."""
     key = [*within, *GAME_KEY]
     counts = ["game_rows", "blue_rows", "red_rows", "unknown_picks"]
     return (
         picks.groupBy(*key)
-        .agg(*game_tallies())
+        .agg(*game_tallies(), F.expr("min(league) != max(league) AS mixed_leagues"))
         .select(*key, *counts, game_fault().alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .where("reason IS NOT NULL")
     )
 
 
 def teams_of(games: DataFrame, *keep: str) -> DataFrame:
     """Two rows per game or example: `side`, its `team`, its `opponents` and whether it `won`."""
-
-    def team(side: str, own: str, other: str, winning_label: int) -> Column:
-        return F.struct(
-            F.lit(side).alias("side"),
-            F.col(own).alias("team"),
-            F.col(other).alias("opponents"),
-            (F.col("result_binary") == winning_label).alias("won"),
-        )
-
-    blue = team("Blue", "blue_champions", "red_champions", 1)
-    red = team("Red", "red_champions", "blue_champions", 0)
-    return games.select(*keep, F.inline(F.array(blue, red)))
+    return games.selectExpr(
+        *keep,
+        """inline(array(
+            ('Blue' AS side, blue_champions AS team, red_champions AS opponents,
+             result_binary = 1 AS won),
+            ('Red' AS side, red_champions AS team, blue_champions AS opponents,
+             result_binary = 0 AS won)
+        ))""",
+    )
 
 
 def all_champions() -> Column:
@@ -111,52 +106,64 @@ def all_champions() -> Column:
     return F.concat("blue_champions", "red_champions")
 
 
-def seat_won(seat: Column) -> Column:
-    """Whether the side of the given 0-based seat won."""
-    return (seat < TEAM_SIZE) == (F.col("result_binary") == 1)
+def seat_won(seat: str) -> Column:
+    """Whether the side of the 0-based seat in the named column won."""
+    return F.expr(f"({seat} < {TEAM_SIZE}) = (result_binary = 1)")
+
+
+def position_name(code: Column) -> Column:
+    """The position that one of a game's `position_codes` stands for."""
+    return F.get(F.lit(list(POSITIONS)), code)
 
 
 def picks_of(games: DataFrame) -> DataFrame:
     """Ten rows per detailed game, one for each pick."""
     seat = F.col("seat")
-    bans = [F.get("bans", seat).alias("ban_idx")] if "bans" in games.columns else []
+    bans = [F.expr("bans[seat] AS ban_idx")] if "bans" in games.columns else []
     return games.select("*", F.posexplode(all_champions()).alias("seat", "champion_idx")).select(
         *GAME_KEY,
         side_name(seat < TEAM_SIZE).alias("side"),
         (seat % TEAM_SIZE + 1).alias("slot"),
         "champion_idx",
-        seat_won(seat).alias("won"),
-        F.get("positions", seat).alias("position"),
+        seat_won("seat").alias("won"),
+        position_name(F.expr("position_codes[seat]")).alias("position"),
         *bans,
-        F.get("player_ids", seat).alias("player_id"),
+        F.expr("player_ids[seat] AS player_id"),
         "played_day",
         "patch",
         "tier",
     )
 
 
-def _fold(
-    picks: DataFrame, key: Sequence[str], per_pick: dict[str, Column], per_game: dict[str, Column]
-) -> DataFrame:
-    """Keep the valid games, with a list of each `per_pick` value and the first `per_game` one.
+def _by_seat(column: str) -> str:
+    seats = [f"max(if(seat = {seat}, {column}, NULL))" for seat in range(1, GAME_SIZE + 1)]
+    return f"array({', '.join(seats)})"
 
-    An eleventh row already proves a game invalid, so later ones can't change the result and
-    stay on the map side. An id shared by millions of rows thus costs no more than any other.
-    """
-    details = {**per_pick, **per_game}
-    seat_order = [F.desc("is_blue"), "line_no"]
-    seated = top_per_group(picks.withColumns(details), key, seat_order, GAME_SIZE + 1, "seat")
 
-    def by_seat(name: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("seat", name)))[name].alias(name)
+def _fold(picks: DataFrame, key: Sequence[str], details: dict[str, str]) -> DataFrame:
+    """Seat each game's rows, Blue's first, and keep the valid games with the `details` aggregates.
 
+    An eleventh row already proves a game invalid, so later ones can't change the result, and
+    Spark applies the filter on `seat` before the shuffle too. An id shared by millions of rows
+    thus costs no more than any other. This is the only shuffle, and a game's state has a fixed
+    size. The leading hash lets the sorts tell games apart without comparing their ids.
+    """
+    game = ["_game_hash", *key]
+    seating = Window.partitionBy(*game).orderBy(F.desc("is_blue"), "line_no")
+    # The early filter is only applied while every window frame ends at the current row.
+    first_league = F.first("league").over(seating.rowsBetween(Window.unboundedPreceding, 0))
+    aggregates = {
+        "league": "max(league)",
+        "mixed_leagues": "bool_or(league != first_league)",
+        "champions": _by_seat("champion_idx"),
+        **details,
+    }
     return (
-        seated.groupBy(*key)
-        .agg(
-            *game_tallies(),
-            *[by_seat(name) for name in ("champion_idx", *per_pick)],
-            *[F.min_by(name, "line_no").alias(name) for name in per_game],
-        )
+        picks.withColumn("_game_hash", F.hash(*key))
+        .withColumns({"seat": F.row_number().over(seating), "first_league": first_league})
+        .where(f"seat <= {GAME_SIZE + 1}")
+        .groupBy(*game)
+        .agg(*game_tallies(), *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
         .where(game_fault().isNull())
-        .select(*key, *match_columns(F.col("champion_idx")), *details)
+        .select(*key, *match_columns(), *details)
     )

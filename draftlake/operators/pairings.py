@@ -7,9 +7,9 @@ counted in the same stage. Only the counts are shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE, as_set, lineup_key, subsets
+from draftlake.functions.teams import TEAM_SIZE, as_set, lineup_key, subset, subset_places
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
-from draftlake.operators.games import all_champions, seat_won, teams_of
+from draftlake.operators.games import all_champions, position_name, seat_won, teams_of
 from draftlake.operators.picks import stack
 from draftlake.plans.ranking import top_per_group
 from draftlake.plans.sizing import broadcast_if_small
@@ -23,14 +23,14 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def best_counters(games: DataFrame, min_meetings: int = 20, places: int = 5) -> DataFrame:
     """The champions with the best winning records against each champion in the same position."""
-    position = F.get("positions", F.col("blue_slot"))
-    opposite = F.get("positions", F.col("red_slot") + TEAM_SIZE)
+    position = F.get("position_codes", F.col("blue_slot"))
+    opposite = F.get("position_codes", F.col("red_slot") + TEAM_SIZE)
     lane_meetings = _meetings(games).where(position == opposite).withColumn("position", position)
     counters = (
         _records(lane_meetings, "position")
         .where((F.col("meetings") >= min_meetings) & (2 * F.col("wins") > F.col("meetings")))
         .select(
-            "position",
+            position_name(F.col("position")).alias("position"),
             F.col("opponent_idx").alias("champion_idx"),
             F.col("champion_idx").alias("counter_idx"),
             "meetings",
@@ -59,7 +59,7 @@ def most_helpful_bans(games: DataFrame, min_picks: int = 20, places: int = 3) ->
     helpful = (
         games.withColumn("ban_idx", F.explode(bans))
         .select("*", F.posexplode(all_champions()).alias("seat", "champion_idx"))
-        .withColumn("won", seat_won(F.col("seat")))
+        .withColumn("won", seat_won("seat"))
         .groupBy("champion_idx", "ban_idx")
         .agg(*picks_and_wins())
         .select(
@@ -90,8 +90,11 @@ def pair_lift(games: DataFrame) -> DataFrame:
     return (
         teams_of(games)
         .withColumn("team", as_set("team"))
-        .select("won", F.explode(subsets("team", [1, 2])).alias("pair"))
-        .groupBy(F.array_min("pair").alias("champion_a"), F.array_max("pair").alias("champion_b"))
+        .withColumn("places", F.explode(subset_places("team", [1, 2])))
+        .groupBy(
+            F.expr("team[array_min(places)] AS champion_a"),
+            F.expr("team[array_max(places)] AS champion_b"),
+        )
         .agg(F.count("*").alias("teams"), F.count_if("won").alias("wins"))
         .select("*", win_rate("teams"))
         .withColumn("expected_rate", (own_rate("champion_a") + own_rate("champion_b")) / 2)
@@ -116,7 +119,8 @@ def frequent_cores(games: DataFrame, min_teams: int = 5, one_in: int = 1000) ->
     is_frequent = (F.col("teams") >= min_teams) & (F.col("teams") * one_in >= all_teams)
     levels = []
     for size in range(2, TEAM_SIZE + 1):
-        candidates = lineups.withColumn("core", F.explode(subsets("team", [size])))
+        listed = lineups.withColumn("places", F.explode(subset_places("team", [size])))
+        candidates = listed.withColumn("core", subset("team", "places", size))
         if levels:
             smaller = broadcast_if_small(levels[-1].select(F.col("core").alias("smaller")))
             for start in (1, 2):

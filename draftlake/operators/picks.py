@@ -6,7 +6,6 @@ on neither side), `won` and `champion`. The feed's other columns pass through.
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +19,16 @@ LADDER_LEAGUE = "KRChallenger"
 
 def is_complete_pro_row() -> Column:
     """Whether a raw tournament row has all six needed values. Team summary rows don't."""
-    filled = [
-        F.col(field.name).isNotNull() if field.parse else F.col(field.name) != ""
-        for field in PRO_FIELDS
-    ]
-    return reduce(and_, filled)
+    filled = [field.name + (" IS NOT NULL" if field.parse else " != ''") for field in PRO_FIELDS]
+    return F.expr(" AND ".join(filled))
 
 
 def standard_pro_picks(raw: DataFrame) -> DataFrame:
     """The complete tournament rows. A result other than 1 is a loss."""
-    side = F.col("side")
     columns = {
         "source": F.lit(PRO),
-        "is_blue": F.when(side.isin("Blue", "Red"), side == "Blue"),
-        "won": F.col("result") == 1,
+        "is_blue": F.expr("CASE side WHEN 'Blue' THEN true WHEN 'Red' THEN false END"),
+        "won": F.expr("result = 1"),
     }
     return raw.where(is_complete_pro_row()).withColumns(columns).drop("side", "result")
 
@@ -54,8 +49,3 @@ def standard_ladder_picks(
 def stack(*sources: DataFrame) -> DataFrame:
     """All rows of all sources; a column that a source lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
-
-
-def names_blue_winner() -> Column:
-    """Whether a standard pick says that Blue won; null without a side or a result."""
-    return F.col("won") == F.col("is_blue")

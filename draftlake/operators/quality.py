@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from draftlake.errors import DataQualityError
 from draftlake.functions.teams import GAME_SIZE, side_name
 from draftlake.operators.games import GAME_KEY
-from draftlake.operators.picks import is_complete_pro_row, names_blue_winner
+from draftlake.operators.picks import is_complete_pro_row
 
 OFFENDERS_SHOWN = 3
 
@@ -43,9 +43,9 @@ def disputed_winners(picks: DataFrame, strict: bool = False) -> DataFrame:
     """The games whose sides don't name one and the same winner, with what each side says."""
 
     def says(on_side: Column) -> Column:
-        claim = F.when(on_side, names_blue_winner())
-        agreed = F.coalesce(side_name(F.bool_and(claim)), F.lit("none"))
-        return F.when(F.bool_and(claim) != F.bool_or(claim), "both").otherwise(agreed)
+        blue_won = F.when(on_side, F.col("won") == F.col("is_blue"))
+        agreed = F.coalesce(side_name(F.bool_and(blue_won)), F.lit("none"))
+        return F.when(F.bool_and(blue_won) != F.bool_or(blue_won), "both").otherwise(agreed)
 
     blue_says, red_says = F.col("blue_says"), F.col("red_says")
     disputed = (

@@ -2,23 +2,23 @@
 
 Requests and games both grow, so they are never joined to each other. The games are reduced to
 running totals or to counts per distinct question, and each request then fetches its answer by
-key. Those last joins have one row per key on the answer side, so if a question is very popular,
-adaptive execution can split its requests over many tasks.
+key, through a join that spreads the requests for a popular question over many tasks.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.functions.dates import utc_day
-from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, as_set, subsets
+from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, as_set, set_code, subset_places
 from draftlake.models.arrays import from_matrix, from_ragged, to_matrix
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.advice import draft_states
 from draftlake.operators.champion_stats import champion_tallies, picks_and_wins, win_rate
 from draftlake.operators.games import picks_of, teams_of
-from draftlake.plans.sizing import broadcast_if_small
+from draftlake.plans.joins import lookup_join
+from draftlake.plans.sizing import fits_broadcast
 from draftlake.plans.workspace import materialize
 
 # Day numbers outside the range of dates. Undated games sort after every date, so that only a
@@ -27,6 +27,9 @@ BEFORE_ALL_DATES = -(2**32)
 AFTER_ALL_DATES = 2**32
 UNDATED = AFTER_ALL_DATES + 1
 
+# The `set_code` of the empty set.
+NO_RIVALS = 0
+
 
 def personal_picks(
     requests: DataFrame, games: DataFrame, index: ChampionIndex, places: int = 3
@@ -46,9 +49,11 @@ def personal_picks(
             F.sort_array(F.collect_list(entry), asc=False).alias("ranking")
         )
     )
-    available = F.filter("ranking", lambda one: ~F.array_contains("taken", one["champion_idx"]))
+    # Even if every taken champion leads the ranking, the answer lies within this many entries.
+    enough = F.slice("ranking", 1, F.size("taken") + places)
+    available = F.filter(enough, lambda one: ~F.array_contains("taken", one["champion_idx"]))
     return (
-        states.join(rankings, ["player_id", "day"])
+        lookup_join(states, rankings, ["player_id", "day"], spread_by="request_id")
         .select("request_id", F.posexplode(F.slice(available, 1, places)))
         .withColumn("place", F.col("pos") + 1)
         .select("request_id", "place", "col.champion_idx", "col.picks", "col.wins", "col.score")
@@ -96,7 +101,7 @@ def most_played_under_filters(
         .select(*period, leaders("earlier", "later").alias("leaders"))
     )
     return (
-        asked.join(answers, period)
+        lookup_join(asked, answers, period, spread_by="request_id")
         .select("request_id", F.posexplode("leaders"))
         .select("request_id", (F.col("pos") + 1).alias("place"), "col.*")
         .select("request_id", "place", "champion_idx", "games", "picks", win_rate())
@@ -109,34 +114,57 @@ def lineup_records(requests: DataFrame, games: DataFrame, index: ChampionIndex)
     Containment becomes equality: each team is listed under those of its 26 subsets that someone
     asked about, and its opponents are cut down to the champions asked about with that subset.
     """
-    states = materialize(draft_states(requests, index).where(F.size("allies") >= 2).drop("taken"))
-    asked_allies = materialize(
-        states.select("allies", F.explode_outer("enemies").alias("enemy"))
-        .groupBy("allies")
-        .agg(F.collect_set("enemy").alias("asked_enemies"))
+    numbers = {
+        name: F.expr(f"transform({name}, idx -> {index.number_sql('idx')})")
+        for name in ("allies", "enemies")
+    }
+    states = materialize(
+        draft_states(requests, index)
+        .where(F.size("allies") >= 2)
+        .withColumns(numbers)
+        .withColumns({"core": set_code("allies"), "rivals": set_code("enemies")})
+        .drop("allies", "taken")
     )
-    either_question = F.explode(F.array("enemies", F.array())).alias("enemies")
-    questions = materialize(states.select("allies", either_question).distinct())
-    answers = materialize(
-        teams_of(games)
-        .withColumns({"team": as_set("team"), "opponents": as_set("opponents")})
-        .withColumn("allies", F.explode(subsets("team", range(2, TEAM_SIZE + 1))))
-        .join(broadcast_if_small(asked_allies), "allies")
-        .withColumn("met", F.filter("opponents", lambda idx: F.array_contains("asked_enemies", idx)))
-        .groupBy("allies", "met")
-        .agg(F.count("*").alias("teams"), F.count_if("won").alias("wins"))
-        .withColumn("enemies", F.explode(subsets("met", range(TEAM_SIZE + 1))))
-        .join(broadcast_if_small(questions), ["allies", "enemies"], "left_semi")
-        .groupBy("allies", "enemies")
-        .agg(F.sum("teams").alias("teams"), F.sum("wins").alias("wins"))
+    answers = materialize(_count_lineups(states, games, index))
+    overall = answers.where(F.col("rivals") == NO_RIVALS).drop("rivals")
+    against = answers.toDF("core", "rivals", "faced", "faced_wins")
+    answered = lookup_join(states, overall, ["core"], spread_by="request_id", how="left")
+    answered = lookup_join(answered, against, ["core", "rivals"], spread_by="request_id", how="left")
+    return answered.select("request_id", "teams", "wins", "faced", "faced_wins").fillna(0)
+
+
+def _count_lineups(states: DataFrame, games: DataFrame, index: ChampionIndex) -> DataFrame:
+    """Teams and wins for each `core` in `states`, against its `rivals` and against anyone."""
+
+    def numbered(team: str) -> Column:
+        slots = [index.number_sql(f"{team}[{slot}]") for slot in range(TEAM_SIZE)]
+        return as_set(F.expr(f"array({', '.join(slots)})")).alias(team)
+
+    teams = materialize(
+        teams_of(games, "gameid").select("gameid", "won", numbered("team"), numbered("opponents"))
     )
-    overall = answers.where(F.size("enemies") == 0).drop("enemies")
-    against = answers.toDF("allies", "enemies", "faced", "faced_wins")
-    return (
-        states.join(overall, "allies", "left")
-        .join(against, ["allies", "enemies"], "left")
-        .select("request_id", "teams", "wins", "faced", "faced_wins")
-        .fillna(0)
+    asked_cores = materialize(
+        states.select("core", F.explode_outer("enemies").alias("enemy"))
+        .groupBy("core")
+        .agg(F.collect_set("enemy").alias("asked"))
+    )
+    places = F.explode(subset_places("team", range(2, TEAM_SIZE + 1)))
+    listed = teams.withColumn("places", places).withColumn("core", set_code("team", "places"))
+    opponents = [f"get(opponents, {slot})" for slot in range(TEAM_SIZE)]
+    if_asked = ", ".join(f"if(array_contains(asked, {one}), {one}, 0)" for one in opponents)
+    meetings = (
+        lookup_join(listed, asked_cores, ["core"], spread_by="gameid")
+        .withColumn("met", F.expr(f"array_remove(array({if_asked}), 0)"))
+        .withColumn("places", F.explode(subset_places("met", range(TEAM_SIZE + 1))))
+        .withColumn("rivals", set_code("met", "places"))
+    )
+    either_way = F.explode(F.array("rivals", F.lit(NO_RIVALS))).alias("rivals")
+    questions = materialize(states.select("core", either_way).distinct())
+    # Only a saving: counts that nobody asked for are never looked up.
+    if fits_broadcast(questions):
+        meetings = meetings.join(F.broadcast(questions), ["core", "rivals"], "left_semi")
+    return meetings.groupBy("core", "rivals").agg(
+        F.count("*").alias("teams"), F.count_if("won").alias("wins")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlake.functions.dates import month_start, utc_day
-from draftlake.functions.teams import as_set, lineup_key, matchup_id, subsets
+from draftlake.functions.teams import as_set, lineup_key, matchup_id, subset, subset_places
 from draftlake.operators.games import teams_of
 from draftlake.operators.matchups import ALL_SOURCES
 from draftlake.operators.vocabulary import Vocabulary
@@ -81,12 +81,12 @@ def popular_trios(games: DataFrame, min_share: float = 0.004) -> DataFrame:
     return (
         teams_of(games)
         .withColumn("team", as_set("team"))
-        .select(F.posexplode_outer(subsets("team", [3])).alias("place", "trio"))
-        .withColumn("trio", lineup_key("trio"))
+        .select("team", F.posexplode_outer(subset_places("team", [3])).alias("number", "places"))
+        .withColumn("trio", F.when(F.col("number") >= 0, lineup_key(subset("team", "places", 3))))
         .withColumn("merger", F.floor(F.spark_partition_id() / SUMMARIES_PER_MERGE))
         .groupBy("merger")
         .agg(
-            F.count_if(F.zeroifnull("place") == 0).alias("teams"),
+            F.count_if(F.zeroifnull("number") == 0).alias("teams"),
             F.expr(f"approx_top_k_accumulate(trio, {tracked})").alias("summary"),
         )
         .agg(

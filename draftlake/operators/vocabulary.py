@@ -8,8 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlake.plans.joins import salted_join
 from draftlake.plans.ranking import with_row_number
-from draftlake.plans.sizing import broadcast_if_small
+from draftlake.plans.sizing import broadcast_if_small, fits_broadcast
 from draftlake.plans.workspace import materialize
 from draftlake.sources.feeds import PRO
 
@@ -28,16 +29,12 @@ class Vocabulary:
 
         Names are compared exactly. Aliases are applied once, and not to the source 'pro'.
         """
-        listed_name = F.col(name)
         if self.aliases is not None:
-            spelling = F.when(F.col("source") != PRO, F.col(name))
-            picks = picks.join(self._alias_lookup, spelling == F.col("_spelling"), "left")
-            listed_name = F.coalesce("_stands_for", name)
-        return (
-            picks.join(self._index_lookup, listed_name == F.col("_listed_name"), "left")
-            .withColumnRenamed("_listed_idx", into)
-            .drop("_spelling", "_stands_for", "_listed_name")
-        )
+            aliases = self.aliases.selectExpr("spelling AS _name", "champion AS _stands_for")
+            picks = self._look_up(picks, f"if(source = '{PRO}', NULL, {name})", aliases)
+            name = f"coalesce(_stands_for, {name})"
+        indexes = self.champions.selectExpr("champion AS _name", f"champion_idx AS {into}")
+        return self._look_up(picks, name, indexes).drop("_stands_for")
 
     def spellings(self) -> DataFrame:
         """Every known `spelling`, with the `champion` and `champion_idx` it stands for."""
@@ -47,14 +44,17 @@ class Vocabulary:
         return own.unionByName(self.aliases.join(self.champions, "champion"))
 
     @cached_property
-    def _index_lookup(self) -> DataFrame:
-        listed = self.champions.select("champion", "champion_idx")
-        return broadcast_if_small(listed.toDF("_listed_name", "_listed_idx"))
+    def _is_small(self) -> bool:
+        return fits_broadcast(*[t for t in (self.champions, self.aliases) if t is not None])
 
-    @cached_property
-    def _alias_lookup(self) -> DataFrame:
-        aliases = self.aliases.select("spelling", "champion")
-        return broadcast_if_small(aliases.toDF("_spelling", "_stands_for"))
+    def _look_up(self, picks: DataFrame, name_sql: str, table: DataFrame) -> DataFrame:
+        """Add the other columns of the row of `table` whose `_name` is the given expression."""
+        if self._is_small:
+            joined = picks.join(F.broadcast(table), F.expr(f"_name = {name_sql}"), "left")
+        else:
+            named = picks.withColumn("_name", F.expr(name_sql))
+            joined = salted_join(named, table, ["_name"], spread_by="line_no", how="left")
+        return joined.drop("_name")
 
 
 def listed_vocabulary(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -74,9 +74,9 @@ def observed_vocabulary(picks: DataFrame) -> DataFrame:
 
 def unknown_names(pro_raw: DataFrame, ladder_raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The picked names that can't be encoded, with the rows and games that each affects."""
-    columns = ("champion", "played_at")
-    picks = pro_raw.select(F.lit(PRO).alias("source"), "gameid", *columns).unionByName(
-        ladder_raw.select(F.lit("ladder").alias("source"), F.col("matchid").alias("gameid"), *columns)
+    columns = ("line_no", "champion", "played_at")
+    picks = pro_raw.selectExpr(f"'{PRO}' AS source", "gameid", *columns).unionByName(
+        ladder_raw.selectExpr("'ladder' AS source", "matchid AS gameid", *columns)
     )
     return (
         vocabulary.encode(picks.where(F.col("champion").isNotNull()))

@@ -1,13 +1,17 @@
 """Ranking that never sends a whole group to one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.plans.sizing import broadcast_if_small
+from draftlake.plans.sizing import collect_bounded
 from draftlake.plans.workspace import materialize
 
+MAX_SPANS = 1_000_000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -32,7 +36,8 @@ def with_row_number(
 
     A window would sort each group in one task. Here the rows are range-partitioned, so a group
     spreads over as many tasks as its size calls for, and a row's number is its place in its
-    partition plus the group's rows in the partitions before.
+    partition plus the group's rows in the partitions before. That takes one count per span (a
+    group's rows in one partition), so this suits a few large groups; use a window for many.
     """
     keys = [*by, *order]
     placed = materialize(
@@ -41,12 +46,19 @@ def with_row_number(
         .withColumn("_span", F.struct(F.spark_partition_id().alias("_partition"), *by))
         .withColumn("_sequence", F.monotonically_increasing_id())
     )
-    spans = placed.groupBy("_span").agg(
-        F.count("*").alias("rows"), F.max("_sequence").alias("last")
-    )
-    # A group has at most one span per partition, so this window is small whatever the data.
-    so_far = Window.partitionBy(*[f"_span.{key}" for key in by]).orderBy("_span._partition")
-    shifts = spans.select("_span", (F.sum("rows").over(so_far) - F.col("last")).alias("_shift"))
-    return placed.join(broadcast_if_small(materialize(shifts)), "_span").select(
-        *rows.columns, (F.col("_sequence") + F.col("_shift")).alias(name)
+    spans = placed.groupBy("_span").agg(F.expr("count(*) AS rows"), F.expr("max(_sequence) AS last"))
+    shifts = _shifts(collect_bounded(spans, MAX_SPANS, "the list of partitions and groups"), by)
+    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_span").select(
+        *rows.columns, F.expr("_sequence + _shift").alias(name)
     )
+
+
+def _shifts(spans: pa.Table, by: Sequence[str]) -> pa.Table:
+    """For each span, what to add to its sequence numbers to continue its group's numbering."""
+    spans = spans.sort_by("last")
+    rows_so_far, shifts = Counter(), []
+    for span in spans.to_pylist():
+        group = tuple(span["_span"][key] for key in by)
+        rows_so_far[group] += span["rows"]
+        shifts.append(rows_so_far[group] - span["last"])
+    return pa.table({"_span": spans["_span"], "_shift": pa.array(shifts, pa.int64())})

@@ -1,25 +1,30 @@
 """Size checks that stand before every broadcast and every read into memory."""
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from draftlake.errors import TableTooLargeError
 
 BROADCAST_ROWS_SETTING = "spark.draftlake.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the broadcast bounds on both rows and bytes.
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether the tables together are within the broadcast bounds on both rows and bytes.
 
-    Only row sizes are fetched, and the scan stops as soon as the row bound is passed.
+    One task reads until the row bound is passed, so the check is cheap on a table of any size.
     """
-    setting = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    setting = tables[0].sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
     max_rows = int(setting)
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
-    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
+    sizes = [table.selectExpr(f"{_bytes_sql(table.schema)} AS size") for table in tables]
+    measured = reduce(DataFrame.union, sizes).coalesce(1).limit(max_rows + 1)
+    ((rows, size),) = measured.selectExpr("count(*)", "coalesce(sum(size), 0)").collect()
+    return rows <= max_rows and size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -36,3 +41,18 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     if rows.num_rows > max_rows:
         raise TableTooLargeError(f"{what} has more than {max_rows} rows")
     return rows
+
+
+def _bytes_sql(kind: DataType, value: str = "") -> str:
+    """SQL for about how many bytes a value takes in one of Spark's rows; `value` names it."""
+    if isinstance(kind, StructType):
+        prefix = f"{value}." if value else ""
+        return " + ".join(_bytes_sql(field.dataType, f"{prefix}`{field.name}`") for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = _bytes_sql(kind.elementType, "item")
+        if "item" in item:
+            return f"8L + coalesce(aggregate({value}, 0L, (size, item) -> size + {item}), 0)"
+        return f"8L + coalesce(array_size({value}), 0) * ({item})"
+    return "8L"

@@ -136,7 +136,7 @@ def _numbered(records: Column) -> Column:
 
 
 def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), csv_text.unquote(field))
+    return csv_text.unescape(F.nullif(field, F.lit("")))
 
 
 def _good(records: DataFrame) -> DataFrame:

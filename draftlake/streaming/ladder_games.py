@@ -34,17 +34,16 @@ def game_changes(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return (
         vocabulary.encode(standard_ladder_picks(raw))
         .withColumn("pick", pick)
-        .groupBy(F.col("source").alias("region"), "gameid")
+        .groupBy(F.col("source").alias("region"), "gameid", "league")
         .agg(
             *game_tallies(),
+            F.lit(False).alias("mixed_leagues"),
             F.expr(f"approx_top_k(pick, {GAME_SIZE}, {GAME_SIZE})").alias("picks"),
             F.min_by(utc_day("played_at"), "line_no").alias("played_day"),
         )
         .where(is_valid | is_overfull)
         .withColumn("champions", F.when(is_valid, F.sort_array(picks)["champion_idx"]))
-        .select(
-            *KEY, *match_columns(F.col("champions")), "played_day", is_overfull.alias("withdrawn")
-        )
+        .select(*KEY, *match_columns(), "played_day", is_overfull.alias("withdrawn"))
     )
 
 
