@@ -43,7 +43,8 @@ def build_pro_dataset(
     """
     picks = standard_pro_picks(Inputs(spark, data_dir).table("pro_picks"))
     vocabulary = Vocabulary(materialize(observed_vocabulary(picks)))
-    return datasets.save_dataset(Store(spark, output_dir), clean(picks, vocabulary), seed)
+    saved = datasets.save_dataset(Store(spark, output_dir), clean(picks, vocabulary), seed)
+    return saved.drop("source")
 
 
 def save_and_load_splits(

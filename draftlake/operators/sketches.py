@@ -89,6 +89,8 @@ def popular_trios(games: DataFrame, min_share: float = 0.004) -> DataFrame:
             F.count_if(F.zeroifnull("number") == 0).alias("teams"),
             F.expr(f"approx_top_k_accumulate(trio, {tracked})").alias("summary"),
         )
+        # Without a key, empty partitions would emit empty summaries, which Spark fails to merge.
+        .groupBy(F.lit(ALL_SOURCES))
         .agg(
             F.sum("teams").alias("total_teams"),
             F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),

@@ -20,7 +20,7 @@ def team_list_parts(raw: DataFrame, champions: DataFrame, part_lines: int = 65_5
     in_file_order = F.sort_array(F.collect_list(F.struct("line_no", "champion_idx")))
     return (
         _encoded(raw, champions)
-        .groupBy(*TEAM_KEY, F.expr(f"line_no div {part_lines:d}").alias("part"))
+        .groupBy(*TEAM_KEY, (F.col("line_no") - F.pmod("line_no", part_lines)).alias("part"))
         .agg(in_file_order["champion_idx"].alias("champions"))
     )
 

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from draftlake.jobs.inputs import Inputs
 from draftlake.session import build_session
 from draftlake.sources.store import Store
 from tests import awkward_tables
@@ -44,6 +45,11 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), **emptied)
 
 
+@pytest.fixture(scope="session")
+def vocabulary(spark, awkward_dir):
+    return Inputs(spark, awkward_dir).vocabulary
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
