@@ -21,7 +21,18 @@ from draftlake.jobs import (
 )
 from draftlake.session import build_session
 
-AREAS = (matches, imports, quality, datasets, statistics, advice, scoring, training, streams, estimates)
+AREAS = (
+    matches,
+    imports,
+    quality,
+    datasets,
+    statistics,
+    advice,
+    scoring,
+    training,
+    streams,
+    estimates,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -57,9 +68,10 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         about = inspect.getdoc(job)
         defaults = list(inspect.signature(job).parameters.values())[2:]
         options = ", ".join(f"{option.name}={json.dumps(option.default)}" for option in defaults)
-        one = choices.add_parser(name, help=about.split("\n")[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        one = choices.add_parser(name, help=summary, description=about)
         one.add_argument("data_dir", help="the folder that holds the input tables")
-        one.add_argument("--save-to", metavar="PATH", help="write the result to a new Parquet folder")
+        one.add_argument("--save-to", metavar="PATH", help="a new Parquet folder for the result")
         one.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         one.add_argument(
             "--set",

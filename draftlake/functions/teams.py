@@ -7,8 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEAM_SIZE = 5
-GAME_SIZE = 2 * TEAM_SIZE
+from draftlake.conventions import TEAM_SIZE
 
 
 def side_name(is_blue: Column) -> Column:

@@ -21,6 +21,12 @@ def complete_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.completed_teams(inputs.table("draft_requests"), inputs.synergy_model)
 
 
+def recommend_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each full team, suggest the one change of champion that would add most synergy."""
+    inputs = Inputs(spark, data_dir)
+    return advice.best_swaps(inputs.table("draft_requests"), inputs.synergy_model)
+
+
 def recommend_counter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the five available champions with the best record against the enemy picks."""
     inputs = Inputs(spark, data_dir)

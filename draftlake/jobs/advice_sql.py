@@ -60,6 +60,15 @@ COMPLETE_TEAM_SQL = f"""WITH {_REQUESTS}, {DOTS}, {",".join(map(_completion_step
 SELECT request_id, step, champion_idx, gain
 FROM (FROM after_1 UNION ALL FROM after_2 UNION ALL FROM after_3 UNION ALL FROM after_4)"""
 
+RECOMMEND_SWAPS_SQL = f"""WITH {_REQUESTS}, {DOTS}
+SELECT request_id, old.b AS replaced_idx, new.b AS champion_idx,
+       round(2 * sum(new.dot - old.dot), 9) AS gain
+FROM (SELECT *, unnest(allies) AS kept FROM requests WHERE len(allies) = 5)
+JOIN dots old ON old.a = kept AND old.b <> kept AND list_contains(allies, old.b)
+JOIN dots new ON new.a = kept AND list_contains(candidates, new.b)
+GROUP BY 1, 2, 3 HAVING gain > 0
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY gain DESC, old.b, new.b) = 1"""
+
 RECOMMEND_COUNTER_PICKS_SQL = f"""WITH {HEAD_TO_HEAD}, {_REQUESTS}, {_records_against("enemies")}
 SELECT request_id, {_place("score DESC, champion_idx")}, champion_idx, meetings, wins, score
 FROM (SELECT *, (wins + 10) / (meetings + 20) AS score FROM records WHERE team_size < 5)

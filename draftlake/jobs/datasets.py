@@ -1,17 +1,19 @@
 """Jobs that build, store and serve the train and test splits."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlake.conventions import EXAMPLE_COLUMNS, SPLITS
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators import datasets, examples
 from draftlake.operators.cleaning import clean
-from draftlake.operators.examples import BATCH_SIZE, EXAMPLE_COLUMNS, SPLITS
+from draftlake.operators.examples import BATCH_SIZE
 from draftlake.operators.picks import standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary, observed_vocabulary
 from draftlake.plans.workspace import materialize
+from draftlake.sources.csv_files import Paths
 from draftlake.sources.feeds import checked_regions
 from draftlake.sources.store import Store
 
@@ -22,15 +24,18 @@ def build_dataset(
     output_dir: str | None = None,
     regions: Iterable[str] = datasets.DATASET_REGIONS,
     seed: int = 0,
+    pro_csv: Paths | None = None,
+    ladder_csv: Mapping[str, Paths] | None = None,
 ) -> DataFrame:
     """Build the training dataset: clean both sources, stack, shuffle and split exactly 80/20.
 
     Writes `train`, `test`, `vocabulary` and `rejected_games` in one commit, and returns the
-    splits as saved. `operators.datasets.build_splits` does the same from CSV files.
+    splits as saved. `pro_csv`, and `ladder_csv` by region, name CSV files to read in place of
+    the picks tables.
     """
     regions = checked_regions(regions)
     inputs = Inputs(spark, data_dir)
-    feeds = inputs.table("pro_picks"), inputs.table("ladder_picks")
+    feeds = pro_csv or inputs.table("pro_picks"), ladder_csv or inputs.table("ladder_picks")
     return datasets.build_splits(*feeds, inputs.vocabulary, Store(spark, output_dir), regions, seed)
 
 

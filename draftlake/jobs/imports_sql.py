@@ -53,7 +53,9 @@ def _holds_once(*names: str) -> str:
 
 
 def _cells(*names: str) -> str:
-    return ", ".join(f"nullif(cells[list_position(header, '{n}')], '') AS {n.lower()}" for n in names)
+    return ", ".join(
+        f"nullif(cells[list_position(header, '{name}')], '') AS {name.lower()}" for name in names
+    )
 
 
 _PRO_NAMES = ("gameid", "league", "side", "position", "champion", "result")

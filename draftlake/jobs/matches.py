@@ -1,29 +1,37 @@
 """Jobs that clean raw picks into games."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlake.conventions import GAME_KEY
 from draftlake.jobs.inputs import Inputs
-from draftlake.operators import matchups, team_lists as lists
+from draftlake.operators import matchups
+from draftlake.operators import team_lists as lists
 from draftlake.operators.cleaning import clean, clean_ladder, clean_pro
-from draftlake.operators.games import GAME_KEY, picks_of
+from draftlake.operators.games import picks_of
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.sources.csv_files import Paths
 from draftlake.sources.feeds import REGIONS, checked_regions
 from draftlake.sources.store import Store
 
 
 def pro_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    pro_csv: Paths | None = None,
 ) -> DataFrame:
     """Clean the tournament picks into one labelled row per game, with both teams encoded.
 
     A game is valid if it has ten rows, five per side, one league, only known champions and one
     agreed winner. Writes `matches`, `rejected_games` and `vocabulary`. With `strict`, an invalid
-    game fails the job instead.
+    game fails the job instead. `pro_csv` names CSV files to read in place of the picks table.
     """
     inputs = Inputs(spark, data_dir)
-    cleaned = clean_pro(inputs.table("pro_picks"), Vocabulary(inputs.table("champions")), strict)
+    picks = pro_csv or inputs.table("pro_picks")
+    cleaned = clean_pro(picks, Vocabulary(inputs.table("champions")), strict)
     return cleaned.save(Store(spark, output_dir)).drop("source")
 
 
@@ -33,14 +41,17 @@ def ladder_matches(
     output_dir: str | None = None,
     regions: Iterable[str] = REGIONS,
     strict: bool = False,
+    ladder_csv: Mapping[str, Paths] | None = None,
 ) -> DataFrame:
     """Clean the regional ladder picks into one labelled row per game, resolving aliases.
 
     Validates and writes as `pro_matches` does. An unknown region fails before anything is read.
+    `ladder_csv` names each region's CSV files, to read in place of the picks table.
     """
     regions = checked_regions(regions)
     inputs = Inputs(spark, data_dir)
-    cleaned = clean_ladder(inputs.table("ladder_picks"), inputs.vocabulary, regions, strict=strict)
+    picks = ladder_csv or inputs.table("ladder_picks")
+    cleaned = clean_ladder(picks, inputs.vocabulary, regions, strict=strict)
     return cleaned.save(Store(spark, output_dir)).withColumnRenamed("source", "region")
 
 

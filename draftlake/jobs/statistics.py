@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.jobs.inputs import Inputs
-from draftlake.operators import champion_stats as stats
 from draftlake.operators import pairings, trends
+from draftlake.operators import champion_stats as stats
+from draftlake.operators.picks import standard_pro_picks
+from draftlake.operators.scouting import signature_picks
+from draftlake.operators.vocabulary import Vocabulary
 from draftlake.sources.store import Store
 
 
@@ -86,3 +89,10 @@ def champion_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_team_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every set of two to five champions that teams often field, with its win rate."""
     return pairings.frequent_cores(Inputs(spark, data_dir).games())
+
+
+def club_signature_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the three champions each tournament club favours most, as bans to aim at it."""
+    inputs = Inputs(spark, data_dir)
+    picks = standard_pro_picks(inputs.table("pro_picks"))
+    return signature_picks(Vocabulary(inputs.table("champions")).encode(picks))

@@ -237,3 +237,18 @@ SELECT array_to_string(members, '-') AS core, len(members)::INT AS core_size, co
        count(*) FILTER (won) AS wins, avg(won::INT) AS win_rate
 FROM cores WHERE len(members) >= 2 GROUP BY members
 HAVING count(*) >= 5 AND count(*) * 1000 >= (SELECT count(*) FROM teams)"""
+
+CLUB_SIGNATURE_PICKS_SQL = f"""WITH {MATCHES},
+by_club AS (
+    SELECT teamname, champion_idx, count(*) AS picks, avg((result = 1)::INT) AS win_rate,
+           round(count(*) - sum(count(*)) OVER (PARTITION BY champion_idx) / sum(count(*)) OVER ()
+                          * sum(count(*)) OVER (PARTITION BY teamname), 6) AS excess_picks
+    FROM pro_rows JOIN champions USING (champion)
+    WHERE teamname <> '' AND gameid IN (SELECT gameid FROM matches WHERE source = 'pro')
+    GROUP BY teamname, champion_idx
+)
+SELECT teamname,
+       (row_number() OVER (PARTITION BY teamname ORDER BY excess_picks DESC, champion_idx))::INT
+           AS place,
+       champion_idx, picks, excess_picks, win_rate
+FROM by_club WHERE excess_picks > 0 QUALIFY place <= 3"""

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE
+from draftlake.conventions import TEAM_SIZE
 from draftlake.models.arrays import from_matrix, to_matrix
 from draftlake.models.champion_index import ChampionIndex
-from draftlake.models.packed_games import Blocks, PackedGames
+from draftlake.models.packed_games import Blocks, PackedGames, Terms, Totals
 from draftlake.models.synergy import SynergyModel
 
 SEEDING_LINEUPS = 4_096
@@ -115,11 +115,11 @@ def _seeded(teams: DataFrame, model: SynergyModel, count: int, seed: int) -> Arc
     return blank.anchored_at(points[chosen])
 
 
-def _count_members(games: PackedGames, current: Archetypes, earlier: Archetypes | None) -> dict:
+def _count_members(games: PackedGames, current: Archetypes, earlier: Archetypes | None) -> Totals:
     """Per archetype its teams, wins and champion counts; and how many teams changed archetype."""
     groups, champions = len(current.anchors), len(current.index)
 
-    def summands(blocks: Blocks, _):
+    def terms(blocks: Blocks, _: list) -> Terms:
         for _, block in blocks:
             teams = np.sort(block.seats.reshape(-1, TEAM_SIZE), axis=1)
             won = np.column_stack([block.labels, 1 - block.labels]).ravel()
@@ -131,7 +131,7 @@ def _count_members(games: PackedGames, current: Archetypes, earlier: Archetypes
             if earlier:
                 yield "moved", np.count_nonzero(nearest != earlier.nearest(teams))
 
-    return games.add_up(summands, [])
+    return games.add_up(terms, [])
 
 
 def _outlier(teams: DataFrame, archetypes: Archetypes) -> np.ndarray:

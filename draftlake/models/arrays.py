@@ -1,8 +1,13 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow columns, NumPy arrays and small tables."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Lists = pa.Array | pa.ChunkedArray
 
@@ -27,3 +32,20 @@ def from_ragged(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     return from_ragged(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def flatten(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """All elements of several arrays as one vector."""
+    return np.concatenate([array.ravel() for array in arrays])
+
+
+def unflatten(flat: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+    """The inverse of `flatten`."""
+    ends = np.cumsum([np.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows, such as metrics, as a DataFrame; keys outside the schema are left out."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlake.functions.teams import GAME_SIZE
+from draftlake.conventions import GAME_SIZE
 from draftlake.models.arrays import from_matrix, to_matrix
 from draftlake.models.base import Games, WinModel
 from draftlake.models.champion_index import ChampionIndex, read_vectors

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from draftlake.functions.teams import TEAM_SIZE
+from draftlake.conventions import TEAM_SIZE
 from draftlake.models.champion_index import ChampionIndex
-from draftlake.models.packed_games import Blocks, PackedGames
+from draftlake.models.packed_games import Blocks, PackedGames, Terms
 
 MAX_PASSES = 100
 # Relative changes of the objective that are too small to tell from arithmetic noise.
@@ -49,7 +49,7 @@ def adjusted_strengths(games: PackedGames, index: ChampionIndex) -> DataFrame:
     return games.spark.createDataFrame(pa.table(columns))
 
 
-def _newton_terms(blocks: Blocks, parameters: list[np.ndarray]):
+def _newton_terms(blocks: Blocks, parameters: list[np.ndarray]) -> Terms:
     (values,) = parameters
     for _, games in blocks:
         signs = np.zeros((len(games), len(values)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE
+from draftlake.conventions import TEAM_SIZE
 from draftlake.models.arrays import from_matrix, to_matrix
 from draftlake.models.base import Games, WinModel
 from draftlake.models.champion_index import ChampionIndex, read_vectors

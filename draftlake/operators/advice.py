@@ -12,13 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE, as_set
+from draftlake.conventions import TEAM_SIZE
+from draftlake.functions.teams import as_set
 from draftlake.models.arrays import from_ragged, to_ragged
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.synergy import SynergyModel
+from draftlake.plans.ranking import top_per_group
 from draftlake.plans.sizing import collect_bounded
 
 DRAFT_LISTS = ("allies", "enemies", "bans")
+ANSWER = ("request_id", "place", "champion_idx")
 # Imagined meetings, half of them won, that hold a thin record near even.
 PRIOR_MEETINGS = 20
 
@@ -42,18 +45,35 @@ def draft_states(requests: DataFrame, index: ChampionIndex, *keep: str) -> DataF
 
 def synergy_picks(requests: DataFrame, model: SynergyModel, places: int = 5) -> DataFrame:
     """For each partial team, the available champions that would raise its score most."""
-    states = _partial_teams(requests, model.index)
-    matrices = {"gain": model.pair_values}
-    return _best(states, model.index, "allies", matrices, lambda gain: gain, F.lit(places))
+    best = _best_by_synergy(_partial_teams(requests, model.index), model, "allies", F.lit(places))
+    return best.select(*ANSWER, "gain")
 
 
 def completed_teams(requests: DataFrame, model: SynergyModel) -> DataFrame:
     """Fill each partial team to five, each time with the champion that raises its score most."""
     states = _partial_teams(requests, model.index)
-    matrices = {"gain": model.pair_values}
     open_slots = TEAM_SIZE - F.size("allies")
-    added = _best(states, model.index, "allies", matrices, lambda gain: gain, open_slots, True)
-    return added.withColumnRenamed("place", "step")
+    added = _best_by_synergy(states, model, "allies", open_slots, chosen_join_members=True)
+    return added.select(*ANSWER, "gain").withColumnRenamed("place", "step")
+
+
+def best_swaps(requests: DataFrame, model: SynergyModel) -> DataFrame:
+    """For each full team, the one swap of a pick for an available champion that gains most.
+
+    A request that no swap improves gets no row. Ties go to replacing the lower index.
+    """
+    without_one = (
+        draft_states(requests, model.index)
+        .where(F.size("allies") == TEAM_SIZE)
+        .withColumn("replaced_idx", F.explode("allies"))
+        .withColumn("kept", F.expr("array_remove(allies, replaced_idx)"))
+        .withColumn("loss", model.score("allies") - model.score("kept"))
+    )
+    gain = F.round(F.col("gain") - F.col("loss"), 9).alias("gain")
+    swaps = _best_by_synergy(without_one, model, "kept", F.lit(1))
+    swaps = swaps.select("request_id", "replaced_idx", "champion_idx", gain)
+    best = top_per_group(swaps, ["request_id"], [F.desc("gain"), "replaced_idx"], 1)
+    return best.where(F.col("gain") > 0).drop("place")
 
 
 def counters_to_enemies(
@@ -67,7 +87,7 @@ def counters_to_enemies(
     states = draft_states(requests, index)
     states = states.where((F.size("enemies") > 0) & (F.size("allies") < TEAM_SIZE))
     best = _best(states, index, "enemies", _records(head_to_head, index), score, F.lit(places))
-    return best.withColumn("score", score(F.col("meetings"), F.col("wins")))
+    return best.select(*ANSWER, "meetings", "wins", score(best.meetings, best.wins).alias("score"))
 
 
 def bans_for_allies(
@@ -83,7 +103,7 @@ def bans_for_allies(
         _best(states, index, "allies", _records(head_to_head, index), threat, F.lit(places))
         .withColumn("threat", threat(F.col("meetings"), F.col("wins")))
         .where(F.col("threat") > 0)
-        .drop("wins")
+        .select(*ANSWER, "meetings", "threat")
     )
 
 
@@ -101,6 +121,17 @@ def _records(head_to_head: DataFrame, index: ChampionIndex) -> dict[str, np.ndar
     return matrices
 
 
+def _best_by_synergy(
+    states: DataFrame,
+    model: SynergyModel,
+    members: str,
+    places: Column,
+    chosen_join_members: bool = False,
+) -> DataFrame:
+    matrices = {"gain": model.pair_values}
+    return _best(states, model.index, members, matrices, lambda x: x, places, chosen_join_members)
+
+
 def _best(
     states: DataFrame,
     index: ChampionIndex,
@@ -110,7 +141,7 @@ def _best(
     places: Column,
     chosen_join_members: bool = False,
 ) -> DataFrame:
-    """Each request's best `places` candidates, with their total from every matrix.
+    """A row for each of a state's best `places` candidates, with its total from every matrix.
 
     A candidate's totals add up its entries in the rows of the `members`, and `rank_by` turns the
     totals into the value to maximise. Ties go to the lower index.
@@ -136,11 +167,8 @@ def _best(
         columns = [np.column_stack(by_place)[is_real] for by_place in zip(*answers)]
         return from_ragged(pa.StructArray.from_arrays(columns, names), counts)
 
-    return (
-        states.select("request_id", F.posexplode(best_candidates(members, "taken", places)))
-        .withColumn("place", F.col("pos") + 1)
-        .select("request_id", "place", "col.*")
-    )
+    listed = states.select("*", F.posexplode(best_candidates(members, "taken", places)))
+    return listed.selectExpr(*states.columns, "pos + 1 AS place", "col.*")
 
 
 def _sum_rows(

@@ -8,9 +8,9 @@ most one row per champion.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_SIZE
 from draftlake.functions.dates import month_start
 from draftlake.functions.scores import wilson_lower_bound
-from draftlake.functions.teams import GAME_SIZE
 from draftlake.operators.games import all_champions, picks_of, seat_won, teams_of
 from draftlake.plans.ranking import top_per_group
 from draftlake.plans.workspace import materialize
@@ -124,7 +124,7 @@ def tier_list(games: DataFrame, places: int = 10) -> DataFrame:
 
 
 def side_advantage(games: DataFrame) -> DataFrame:
-    """Blue's win rate per source and league, and the accuracy of always backing the likelier side."""
+    """Blue's win rate per source and league, and the accuracy of backing the likelier side."""
     rate = F.col("blue_wins") / F.col("games")
     return (
         games.groupBy("source", "league")
@@ -145,6 +145,7 @@ def pick_diversity(games: DataFrame) -> DataFrame:
     """
     group = Window.partitionBy("source", "patch")
     share = F.col("share")
+    entropy = -F.sum(share * F.ln(share))
     champions_used = F.count("*")
     return (
         teams_of(games, "source", "patch")
@@ -159,7 +160,7 @@ def pick_diversity(games: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"sum(picks) div {GAME_SIZE}").alias("games"),
             champions_used.alias("champions_used"),
-            F.least(F.exp(-F.sum(share * F.ln(share))), champions_used).alias("effective_champions"),
+            F.least(F.exp(entropy), champions_used).alias("effective_champions"),
             F.expr("sum(picks) FILTER (WHERE place <= 10) / sum(picks)").alias("top_ten_share"),
             F.sum("lineups_led").alias("lineups"),
         )

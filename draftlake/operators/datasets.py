@@ -5,17 +5,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.conventions import EXAMPLE_COLUMNS, GAME_KEY, SPLITS
 from draftlake.models.champion_index import ChampionIndex
-from draftlake.operators.cleaning import CleanedGames, LadderInput, ProInput, clean_ladder, clean_pro
+from draftlake.operators.cleaning import (
+    CleanedGames,
+    LadderInput,
+    ProInput,
+    clean_ladder,
+    clean_pro,
+)
 from draftlake.operators.examples import (
     BATCH_SIZE,
-    EXAMPLE_COLUMNS,
-    SPLITS,
     checked_split,
     is_well_formed,
     with_shuffle_rank,
 )
-from draftlake.operators.games import GAME_KEY
 from draftlake.operators.picks import stack
 from draftlake.operators.quality import require_none
 from draftlake.operators.vocabulary import Vocabulary

@@ -5,13 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlake.conventions import EXAMPLE_COLUMNS, GAME_SIZE, TEAM_SIZE
 from draftlake.functions.scores import log_loss, predicted_label, win_probability
-from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, as_set, subset_places
+from draftlake.functions.teams import as_set, subset_places
 from draftlake.models.arrays import from_matrix, to_matrix
 from draftlake.models.base import WinModel
 from draftlake.models.synergy import SynergyModel
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
-from draftlake.operators.examples import BATCH_SIZE, EXAMPLE_COLUMNS, SPLITS, batch_number
+from draftlake.operators.examples import BATCH_SIZE, batch_number
 from draftlake.operators.games import all_champions, seat_won, teams_of
 from draftlake.operators.scoring import predictions_by_model
 from draftlake.plans.ranking import with_row_number
@@ -50,25 +51,6 @@ def accuracy_and_loss(
     )
 
 
-def held_out_results(predictions: DataFrame) -> DataFrame:
-    """One row per model with its train and test results side by side; none if a split is empty."""
-
-    def on(split: str, value: Column) -> Column:
-        return F.when(F.col("split") == split, value)
-
-    loss = F.col("loss")
-    is_correct = (F.col("predicted") == F.col("result_binary")).cast("int")
-    return (
-        predictions.groupBy("model")
-        .agg(
-            *[F.count(on(split, loss)).alias(f"{split}_examples") for split in SPLITS],
-            *[F.avg(on(split, loss)).alias(f"{split}_loss") for split in SPLITS],
-            (100 * F.avg(on("test", is_correct))).alias("test_accuracy"),
-        )
-        .dropna()
-    )
-
-
 def agreement_by_league(examples: DataFrame, synergy: WinModel, neural: WinModel) -> DataFrame:
     """Per split and league, how often both models, one or neither name the winner."""
     label = F.col("result_binary")

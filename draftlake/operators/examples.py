@@ -7,21 +7,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE
+from draftlake.conventions import EXAMPLE_COLUMNS, SPLITS, TEAM_COLUMNS, TEAM_SIZE
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.quality import require_none
 from draftlake.plans.ranking import top_per_group, with_row_number
 
-SPLITS = ("train", "test")
-TEAMS = ("blue_champions", "red_champions")
-EXAMPLE_COLUMNS = (*TEAMS, "result_binary")
 BATCH_SIZE = 12
 
 
 def is_well_formed(index: ChampionIndex) -> Column:
     """Whether an example has two teams of five known champions and a 0/1 label; never null."""
-    sized = [f"size({team}) = {TEAM_SIZE}" for team in TEAMS]
-    known = [index.contains_sql(f"get({team}, {at})") for team in TEAMS for at in range(TEAM_SIZE)]
+    sized = [f"size({team}) = {TEAM_SIZE}" for team in TEAM_COLUMNS]
+    members = [f"get({team}, {slot})" for team in TEAM_COLUMNS for slot in range(TEAM_SIZE)]
+    known = map(index.contains_sql, members)
     return F.expr(" AND ".join(["result_binary IN (0, 1)", *sized, *known])).eqNullSafe(True)
 
 
@@ -36,7 +34,7 @@ def shape_report(examples: DataFrame, index: ChampionIndex, strict: bool = False
         require_none(examples.where(~is_well_formed(index)), "malformed examples")
 
     def in_either_team(fault: str) -> Column:
-        return F.count_if(reduce(or_, [F.expr(fault.format(team=team)) for team in TEAMS]))
+        return F.count_if(reduce(or_, [F.expr(fault.format(team=team)) for team in TEAM_COLUMNS]))
 
     unknown_member = f"exists({{team}}, idx -> idx IS NULL OR NOT ({index.contains_sql('idx')}))"
     return examples.groupBy("split").agg(

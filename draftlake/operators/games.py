@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_KEY, GAME_SIZE, POSITIONS, TEAM_SIZE
 from draftlake.functions.dates import utc_day
-from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, side_name
-
-GAME_KEY = ("source", "gameid")
-MATCH_COLUMNS = ("league", "result", "blue_champions", "red_champions", "result_binary")
-POSITIONS = ("top", "jng", "mid", "bot", "sup")
+from draftlake.functions.teams import side_name
 
 
 def game_tallies() -> list[Column]:

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.conventions import TEAM_COLUMNS
 from draftlake.functions.teams import lineup_key, matchup_id, team_key
 
-TEAMS = ("blue_champions", "red_champions")
 ALL_SOURCES = "all"
 
 
 def with_matchup_keys(games: DataFrame) -> DataFrame:
     """Add the pooled `matchup_id` and the team-preserving `team_key`."""
-    return games.withColumns({"matchup_id": matchup_id(*TEAMS), "team_key": team_key(*TEAMS)})
+    keys = {"matchup_id": matchup_id(*TEAM_COLUMNS), "team_key": team_key(*TEAM_COLUMNS)}
+    return games.withColumns(keys)
 
 
 def distinct_matchups(games: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def games_in_several_sources(games: DataFrame) -> DataFrame:
     def all_equal(value: Column) -> Column:
         return F.min(value) == F.max(value)
 
-    lineups = F.concat(*[F.sort_array(team) for team in TEAMS])
+    lineups = F.concat(*[F.sort_array(team) for team in TEAM_COLUMNS])
     return (
         games.groupBy("gameid")
         .agg(

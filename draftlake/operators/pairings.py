@@ -7,7 +7,8 @@ counted in the same stage. Only the counts are shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE, as_set, lineup_key, subset, subset_places
+from draftlake.conventions import TEAM_SIZE
+from draftlake.functions.teams import as_set, lineup_key, subset, subset_places
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
 from draftlake.operators.games import all_champions, position_name, seat_won, teams_of
 from draftlake.operators.picks import stack

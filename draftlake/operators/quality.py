@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_KEY, GAME_SIZE
 from draftlake.errors import DataQualityError
-from draftlake.functions.teams import GAME_SIZE, side_name
-from draftlake.operators.games import GAME_KEY
+from draftlake.functions.teams import side_name
 from draftlake.operators.picks import is_complete_pro_row
 
 OFFENDERS_SHOWN = 3

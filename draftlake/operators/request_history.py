@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_SIZE, TEAM_SIZE
 from draftlake.functions.dates import utc_day
-from draftlake.functions.teams import GAME_SIZE, TEAM_SIZE, as_set, set_code, subset_places
+from draftlake.functions.teams import as_set, set_code, subset_places
 from draftlake.models.arrays import from_matrix, from_ragged, to_matrix
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.advice import draft_states
@@ -128,9 +129,9 @@ def lineup_records(requests: DataFrame, games: DataFrame, index: ChampionIndex)
     answers = materialize(_count_lineups(states, games, index))
     overall = answers.where(F.col("rivals") == NO_RIVALS).drop("rivals")
     against = answers.toDF("core", "rivals", "faced", "faced_wins")
-    answered = lookup_join(states, overall, ["core"], spread_by="request_id", how="left")
-    answered = lookup_join(answered, against, ["core", "rivals"], spread_by="request_id", how="left")
-    return answered.select("request_id", "teams", "wins", "faced", "faced_wins").fillna(0)
+    for lookup, key in ((overall, ["core"]), (against, ["core", "rivals"])):
+        states = lookup_join(states, lookup, key, spread_by="request_id", how="left")
+    return states.select("request_id", "teams", "wins", "faced", "faced_wins").fillna(0)
 
 
 def _count_lineups(states: DataFrame, games: DataFrame, index: ChampionIndex) -> DataFrame:
@@ -205,9 +206,10 @@ def _running_totals(cuts: DataFrame, games: DataFrame, index: ChampionIndex) ->
         for source in (F.col("source"), anything)
         for tier in (F.col("tier"), anything)
     ]
+    own_scopes = F.array_distinct(F.array(*scopes))
     daily = (
         champion_tallies(games.withColumn("day", day), "source", "tier", "day")
-        .select(F.inline(F.array_distinct(F.array(*scopes))), "day", "champion_idx", "picks", "wins")
+        .select(F.inline(own_scopes), "day", "champion_idx", "picks", "wins")
         .groupBy("source", "tier", "day", "champion_idx")
         .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.conventions import TEAM_COLUMNS
 from draftlake.functions.dates import month_start, utc_day
 from draftlake.functions.teams import as_set, lineup_key, matchup_id, subset, subset_places
 from draftlake.operators.games import teams_of
@@ -24,11 +25,8 @@ SUMMARIES_PER_MERGE = 256
 
 def matchup_sketches(games: DataFrame) -> DataFrame:
     """Per source, its number of games and a sketch each of its champion pools and lineups."""
-    blue, red = [
-        F.hll_sketch_agg(lineup_key(team), MATCHUP_SKETCH_BITS)
-        for team in ("blue_champions", "red_champions")
-    ]
-    pools = F.hll_sketch_agg(matchup_id("blue_champions", "red_champions"), MATCHUP_SKETCH_BITS)
+    blue, red = [F.hll_sketch_agg(lineup_key(team), MATCHUP_SKETCH_BITS) for team in TEAM_COLUMNS]
+    pools = F.hll_sketch_agg(matchup_id(*TEAM_COLUMNS), MATCHUP_SKETCH_BITS)
     return games.groupBy("source").agg(
         F.count("*").alias("games"),
         pools.alias("matchups"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.functions.teams import TEAM_SIZE, side_name
+from draftlake.conventions import TEAM_SIZE
+from draftlake.functions.teams import side_name
 from draftlake.operators.picks import is_complete_pro_row
 from draftlake.operators.vocabulary import Vocabulary
 from draftlake.plans.ranking import top_per_group

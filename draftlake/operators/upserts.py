@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_KEY, MATCH_COLUMNS
 from draftlake.operators.cleaning import CleanedGames, clean
-from draftlake.operators.games import GAME_KEY, MATCH_COLUMNS
 from draftlake.operators.picks import standard_ladder_picks, standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary
 from draftlake.sources.deliveries import import_pro_files

@@ -15,14 +15,11 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether the tables together are within the broadcast bounds on both rows and bytes.
-
-    One task reads until the row bound is passed, so the check is cheap on a table of any size.
-    """
+    """Whether the tables together are within the broadcast bounds on both rows and bytes."""
     setting = tables[0].sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
     max_rows = int(setting)
     sizes = [table.selectExpr(f"{_bytes_sql(table.schema)} AS size") for table in tables]
-    measured = reduce(DataFrame.union, sizes).coalesce(1).limit(max_rows + 1)
+    measured = reduce(DataFrame.union, sizes).limit(max_rows + 1)
     ((rows, size),) = measured.selectExpr("count(*)", "coalesce(sum(size), 0)").collect()
     return rows <= max_rows and size <= MAX_BROADCAST_BYTES
 

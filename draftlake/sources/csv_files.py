@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from draftlake.errors import DataQualityError
 from draftlake.functions.csv_text import header_names
@@ -87,9 +87,8 @@ def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, .
 def _text_schema(header: Sequence[str]) -> StructType:
     """String columns named by the header, or by position where Spark can't use the name."""
     folded = [name.lower() for name in header]
-    return StructType(
-        [
-            StructField(name if name and folded.count(name.lower()) == 1 else f"_c{at}", StringType())
-            for at, name in enumerate(header)
-        ]
-    )
+    schema = StructType()
+    for place, name in enumerate(header):
+        is_usable = name and folded.count(name.lower()) == 1
+        schema.add(name if is_usable else f"_c{place}", "string")
+    return schema

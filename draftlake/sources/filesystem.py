@@ -18,11 +18,12 @@ class Folder:
         return self._fs.exists(self._resolve(name))
 
     def names(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it doesn't exist."""
+        """The sorted, visible names in a subfolder; none if it doesn't exist."""
         if not self.exists(subfolder):
             return []
         entries = self._fs.listStatus(self._resolve(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = [entry.getPath().getName() for entry in entries]
+        return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

@@ -23,7 +23,6 @@ class KeyedTable:
     name: str
     key: Sequence[str]
     precedence: Sequence[str]
-    compact_after: int = 64
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The winning version of each key."""
@@ -39,8 +38,6 @@ class KeyedTable:
     ) -> None:
         """Insert or update `rows`, one per key, committing any other tables along with them."""
         self.store.commit(replace, {self.name: rows, **(append or {})}, notes=notes)
-        if self.store.part_count(self.name) > self.compact_after:
-            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows. While few keys have changed, the untouched bulk is not shuffled."""
@@ -61,7 +58,7 @@ class KeyedTable:
         return self.newest(self._join(self.store.read(self.name), keys, "left_semi"))
 
     def compact(self) -> None:
-        """Rewrite the table as its current rows, so that reads have nothing to settle."""
+        """Rewrite the table as its current rows. Worthwhile once many keys have changed."""
         self.store.commit(replace={self.name: self.read()})
 
     def _keys(self, rows: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """An output folder whose Parquet tables change together or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway
-leaves nothing to read. Here every write goes to a new folder under `data/`, and a numbered JSON
-manifest under `commits/`, written last, lists the folders that make up each table. Readers
+leaves nothing to read. Here every write goes to a new folder under `data/`, called a part, and a
+numbered JSON manifest under `commits/`, written last, lists the parts of each table. Readers
 follow the newest manifest. Nothing is ever deleted. One job writes to a store at a time.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from draftlake.sources.filesystem import Folder
 
 Tables = Mapping[str, DataFrame]
 
+PARTS_PER_TIER = 32
+
 
 class Store:
     """Named tables in `path`, or in a fresh folder under the cluster's shared one."""
@@ -27,9 +30,11 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or fresh_folder(spark, "draftlake"))
+        commits = self.folder.names("commits")
+        self._last_commit = max((int(name.removesuffix(".json")) for name in commits), default=0)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest()["tables"]
+        return self.part_count(name) > 0
 
     @property
     def notes(self) -> dict:
@@ -37,7 +42,7 @@ class Store:
         return self._manifest()["notes"]
 
     def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """A table as last committed, or only some of the writes that make it up."""
+        """A table as last committed, or only some of its parts, oldest first."""
         tables = self._manifest()["tables"]
         if name not in tables:
             raise KeyError(f"no table {name!r} in {self.folder.path}")
@@ -46,7 +51,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def part_count(self, name: str) -> int:
-        """The number of writes that make up a table; 0 if there is no such table."""
+        """The number of parts that make up a table; 0 if there is no such table."""
         return len(self._manifest()["tables"].get(name, {}).get("parts", ()))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -63,33 +68,28 @@ class Store:
     ) -> None:
         """Replace some tables and add rows to others, atomically. The rest stay as they are.
 
-        `partition_by` names the partition column of a replaced table.
+        `partition_by` names the partition column of a table that is only ever replaced.
         """
         append, partition_by = append or {}, partition_by or {}
-        writes = {**(replace or {}), **append}
         manifest = self._manifest()
-        manifest["commit"] += 1
-        attempt = f"{manifest['commit']:010d}-{uuid.uuid4().hex[:12]}"
-
-        def write_part(name: str) -> None:
-            path = self.folder / f"data/{name}-{attempt}"
-            writes[name].write.parquet(path, partitionBy=partition_by.get(name))
-
-        with ThreadPoolExecutor() as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(self.spark)(write_part), name)
-                for name in writes
-            ]
-        for job in jobs:
-            job.result()
-
-        tables = manifest["tables"]
-        for name, rows in writes.items():
-            kept = tables[name]["parts"] if name in append and name in tables else []
-            tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{name}-{attempt}"]}
+        number, tables = self._last_commit + 1, manifest["tables"]
+        attempt = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        writes = []
+        for name, rows in {**(replace or {}), **append}.items():
+            kept, appends = [], 0
+            if name in append and name in tables:
+                kept, appends = tables[name]["parts"], tables[name]["appends"] + 1
+                if absorbed := _parts_to_absorb(appends):
+                    rows = rows.unionByName(self.read(name, slice(-absorbed, None)))
+                    kept = kept[:-absorbed]
+            part, schema = f"{name}-{attempt}", rows.schema.jsonValue()
+            tables[name] = {"schema": schema, "parts": [*kept, part], "appends": appends}
+            path = self.folder / f"data/{part}"
+            writes.append(partial(rows.write.parquet, path, partitionBy=partition_by.get(name)))
+        self._run_together(writes)
         manifest["notes"].update(notes or {})
         self.folder.write_text(f"pending/{attempt}.json", json.dumps(manifest))
-        self.folder.publish(f"pending/{attempt}.json", f"commits/{manifest['commit']:010d}.json")
+        self.folder.publish(f"pending/{attempt}.json", _manifest_name(number))
 
     def superseded_paths(self) -> list[str]:
         """Data folders that no current table uses, for a retention policy to clear."""
@@ -98,7 +98,28 @@ class Store:
         return [self.folder / f"data/{part}" for part in parts if part not in live]
 
     def _manifest(self) -> dict:
-        commits = self.folder.names("commits")
-        if not commits:
-            return {"commit": 0, "tables": {}, "notes": {}}
-        return json.loads(self.folder.read_text(f"commits/{commits[-1]}"))
+        while self.folder.exists(_manifest_name(self._last_commit + 1)):
+            self._last_commit += 1
+        if not self._last_commit:
+            return {"tables": {}, "notes": {}}
+        return json.loads(self.folder.read_text(_manifest_name(self._last_commit)))
+
+    def _run_together(self, writes: Iterable[Callable[[], None]]) -> None:
+        with ThreadPoolExecutor() as pool:
+            jobs = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+        for job in jobs:
+            job.result()
+
+
+def _manifest_name(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
+def _parts_to_absorb(appends: int) -> int:
+    """How many of the newest parts a table's n-th append rewrites along with its own rows.
+
+    Parts merge the way digits carry, so under an endless stream both their number and the times
+    a row is rewritten grow only logarithmically. A table's first part is never rewritten.
+    """
+    carries, remainder = divmod(appends, PARTS_PER_TIER)
+    return 0 if remainder else PARTS_PER_TIER - 1 + _parts_to_absorb(carries)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_SIZE, MATCH_COLUMNS
 from draftlake.functions.dates import utc_day, week_start
-from draftlake.functions.teams import GAME_SIZE
 from draftlake.models.base import WinModel
-from draftlake.operators.games import MATCH_COLUMNS, game_fault, game_tallies, match_columns
+from draftlake.operators.games import game_fault, game_tallies, match_columns
 from draftlake.operators.picks import stack, standard_ladder_picks
 from draftlake.operators.scoring import with_prediction
 from draftlake.operators.vocabulary import Vocabulary

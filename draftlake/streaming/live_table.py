@@ -55,9 +55,7 @@ class LiveTable:
             batch.write.format("noop").mode("append").save()
 
 
-def live_aggregate(
-    totals: DataFrame, key: Sequence[str], store: Store, name: str
-) -> LiveTable:
+def live_aggregate(totals: DataFrame, key: Sequence[str], store: Store, name: str) -> LiveTable:
     """Store a streaming aggregate, writing only the groups that each batch changes."""
     table = KeyedTable(store, name, key, precedence=["batch_id"])
 
@@ -74,7 +72,7 @@ def with_batch_id(batch: DataFrame, notes: dict) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, for as long as a stream takes to start."""
+    """Fill in the settings that the session leaves unset, while a stream starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

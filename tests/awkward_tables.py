@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from draftlake.operators.games import POSITIONS
+from draftlake.conventions import POSITIONS
 from draftlake.sources.tables import SCHEMAS
 
 CHAMPIONS = {
@@ -39,7 +39,14 @@ CODES = [CHAMPIONS[name] for name in NAMES]
 ODD_NAMES = ["abrax", " Gorrim", "Cinde", "CINDÉ", "Kestr😀l", "Newcomer", "새이름", "", "x" * 300]
 PATCHES = ["41.9", "41.10", "41.010", "9.30", "42.1", "41.9b", "41.9\n", "1234567890.1"]
 TIERS = ["apex", "elite", "Apex"]
-GROWING_TABLES = ("pro_picks", "ladder_picks", "delivered_files", "saved_examples", "draft_requests")
+GROWING_TABLES = (
+    "pro_picks",
+    "ladder_picks",
+    "delivered_files",
+    "saved_examples",
+    "draft_requests",
+)
+NOTES = [None, None, 'said "gg", left', "two\r\n\r\nlines", '"', "3.5"]
 SEASON_START = datetime(2024, 12, 20, tzinfo=UTC)
 
 ARROW_TYPES = {
@@ -173,6 +180,8 @@ def _damaged(chance: random.Random, rows: list[dict], faults: dict[str, list]) -
 def _pro_rows(chance: random.Random, gameid: str) -> list[dict]:
     league = chance.choice(["North", 'The "A", League'])
     rows = pro_game(gameid, _draft(chance, NAMES), chance.random() < 0.5, league=league)
+    for row in rows:
+        row["teamname"] = chance.choice(["Owls", "Owls", "Foxes", "Hares", "", None])
     faults = {
         "gameid": ["", None],
         "league": ["Other", "", None],
@@ -215,7 +224,7 @@ def _delivery(chance: random.Random, file_id: int) -> dict:
         }
     rows = [dict(row) for _ in range(3) for row in game(chance, f"G{chance.randrange(150, 170)}")]
     for row in rows:
-        row["notes"] = chance.choice([None, None, 'said "gg", left', "two\r\n\r\nlines", '"', "3.5"])
+        row["notes"] = chance.choice(NOTES)
         row["kills"] = chance.choice([None, 1, -20])
         if chance.random() < 0.06:
             column = chance.choice(list(odd_values))
@@ -252,7 +261,8 @@ def _example(chance: random.Random, example_id: int) -> dict:
     }
     for team in ("blue_champions", "red_champions"):
         if chance.random() < 0.07:
-            example[team] = chance.choice([None, [], seats, [*seats[:4], None], [1, *seats[:4]], [1]])
+            malformed = [None, [], seats, [*seats[:4], None], [1, *seats[:4]], [1]]
+            example[team] = chance.choice(malformed)
     return example
 
 

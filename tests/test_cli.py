@@ -20,7 +20,7 @@ def test_an_unknown_option_is_refused(small_dir, capsys):
     assert "colour" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("job", [[], *[[name] for name in ("build_dataset", "approx_popular_trios")]])
+@pytest.mark.parametrize("job", [[], ["build_dataset"], ["approx_popular_trios"]])
 def test_help_is_shown(job, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([*job, "--help"])

@@ -33,7 +33,8 @@ def test_csv_files_clean_to_the_same_games_as_the_table(spark, awkward_dir, voca
     table = Inputs(spark, awkward_dir).table("pro_picks")
     rows = [{**row.asDict(), "notes": 'a "b",\nc'} for row in table.orderBy("line_no").collect()]
     save(tmp_path / "part 1.csv", as_csv(rows[:1005], [*PRO_HEADER, "notes"], lineterminator="\n"))
-    reordered = as_csv(rows[1005:], [*PRO_HEADER[::-1], "", "notes", "Notes"], quoting=csv.QUOTE_ALL)
+    other_header = [*PRO_HEADER[::-1], "", "notes", "Notes"]
+    reordered = as_csv(rows[1005:], other_header, quoting=csv.QUOTE_ALL)
     save(tmp_path / "part 2.csv", BYTE_ORDER_MARK + reordered)
     save(tmp_path / "part 3.csv", "")
     from_files, from_table = clean_pro(str(tmp_path), vocabulary), clean_pro(table, vocabulary)
@@ -76,7 +77,10 @@ def test_any_text_survives_a_delivery(spark):
     def text():
         return "".join(chance.choices('ab ,""\r\n\\é😀\0', k=chance.randrange(5))) or None
 
-    files = [[{"matchid": text(), "champion": text(), "x": text()} for _ in range(20)] for _ in range(60)]
+    def record():
+        return {"matchid": text(), "champion": text(), "x": text()}
+
+    files = [[record() for _ in range(20)] for _ in range(60)]
     files.append([{"matchid": '"\n,' * 200_000, "champion": "long"}])
     contents = [
         as_csv(rows, chance.sample([*LADDER_HEADER, "x"], 5), quoting=at % 2)
@@ -111,8 +115,17 @@ def test_rejected_deliveries_are_listed_with_a_reason(spark):
 
 
 def test_malformed_records_are_quarantined_and_incomplete_ones_dropped(spark):
-    records = ["g,l,s,p,c,-128", "g,l,s,p,c,128", "g,l,s", "", 'g,l,s,"",c,1', "g,l,s,,c,W", "g,l,s,p,c,007"]
-    imported = import_pro_files(delivered(spark, "pro", "\r\n".join([",".join(PRO_HEADER), *records])))
+    lines = [
+        ",".join(PRO_HEADER),
+        "g,l,s,p,c,-128",
+        "g,l,s,p,c,128",
+        "g,l,s",
+        "",
+        'g,l,s,"",c,1',
+        "g,l,s,,c,W",
+        "g,l,s,p,c,007",
+    ]
+    imported = import_pro_files(delivered(spark, "pro", "\r\n".join(lines)))
     assert rows_of(imported.picks, "line_no", "result") == [(1, -128), (6, 7)]
     assert rows_of(imported.malformed_records, "record_no", "reason", "record") == [
         (2, "bad_result", "g,l,s,p,c,128"),

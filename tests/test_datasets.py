@@ -62,7 +62,7 @@ def test_the_dataset_holds_the_chosen_sources_and_a_rerun_replaces_it(spark, awk
     chosen = f"SELECT * EXCLUDE (result) FROM ({ALL_MATCHES_SQL}) WHERE source IN ('pro', 'europe')"
     assert_same_rows(dataset.drop("shuffle_rank", "split"), run_sql(chosen, awkward_dir))
     assert_exact_split(dataset)
-    assert rows_of(store.read("rejected_games").select("source").distinct()) == [("europe",), ("pro",)]
+    assert set(rows_of(store.read("rejected_games"), "source")) == {("europe",), ("pro",)}
     assert dict(rows_of(store.read("vocabulary"))) == awkward_tables.CHAMPIONS
 
 
@@ -95,11 +95,12 @@ def test_bad_names_and_malformed_examples_are_refused(spark, awkward_dir, store)
 
 
 def test_every_epoch_is_its_own_permutation_of_each_split(spark):
-    examples = spark.range(5_003).selectExpr("id AS example_id", "if(id < 13, 'test', 'train') split")
+    split = F.when(F.col("id") < 13, "test").otherwise("train")
+    examples = spark.range(5_003).select("id", split).toDF("example_id", "split")
     with settings(spark, MANY_PARTITIONS):
         batches = batches_per_epoch(examples, 3, seed=0).orderBy("example_id").toPandas()
     assert (batches.batch_no == (batches.shuffle_rank - 1) // 12).all()
-    ranks = {key: group.shuffle_rank.to_numpy() for key, group in batches.groupby(["split", "epoch"])}
+    ranks = {key: list(group.shuffle_rank) for key, group in batches.groupby(["split", "epoch"])}
     assert len(ranks) == 6
     for (split, _), found in ranks.items():
         assert sorted(found) == list(range(1, 1 + (13 if split == "test" else 4_990)))

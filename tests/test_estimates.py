@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from draftlake.conventions import EXAMPLE_COLUMNS
 from draftlake.jobs import estimates
 from draftlake.jobs.matches_sql import ALL_MATCHES_SQL, LADDER_NAMES, TEAMS, utc_day
 from draftlake.jobs.scoring_sql import SYNERGY
@@ -84,7 +85,7 @@ def test_popular_trios_when_the_summaries_overflow(spark, monkeypatch):
     pools = generator.choice([1, 9, 400], (40_000, 1), p=[0.05, 0.08, 0.87])
     teams = generator.integers(0, pools, (40_000, 5))
     blue, red = map(from_matrix, np.vsplit(teams, 2))
-    games = pa.table({"blue_champions": blue, "red_champions": red, "result_binary": [1] * len(red)})
+    games = pa.table([blue, red, [1] * len(red)], names=EXAMPLE_COLUMNS)
     found = sketches.popular_trios(spark.createDataFrame(games).repartition(4))
     assert len(check_trios(found, teams.tolist())) > 300_000
     assert not found.isEmpty()

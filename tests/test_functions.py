@@ -34,7 +34,7 @@ def test_subsets_are_complete_and_their_codes_distinct(spark):
         .select("members", "chosen", teams.set_code("members", "places"), teams.set_code("chosen"))
         .collect()
     )
-    expected = [(s, list(some)) for s in sets for size in range(6) for some in combinations(s, size)]
+    expected = [(s, list(some)) for s in sets for k in range(6) for some in combinations(s, k)]
     assert sorted((row[0], row[1]) for row in listed) == sorted(expected)
     assert all(row[2] == row[3] for row in listed)
     assert len({row[2] for row in listed}) == 32

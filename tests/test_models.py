@@ -11,7 +11,7 @@ from draftlake.models.champion_index import MAX_CHAMPIONS, ChampionIndex
 from draftlake.models.counter import CounterModel
 from draftlake.models.neural import NeuralModel
 from draftlake.models.synergy import SynergyModel
-from draftlake.models.training import Trainee
+from draftlake.models.trainee import Trainee
 
 INDEX = ChampionIndex(np.arange(12))
 TEAMS = st.lists(st.integers(0, len(INDEX) - 1), min_size=5, max_size=5)

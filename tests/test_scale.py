@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from draftlake.jobs import advice, advice_sql, matches, matches_sql, quality, quality_sql, scoring, statistics
+from draftlake.jobs import (
+    advice,
+    advice_sql,
+    matches,
+    matches_sql,
+    quality,
+    quality_sql,
+    scoring,
+    statistics,
+)
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators.cleaning import clean_ladder
 from draftlake.plans import sizing
@@ -96,7 +105,7 @@ def test_a_salted_join_spreads_common_keys_and_loses_nothing(spark, how):
 
 
 def test_row_numbers_match_a_window_without_gathering_a_group(spark):
-    rows = spark.range(30_000).selectExpr("nullif(id % 10 = 0, true) AS team", "id % 3 AS tied", "id")
+    rows = spark.range(30_000).selectExpr("if(id % 10 = 0, NULL, 1) team", "id % 3 tied", "id")
     number = F.row_number().over(Window.partitionBy("team").orderBy("tied", "id")).cast("bigint")
     with settings(spark, FIXED_PARTITIONS):
         numbered = with_row_number(rows, "number", order=["tied", "id"], by=["team"])
@@ -110,7 +119,7 @@ def test_broadcasts_are_bounded_by_rows_and_by_bytes(spark, monkeypatch):
         assert fits_broadcast(spark.range(10))
         assert not fits_broadcast(spark.range(6), spark.range(5))
         assert not fits_broadcast(spark.range(10**15))
-        for wide in ("repeat('x', 10000)", "sequence(0, 2000)", "array(struct(repeat('x', 10000)))"):
+        for wide in ("space(10000)", "sequence(0, 2000)", "array(struct(space(10000)))"):
             assert not fits_broadcast(spark.range(1).selectExpr(f"{wide} AS wide"))
 
 

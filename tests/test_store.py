@@ -25,6 +25,16 @@ def test_commits_replace_or_append_and_leave_other_tables(spark, store):
         reopened.read("d")
 
 
+def test_endless_appends_leave_few_parts_and_every_row(spark, store, monkeypatch):
+    monkeypatch.setattr("draftlake.sources.store.PARTS_PER_TIER", 3)
+    parts = []
+    for number in range(11):
+        store.commit(append={"log": spark.range(number, number + 1)})
+        parts.append(store.part_count("log"))
+    assert parts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows_of(store.read("log")) == rows_of(spark.range(11))
+
+
 def test_a_failed_commit_changes_nothing(spark, store):
     store.write("a", spark.range(1))
     doomed = spark.range(1).select(F.raise_error("stopped").cast("string").alias("id"))
@@ -50,19 +60,21 @@ def test_default_output_lies_under_the_shared_folder(spark):
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
-@pytest.mark.parametrize(("compact_after", "broadcast_rows"), [(9, 100), (9, 0), (2, 100)])
-def test_merges_commute_and_can_be_repeated(spark, store, order, compact_after, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_merges_commute_and_can_be_repeated(spark, store, order, broadcast_rows):
     loads = [
         [("kept", None), ("raised", None), (None, 1)],
         [("raised", 2), (None, 3), ("added", 1)],
         [("raised", 1)],
     ]
-    table = KeyedTable(store, "t", ["key"], ["version"], compact_after)
+    table = KeyedTable(store, "t", ["key"], ["version"])
+    expected = [(None, 3), ("added", 1), ("kept", None), ("raised", 2)]
     with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
         for number in order:
             table.merge(spark.createDataFrame(loads[number], "key string, version int"))
-        assert rows_of(table.read()) == [(None, 3), ("added", 1), ("kept", None), ("raised", 2)]
-    assert store.part_count("t") <= compact_after
+        assert rows_of(table.read()) == expected
+        table.compact()
+        assert rows_of(table.read()) == rows_of(store.read("t")) == expected
 
 
 def test_deliveries_can_be_merged_in_any_grouping(spark, awkward_dir, vocabulary, store):

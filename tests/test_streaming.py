@@ -18,10 +18,21 @@ from draftlake.streaming.suggestions import live_suggestions
 from tests.awkward_tables import CODES, ladder_game, numbered
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
+# Each live table's function, the table it consumes and the static inputs it needs.
+CONSUMERS = {
+    "ladder_matches": (live_matches, "ladder_picks", "vocabulary"),
+    "model_monitor": (live_model_metrics, "ladder_picks", "vocabulary", "synergy_model"),
+    "daily_champion_stats": (live_daily_champion_stats, "ladder_picks", "vocabulary"),
+    "feed_health": (live_feed_health, "ladder_picks", "vocabulary"),
+    "files_to_matches": (live_delivered_matches, "delivered_files", "vocabulary"),
+    "pick_suggestions": (live_suggestions, "draft_requests", "synergy_model"),
+}
+
 
 def test_a_game_appears_when_complete_and_goes_when_overfull(spark, vocabulary, store, tmp_path):
     inbox = str(tmp_path / "inbox")
-    late, steady, repeat = [numbered(ladder_game(id), at) for id, at in (("a", 0), ("b", 10), ("a", 20))]
+    late, steady = numbered(ladder_game("a"), first=0), numbered(ladder_game("b"), first=10)
+    repeat = numbered(ladder_game("a"), first=20)
 
     def arrive(rows):
         table_of(spark, "ladder_picks", rows).write.mode("append").parquet(inbox)
@@ -38,23 +49,16 @@ def test_an_endlessly_repeated_game_keeps_a_small_state(spark, vocabulary, store
     rows = table_of(spark, "ladder_picks", numbered(ladder_game("hot") * 3_000))
     replay(rows, "line_no", store, partial(live_matches, vocabulary=vocabulary, store=store), 2)
     state = spark.read.format("statestore").load(store.folder / "stream")
-    assert [size < 2_000 for (size,) in state.select(F.length(F.to_json("value"))).collect()] == [True]
-
-
-@pytest.mark.parametrize(
-    ("live", "needs", "source", "statement"),
-    [
-        (live_matches, ["vocabulary"], "ladder_picks", "STREAM_LADDER_MATCHES_SQL"),
-        (live_model_metrics, ["vocabulary", "synergy_model"], "ladder_picks", "STREAM_MODEL_MONITOR_SQL"),
-        (live_daily_champion_stats, ["vocabulary"], "ladder_picks", "STREAM_DAILY_CHAMPION_STATS_SQL"),
-        (live_feed_health, ["vocabulary"], "ladder_picks", "STREAM_FEED_HEALTH_SQL"),
-        (live_delivered_matches, ["vocabulary"], "delivered_files", "STREAM_FILES_TO_MATCHES_SQL"),
-        (live_suggestions, ["synergy_model"], "draft_requests", "STREAM_PICK_SUGGESTIONS_SQL"),
-    ],
-)
+    ((size,),) = state.select(F.length(F.to_json("value"))).collect()
+    assert size < 2_000
+
+
+@pytest.mark.parametrize("name", CONSUMERS)
 def test_scattered_arrivals_and_failures_change_nothing(
-    spark, awkward_dir, store, tmp_path, live, needs, source, statement
+    spark, awkward_dir, store, tmp_path, monkeypatch, name
 ):
+    monkeypatch.setattr("draftlake.sources.store.PARTS_PER_TIER", 2)
+    live, source, *needs = CONSUMERS[name]
     inputs, inbox = Inputs(spark, awkward_dir), str(tmp_path / "inbox")
     rows = inputs.table(source).toArrow()
     bulk = len(rows) * 9 // 10
@@ -72,13 +76,15 @@ def test_scattered_arrivals_and_failures_change_nothing(
         replace(table, apply=fail_after_storing).catch_up()
     table.catch_up()
     assert store.notes["batch_id"] == 2
-    assert_same_rows(table.read(), run_sql(getattr(streams_sql, statement), awkward_dir))
+    statement = getattr(streams_sql, f"STREAM_{name.upper()}_SQL")
+    assert_same_rows(table.read(), run_sql(statement, awkward_dir))
 
 
 def test_a_finished_replay_can_be_run_again(spark, awkward_dir, store):
     expected = run_sql(streams_sql.STREAM_FILES_TO_MATCHES_SQL, awkward_dir)
     for waves in (2, 3):
-        assert_same_rows(streams.stream_files_to_matches(spark, awkward_dir, store.folder.path, waves), expected)
+        stored = streams.stream_files_to_matches(spark, awkward_dir, store.folder.path, waves)
+        assert_same_rows(stored, expected)
     for quarantine in ("rejected_files", "malformed_records", "rejected_games"):
         rows = store.read(quarantine)
         assert rows.count() == rows.distinct().count() > 0

@@ -19,7 +19,8 @@ def edits(a: str, b: str) -> int:
 
 
 def test_a_listed_vocabulary_follows_the_list(spark):
-    assert rows_of(names.listed_vocabulary(spark, ["b", "a", "c"])) == [("a", 1), ("b", 0), ("c", 2)]
+    listed = names.listed_vocabulary(spark, ["b", "a", "c"])
+    assert dict(rows_of(listed)) == {"b": 0, "a": 1, "c": 2}
     with pytest.raises(ValueError, match="twice"):
         names.listed_vocabulary(spark, ["a", "a"])
 
@@ -36,7 +37,8 @@ def test_nearest_spellings_match_an_exhaustive_search(spark):
     words = sorted({"".join(chance.choices("abAéÉ😀", k=chance.randint(1, 8))) for _ in range(400)})
     known = chance.sample(words, 12)
     unknown = spark.createDataFrame([(word, 1) for word in words], "name string, picks bigint")
-    found = names.nearest_spellings(unknown, names.Vocabulary(names.listed_vocabulary(spark, known)))
+    vocabulary = names.Vocabulary(names.listed_vocabulary(spark, known))
+    found = names.nearest_spellings(unknown, vocabulary)
 
     def nearest(word):
         distances = [edits(word.replace("A", "a"), other.replace("A", "a")) for other in known]
@@ -46,7 +48,7 @@ def test_nearest_spellings_match_an_exhaustive_search(spark):
     assert rows_of(found, "name", "champion", "edits") == [nearest(word) for word in words]
 
 
-def test_extending_keeps_the_earlier_vocabulary_and_is_idempotent(spark, awkward_dir, store, tmp_path):
+def test_extending_keeps_the_earlier_list_and_is_idempotent(spark, awkward_dir, store, tmp_path):
     extended = quality.extend_vocabulary(spark, awkward_dir, store.folder.path)
     assert dict(rows_of(store.read("earlier_vocabulary"))) == awkward_tables.CHAMPIONS
     assert not extended.where("is_new").isEmpty()
