@@ -17,6 +17,7 @@ from draftlake.functions.teams import as_set
 from draftlake.models.arrays import from_ragged, to_ragged
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.synergy import SynergyModel
+from draftlake.plans.copies import without_copies
 from draftlake.plans.ranking import top_per_group
 from draftlake.plans.sizing import collect_bounded
 
@@ -35,9 +36,7 @@ def draft_states(requests: DataFrame, index: ChampionIndex, *keep: str) -> DataF
     def known(name: str) -> Column:
         return F.expr(f"filter(coalesce({name}, array()), idx -> {index.contains_sql('idx')})")
 
-    needed = requests.select("request_id", *keep, *DRAFT_LISTS)
-    # Repeats are exact copies. A stream remembers ids alone; a table hashes whole rows faster.
-    once = needed.dropDuplicates(["request_id"]) if needed.isStreaming else needed.distinct()
+    once = without_copies(requests.select("request_id", *keep, *DRAFT_LISTS), ["request_id"])
     return once.withColumns({name: as_set(known(name)) for name in DRAFT_LISTS}).select(
         "request_id", *keep, "allies", "enemies", as_set(F.concat(*DRAFT_LISTS)).alias("taken")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from draftlake.functions.dates import utc_day
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.plans.copies import without_copies
 from draftlake.sources.feeds import REGIONS
 from draftlake.sources.store import Store
 from draftlake.streaming.live_table import LiveTable, live_aggregate
@@ -23,11 +24,9 @@ def live_daily_champion_stats(raw: DataFrame, vocabulary: Vocabulary, store: Sto
     """
     pick = ["region", "matchid", "teamid", "champion_idx", "result", "played_at"]
     key = ["region", "played_day", "champion_idx"]
+    named = raw.where(F.col("region").isin(*REGIONS) & (F.col("matchid") != ""))
     totals = (
-        _encoded(raw.where(F.col("region").isin(*REGIONS) & (F.col("matchid") != "")), vocabulary)
-        .select(*pick)
-        .dropna()
-        .dropDuplicates()
+        without_copies(_encoded(named, vocabulary).select(*pick).dropna(), key=pick)
         .withColumns({"played_day": utc_day("played_at"), "won": F.col("result")})
         .groupBy(*key)
         .agg(*picks_and_wins())

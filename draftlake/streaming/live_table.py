@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from draftlake.plans.workspace import is_single_machine
 from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
 
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,7 +42,7 @@ class LiveTable:
             .foreachBatch(self._apply_once)
             .option("checkpointLocation", self.store.folder / "stream")
         )
-        with _default_settings(self.changes.sparkSession, STATE_SETTINGS):
+        with _state_settings(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -71,8 +73,12 @@ def with_batch_id(batch: DataFrame, notes: dict) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, while a stream starts."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves unset, while a stream starts."""
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition opens a database of its own, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

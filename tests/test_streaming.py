@@ -13,6 +13,7 @@ from draftlake.sources.tables import SCHEMAS
 from draftlake.streaming.deliveries import live_delivered_matches
 from draftlake.streaming.ladder_counts import live_daily_champion_stats, live_feed_health
 from draftlake.streaming.ladder_games import live_matches, live_model_metrics
+from draftlake.streaming.live_table import STATE_SETTINGS
 from draftlake.streaming.replay import read_inbox, replay
 from draftlake.streaming.suggestions import live_suggestions
 from tests.awkward_tables import CODES, ladder_game, numbered
@@ -53,6 +54,20 @@ def test_an_endlessly_repeated_game_keeps_a_small_state(spark, vocabulary, store
     assert size < 2_000
 
 
+def test_copies_are_thinned_before_they_reach_the_state(spark, awkward_dir, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    request = {"request_id": 1, "allies": CODES[:2]}
+    table_of(spark, "draft_requests", [request] * 20_000).write.parquet(inbox)
+    requests = read_inbox(spark, inbox, SCHEMAS["draft_requests"])
+    table = live_suggestions(requests, Inputs(spark, awkward_dir).synergy_model, store)
+    query = table.start(availableNow=True)
+    query.awaitTermination()
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert metrics["numDroppedDuplicateRows"] < 10 and metrics["rocksdbPutCount"] == 1
+    assert table.read().count() == 5
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
 @pytest.mark.parametrize("name", CONSUMERS)
 def test_scattered_arrivals_and_failures_change_nothing(
     spark, awkward_dir, store, tmp_path, monkeypatch, name
