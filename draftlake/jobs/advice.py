@@ -52,8 +52,8 @@ def personal_pick_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_filtered_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five most played champions under each request's region, tier and period."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.table("draft_requests")
-    return request_history.most_played_under_filters(requests, inputs.games(), inputs.index)
+    requests, games = inputs.table("draft_requests"), inputs.games("tier")
+    return request_history.most_played_under_filters(requests, games, inputs.index)
 
 
 def lineup_history(spark: SparkSession, data_dir: str) -> DataFrame:

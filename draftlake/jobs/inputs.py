@@ -51,12 +51,12 @@ class Inputs:
         pro = standard_pro_picks(self.table("pro_picks"))
         return stack(pro, standard_ladder_picks(self.table("ladder_picks")))
 
-    def games(self, with_bans: bool = False) -> DataFrame:
-        """The valid games of all sources, with their details."""
+    def games(self, *labels: str, with_bans: bool = False) -> DataFrame:
+        """The valid games of all sources, with their details and the chosen `GAME_LABELS`."""
         picks = self.vocabulary.encode(self.picks())
         if with_bans:
             picks = self.vocabulary.encode(picks, "ban", into="ban_idx")
-        return detailed_games(picks)
+        return detailed_games(picks, labels)
 
     def examples(self) -> DataFrame:
         """The saved train and test examples that are well formed under the vocabulary."""

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlake.conventions import GAME_KEY
+from draftlake.conventions import GAME_KEY, GAME_LABELS
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators import matchups
 from draftlake.operators import team_lists as lists
@@ -66,7 +66,7 @@ def all_matches(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def game_picks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ten picks of every valid game in one schema, as `picks` partitioned by source."""
-    picks = picks_of(Inputs(spark, data_dir).games(with_bans=True))
+    picks = picks_of(Inputs(spark, data_dir).games(*GAME_LABELS, with_bans=True))
     return Store(spark, output_dir).write("picks", picks, partition_by="source")
 
 

@@ -31,9 +31,7 @@ def winner_disagreements(
     Writes `winner_disagreements`, sorted by game id. With `strict`, one such game fails the job.
     """
     report = quality.disputed_winners(Inputs(spark, data_dir).picks(), strict)
-    order = ("gameid", "source")
-    stored = Store(spark, output_dir).write("winner_disagreements", report.orderBy(*order))
-    return stored.orderBy(*order)
+    return Store(spark, output_dir).write("winner_disagreements", report.sort("gameid", "source"))
 
 
 def example_shape_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -31,18 +31,18 @@ def champion_stats_by_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Precompute `champion_stats` for every combination of source, tier and month filters."""
-    rates = stats.rates_by_filter(Inputs(spark, data_dir).games(with_bans=True))
+    rates = stats.rates_by_filter(Inputs(spark, data_dir).games("tier", with_bans=True))
     return Store(spark, output_dir).write("champion_stats", rates)
 
 
 def patch_tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best champions per patch and position, discounting thin records."""
-    return stats.tier_list(Inputs(spark, data_dir).games())
+    return stats.tier_list(Inputs(spark, data_dir).games("patch"))
 
 
 def meta_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how varied the picks are in each source and patch."""
-    return stats.pick_diversity(Inputs(spark, data_dir).games())
+    return stats.pick_diversity(Inputs(spark, data_dir).games("patch"))
 
 
 def pro_vs_ladder_meta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def rolling_champion_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five champions whose popularity rose most, and fell most, with each patch."""
-    return trends.biggest_movers(Inputs(spark, data_dir).games())
+    return trends.biggest_movers(Inputs(spark, data_dir).games("patch"))
 
 
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.conventions import GAME_KEY, GAME_SIZE, POSITIONS, TEAM_SIZE
+from draftlake.conventions import GAME_KEY, GAME_LABELS, GAME_SIZE, POSITIONS, TEAM_SIZE
 from draftlake.functions.dates import utc_day
 from draftlake.functions.teams import side_name
 
@@ -51,26 +51,26 @@ def valid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Rows that differ in the `within` columns, such as a file or a fetch, are never combined.
     """
-    return _fold(picks, [*within, *GAME_KEY], {})
+    return _fold(picks, [*within, *GAME_KEY], labels=(), details={})
 
 
-def detailed_games(picks: DataFrame) -> DataFrame:
+def detailed_games(picks: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """`valid_games` with the details that statistics need.
 
-    `position_codes`, `player_ids` and, if bans were encoded, `bans` hold a value per seat.
-    `played_day`, `patch` and `tier` come from the game's first row. Each detail is an aggregate
-    of its own, so the ones a query leaves unused are pruned down to the scan.
+    `position_codes`, `player_ids` and, if bans were encoded, `bans` hold a value per seat. Each
+    is an aggregate of its own, so those a query leaves unused are pruned down to the scan.
+    `played_day` and the text columns named in `labels` come from the game's first row.
     """
     codes = " ".join(f"WHEN '{name}' THEN {code}" for code, name in enumerate(POSITIONS))
-    derived = {"position": F.expr(f"CASE position {codes} END"), "played_day": utc_day("played_at")}
     details = {
         "position_codes": _by_seat("position"),
         "player_ids": _by_seat("player_id"),
-        **{name: f"min_by({name}, line_no)" for name in ("played_day", "patch", "tier")},
+        "played_day": utc_day(F.min_by("played_at", "row_no")),
     }
     if "ban_idx" in picks.columns:
         details["bans"] = _by_seat("ban_idx")
-    return _fold(picks.withColumns(derived), GAME_KEY, details)
+    coded = picks.withColumn("position", F.expr(f"CASE position {codes} END"))
+    return _fold(coded, GAME_KEY, labels, details)
 
 
 def invalid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -127,40 +127,46 @@ def picks_of(games: DataFrame) -> DataFrame:
         *bans,
         F.expr("player_ids[seat] AS player_id"),
         "played_day",
-        "patch",
-        "tier",
+        *[label for label in GAME_LABELS if label in games.columns],
     )
 
 
-def _by_seat(column: str) -> str:
+def _by_seat(column: str) -> Column:
     seats = [f"max(if(seat = {seat}, {column}, NULL))" for seat in range(1, GAME_SIZE + 1)]
-    return f"array({', '.join(seats)})"
+    return F.expr(f"array({', '.join(seats)})")
 
 
-def _fold(picks: DataFrame, key: Sequence[str], details: dict[str, str]) -> DataFrame:
+def _fold(
+    picks: DataFrame, key: Sequence[str], labels: Sequence[str], details: dict[str, Column]
+) -> DataFrame:
     """Seat each game's rows, Blue's first, and keep the valid games with the `details` aggregates.
 
     An eleventh row already proves a game invalid, so later ones can't change the result, and
-    Spark applies the filter on `seat` before the shuffle too. An id shared by millions of rows
+    Spark applies the filter on `row_no` before the shuffle too. An id shared by millions of rows
     thus costs no more than any other. This is the only shuffle, and a game's state has a fixed
     size. The leading hash lets the sorts tell games apart without comparing their ids.
     """
-    game = ["_game_hash", *key]
-    seating = Window.partitionBy(*game).orderBy(F.desc("is_blue"), "line_no")
+    game, texts = ["_game_hash", *key], ["league", *labels]
     # The early filter is only applied while every window frame ends at the current row.
-    first_league = F.first("league").over(seating.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy(*game).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        "row_no": F.row_number(),
+        "blue_no": F.count_if("is_blue"),
+        **{name: F.first(name) for name in texts},
+    }
     aggregates = {
-        "league": "max(league)",
-        "mixed_leagues": "bool_or(league != first_league)",
+        "mixed_leagues": F.expr("bool_or(own_league != league)"),
         "champions": _by_seat("champion_idx"),
         **details,
     }
     return (
-        picks.withColumn("_game_hash", F.hash(*key))
-        .withColumns({"seat": F.row_number().over(seating), "first_league": first_league})
-        .where(f"seat <= {GAME_SIZE + 1}")
-        .groupBy(*game)
-        .agg(*game_tallies(), *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+        picks.withColumns({"_game_hash": F.hash(*key), "own_league": F.col("league")})
+        .withColumns({name: value.over(so_far) for name, value in running.items()})
+        .where(f"row_no <= {GAME_SIZE + 1}")
+        .withColumn("seat", F.expr(f"if(is_blue, blue_no, {TEAM_SIZE} + row_no - blue_no)"))
+        # Text is cheap as a key, but as an aggregate it would rule out hash aggregation.
+        .groupBy(*game, *texts)
+        .agg(*game_tallies(), *[value.alias(name) for name, value in aggregates.items()])
         .where(game_fault().isNull())
-        .select(*key, *match_columns(), *details)
+        .select(*key, *match_columns(), *details, *labels)
     )
