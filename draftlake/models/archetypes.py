@@ -71,9 +71,9 @@ def fit_archetypes(
 ) -> tuple[Archetypes, DataFrame]:
     """Cluster the teams of `games`; return the archetypes and a table that describes them.
 
-    `teams` holds the same teams in its column `team`. Passes continue until at most
-    `max_misplaced` of the teams have a centre nearer than their own. An archetype that loses
-    all its teams is restarted at the team farthest from its centre.
+    `teams` holds the same teams in its column `team`, beside what identifies them. Passes continue
+    until at most `max_misplaced` of the teams have a centre nearer than their own. An archetype
+    that loses all its teams is restarted at the team farthest from its centre.
     """
     current = _seeded(teams, model, count, seed)
     earlier = earlier_totals = None
@@ -100,8 +100,8 @@ def _seeded(teams: DataFrame, model: SynergyModel, count: int, seed: int) -> Arc
     vectors = model.weights[0]
     origin = np.zeros((1, vectors.shape[1]))
     blank = Archetypes(model.index, vectors, origin, origin)
-    lineups = teams.select(F.sort_array("team").alias("team")).distinct()
-    drawn = lineups.orderBy(F.xxhash64(F.lit(seed), "team")).limit(SEEDING_LINEUPS).toArrow()
+    at_random = teams.orderBy(F.xxhash64(F.lit(seed), *teams.columns)).limit(SEEDING_LINEUPS)
+    drawn = at_random.select(F.sort_array("team").alias("team")).toArrow()
     if not drawn.num_rows:
         return blank
     points = blank.points(model.index.rows(to_matrix(drawn["team"])))

@@ -25,7 +25,7 @@ class Games:
     def __len__(self) -> int:
         return len(self.labels)
 
-    def __getitem__(self, chosen: np.ndarray) -> "Games":
+    def __getitem__(self, chosen: np.ndarray | slice) -> "Games":
         return Games(self.keys[chosen], self.seats[chosen], self.labels[chosen])
 
     def losses(self, logits: np.ndarray) -> np.ndarray:

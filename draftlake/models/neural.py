@@ -19,6 +19,8 @@ from draftlake.plans.sizing import collect_bounded
 
 MAX_UNITS = 4_096
 START_SCALE = 0.3
+# Few enough games for a layer's outputs to stay in the processor's cache.
+GAMES_PER_CHUNK = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,17 +71,18 @@ class NeuralModel(WinModel):
         return list(zip(self.weights[1::2], self.weights[2::2]))
 
     def logits(self, seats: np.ndarray) -> np.ndarray:
-        return self._outputs(seats, masks=())[-1][:, 0]
+        outputs = [self._outputs(seats[chunk], masks=())[-1] for chunk in _chunks(len(seats))]
+        return np.concatenate(outputs)[:, 0]
 
     def gradient(self, games: Games, salt: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        *hidden, last = self._outputs(games.seats, self._dropout_masks(games, salt))
-        logits = last[:, 0]
-        signal = games.errors(logits)[:, None]
-        upper = []
-        for (matrix, _), inputs in zip(self.layers[:0:-1], hidden[::-1]):
-            upper = [signal.T @ inputs, signal.sum(axis=0), *upper]
-            signal = signal @ (matrix / (1 - self.dropout))
-            signal *= inputs > 0
+        first_bias = self.weights[2]
+        logits = np.empty(len(games), first_bias.dtype)
+        signal = np.empty((len(games), len(first_bias)), first_bias.dtype)
+        upper = [np.zeros_like(array) for array in self.weights[3:]]
+        for chunk in _chunks(len(games)):
+            logits[chunk], signal[chunk], terms = self._propagate(games[chunk], salt)
+            for total, term in zip(upper, terms):
+                total += term
         by_champion = self._sum_by_seat_and_champion(games.seats, signal)
         vectors = (by_champion @ self._seat_matrices).sum(axis=0)
         first = np.hstack(by_champion.transpose(0, 2, 1) @ self.weights[0])
@@ -125,6 +128,18 @@ class NeuralModel(WinModel):
             outputs.append(hidden @ matrix.T + bias)
         return outputs
 
+    def _propagate(self, games: Games, salt: int) -> tuple[np.ndarray, np.ndarray, list]:
+        """The logits, the loss's slope at the first layer's units, and later layers' gradients."""
+        *hidden, last = self._outputs(games.seats, self._dropout_masks(games, salt))
+        logits = last[:, 0]
+        signal = games.errors(logits)[:, None]
+        upper = []
+        for (matrix, _), inputs in zip(self.layers[:0:-1], hidden[::-1]):
+            upper = [signal.T @ inputs, signal.sum(axis=0), *upper]
+            signal = signal / (1 - self.dropout) @ matrix
+            signal *= inputs > 0
+        return logits, signal, upper
+
     def _dropout_masks(self, games: Games, salt: int) -> list[np.ndarray]:
         ends = np.cumsum([len(bias) for _, bias in self.layers[:-1]], dtype=int)
         if not self.dropout or not len(ends):
@@ -141,3 +156,7 @@ class NeuralModel(WinModel):
                 if end > start:
                     signal[order[start:end]].sum(axis=0, out=totals[seat, champion])
         return totals
+
+
+def _chunks(games: int) -> list[slice]:
+    return [slice(start, start + GAMES_PER_CHUNK) for start in range(0, games or 1, GAMES_PER_CHUNK)]

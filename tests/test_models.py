@@ -48,7 +48,7 @@ def test_swapping_teams_negates_the_logit_exactly(kind, blue, red):
         NeuralModel.random(INDEX, 0, dims=2, hidden=()),
     ],
 )
-@pytest.mark.parametrize("count", [1, 40])
+@pytest.mark.parametrize("count", [1, 40, 300])
 def test_gradients_match_finite_differences(model, count):
     games, generator = random_games(count), np.random.default_rng(1)
     weights = [generator.normal(0, 0.3, array.shape) for array in model.weights]
