@@ -3,13 +3,15 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftlake.errors import DataQualityError
-from draftlake.functions.csv_text import header_names
+from draftlake.functions.csv_text import header_names, is_well_quoted
 from draftlake.plans.sizing import collect_bounded
 from draftlake.sources.feeds import LADDER_FIELDS, PRO_FIELDS, CsvField, checked_regions
 
@@ -18,44 +20,44 @@ Paths = str | Sequence[str]
 MAX_FILES_PER_READ = 2_000_000
 
 
-def read_pro_csv(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
+class Layout(NamedTuple):
+    """How a file must be read: its column names, and whether a record may span lines."""
+
+    header: tuple[str, ...]
+    multi_line: bool = False
+
+
+def read_pro_csv(spark: SparkSession, paths: Paths) -> DataFrame:
     """Tournament picks from CSV files, with the columns that cleaning needs."""
-    return read_csv_fields(spark, paths, PRO_FIELDS, multi_line)
+    return read_csv_fields(spark, paths, PRO_FIELDS)
 
 
-def read_ladder_csv(
-    spark: SparkSession, paths_by_region: Mapping[str, Paths], multi_line: bool = True
-) -> DataFrame:
+def read_ladder_csv(spark: SparkSession, paths: Mapping[str, Paths]) -> DataFrame:
     """Ladder picks from each region's CSV files; an unknown region fails before any read."""
     regions = [
-        read_csv_fields(spark, paths_by_region[region], LADDER_FIELDS, multi_line).withColumn(
-            "region", F.lit(region)
-        )
-        for region in checked_regions(paths_by_region)
+        read_csv_fields(spark, paths[region], LADDER_FIELDS).withColumn("region", F.lit(region))
+        for region in checked_regions(paths)
     ]
     return reduce(DataFrame.unionByName, regions)
 
 
-def read_csv_fields(
-    spark: SparkSession, paths: Paths, fields: Sequence[CsvField], multi_line: bool = True
-) -> DataFrame:
+def read_csv_fields(spark: SparkSession, paths: Paths, fields: Sequence[CsvField]) -> DataFrame:
     """The given fields of every record; empty and unparsable values become null.
 
-    Spark binds CSV columns by position, so files are grouped by header and each layout is read
-    on its own. `line_no` is a struct that sorts records by file path, then by place in the
-    file. Pass `multi_line=False` when no value holds a line break: Spark can then split one
-    large file among many tasks.
+    Spark binds CSV columns by position, and can only split a file among tasks if no value holds
+    a line break. So files are grouped by `Layout`, and each group is read on its own. `line_no`
+    is a struct that sorts records by file path, then by place in the file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     needed = tuple(field.header for field in fields)
-    layouts = _files_by_header(spark, paths) or {needed: []}
+    layouts = _files_by_layout(spark, paths, needed) or {Layout(needed): []}
     line_no = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
     parts = []
-    for header, files in layouts.items():
+    for (header, multi_line), files in layouts.items():
         if any(header.count(name) != 1 for name in needed):
             raise DataQualityError(f"the header of {files[0]} must hold each of {needed} once")
         schema = _text_schema(header)
@@ -69,18 +71,31 @@ def read_csv_fields(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The non-empty files under each distinct header; only their first blocks are read."""
-    first_lines = (
+def _files_by_layout(
+    spark: SparkSession, paths: list[str], needed: Sequence[str]
+) -> dict[Layout, list[str]]:
+    """The non-empty files under each layout. A header that lacks a needed name counts as empty.
+
+    Only lines that could be the header keep their text; the rest shrink to a row per block.
+    """
+    line = F.col("value")
+    if_header = F.when(reduce(and_, map(line.contains, needed)), line)
+    files = (
         spark.read.text(paths)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row"))
+        .where(line != "")
+        .select("_metadata.file_path", "_metadata.file_block_start", line)
+        .withColumn("row", F.monotonically_increasing_id())
+        .groupBy("file_path", "file_block_start", if_header.alias("text"))
+        .agg(F.min("row").alias("row"), F.bool_or(~is_well_quoted(line)).alias("multi_line"))
         .groupBy("file_path")
-        .agg(header_names(F.min_by("value", "row")).alias("header"))
+        .agg(
+            header_names(F.min_by("text", F.struct("file_block_start", "row"))).alias("header"),
+            F.bool_or("multi_line").alias("multi_line"),
+        )
     )
     layouts = defaultdict(list)
-    for file in collect_bounded(first_lines, MAX_FILES_PER_READ, "the file listing").to_pylist():
-        layouts[tuple(file["header"])].append(file["file_path"])
+    for file in collect_bounded(files, MAX_FILES_PER_READ, "the file listing").to_pylist():
+        layouts[Layout(tuple(file["header"] or ()), file["multi_line"])].append(file["file_path"])
     return layouts
 
 

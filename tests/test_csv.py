@@ -46,12 +46,26 @@ def test_row_order_survives_splitting_a_file(spark, vocabulary, tmp_path):
     rows = [row for number in range(60) for row in pro_game(f"g{number}")]
     path = save(tmp_path / "pro.csv", as_csv(rows, PRO_HEADER))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        picks = read_pro_csv(spark, path, multi_line=False)
+        picks = read_pro_csv(spark, path)
         assert picks.select("line_no.file_block_start").distinct().count() > 10
         teams = rows_of(clean_pro(picks, vocabulary).matches, "blue_champions", "red_champions")
     assert teams == [(CODES[:5], CODES[5:10])] * 60
 
 
+def test_only_files_with_line_breaks_in_values_are_left_unsplit(spark, vocabulary, tmp_path):
+    header = [*PRO_HEADER, "notes"]
+    for name, notes in (("flat", f'"{PRO_HEADER}"'), ("wrapped", "two\nlines")):
+        rows = [row for number in range(30) for row in pro_game(f"{name}{number}", notes=notes)]
+        text = as_csv(rows, header, quoting=csv.QUOTE_ALL)
+        save(tmp_path / f"{name}.csv", BYTE_ORDER_MARK + text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        picks = read_pro_csv(spark, str(tmp_path))
+        last_blocks = picks.select("line_no.*").groupBy("file_path").max("file_block_start")
+        assert [start > 0 for _, start in rows_of(last_blocks)] == [True, False]
+        teams = rows_of(clean_pro(picks, vocabulary).matches, "blue_champions", "red_champions")
+    assert teams == [(CODES[:5], CODES[5:10])] * 60
+
+
 def test_ladder_files_are_read_per_region(spark, vocabulary, tmp_path):
     numeric = [{**row, "result": 2.0 * row["result"]} for row in ladder_game("g", blue_wins=False)]
     paths = {
