@@ -1,7 +1,7 @@
-"""Jobs that backfill a live table by replaying a stored input table through its stream.
+"""Jobs that keep a live table current from an input table, which they read as a stream.
 
-The input arrives in `waves`, and the stream restarts from its checkpoint for each. To follow a
-real feed, give the same `live_...` function a stream from `streaming.replay.read_inbox`.
+The input arrives in `waves` batches. Run a job again with the same `output_dir` and it continues
+where it stopped, taking in any files that were added to the input's folder.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ from draftlake.sources.store import Store
 from draftlake.streaming.deliveries import live_delivered_matches
 from draftlake.streaming.ladder_counts import live_daily_champion_stats, live_feed_health
 from draftlake.streaming.ladder_games import live_matches, live_model_metrics
-from draftlake.streaming.replay import replay
+from draftlake.streaming.replay import stream_table
 from draftlake.streaming.suggestions import live_suggestions
 
 WAVES = 3
@@ -25,7 +25,7 @@ def stream_ladder_matches(
     """Assemble ladder games from picks as they arrive, and keep the valid ones in a table."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_matches, vocabulary=inputs.vocabulary, store=store)
-    return replay(inputs.table("ladder_picks"), "line_no", store, consumer, waves)
+    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
 
 
 def stream_files_to_matches(
@@ -34,7 +34,7 @@ def stream_files_to_matches(
     """Turn tournament and ladder CSV files into labelled games as they are delivered."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_delivered_matches, vocabulary=inputs.vocabulary, store=store)
-    return replay(inputs.table("delivered_files"), "file_id", store, consumer, waves)
+    return stream_table(data_dir, "delivered_files", "file_id", store, consumer, waves)
 
 
 def stream_daily_champion_stats(
@@ -43,7 +43,7 @@ def stream_daily_champion_stats(
     """Keep live daily pick and win counts per champion, ignoring repeated rows."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_daily_champion_stats, vocabulary=inputs.vocabulary, store=store)
-    return replay(inputs.table("ladder_picks"), "line_no", store, consumer, waves)
+    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
 
 
 def stream_feed_health(
@@ -52,7 +52,7 @@ def stream_feed_health(
     """Watch the ladder feed for late, incomplete and unencodable rows, per region and day."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_feed_health, vocabulary=inputs.vocabulary, store=store)
-    return replay(inputs.table("ladder_picks"), "line_no", store, consumer, waves)
+    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
 
 
 def stream_pick_suggestions(
@@ -61,7 +61,7 @@ def stream_pick_suggestions(
     """Answer draft requests with synergy suggestions as they arrive, each exactly once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_suggestions, model=inputs.synergy_model, store=store)
-    return replay(inputs.table("draft_requests"), "request_id", store, consumer, waves)
+    return stream_table(data_dir, "draft_requests", "request_id", store, consumer, waves)
 
 
 def stream_model_monitor(
@@ -72,4 +72,4 @@ def stream_model_monitor(
     consumer = partial(
         live_model_metrics, vocabulary=inputs.vocabulary, model=inputs.synergy_model, store=store
     )
-    return replay(inputs.table("ladder_picks"), "line_no", store, consumer, waves)
+    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)

@@ -1,4 +1,4 @@
-"""Feeding a stream from an inbox folder, and backfilling that inbox from a stored table."""
+"""Feeding a live table from an inbox folder or from a stored table."""
 
 import uuid
 from collections.abc import Callable
@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 
 from draftlake.plans.slicing import cut, cut_points
 from draftlake.sources.store import Store
+from draftlake.sources.tables import SCHEMAS, read_table, table_path
 from draftlake.streaming.live_table import LiveTable
 
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark ignores a new file that is a week older than those it has read.
+MAX_FILE_AGE = "36500d"
 
 
 def read_inbox(
@@ -19,9 +22,35 @@ def read_inbox(
     schema: StructType | str,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under `path`."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    """A stream of the Parquet files that appear in a folder, or in folders that match a glob."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+
+
+def stream_table(
+    folder: str,
+    name: str,
+    arrival: str,
+    store: Store,
+    consumer: Callable[[DataFrame], LiveTable],
+    waves: int = 3,
+) -> DataFrame:
+    """Send an input table through a live table in `waves` batches; return that table as stored.
+
+    A table of many files is streamed where it lies, and a later run on the same store reads
+    only the files added since. One of too few files to make the batches goes through `replay`.
+    """
+    rows = read_table(store.spark, folder, name)
+    files = len(rows.inputFiles())
+    if "in_place" not in store.notes:
+        store.commit(notes={"in_place": files > waves})
+    if not store.notes["in_place"]:
+        return replay(rows, arrival, store, consumer, waves)
+    files_per_batch = min(files // waves or 1, MAX_FILES_PER_BATCH)
+    path = table_path(folder, name)
+    table = consumer(read_inbox(store.spark, path, SCHEMAS[name], files_per_batch))
+    table.catch_up()
+    return table.read()
 
 
 def replay(
@@ -46,6 +75,6 @@ def replay(
             staged = f"pending/wave-{number}-{uuid.uuid4().hex}"
             wave.write.parquet(store.folder / staged)
             store.folder.publish(staged, delivered)
-        table = table or consumer(read_inbox(store.spark, store.folder / "inbox", rows.schema))
+        table = table or consumer(read_inbox(store.spark, store.folder / "inbox/*", rows.schema))
         table.catch_up()
     return table.read()

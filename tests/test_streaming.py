@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draftlake.jobs import streams, streams_sql
 from draftlake.jobs.inputs import Inputs
-from draftlake.sources.tables import SCHEMAS
+from draftlake.sources.tables import SCHEMAS, table_path
 from draftlake.streaming.deliveries import live_delivered_matches
 from draftlake.streaming.ladder_counts import live_daily_champion_stats, live_feed_health
 from draftlake.streaming.ladder_games import live_matches, live_model_metrics
@@ -103,3 +103,15 @@ def test_a_finished_replay_can_be_run_again(spark, awkward_dir, store):
     for quarantine in ("rejected_files", "malformed_records", "rejected_games"):
         rows = store.read(quarantine)
         assert rows.count() == rows.distinct().count() > 0
+
+
+def test_a_table_of_many_files_is_followed_where_it_lies(spark, awkward_dir, store, tmp_path):
+    inputs, growing = Inputs(spark, awkward_dir), str(tmp_path / "growing")
+    for name in ("champions", "champion_aliases"):
+        inputs.table(name).write.parquet(table_path(growing, name))
+    for arrived in ("line_no < 3003", "line_no >= 3003"):
+        picks = inputs.table("ladder_picks").where(arrived)
+        picks.write.parquet(table_path(growing, "ladder_picks"), "append", partitionBy="region")
+        stored = streams.stream_ladder_matches(spark, growing, store.folder.path, waves=1)
+    assert_same_rows(stored, run_sql(streams_sql.STREAM_LADDER_MATCHES_SQL, awkward_dir))
+    assert store.notes["batch_id"] == 1 and not store.folder.exists("inbox")
