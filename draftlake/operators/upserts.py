@@ -7,6 +7,7 @@ from draftlake.conventions import GAME_KEY, MATCH_COLUMNS
 from draftlake.operators.cleaning import CleanedGames, clean
 from draftlake.operators.picks import standard_ladder_picks, standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.plans.sizing import broadcast_if_small
 from draftlake.sources.deliveries import import_pro_files
 from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
@@ -31,11 +32,21 @@ class ProMatchTable:
         self.table.merge(cleaned.matches.withColumns(undelivered), replace=cleaned.companions())
 
     def merge_files(self, files: DataFrame, vocabulary: Vocabulary) -> None:
-        """Insert or update the valid games of delivered files, and quarantine everything else."""
+        """Insert or update the valid games of delivered files, and quarantine everything else.
+
+        Files are listed in `merged_files` by the same commit, and are never parsed again.
+        """
+        if "merged_files" in self.table.store:
+            merged = broadcast_if_small(self.table.store.read("merged_files"))
+            files = files.join(merged, "file_id", "left_anti")
         imported = import_pro_files(files)
         cleaned = clean(standard_pro_picks(imported.picks), vocabulary, within=DELIVERY)
-        quarantine = {**imported.quarantine(), "rejected_deliveries": cleaned.rejected}
-        self.table.merge(self.table.newest(cleaned.matches), append=quarantine)
+        logs = {
+            **imported.quarantine(),
+            "rejected_deliveries": cleaned.rejected,
+            "merged_files": files.select("file_id"),
+        }
+        self.table.merge(self.table.newest(cleaned.matches), append=logs)
 
     def read(self) -> DataFrame:
         return self.table.read().select("gameid", *MATCH_COLUMNS, "file_id")
@@ -56,3 +67,7 @@ class LadderMatchTable:
     def read(self) -> DataFrame:
         region = F.col("source").alias("region")
         return self.table.read().select(region, "gameid", *MATCH_COLUMNS, "fetched_at")
+
+    def rejected(self) -> DataFrame:
+        """The invalid fetches, each once however often it was merged."""
+        return self.table.store.read("rejected_fetches").distinct()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from draftlake.jobs import imports
 from draftlake.jobs.imports_sql import LADDER_REFETCH_UPSERT_SQL, PRO_MATCHES_UPSERT_SQL
 from draftlake.jobs.inputs import Inputs
-from draftlake.operators.cleaning import clean_pro
+from draftlake.operators.cleaning import clean, clean_pro
+from draftlake.operators.picks import standard_ladder_picks
 from draftlake.operators.upserts import LadderMatchTable, ProMatchTable
 from draftlake.plans.sizing import BROADCAST_ROWS_SETTING
 from draftlake.sources.keyed_table import KeyedTable
@@ -86,6 +87,8 @@ def test_deliveries_can_be_merged_in_any_grouping(spark, awkward_dir, vocabulary
     assert_same_rows(table.read(), expected)
     assert not store.read("rejected_deliveries").isEmpty()
     assert_same_rows(imports.pro_matches_upsert(spark, awkward_dir, store.folder.path), expected)
+    for log in ("merged_files", "rejected_files", "malformed_records", "rejected_deliveries"):
+        assert store.read(log).count() == store.read(log).distinct().count()
 
 
 def test_fetches_can_be_merged_out_of_order(spark, awkward_dir, vocabulary, store):
@@ -93,4 +96,6 @@ def test_fetches_can_be_merged_out_of_order(spark, awkward_dir, vocabulary, stor
     for group in (1, 0, 1):
         table.merge_fetches(picks.where(F.pmod(F.hash("fetched_at"), 2) == group), vocabulary)
     assert_same_rows(table.read(), run_sql(LADDER_REFETCH_UPSERT_SQL, awkward_dir))
+    at_once = clean(standard_ladder_picks(picks), vocabulary, within=["fetched_at"])
+    assert_same_rows(table.rejected(), at_once.rejected)
     assert not store.read("rejected_fetches").isEmpty()
