@@ -19,7 +19,7 @@ from draftlake.jobs import (
     streams,
     training,
 )
-from draftlake.session import build_session
+from draftlake.session import build_session, size_shuffles
 
 AREAS = (
     matches,
@@ -54,7 +54,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, given.data_dir, **options)
     except TypeError as mismatch:
         parser.error(f"{given.job}: {mismatch}")
-    result = job(build_session(f"draftlake {given.job}", given.local), given.data_dir, **options)
+    spark = build_session(f"draftlake {given.job}", given.local)
+    size_shuffles(spark, given.data_dir)
+    result = job(spark, given.data_dir, **options)
     if given.save_to:
         result.write.parquet(given.save_to)
     else:

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators import advice, request_history
-from draftlake.operators.games import detailed_games
 from draftlake.operators.pairings import head_to_head
-from draftlake.operators.picks import standard_ladder_picks
 
 
-def recommend_synergy_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_synergy_picks(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Suggest the five available champions that add most synergy to each partial team."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return advice.synergy_picks(inputs.table("draft_requests"), inputs.synergy_model)
 
 
-def complete_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_team(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fill each partial team to five, one best synergy pick at a time."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return advice.completed_teams(inputs.table("draft_requests"), inputs.synergy_model)
 
 
-def recommend_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_swaps(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each full team, suggest the one change of champion that would add most synergy."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return advice.best_swaps(inputs.table("draft_requests"), inputs.synergy_model)
 
 
@@ -44,9 +44,8 @@ def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_pick_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest three picks from the asker's own ladder record, as it stood before the request."""
     inputs = Inputs(spark, data_dir)
-    picks = inputs.vocabulary.encode(standard_ladder_picks(inputs.table("ladder_picks")))
     requests = inputs.table("draft_requests")
-    return request_history.personal_picks(requests, detailed_games(picks), inputs.index)
+    return request_history.personal_picks(requests, inputs.ladder_games(), inputs.index)
 
 
 def request_filtered_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,10 @@ def approx_popular_trios(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.popular_trios(Inputs(spark, data_dir).games())
 
 
-def approx_logit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_logit_quantiles(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show how lopsided drafts are in each league, as percentiles of the synergy logit."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.synergy_model
     return sketches.logit_percentiles(inputs.examples_for(model).withColumn("logit", model.logit()))

@@ -13,15 +13,20 @@ from draftlake.operators.examples import usable_examples
 from draftlake.operators.games import detailed_games
 from draftlake.operators.picks import stack, standard_ladder_picks, standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.sources.store import Store
 from draftlake.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads only the tables that a job asks for."""
+    """Reads only the tables that a job asks for.
+
+    The models are those stored in `folder`, or those that a training job wrote to `model_dir`.
+    """
 
     spark: SparkSession
     folder: str
+    model_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -36,10 +41,14 @@ class Inputs:
 
     @cached_property
     def synergy_model(self) -> SynergyModel:
+        if self.model_dir:
+            return SynergyModel.from_table(self._trained("synergy_vectors"))
         return SynergyModel.from_table(self.table("champion_vectors"))
 
     @cached_property
     def neural_model(self) -> NeuralModel:
+        if self.model_dir:
+            return NeuralModel.from_tables(*map(self._trained, ("neural_vectors", "dense_layers")))
         return NeuralModel.from_tables(self.table("champion_vectors"), self.table("dense_layers"))
 
     @property
@@ -58,6 +67,11 @@ class Inputs:
             picks = self.vocabulary.encode(picks, "ban", into="ban_idx")
         return detailed_games(picks, labels)
 
+    def ladder_games(self) -> DataFrame:
+        """The valid ladder games, with their details. Only these name their players."""
+        picks = standard_ladder_picks(self.table("ladder_picks"))
+        return detailed_games(self.vocabulary.encode(picks))
+
     def examples(self) -> DataFrame:
         """The saved train and test examples that are well formed under the vocabulary."""
         return usable_examples(self.table("saved_examples"), self.index)
@@ -65,3 +79,6 @@ class Inputs:
     def examples_for(self, model: WinModel) -> DataFrame:
         """The saved train and test examples that a model can score."""
         return usable_examples(self.table("saved_examples"), model.index)
+
+    def _trained(self, name: str) -> DataFrame:
+        return Store(self.spark, self.model_dir).read(name)

@@ -1,27 +1,34 @@
-"""Jobs that score the saved examples with the stored models, and judge those models."""
+"""Jobs that score the saved examples with the stored models, and judge those models.
+
+Pass the `output_dir` of a training job as `model_dir` to use the models that it wrote instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.jobs.inputs import Inputs
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators import evaluation, scoring
-from draftlake.operators.examples import usable_examples
+from draftlake.operators.examples import is_well_formed, usable_examples
 
 EXAMPLE = ("example_id", "split", "result_binary")
 PREDICTION = ("logit", "probability", "predicted", "loss")
 
 
-def synergy_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def synergy_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Score every saved game with the stored synergy model."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.synergy_model
     scored = scoring.with_synergy_prediction(inputs.examples_for(model), model)
     return scored.select(*EXAMPLE, "blue_score", "red_score", *PREDICTION)
 
 
-def neural_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Score every saved game with the stored neural model."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.neural_model
     scored = scoring.with_prediction(inputs.examples_for(model), model.logit())
     return scored.select(*EXAMPLE, *PREDICTION)
@@ -35,45 +42,62 @@ def draft_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_features(examples, vectors).select(*EXAMPLE, "features")
 
 
-def neural_side_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_side_swap(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score each game from both sides, to separate a draft's strength from its side's advantage."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return scoring.from_both_sides(inputs.examples_for(inputs.neural_model), inputs.neural_model)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Report accuracy, loss and the share of Blue predictions of both models on both splits."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return evaluation.accuracy_and_loss(inputs.examples_for(inputs.synergy_model), inputs.models)
 
 
-def compare_models_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models_by_league(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Compare the two models game by game, to see in which leagues each is right."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     examples = inputs.examples_for(inputs.synergy_model)
     return evaluation.agreement_by_league(examples, inputs.synergy_model, inputs.neural_model)
 
 
-def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_calibration(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show whether the models' win probabilities match how often Blue really wins."""
-    return evaluation.calibration(_predictions(Inputs(spark, data_dir)))
+    return evaluation.calibration(_predictions(Inputs(spark, data_dir, model_dir)))
 
 
-def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure exactly how well each model ranks Blue wins above Red wins."""
-    return evaluation.area_under_curve(_predictions(Inputs(spark, data_dir)))
+    return evaluation.area_under_curve(_predictions(Inputs(spark, data_dir, model_dir)))
+
+
+def model_drift_by_patch(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score the season's valid games with both models, to see in which patch each went stale."""
+    inputs = Inputs(spark, data_dir, model_dir)
+    games = inputs.games("patch").where(is_well_formed(inputs.synergy_model.index))
+    return evaluation.skill_by_patch(scoring.predictions_by_model(games, inputs.models))
 
 
-def model_vs_observed_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_vs_observed_synergy(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Set the synergy model's view of each pair of teammates beside the pair's real results."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.synergy_model
     return evaluation.pair_expectations(inputs.examples_for(model), model)
 
 
-def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Test the synergy advice on past games: did the picks it ranks high win more often?"""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.synergy_model
     return evaluation.results_by_advice_rank(inputs.examples_for(model), model)
 

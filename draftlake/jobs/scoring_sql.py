@@ -1,6 +1,7 @@
 """What the scoring and evaluation jobs compute, in DuckDB SQL."""
 
 from draftlake.jobs.datasets_sql import EXAMPLES
+from draftlake.jobs.matches_sql import GAME_PICKS
 
 DOTS = """
 dots AS (
@@ -35,7 +36,7 @@ input_{number + 1} AS (
 )"""
 
 
-SYNERGY = f"""{EXAMPLES}, {DOTS},
+_SYNERGY = f"""{DOTS},
 synergy AS (
     SELECT * EXCLUDE (logit), {PREDICTION}
     FROM (
@@ -44,6 +45,8 @@ synergy AS (
     )
 )"""
 
+SYNERGY = f"{EXAMPLES}, {_SYNERGY}"
+
 _SEATS = """
 seats AS (
     SELECT *, (seat <= 5) = (result_binary = 1) AS won
@@ -72,13 +75,15 @@ input_0 AS (SELECT example_id, features::DOUBLE[] AS x FROM featured),
 {_NETWORK},
 neural AS (SELECT * EXCLUDE (logit), {PREDICTION} FROM examples JOIN outputs USING (example_id))"""
 
-_BOTH_MODELS = f"""{SYNERGY}, {_NEURAL},
+_PREDICTIONS = f"""{_SYNERGY}, {_NEURAL},
 predictions AS (
     SELECT 'synergy' AS model, * FROM synergy
     UNION ALL BY NAME
     SELECT 'neural' AS model, * FROM neural
 )"""
 
+_BOTH_MODELS = f"{EXAMPLES}, {_PREDICTIONS}"
+
 SYNERGY_PREDICTIONS_SQL = f"""WITH {SYNERGY}
 SELECT example_id, split, result_binary, blue_score, red_score, logit, probability, predicted, loss
 FROM synergy"""
@@ -185,3 +190,15 @@ ranked AS (
 SELECT split, advice_rank::INT AS advice_rank, count(*) AS picks, count(*) FILTER (won) AS wins,
        wins / picks AS win_rate
 FROM ranked GROUP BY 1, 2"""
+
+MODEL_DRIFT_BY_PATCH_SQL = f"""WITH {GAME_PICKS},
+examples AS (
+    SELECT DISTINCT source || '/' || gameid AS example_id, 'test' AS split, patch,
+           blue_champions, red_champions, result_binary
+    FROM matches JOIN game_picks USING (source, gameid)
+), {_PREDICTIONS}
+SELECT model, patch, count(*) AS games,
+       100 * count(*) FILTER (predicted = result_binary) / games AS accuracy,
+       avg(loss) AS mean_loss,
+       accuracy - 100 * greatest(avg(result_binary), 1 - avg(result_binary)) AS edge
+FROM predictions GROUP BY model, patch"""

@@ -1,11 +1,14 @@
 """Jobs that describe champions, their pairings and the trends, over all valid games."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from draftlake.conventions import GAME_LABELS
 from draftlake.jobs.inputs import Inputs
-from draftlake.operators import pairings, trends
 from draftlake.operators import champion_stats as stats
-from draftlake.operators.picks import standard_pro_picks
+from draftlake.operators import pairings, trends
+from draftlake.operators.picks import stack, standard_pro_picks
+from draftlake.operators.players import learning_curves
 from draftlake.operators.scouting import signature_picks
 from draftlake.operators.vocabulary import Vocabulary
 from draftlake.sources.store import Store
@@ -76,6 +79,11 @@ def counter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairings.best_counters(Inputs(spark, data_dir).games())
 
 
+def safe_first_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the five champions per position that are hardest to counter, and so safe to show."""
+    return pairings.hardest_to_counter(Inputs(spark, data_dir).games())
+
+
 def effective_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three bans under which each champion's win rate improves most."""
     return pairings.most_helpful_bans(Inputs(spark, data_dir).games(with_bans=True))
@@ -96,3 +104,37 @@ def club_signature_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     picks = standard_pro_picks(inputs.table("pro_picks"))
     return signature_picks(Vocabulary(inputs.table("champions")).encode(picks))
+
+
+def champion_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which champions reward practice: ladder win rates by the player's earlier picks."""
+    return learning_curves(Inputs(spark, data_dir).ladder_games())
+
+
+def publish_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the tables behind a pick and ban assistant from a single pass over the raw picks.
+
+    Cleaning is most of every report's cost, so it is done once and written as `games`. The
+    reports, named after the jobs that compute them alone, are then replaced in one commit.
+    Returns each report's row count.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    games = store.write("games", inputs.games(*GAME_LABELS, with_bans=True))
+    reports = {
+        "champion_stats_by_filter": stats.rates_by_filter(games),
+        "champion_position_stats": stats.position_rates(games),
+        "patch_tier_list": stats.tier_list(games),
+        "weekly_champion_trends": trends.weekly_trends(games),
+        "champion_matchups": pairings.head_to_head(games),
+        "counter_picks": pairings.best_counters(games),
+        "effective_bans": pairings.most_helpful_bans(games),
+        "champion_pair_synergy": pairings.pair_lift(games),
+    }
+    store.commit(replace=reports)
+    counts = [
+        store.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name in reports
+    ]
+    return stack(*counts)

@@ -252,3 +252,53 @@ SELECT teamname,
            AS place,
        champion_idx, picks, excess_picks, win_rate
 FROM by_club WHERE excess_picks > 0 QUALIFY place <= 3"""
+
+SAFE_FIRST_PICKS_SQL = f"""WITH {_MEETINGS},
+regulars AS (
+    SELECT position, champion_idx, opponent_idx, count(*) FILTER (won) / count(*) AS win_rate
+    FROM encounters WHERE position IS NOT NULL
+    GROUP BY position, champion_idx, opponent_idx HAVING count(*) >= 20
+),
+tested AS (
+    SELECT position, champion_idx, count(*) AS opponents,
+           first(opponent_idx ORDER BY win_rate, opponent_idx) AS worst_opponent_idx,
+           min(win_rate) AS worst_win_rate
+    FROM regulars GROUP BY position, champion_idx HAVING opponents >= 3
+)
+SELECT position,
+       (row_number() OVER (
+           PARTITION BY position ORDER BY worst_win_rate DESC, champion_idx
+       ))::INT AS place,
+       * EXCLUDE (position)
+FROM tested QUALIFY place <= 5"""
+
+CHAMPION_MASTERY_SQL = f"""WITH {GAME_PICKS},
+practised AS (
+    SELECT champion_idx, won, (
+        SELECT count(*) FROM game_picks past
+        WHERE past.player_id = pick.player_id AND past.champion_idx = pick.champion_idx
+          AND past.played_day < pick.played_day
+    ) AS earlier
+    FROM game_picks pick WHERE player_id IS NOT NULL AND played_day IS NOT NULL
+)
+SELECT champion_idx,
+       CASE WHEN earlier >= 100 THEN 100 WHEN earlier >= 20 THEN 20 WHEN earlier >= 5 THEN 5
+            WHEN earlier >= 1 THEN 1 ELSE 0 END AS experience,
+       count(*) AS picks, count(*) FILTER (won) AS wins, wins / picks AS win_rate
+FROM practised GROUP BY champion_idx, experience"""
+
+PUBLISHED_REPORTS = {
+    "champion_stats_by_filter": CHAMPION_STATS_BY_FILTER_SQL,
+    "champion_position_stats": CHAMPION_POSITION_STATS_SQL,
+    "patch_tier_list": PATCH_TIER_LIST_SQL,
+    "weekly_champion_trends": WEEKLY_CHAMPION_TRENDS_SQL,
+    "champion_matchups": CHAMPION_MATCHUPS_SQL,
+    "counter_picks": COUNTER_PICKS_SQL,
+    "effective_bans": EFFECTIVE_BANS_SQL,
+    "champion_pair_synergy": CHAMPION_PAIR_SYNERGY_SQL,
+}
+
+PUBLISH_STATISTICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({statement})"
+    for name, statement in PUBLISHED_REPORTS.items()
+)

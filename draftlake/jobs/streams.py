@@ -56,19 +56,27 @@ def stream_feed_health(
 
 
 def stream_pick_suggestions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = WAVES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer draft requests with synergy suggestions as they arrive, each exactly once."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir, model_dir), Store(spark, output_dir)
     consumer = partial(live_suggestions, model=inputs.synergy_model, store=store)
     return stream_table(data_dir, "draft_requests", "request_id", store, consumer, waves)
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = WAVES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Track the synergy model's weekly accuracy on arriving games, to see when it goes stale."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir, model_dir), Store(spark, output_dir)
     consumer = partial(
         live_model_metrics, vocabulary=inputs.vocabulary, model=inputs.synergy_model, store=store
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from draftlake.errors import DataQualityError
 from draftlake.models.arrays import to_matrix
 from draftlake.plans.sizing import collect_bounded
 
@@ -28,8 +29,12 @@ class ChampionIndex:
         return len(self.codes)
 
     def rows(self, codes: np.ndarray) -> np.ndarray:
-        """The matrix rows of known codes."""
-        return np.searchsorted(self.codes, codes)
+        """The matrix rows of the codes. An unknown code is an error."""
+        rows = codes - self.codes[0] if self._has_no_gaps else np.searchsorted(self.codes, codes)
+        unknown = codes[self.codes.take(rows, mode="clip") != codes]
+        if unknown.size:
+            raise DataQualityError(f"champion {unknown[0]} is not in the model's vocabulary")
+        return rows
 
     def contains_sql(self, value: str) -> str:
         """SQL that tells whether the expression `value` is a known code."""

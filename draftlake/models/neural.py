@@ -159,4 +159,4 @@ class NeuralModel(WinModel):
 
 
 def _chunks(games: int) -> list[slice]:
-    return [slice(start, start + GAMES_PER_CHUNK) for start in range(0, games or 1, GAMES_PER_CHUNK)]
+    return [slice(at, at + GAMES_PER_CHUNK) for at in range(0, games or 1, GAMES_PER_CHUNK)]

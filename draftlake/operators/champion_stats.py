@@ -45,6 +45,11 @@ def champion_tallies(games: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def pick_tallies(games: DataFrame, *by: str) -> DataFrame:
+    """`champion_tallies` without bans, so a champion has a row only where it was picked."""
+    return champion_tallies(games.drop("bans"), *by)
+
+
 def games_in_group(*by: str) -> Column:
     """The number of games behind a group's tallies."""
     return F.sum("games_led").over(Window.partitionBy(*by))

@@ -72,6 +72,21 @@ def agreement_by_league(examples: DataFrame, synergy: WinModel, neural: WinModel
     )
 
 
+def skill_by_patch(predictions: DataFrame) -> DataFrame:
+    """Per model and patch: accuracy in percent, mean loss, and the `edge` over a constant guess.
+
+    The edge is in points of accuracy above always naming the side that won most in the patch.
+    """
+    games, blue_wins = F.count("*"), F.sum("result_binary")
+    correct = F.count_if(F.col("predicted") == F.col("result_binary"))
+    return predictions.groupBy("model", "patch").agg(
+        games.alias("games"),
+        (100 * correct / games).alias("accuracy"),
+        F.avg("loss").alias("mean_loss"),
+        (100 * (correct - F.greatest(blue_wins, games - blue_wins)) / games).alias("edge"),
+    )
+
+
 def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
     """Predicted against observed Blue win rate, in equal bins of predicted probability."""
     probability, label = F.col("probability"), F.col("result_binary")

@@ -25,7 +25,12 @@ def is_well_formed(index: ChampionIndex) -> Column:
 
 def usable_examples(examples: DataFrame, index: ChampionIndex) -> DataFrame:
     """The well-formed examples of the train and test splits."""
-    return examples.where(F.col("split").isin(*SPLITS) & is_well_formed(index))
+    return examples.where(_is_usable(index))
+
+
+def unusable_examples(examples: DataFrame, index: ChampionIndex) -> DataFrame:
+    """Every example that `usable_examples` leaves out."""
+    return examples.where(~_is_usable(index).eqNullSafe(True))
 
 
 def shape_report(examples: DataFrame, index: ChampionIndex, strict: bool = False) -> DataFrame:
@@ -106,3 +111,7 @@ def checked_split(name: str) -> str:
     if name not in SPLITS:
         raise ValueError(f"split must be one of {SPLITS}, got {name!r}")
     return name
+
+
+def _is_usable(index: ChampionIndex) -> Column:
+    return F.col("split").isin(*SPLITS) & is_well_formed(index)

@@ -9,17 +9,19 @@ from draftlake.conventions import GAME_KEY, GAME_LABELS, GAME_SIZE, POSITIONS, T
 from draftlake.functions.dates import utc_day
 from draftlake.functions.teams import side_name
 
+GAME_TALLIES = {
+    "game_rows": "count(*)",
+    "blue_rows": "count_if(is_blue)",
+    "red_rows": "count_if(NOT is_blue)",
+    "unknown_picks": "count_if(champion_idx IS NULL)",
+    "rows_naming_blue": "count_if(won = is_blue)",
+    "rows_naming_red": "count_if(won != is_blue)",
+}
+
 
 def game_tallies() -> list[Column]:
     """The counts by which `game_fault` judges a game."""
-    return [
-        F.expr("count(*) AS game_rows"),
-        F.expr("count_if(is_blue) AS blue_rows"),
-        F.expr("count_if(NOT is_blue) AS red_rows"),
-        F.expr("count_if(champion_idx IS NULL) AS unknown_picks"),
-        F.expr("count_if(won = is_blue) AS rows_naming_blue"),
-        F.expr("count_if(won != is_blue) AS rows_naming_red"),
-    ]
+    return [F.expr(f"{count} AS {name}") for name, count in GAME_TALLIES.items()]
 
 
 def game_fault() -> Column:
@@ -74,12 +76,18 @@ def detailed_games(picks: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
 
 
 def invalid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Every game that `valid_games` leaves out, with its full row counts and the reason."""
+    """Every game that `valid_games` leaves out, with its full row counts and the reason.
+
+    Rows are counted per league first. Comparing leagues in the aggregate would sort the picks.
+    """
     key = [*within, *GAME_KEY]
     counts = ["game_rows", "blue_rows", "red_rows", "unknown_picks"]
+    totals = [F.sum(name).alias(name) for name in GAME_TALLIES]
     return (
-        picks.groupBy(*key)
-        .agg(*game_tallies(), F.expr("min(league) != max(league) AS mixed_leagues"))
+        picks.groupBy(*key, "league")
+        .agg(*game_tallies())
+        .groupBy(*key)
+        .agg(*totals, F.expr("count(*) > 1 AS mixed_leagues"))
         .select(*key, *counts, game_fault().alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -24,14 +24,11 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def best_counters(games: DataFrame, min_meetings: int = 20, places: int = 5) -> DataFrame:
     """The champions with the best winning records against each champion in the same position."""
-    position = F.get("position_codes", F.col("blue_slot"))
-    opposite = F.get("position_codes", F.col("red_slot") + TEAM_SIZE)
-    lane_meetings = _meetings(games).where(position == opposite).withColumn("position", position)
     counters = (
-        _records(lane_meetings, "position")
+        _lane_records(games)
         .where((F.col("meetings") >= min_meetings) & (2 * F.col("wins") > F.col("meetings")))
         .select(
-            position_name(F.col("position")).alias("position"),
+            "position",
             F.col("opponent_idx").alias("champion_idx"),
             F.col("champion_idx").alias("counter_idx"),
             "meetings",
@@ -45,6 +42,30 @@ def best_counters(games: DataFrame, min_meetings: int = 20, places: int = 5) ->
     )
 
 
+def hardest_to_counter(
+    games: DataFrame, min_meetings: int = 20, min_opponents: int = 3, places: int = 5
+) -> DataFrame:
+    """Per position, the champions whose worst record against a regular opponent is best.
+
+    A regular opponent was met `min_meetings` times. A champion needs `min_opponents` of them,
+    or it would look safe merely for being rare.
+    """
+    worst = F.min(F.struct(win_rate("meetings"), "opponent_idx"))
+    tested = (
+        _lane_records(games)
+        .where(F.col("meetings") >= min_meetings)
+        .groupBy("position", "champion_idx")
+        .agg(
+            F.count("*").alias("opponents"),
+            worst["opponent_idx"].alias("worst_opponent_idx"),
+            worst["win_rate"].alias("worst_win_rate"),
+        )
+        .where(F.col("opponents") >= min_opponents)
+    )
+    safest = top_per_group(tested, ["position"], [F.desc("worst_win_rate"), "champion_idx"], places)
+    return safest.select("position", "place", *tested.columns[1:])
+
+
 def most_helpful_bans(games: DataFrame, min_picks: int = 20, places: int = 3) -> DataFrame:
     """The bans under which each champion's win rate rises most.
 
@@ -149,6 +170,14 @@ def _meetings(games: DataFrame) -> DataFrame:
     )
 
 
+def _lane_records(games: DataFrame) -> DataFrame:
+    """`_records` per position, over the meetings of two picks that both play it."""
+    position = F.get("position_codes", F.col("blue_slot"))
+    opposite = F.get("position_codes", F.col("red_slot") + TEAM_SIZE)
+    in_lane = _meetings(games).where(position == opposite).withColumn("position", position)
+    return _records(in_lane, "position").withColumn("position", position_name(F.col("position")))
+
+
 def _records(meetings: DataFrame, *by: str) -> DataFrame:
     """Count meetings from Blue's side, then mirror the counts to get both points of view."""
     both_views = F.stack(

@@ -16,8 +16,9 @@ from draftlake.functions.teams import as_set, set_code, subset_places
 from draftlake.models.arrays import from_matrix, from_ragged, to_matrix
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.advice import draft_states
-from draftlake.operators.champion_stats import champion_tallies, picks_and_wins, win_rate
-from draftlake.operators.games import picks_of, teams_of
+from draftlake.operators.champion_stats import pick_tallies, win_rate
+from draftlake.operators.games import teams_of
+from draftlake.operators.players import daily_records
 from draftlake.plans.joins import lookup_join
 from draftlake.plans.sizing import fits_broadcast
 from draftlake.plans.workspace import materialize
@@ -175,13 +176,7 @@ def _records_before(asks: DataFrame, games: DataFrame) -> DataFrame:
     Asks are merged into each champion's daily counts and read off a running total. Both sides
     are per day by then, so even the busiest player's window is bounded by the calendar.
     """
-    daily = materialize(
-        picks_of(games)
-        .dropna(subset=["player_id", "played_day"])
-        .groupBy("player_id", "champion_idx", F.col("played_day").alias("day"))
-        .agg(*picks_and_wins())
-        .join(asks.select("player_id"), "player_id", "left_semi")
-    )
+    daily = materialize(daily_records(games).join(asks, "player_id", "left_semi"))
     probes = asks.join(daily.select("player_id", "champion_idx").distinct(), "player_id")
     probes_first = Window.partitionBy("player_id", "champion_idx").orderBy("day", "is_result")
     return (
@@ -208,7 +203,7 @@ def _running_totals(cuts: DataFrame, games: DataFrame, index: ChampionIndex) ->
     ]
     own_scopes = F.array_distinct(F.array(*scopes))
     daily = (
-        champion_tallies(games.withColumn("day", day), "source", "tier", "day")
+        pick_tallies(games.withColumn("day", day), "source", "tier", "day")
         .select(F.inline(own_scopes), "day", "champion_idx", "picks", "wins")
         .groupBy("source", "tier", "day", "champion_idx")
         .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.functions.dates import week_start
-from draftlake.operators.champion_stats import champion_tallies, games_in_group, win_rate
+from draftlake.operators.champion_stats import games_in_group, pick_tallies, win_rate
 from draftlake.plans.ranking import top_per_group, with_row_number
 from draftlake.plans.workspace import materialize
 
@@ -19,7 +19,7 @@ FORM_DAYS = 28
 def weekly_trends(games: DataFrame) -> DataFrame:
     """Each champion's pick and win rate per week, beside those of the week before."""
     dated = games.withColumn("week_start", week_start("played_day")).dropna(subset="week_start")
-    tallies = materialize(champion_tallies(dated, "week_start"))
+    tallies = materialize(pick_tallies(dated, "week_start"))
     weeks = tallies.groupBy("week_start").agg(F.sum("games_led").alias("games"))
     next_week = F.date_add("week_start", 7).alias("week_start")
     prior_weeks = weeks.select(next_week, F.col("games").alias("prior_games"))
@@ -47,7 +47,7 @@ def weekly_trends(games: DataFrame) -> DataFrame:
 
 def rolling_form(games: DataFrame) -> DataFrame:
     """For each day a champion was picked in a source, its record over the last 28 days."""
-    daily = materialize(champion_tallies(games.dropna(subset="played_day"), "source", "played_day"))
+    daily = materialize(pick_tallies(games.dropna(subset="played_day"), "source", "played_day"))
     period = Window.orderBy(F.unix_date("played_day")).rangeBetween(1 - FORM_DAYS, 0)
     own_period = period.partitionBy("source", "champion_idx")
     source_totals = (
@@ -76,7 +76,7 @@ def biggest_movers(games: DataFrame, places: int = 5) -> DataFrame:
     """The champions whose pick rate rose and fell most from each numbered patch to the next."""
     pick_rate = F.col("games_picked") / games_in_group("patch")
     rates = materialize(
-        champion_tallies(games.where(F.col("patch").rlike(NUMBERED_PATCH)), "patch").select(
+        pick_tallies(games.where(F.col("patch").rlike(NUMBERED_PATCH)), "patch").select(
             "patch", "champion_idx", pick_rate.alias("pick_rate")
         )
     )

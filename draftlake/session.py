@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from draftlake.sources.filesystem import Folder
+from draftlake.sources.tables import SCHEMAS
+
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# A pick takes about ten times more room in a shuffle than in Parquet.
+INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,3 +41,17 @@ def build_session(
             }
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Start shuffles with enough partitions for the input tables, unless a number is set.
+
+    Adaptive execution merges them again wherever a stage turns out small.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
+        return
+    folder = Folder(spark, data_dir)
+    needed = sum(folder.size(f"{name}.parquet") for name in SCHEMAS) // INPUT_BYTES_PER_PARTITION
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if min(needed, MAX_PARTITIONS) > usual:
+        spark.conf.set(PARTITIONS_SETTING, min(needed, MAX_PARTITIONS))

@@ -25,6 +25,12 @@ class Folder:
         names = [entry.getPath().getName() for entry in entries]
         return sorted(name for name in names if not name.startswith("."))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder; 0 if it doesn't exist."""
+        if not self.exists(name):
+            return 0
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

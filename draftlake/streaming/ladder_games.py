@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from draftlake.conventions import GAME_SIZE, MATCH_COLUMNS
 from draftlake.functions.dates import utc_day, week_start
 from draftlake.models.base import WinModel
+from draftlake.operators.examples import is_well_formed
 from draftlake.operators.games import game_fault, game_tallies, match_columns
 from draftlake.operators.picks import stack, standard_ladder_picks
 from draftlake.operators.scoring import with_prediction
@@ -66,7 +67,8 @@ def live_model_metrics(
     """A model's accuracy and loss on the valid ladder games, per region and week.
 
     Each game is scored once and its score is kept, so that a withdrawal takes back exactly what
-    the game had added. The weekly totals are adjusted, never recomputed.
+    the game had added. The weekly totals are adjusted, never recomputed. Games with a champion
+    newer than the model can't be scored and are not counted.
     """
     scores = KeyedTable(store, "game_scores", KEY, precedence=["batch_id"])
     week, sums = ["region", "week_start"], ["games", "correct", "loss"]
@@ -74,7 +76,8 @@ def live_model_metrics(
     def apply(changes: DataFrame, notes: dict) -> None:
         changes = materialize(changes)
         withdrawn = changes.where("withdrawn").select(*KEY, "withdrawn")
-        added = with_prediction(changes.where(~F.col("withdrawn")), model.logit()).select(
+        scorable = changes.where(~F.col("withdrawn") & is_well_formed(model.index))
+        added = with_prediction(scorable, model.logit()).select(
             *KEY,
             "withdrawn",
             week_start("played_day").alias("week_start"),

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # Makes a join that has lost its condition an error.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from draftlake.errors import TableTooLargeError
+from draftlake.errors import DataQualityError, TableTooLargeError
 from draftlake.models.base import Games
 from draftlake.models.champion_index import MAX_CHAMPIONS, ChampionIndex
 from draftlake.models.counter import CounterModel
@@ -96,3 +96,12 @@ def test_models_come_back_from_their_tables(spark):
 def test_an_oversized_vocabulary_is_refused_rather_than_cut(spark):
     with pytest.raises(TableTooLargeError):
         ChampionIndex.of(spark.range(MAX_CHAMPIONS + 1).toDF("champion_idx"))
+
+
+@pytest.mark.parametrize("codes", [[3, 4, 5], [3, 5, 9]])
+@pytest.mark.parametrize("unknown", [2, 6, 10])
+def test_an_unknown_champion_is_never_taken_for_its_neighbour(codes, unknown):
+    index = ChampionIndex(np.array(codes))
+    assert list(index.rows(np.array(codes[::-1]))) == [2, 1, 0]
+    with pytest.raises(DataQualityError, match=str(unknown)):
+        index.rows(np.array([[3, unknown]]))

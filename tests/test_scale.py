@@ -1,11 +1,14 @@
 """Properties of the plans that small data would never reveal through results."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from draftlake import session
+from draftlake.conventions import GAME_LABELS
 from draftlake.jobs import (
     advice,
     advice_sql,
@@ -17,12 +20,13 @@ from draftlake.jobs import (
     statistics,
 )
 from draftlake.jobs.inputs import Inputs
-from draftlake.operators.cleaning import clean_ladder
+from draftlake.operators.cleaning import clean, clean_ladder
 from draftlake.plans import sizing
 from draftlake.plans.joins import salted_join
 from draftlake.plans.ranking import with_row_number
 from draftlake.plans.sizing import BROADCAST_ROWS_SETTING, fits_broadcast
 from draftlake.plans.slicing import cut, cut_points
+from draftlake.sources.tables import SCHEMAS, table_path
 from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}
@@ -47,7 +51,7 @@ def largest_partition_share(frame):
 def test_folding_trims_repeated_ids_before_its_only_shuffle(spark, small_dir, capsys):
     inputs = Inputs(spark, small_dir)
     ladder = clean_ladder(inputs.table("ladder_picks"), inputs.vocabulary)
-    for games in (inputs.games(with_bans=True), ladder.matches):
+    for games in (inputs.games(*GAME_LABELS, with_bans=True), ladder.matches):
         operators = operators_in(plan_of(games, capsys))
         assert operators.count("Exchange") == 1
         assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
@@ -128,3 +132,21 @@ def test_cutting_puts_every_row_in_one_piece(spark, value):
     rows = spark.range(100).selectExpr("id", f"{value} AS value")
     pieces = cut(rows, "value", cut_points(rows, "value", 3))
     assert sorted(row for piece in pieces for row in rows_of(piece, "id")) == rows_of(rows, "id")
+
+
+def test_shuffles_are_sized_to_the_input_unless_a_number_is_set(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 100_000)
+    stored = sum(Path(table_path(small_dir, name)).stat().st_size for name in SCHEMAS)
+    with settings(spark, {session.PARTITIONS_SETTING: 7}):
+        session.size_shuffles(spark, small_dir)
+        assert spark.conf.get(session.PARTITIONS_SETTING) == "7"
+        spark.conf.unset(session.PARTITIONS_SETTING)
+        session.size_shuffles(spark, small_dir)
+        assert int(spark.conf.get(session.PARTITIONS_SETTING)) == stored // 100_000
+
+
+def test_picks_are_aggregated_by_hashing_rather_than_sorting(spark, small_dir, capsys):
+    inputs = Inputs(spark, small_dir)
+    for games in (inputs.games(*GAME_LABELS), clean(inputs.picks(), inputs.vocabulary).rejected):
+        aggregates = {name for name in operators_in(plan_of(games, capsys)) if "Aggregate" in name}
+        assert aggregates == {"HashAggregate"}
