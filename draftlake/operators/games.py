@@ -158,18 +158,19 @@ def _fold(
     # The early filter is only applied while every window frame ends at the current row.
     so_far = Window.partitionBy(*game).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        "row_no": F.row_number(),
-        "blue_no": F.count_if("is_blue"),
-        **{name: F.first(name) for name in texts},
+        "row_no": F.row_number().over(so_far),
+        "blue_no": F.count_if("is_blue").over(so_far),
+        "other_league": F.col("league") != F.first("league").over(so_far),
+        **{name: F.first(name).over(so_far) for name in texts},
     }
     aggregates = {
-        "mixed_leagues": F.expr("bool_or(own_league != league)"),
+        "mixed_leagues": F.bool_or("other_league"),
         "champions": _by_seat("champion_idx"),
         **details,
     }
     return (
-        picks.withColumns({"_game_hash": F.hash(*key), "own_league": F.col("league")})
-        .withColumns({name: value.over(so_far) for name, value in running.items()})
+        picks.withColumn("_game_hash", F.hash(*key))
+        .withColumns(running)
         .where(f"row_no <= {GAME_SIZE + 1}")
         .withColumn("seat", F.expr(f"if(is_blue, blue_no, {TEAM_SIZE} + row_no - blue_no)"))
         # Text is cheap as a key, but as an aggregate it would rule out hash aggregation.
