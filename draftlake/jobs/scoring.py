@@ -1,4 +1,4 @@
-"""Jobs that score the saved examples with the stored models, and judge those models.
+"""Jobs that score the saved examples with the stored models, and evaluate those models.
 
 Pass the `output_dir` of a training job as `model_dir` to use the models that it wrote instead.
 """
@@ -78,7 +78,10 @@ def model_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None)
 def model_drift_by_patch(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the season's valid games with both models, to see in which patch each went stale."""
+    """Score the season's valid games with both models, to see in which patch each went stale.
+
+    Only patches that the models were not trained on give a fair figure.
+    """
     inputs = Inputs(spark, data_dir, model_dir)
     games = inputs.games("patch").where(is_well_formed(inputs.synergy_model.index))
     return evaluation.skill_by_patch(scoring.predictions_by_model(games, inputs.models))

@@ -35,6 +35,9 @@ def build_session(
         builder = builder.master(f"local[{local_cores}]").config(
             map={
                 "spark.sql.shuffle.partitions": str(local_cores),
+                "spark.driver.memory": "4g",
+                # Batch jobs gain more from throughput than they lose to pauses.
+                "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
                 # Lets files of a few megabytes be scanned by several cores.
                 "spark.sql.files.openCostInBytes": "256k",
                 "spark.ui.showConsoleProgress": "false",

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,10 @@ def read_csv_fields(spark: SparkSession, paths: Paths, fields: Sequence[CsvField
     paths = [paths] if isinstance(paths, str) else list(paths)
     needed = tuple(field.header for field in fields)
     layouts = _files_by_layout(spark, paths, needed) or {Layout(needed): []}
+    # Every row carries its path through the shuffle, so drop what all paths share.
+    shared = commonprefix([file for files in layouts.values() for file in files])
     line_no = F.struct(
-        "_metadata.file_path",
+        F.substr("_metadata.file_path", F.lit(len(shared) + 1)).alias("file_path"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
