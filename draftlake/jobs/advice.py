@@ -52,7 +52,7 @@ def request_filtered_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five most played champions under each request's region, tier and period."""
     inputs = Inputs(spark, data_dir)
     requests, games = inputs.table("draft_requests"), inputs.games("tier")
-    return request_history.most_played_under_filters(requests, games, inputs.index)
+    return request_history.most_played_under_filters(requests, games)
 
 
 def lineup_history(spark: SparkSession, data_dir: str) -> DataFrame:

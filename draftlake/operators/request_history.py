@@ -5,15 +5,12 @@ running totals or to counts per distinct question, and each request then fetches
 key, through a join that spreads the requests for a popular question over many tasks.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.conventions import GAME_SIZE, TEAM_SIZE
 from draftlake.functions.dates import utc_day
 from draftlake.functions.teams import as_set, set_code, subset_places
-from draftlake.models.arrays import from_matrix, from_ragged, to_matrix
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.advice import draft_states
 from draftlake.operators.champion_stats import pick_tallies, win_rate
@@ -27,7 +24,7 @@ from draftlake.plans.workspace import materialize
 # period that is open at both ends reaches them.
 BEFORE_ALL_DATES = -(2**32)
 AFTER_ALL_DATES = 2**32
-UNDATED = AFTER_ALL_DATES + 1
+UNDATED = AFTER_ALL_DATES
 
 # The `set_code` of the empty set.
 NO_RIVALS = 0
@@ -43,7 +40,8 @@ def personal_picks(
         .select("request_id", "player_id", utc_day("requested_at").alias("day"), "taken")
         .dropna()
     )
-    records = _records_before(states.select("player_id", "day").distinct(), games)
+    asks = states.select("player_id", "day").distinct()
+    records = _totals_before(asks, daily_records(games), "player_id").where(F.col("picks") > 0)
     score = (F.col("wins") + 1) / (F.col("picks") + 2)
     entry = F.struct(score.alias("score"), "picks", -F.col("champion_idx"), "champion_idx", "wins")
     rankings = materialize(
@@ -62,50 +60,51 @@ def personal_picks(
     )
 
 
-def most_played_under_filters(
-    requests: DataFrame, games: DataFrame, index: ChampionIndex, places: int = 5
-) -> DataFrame:
+def most_played_under_filters(requests: DataFrame, games: DataFrame, places: int = 5) -> DataFrame:
     """The most picked champions among the games in each request's region, tier and period.
 
     A period's counts are the difference of two running totals, however long it is.
     """
     from_day, to_day = [F.unix_date(day).cast("bigint") for day in ("from_day", "to_day")]
-    open_end = F.when(from_day.isNull(), UNDATED).otherwise(AFTER_ALL_DATES)
+    open_end = F.when(from_day.isNull(), UNDATED + 1).otherwise(AFTER_ALL_DATES)
     asked = materialize(
         requests.select(
             "request_id",
-            F.struct(F.col("region").alias("source"), "tier").alias("scope"),
-            F.coalesce(from_day - 1, F.lit(BEFORE_ALL_DATES)).alias("before"),
-            F.coalesce(to_day, open_end).alias("through"),
+            _scope(F.col("region"), F.col("tier")).alias("scope"),
+            F.coalesce(from_day, F.lit(BEFORE_ALL_DATES)).alias("start"),
+            F.coalesce(to_day + 1, open_end).alias("stop"),
         )
-        .where(F.col("before") < F.col("through"))
+        .where(F.col("start") < F.col("stop"))
         .distinct()
     )
-    period = ["scope", "before", "through"]
-    periods = asked.select(*period).distinct()
-    cuts = asked.select("scope", F.explode(F.array("before", "through")).alias("day")).distinct()
-    totals = materialize(_running_totals(cuts, games, index))
-
-    @F.arrow_udf("array<struct<champion_idx bigint, games bigint, picks bigint, wins bigint>>")
-    def leaders(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        picks, wins = np.hsplit(to_matrix(later) - to_matrix(earlier), 2)
-        best = np.argsort(-picks, axis=1, kind="stable")[:, :places]
-        is_picked = np.take_along_axis(picks, best, axis=1) > 0
-        row, champion = np.nonzero(is_picked)[0], best[is_picked]
-        played = picks.sum(axis=1) // GAME_SIZE
-        columns = [index.codes[champion], played[row], picks[row, champion], wins[row, champion]]
-        found = pa.StructArray.from_arrays(columns, ["champion_idx", "games", "picks", "wins"])
-        return from_ragged(found, is_picked.sum(axis=1))
-
+    period = ["scope", "start", "stop"]
+    ends = asked.select("scope", F.explode(F.array("start", "stop")).alias("day")).distinct()
+    # All days of a scope list the same champions, so these arrays line up.
+    by_champion = F.sort_array(F.collect_list(F.struct("champion_idx", "picks", "wins")))
+    totals = materialize(
+        _totals_before(ends, _daily_by_scope(games), "scope")
+        .groupBy("scope", "day")
+        .agg(by_champion.alias("totals"))
+    )
+    ranking = """sort_array(zip_with(later, earlier, (a, b) -> struct(
+        a.picks - b.picks AS picks, -a.champion_idx AS tie_break,
+        a.champion_idx AS champion_idx, a.wins - b.wins AS wins)), false)"""
     answers = materialize(
-        periods.join(totals.toDF("scope", "before", "earlier"), ["scope", "before"])
-        .join(totals.toDF("scope", "through", "later"), ["scope", "through"])
-        .select(*period, leaders("earlier", "later").alias("leaders"))
+        asked.select(*period)
+        .distinct()
+        .join(totals.toDF("scope", "start", "earlier"), ["scope", "start"])
+        .join(totals.toDF("scope", "stop", "later"), ["scope", "stop"])
+        .withColumn("ranking", F.expr(ranking))
+        .selectExpr(
+            *period,
+            f"aggregate(ranking.picks, 0L, (sum, picks) -> sum + picks) div {GAME_SIZE} AS games",
+            f"filter(slice(ranking, 1, {places:d}), one -> one.picks > 0) AS leaders",
+        )
     )
     return (
         lookup_join(asked, answers, period, spread_by="request_id")
-        .select("request_id", F.posexplode("leaders"))
-        .select("request_id", (F.col("pos") + 1).alias("place"), "col.*")
+        .select("request_id", "games", F.posexplode("leaders"))
+        .select("request_id", "games", (F.col("pos") + 1).alias("place"), "col.*")
         .select("request_id", "place", "champion_idx", "games", "picks", win_rate())
     )
 
@@ -170,59 +169,39 @@ def _count_lineups(states: DataFrame, games: DataFrame, index: ChampionIndex) ->
     )
 
 
-def _records_before(asks: DataFrame, games: DataFrame) -> DataFrame:
-    """For each player and day in `asks`, the earlier picks and wins with each champion played.
+def _totals_before(asks: DataFrame, daily: DataFrame, owner: str) -> DataFrame:
+    """For each `owner` and day in `asks`, the earlier picks and wins of each of its champions.
 
-    Asks are merged into each champion's daily counts and read off a running total. Both sides
-    are per day by then, so even the busiest player's window is bounded by the calendar.
+    Asks are merged into each champion's `daily` counts and read off a running total. Both sides
+    are per day, so even the busiest owner's window is bounded by the calendar.
     """
-    daily = materialize(daily_records(games).join(asks, "player_id", "left_semi"))
-    probes = asks.join(daily.select("player_id", "champion_idx").distinct(), "player_id")
-    probes_first = Window.partitionBy("player_id", "champion_idx").orderBy("day", "is_result")
+    daily = materialize(daily.join(asks, owner, "left_semi"))
+    probes = asks.join(daily.select(owner, "champion_idx").distinct(), owner)
+    probes_first = Window.partitionBy(owner, "champion_idx").orderBy("day", "is_result")
+    so_far = probes_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
         daily.unionByName(probes, allowMissingColumns=True)
         .withColumn("is_result", F.col("picks").isNotNull())
-        .withColumns({name: F.sum(name).over(probes_first) for name in ("picks", "wins")})
-        .where(~F.col("is_result") & (F.col("picks") > 0))
+        .withColumns({name: F.sum(F.zeroifnull(name)).over(so_far) for name in ("picks", "wins")})
+        .where(~F.col("is_result"))
         .drop("is_result")
     )
 
 
-def _running_totals(cuts: DataFrame, games: DataFrame, index: ChampionIndex) -> DataFrame:
-    """For each scope and day in `cuts`, all champions' picks, then their wins, through that day.
-
-    A scope is a source and a tier, with null for any. Its task sees one row per day and
-    champion, not the games.
-    """
-    day = F.coalesce(F.unix_date("played_day"), F.lit(UNDATED))
-    anything = F.lit(None).cast("string")
-    scopes = [
-        F.struct(source.alias("source"), tier.alias("tier"))
-        for source in (F.col("source"), anything)
-        for tier in (F.col("tier"), anything)
-    ]
-    own_scopes = F.array_distinct(F.array(*scopes))
-    daily = (
-        pick_tallies(games.withColumn("day", day), "source", "tier", "day")
-        .select(F.inline(own_scopes), "day", "champion_idx", "picks", "wins")
-        .groupBy("source", "tier", "day", "champion_idx")
-        .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
-    )
+def _scope(source: Column, tier: Column) -> Column:
+    """A key for a choice of source and tier, where null stands for any."""
+    return F.to_json(F.array(source, tier))
 
-    def totals_at_cuts(wanted: pa.Table, counted: pa.Table) -> pa.Table:
-        wanted = wanted.sort_by("day")
-        first_cut_reached = np.searchsorted(wanted["day"].to_numpy(), counted["day"].to_numpy())
-        champion = index.rows(counted["champion_idx"].to_numpy())
-        added = np.zeros((len(wanted) + 1, 2, len(index)), np.int64)
-        for half, name in enumerate(("picks", "wins")):
-            np.add.at(added, (first_cut_reached, half, champion), counted[name].to_numpy())
-        totals = added[:-1].cumsum(axis=0).reshape(len(wanted), 2 * len(index))
-        return wanted.append_column("totals", from_matrix(totals))
 
+def _daily_by_scope(games: DataFrame) -> DataFrame:
+    """Picks and wins per day number and champion, under each scope that takes the games in."""
+    day = F.coalesce(F.unix_date("played_day"), F.lit(UNDATED))
+    tallies = pick_tallies(games.withColumn("day", day), "source", "tier", "day")
+    for name in ("source", "tier"):
+        tallies = tallies.withColumn(name, F.expr(f"explode(array_distinct(array({name}, NULL)))"))
     return (
-        cuts.select("scope.*", "day")
-        .groupBy("source", "tier")
-        .cogroup(daily.groupBy("source", "tier"))
-        .applyInArrow(totals_at_cuts, "source string, tier string, day long, totals array<long>")
-        .select(F.struct("source", "tier").alias("scope"), "day", "totals")
+        tallies.groupBy("source", "tier", "day", "champion_idx")
+        .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
+        .withColumn("scope", _scope(F.col("source"), F.col("tier")))
+        .drop("source", "tier")
     )
