@@ -55,7 +55,10 @@ def build_pro_dataset(
 def save_and_load_splits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Store the `train` and `test` examples, load each back, and report its rows and batches."""
+    """Store the `train` and `test` examples, load each back, and report its rows and batches.
+
+    Each split is checked and committed on its own, so saving one never disturbs the other.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     usable = inputs.examples()
     for name in SPLITS:
@@ -67,14 +70,21 @@ def save_and_load_splits(
 def epoch_batches(
     spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = BATCH_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Reshuffle each split for every epoch and cut it into batches."""
+    """Reshuffle each split for every epoch and cut it into batches.
+
+    One row per epoch and example, with its rank from 1 and its batch from 0. A short last batch is
+    kept. The order depends on the seed alone, not on how the examples are stored.
+    """
     return examples.batches_per_epoch(Inputs(spark, data_dir).examples(), epochs, seed, batch_size)
 
 
 def peek_batch(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Draw one shuffled batch from each split, to look at the examples."""
+    """Draw one shuffled batch from each split, to look at the examples.
+
+    It is the batch that `epoch_batches` puts first under the same seed.
+    """
     return examples.first_batch(Inputs(spark, data_dir).examples(), seed, batch_size)
 
 

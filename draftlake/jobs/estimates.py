@@ -19,20 +19,29 @@ def approx_matchup_uniqueness(
 
 
 def approx_champion_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate to within 5% how many players use each champion, per month and overall."""
+    """Estimate to within 5% how many players use each champion, per month and overall.
+
+    Counts raw ladder rows, valid game or not. In the period 'all', each player counts once.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.players_per_champion(inputs.table("ladder_picks"), inputs.vocabulary)
 
 
 def approx_popular_trios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trios held by 0.4% of all teams, without keeping a count for every trio."""
+    """Find the trios held by 0.4% of all teams, without keeping a count for every trio.
+
+    Counts are off by at most 0.1% of all teams, so slightly rarer trios may be listed too.
+    """
     return sketches.popular_trios(Inputs(spark, data_dir).games())
 
 
 def approx_logit_quantiles(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Show how lopsided drafts are in each league, as percentiles of the synergy logit."""
+    """Show how lopsided drafts are in each league, as percentiles of the synergy logit.
+
+    One row per league and percentile from 1 to 99. Each value is a logit that really occurs.
+    """
     inputs = Inputs(spark, data_dir, model_dir)
     model = inputs.synergy_model
     return sketches.logit_percentiles(inputs.examples_for(model).withColumn("logit", model.logit()))

@@ -32,7 +32,11 @@ def ladder_csv_import(
 
 
 def infer_ladder_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of each delivered ladder file, to show where they differ."""
+    """Infer the type of every column of each delivered ladder file, to show where they differ.
+
+    A column is 'empty', or the first of 'boolean', 'integer', 'float' and 'string' that fits all
+    its values. Rejected files are left out.
+    """
     return deliveries.infer_ladder_columns(Inputs(spark, data_dir).table("delivered_files"))
 
 

@@ -65,35 +65,55 @@ def all_matches(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def game_picks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the ten picks of every valid game in one schema, as `picks` partitioned by source."""
+    """Publish the ten picks of every valid game in one schema, as `picks` partitioned by source.
+
+    Slots follow file order. The day, patch and tier are those of the game's first row, and an
+    unknown position or ban is null.
+    """
     picks = picks_of(Inputs(spark, data_dir).games(*GAME_LABELS, with_bans=True))
     return Store(spark, output_dir).write("picks", picks, partition_by="source")
 
 
 def team_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each tournament team's encoded champions in file order, broken teams included."""
+    """List each tournament team's encoded champions in file order, broken teams included.
+
+    One row per game id, league, side and result, for inspecting what cleaning would reject. An
+    unknown name is a null element, and a list may have any length.
+    """
     inputs = Inputs(spark, data_dir)
     parts = lists.team_list_parts(inputs.table("pro_picks"), inputs.table("champions"))
     return lists.whole_team_lists(parts)
 
 
 def paired_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair full Blue and Red tournament teams that agree on the winner, despite stray rows."""
+    """Pair full Blue and Red tournament teams that agree on the winner, despite stray rows.
+
+    Returns the columns of `pro_matches`, and so shows which rejected games could be recovered.
+    """
     inputs = Inputs(spark, data_dir)
     return lists.pair_sides(lists.full_teams(inputs.table("pro_picks"), inputs.table("champions")))
 
 
 def matchup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every game a key for its ten champions and a key for its two lineups."""
+    """Give every game a key for its ten champions and a key for its two lineups.
+
+    Neither depends on side or slot. `team_key` keeps who played with whom; `matchup_id` doesn't.
+    """
     keyed = matchups.with_matchup_keys(Inputs(spark, data_dir).games())
     return keyed.select(*GAME_KEY, "matchup_id", "team_key")
 
 
 def matchup_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct matchups exactly, beside the number of games, per source and over 'all'."""
+    """Count distinct matchups exactly, beside the number of games, per source and over 'all'.
+
+    Far fewer matchups than games would let a model memorise drafts. Nothing is removed.
+    """
     return matchups.distinct_matchups(Inputs(spark, data_dir).games())
 
 
 def repeated_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lineup-against-lineup drafts that were played more than once, and who won them."""
+    """Find lineup-against-lineup drafts that were played more than once, and who won them.
+
+    `first_team_wins` counts the wins of the lineup written first in `team_key`, on either side.
+    """
     return matchups.rematches(Inputs(spark, data_dir).games())

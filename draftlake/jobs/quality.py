@@ -12,14 +12,21 @@ from draftlake.sources.store import Store
 
 
 def rejected_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every game that cleaning rejects, with the reason, and write it as `rejected_games`."""
+    """List every game that cleaning rejects, with the reason, and write it as `rejected_games`.
+
+    The `reason` is the first rule broken, in the order 'row_count', 'sides', 'league', 'champion',
+    'winner'. Every game is either here or in `all_matches`.
+    """
     inputs = Inputs(spark, data_dir)
     report = invalid_games(inputs.vocabulary.encode(inputs.picks()))
     return Store(spark, output_dir).write("rejected_games", report)
 
 
 def pro_game_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the tournament picks hold ten rows per game, in total and game by game."""
+    """Check that the tournament picks hold ten rows per game, in total and game by game.
+
+    Returns one row. The totals can be right while games are wrong, as short and long ones cancel.
+    """
     return quality.game_size_summary(Inputs(spark, data_dir).table("pro_picks"))
 
 
@@ -44,17 +51,27 @@ def example_shape_check(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def cross_source_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find games that several sources hold, and show whether the copies agree."""
+    """Find games that several sources hold, and show whether the copies agree.
+
+    Stacked sources count such a game more than once. Only valid copies are compared.
+    """
     return games_in_several_sources(Inputs(spark, data_dir).games())
 
 
 def unknown_champion_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the picked names that can't be encoded, with how many games each affects."""
+    """List the picked names that can't be encoded, with how many games each affects.
+
+    Looks at every raw row, whatever its game or region. `last_played` helps to tell a new champion
+    from an old misspelling.
+    """
     return _unknown_names(Inputs(spark, data_dir))
 
 
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose aliases: match each unknown name to a known spelling within two edits."""
+    """Propose aliases: match each unknown name to a known spelling within two edits.
+
+    ASCII case is ignored. A name with no such match keeps a null `champion`, and may be a new one.
+    """
     return _suggestions(Inputs(spark, data_dir))
 
 
@@ -73,7 +90,10 @@ def extend_vocabulary(
 
 
 def observed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the names that occur in the tournament picks, for when there is no fixed list."""
+    """Number the names that occur in the tournament picks, for when there is no fixed list.
+
+    Indexes start at 0 and follow byte order, so the same names always get the same ones.
+    """
     picks = standard_pro_picks(Inputs(spark, data_dir).table("pro_picks"))
     return vocabulary.observed_vocabulary(picks)
 

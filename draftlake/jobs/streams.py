@@ -22,7 +22,11 @@ WAVES = 3
 def stream_ladder_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
-    """Assemble ladder games from picks as they arrive, and keep the valid ones in a table."""
+    """Assemble ladder games from picks as they arrive, and keep the valid ones in a table.
+
+    A game appears once its ten rows are in, however late, and is withdrawn if another follows. The
+    table ends up equal to `ladder_matches`.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_matches, vocabulary=inputs.vocabulary, store=store)
     return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
@@ -31,7 +35,11 @@ def stream_ladder_matches(
 def stream_files_to_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
-    """Turn tournament and ladder CSV files into labelled games as they are delivered."""
+    """Turn tournament and ladder CSV files into labelled games as they are delivered.
+
+    Games are formed within each file and appended exactly once. Rejected files, malformed records
+    and invalid games are quarantined in the same commit.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_delivered_matches, vocabulary=inputs.vocabulary, store=store)
     return stream_table(data_dir, "delivered_files", "file_id", store, consumer, waves)
@@ -40,7 +48,10 @@ def stream_files_to_matches(
 def stream_daily_champion_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
-    """Keep live daily pick and win counts per champion, ignoring repeated rows."""
+    """Keep live daily pick and win counts per champion, ignoring repeated rows.
+
+    Picks count as they arrive, without waiting for a valid game, and always on the day played.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_daily_champion_stats, vocabulary=inputs.vocabulary, store=store)
     return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
@@ -49,7 +60,10 @@ def stream_daily_champion_stats(
 def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
-    """Watch the ladder feed for late, incomplete and unencodable rows, per region and day."""
+    """Watch the ladder feed for late, incomplete and unencodable rows, per region and day.
+
+    A row is late if it was fetched more than 24 hours after its game began.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_feed_health, vocabulary=inputs.vocabulary, store=store)
     return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
@@ -62,7 +76,10 @@ def stream_pick_suggestions(
     waves: int = WAVES,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Answer draft requests with synergy suggestions as they arrive, each exactly once."""
+    """Answer draft requests with synergy suggestions as they arrive, each exactly once.
+
+    The table ends up equal to `recommend_synergy_picks`.
+    """
     inputs, store = Inputs(spark, data_dir, model_dir), Store(spark, output_dir)
     consumer = partial(live_suggestions, model=inputs.synergy_model, store=store)
     return stream_table(data_dir, "draft_requests", "request_id", store, consumer, waves)
@@ -75,7 +92,10 @@ def stream_model_monitor(
     waves: int = WAVES,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Track the synergy model's weekly accuracy on arriving games, to see when it goes stale."""
+    """Track the synergy model's weekly accuracy on arriving games, to see when it goes stale.
+
+    One row per region and week. A game that a later row makes invalid stops counting.
+    """
     inputs, store = Inputs(spark, data_dir, model_dir), Store(spark, output_dir)
     consumer = partial(
         live_model_metrics, vocabulary=inputs.vocabulary, model=inputs.synergy_model, store=store

@@ -3,12 +3,15 @@
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from draftlake.jobs import streams, streams_sql
 from draftlake.jobs.inputs import Inputs
+from draftlake.models.champion_index import ChampionIndex
+from draftlake.models.synergy import SynergyModel
 from draftlake.sources.tables import SCHEMAS, table_path
 from draftlake.streaming.deliveries import live_delivered_matches
 from draftlake.streaming.ladder_counts import live_daily_champion_stats, live_feed_health
@@ -16,7 +19,7 @@ from draftlake.streaming.ladder_games import live_matches, live_model_metrics
 from draftlake.streaming.live_table import STATE_SETTINGS
 from draftlake.streaming.replay import read_inbox, replay
 from draftlake.streaming.suggestions import live_suggestions
-from tests.awkward_tables import CODES, ladder_game, numbered
+from tests.awkward_tables import CODES, NAMES, ladder_game, numbered
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
 # Each live table's function, the table it consumes and the static inputs it needs.
@@ -115,3 +118,11 @@ def test_a_table_of_many_files_is_followed_where_it_lies(spark, awkward_dir, sto
         stored = streams.stream_ladder_matches(spark, growing, store.folder.path, waves=1)
     assert_same_rows(stored, run_sql(streams_sql.STREAM_LADDER_MATCHES_SQL, awkward_dir))
     assert store.notes["batch_id"] == 1 and not store.folder.exists("inbox")
+
+
+def test_the_monitor_passes_over_champions_newer_than_the_model(spark, vocabulary, store):
+    older = SynergyModel.random(ChampionIndex(np.array(CODES[:10])), seed=0)
+    rows = numbered(ladder_game("known") + ladder_game("newer", NAMES[1:11]))
+    consumer = partial(live_model_metrics, vocabulary=vocabulary, model=older, store=store)
+    metrics = replay(table_of(spark, "ladder_picks", rows), "line_no", store, consumer, waves=1)
+    assert rows_of(metrics, "games") == [(1,)]
