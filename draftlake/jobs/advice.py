@@ -1,7 +1,8 @@
 """Jobs that answer the requests made during drafts.
 
 A request sent twice is answered once. Null, unknown and repeated champions in its lists are
-ignored, and ties go to the lower champion index.
+ignored, and ties go to the lower champion index. `model_dir` and `games_dir` take the output of a
+training job and of `publish_statistics`, in place of the stored model and the raw picks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,56 +44,62 @@ def recommend_swaps(spark: SparkSession, data_dir: str, model_dir: str | None =
     return advice.best_swaps(inputs.table("draft_requests"), inputs.synergy_model)
 
 
-def recommend_counter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_counter_picks(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Suggest the five available champions with the best record against the enemy picks.
 
     Answers requests that show an enemy and have a slot left. The `score` is a win rate over all
     meetings with those enemies, pulled towards even so that a lucky few games don't lead.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     records = head_to_head(inputs.games())
     return advice.counters_to_enemies(inputs.table("draft_requests"), records, inputs.index)
 
 
-def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_bans(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Suggest five bans: the available champions that have cost the allies most games.
 
     The `threat` is wins minus losses against the allies, so a champion must be both common and
     strong to rank high. Only champions with a positive threat are listed.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     records = head_to_head(inputs.games())
     return advice.bans_for_allies(inputs.table("draft_requests"), records, inputs.index)
 
 
-def personal_pick_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_pick_suggestions(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Suggest three picks from the asker's own ladder record, as it stood before the request.
 
     Only games from earlier UTC days count, so the advice can be replayed without hindsight. The
     `score` is the win rate after one imagined win and one loss. Guests get no rows.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     requests = inputs.table("draft_requests")
     return request_history.personal_picks(requests, inputs.ladder_games(), inputs.index)
 
 
-def request_filtered_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_filtered_stats(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Give the five most played champions under each request's region, tier and period.
 
     A filter left null selects everything, and a period includes both its ends. `games` is the size
     of the selection; a request that selects nothing gets no rows.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     requests, games = inputs.table("draft_requests"), inputs.games("tier")
     return request_history.most_played_under_filters(requests, games)
 
 
-def lineup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineup_history(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Look up how past teams with each request's allies did, overall and against its enemies.
 
     One row per request with two allies or more. `teams` held all the allies; `faced` counts those
     of them whose opponents held all the enemies.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     requests = inputs.table("draft_requests")
     return request_history.lineup_records(requests, inputs.games(), inputs.index)

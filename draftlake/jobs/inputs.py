@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftlake.models.base import WinModel
 from draftlake.models.champion_index import ChampionIndex
@@ -13,6 +14,7 @@ from draftlake.operators.examples import usable_examples
 from draftlake.operators.games import detailed_games
 from draftlake.operators.picks import stack, standard_ladder_picks, standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.sources.feeds import PRO
 from draftlake.sources.store import Store
 from draftlake.sources.tables import read_table
 
@@ -22,11 +24,13 @@ class Inputs:
     """Reads only the tables that a job asks for.
 
     The models are those stored in `folder`, or those that a training job wrote to `model_dir`.
+    The games are cleaned from the picks, or read as `publish_statistics` wrote them to `games_dir`.
     """
 
     spark: SparkSession
     folder: str
     model_dir: str | None = None
+    games_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -62,6 +66,9 @@ class Inputs:
 
     def games(self, *labels: str, with_bans: bool = False) -> DataFrame:
         """The valid games of all sources, with their details and the chosen `GAME_LABELS`."""
+        if self.games_dir:
+            published = Store(self.spark, self.games_dir).read("games")
+            return published if with_bans else published.drop("bans")
         picks = self.vocabulary.encode(self.picks())
         if with_bans:
             picks = self.vocabulary.encode(picks, "ban", into="ban_idx")
@@ -69,6 +76,8 @@ class Inputs:
 
     def ladder_games(self) -> DataFrame:
         """The valid ladder games, with their details. Only these name their players."""
+        if self.games_dir:
+            return self.games().where(F.col("source") != PRO)
         picks = standard_ladder_picks(self.table("ladder_picks"))
         return detailed_games(self.vocabulary.encode(picks))
 

@@ -1,4 +1,7 @@
-"""Jobs that describe champions, their pairings and the trends, over all valid games."""
+"""Jobs that describe champions, their pairings and the trends, over all valid games.
+
+Pass the `output_dir` of `publish_statistics` as `games_dir` to skip cleaning the picks again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,150 +17,178 @@ from draftlake.operators.vocabulary import Vocabulary
 from draftlake.sources.store import Store
 
 
-def champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_stats(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Give win, pick and ban rates for every champion, picked or not.
 
     The win rate is per pick. Pick and ban rates are shares of all games, and a game counts once
     even if both sides chose the champion.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     return stats.overall_rates(inputs.games(with_bans=True), inputs.table("champions"))
 
 
-def champion_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_position_stats(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Show in which positions each champion is played, and how well it does there.
 
     One row per champion and position. `is_main` marks the position it is picked for most.
     """
-    return stats.position_rates(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return stats.position_rates(inputs.games())
 
 
-def side_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def side_win_rates(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Measure Blue's advantage, and so the label balance, in each source and league.
 
     `majority_accuracy` is what always backing the likelier side would score, in percent: the figure
     that a model has to beat.
     """
-    return stats.side_advantage(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return stats.side_advantage(inputs.games())
 
 
 def champion_stats_by_filter(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, games_dir: str | None = None
 ) -> DataFrame:
     """Precompute `champion_stats` for every combination of source, tier and month filters.
 
     Writes them as `champion_stats`. An open filter's column is null, and `open_filters` tells that
     from a null in the data: it adds 4 for the source, 2 for the tier and 1 for the month.
     """
-    rates = stats.rates_by_filter(Inputs(spark, data_dir).games("tier", with_bans=True))
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    rates = stats.rates_by_filter(inputs.games("tier", with_bans=True))
     return Store(spark, output_dir).write("champion_stats", rates)
 
 
-def patch_tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_tier_list(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Rank the ten best champions per patch and position, discounting thin records.
 
     The `score` is the lower end of the 95% Wilson interval around the win rate. A champion needs a
     win to be listed.
     """
-    return stats.tier_list(Inputs(spark, data_dir).games("patch"))
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return stats.tier_list(inputs.games("patch"))
 
 
-def meta_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def meta_diversity(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Measure how varied the picks are in each source and patch.
 
     `effective_champions` is how many equally popular champions would give the same entropy. Beside
     it stand the share of the ten most picked and the number of different lineups.
     """
-    return stats.pick_diversity(Inputs(spark, data_dir).games("patch"))
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return stats.pick_diversity(inputs.games("patch"))
 
 
-def pro_vs_ladder_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+def pro_vs_ladder_meta(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Compare how contested and successful each champion is in tournaments and on the ladder.
 
     Presence is the share of games in which it was picked or banned. A `presence_ratio` above 1
     marks a champion that professionals rate higher than the ladder does.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
     return stats.pro_against_ladder(inputs.games(with_bans=True), inputs.table("champions"))
 
 
-def weekly_champion_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_champion_trends(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Follow each champion's pick and win rate from week to week.
 
     One row per champion and week, from Monday, in which it was picked. The prior rates are those of
     the calendar week before, and null if no game was played then.
     """
-    return trends.weekly_trends(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return trends.weekly_trends(inputs.games())
 
 
-def rolling_champion_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_champion_form(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Give each champion's popularity and win rate over the last 28 days, per source and day.
 
     There is a row for each day on which the champion was picked. It looks only backwards, so games
     played later never change it.
     """
-    return trends.rolling_form(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return trends.rolling_form(inputs.games())
 
 
-def patch_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_movers(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Name the five champions whose popularity rose most, and fell most, with each patch.
 
     Patches are ordered as version numbers, so 41.10 follows 41.9. Games whose patch is not of that
     form are left out.
     """
-    return trends.biggest_movers(Inputs(spark, data_dir).games("patch"))
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return trends.biggest_movers(inputs.games("patch"))
 
 
-def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_matchups(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Tabulate how every champion fares against every opposing champion.
 
     One row per ordered pair that has met, in any positions. Counter and ban advice rests on it.
     """
-    return pairings.head_to_head(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return pairings.head_to_head(inputs.games())
 
 
-def counter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_picks(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Find the five best counters to each champion in each position.
 
     A counter has met the champion in that position at least 20 times and won more than half.
     """
-    return pairings.best_counters(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return pairings.best_counters(inputs.games())
 
 
-def safe_first_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def safe_first_picks(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Name the five champions per position that are hardest to counter, and so safe to show.
 
     Champions are ranked by their worst win rate against an opponent met at least 20 times in that
     position, and need three such opponents.
     """
-    return pairings.hardest_to_counter(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return pairings.hardest_to_counter(inputs.games())
 
 
-def effective_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_bans(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Find the three bans under which each champion's win rate improves most.
 
     Compares its picks in games with the ban, by either side, against its other picks. Both groups
     need at least 20.
     """
-    return pairings.most_helpful_bans(Inputs(spark, data_dir).games(with_bans=True))
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return pairings.most_helpful_bans(inputs.games(with_bans=True))
 
 
-def champion_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_pair_synergy(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Measure how much better two champions do together than they do in general.
 
     One row per pair of teammates. `lift` is the pair's win rate over the mean of the two champions'
     own, so 1 means no effect.
     """
-    return pairings.pair_lift(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return pairings.pair_lift(inputs.games())
 
 
-def frequent_team_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_team_cores(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
     """Find every set of two to five champions that teams often field, with its win rate.
 
     Often means at least five teams, and at least one team in a thousand. A `core` is written as its
     indexes joined by '-'.
     """
-    return pairings.frequent_cores(Inputs(spark, data_dir).games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return pairings.frequent_cores(inputs.games())
 
 
 def club_signature_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +201,13 @@ def club_signature_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return signature_picks(Vocabulary(inputs.table("champions")).encode(picks))
 
 
-def champion_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_mastery(spark: SparkSession, data_dir: str, games_dir: str | None = None) -> DataFrame:
     """Show which champions reward practice: ladder win rates by the player's earlier picks.
 
     One row per champion and `experience` of at least 0, 1, 5, 20 or 100 picks on earlier days.
     """
-    return learning_curves(Inputs(spark, data_dir).ladder_games())
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return learning_curves(inputs.ladder_games())
 
 
 def publish_statistics(

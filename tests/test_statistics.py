@@ -1,15 +1,36 @@
 """Reports on tables large enough to pass their thresholds of evidence."""
 
-from draftlake.jobs import statistics, statistics_sql
+import pytest
+
+from draftlake.jobs import advice, advice_sql, statistics, statistics_sql
+from draftlake.sources.store import Store
 from tests.support import assert_same_rows, run_sql
 
 
-def test_published_reports_equal_those_computed_alone(spark, medium_dir, store):
+@pytest.fixture(scope="module")
+def published(spark, medium_dir):
+    store = Store(spark)
     statistics.publish_statistics(spark, medium_dir, store.folder.path)
+    return store
+
+
+def test_published_reports_equal_those_computed_alone(medium_dir, published):
     for name, statement in statistics_sql.PUBLISHED_REPORTS.items():
         expected = run_sql(statement, medium_dir)
         assert expected.num_rows > 0
-        assert_same_rows(store.read(name), expected)
+        assert_same_rows(published.read(name), expected)
+
+
+def test_reports_on_published_games_need_no_raw_picks(spark, medium_dir, published):
+    form = statistics.rolling_champion_form(spark, "/not/read", published.folder.path)
+    assert_same_rows(form, run_sql(statistics_sql.ROLLING_CHAMPION_FORM_SQL, medium_dir))
+    bans = statistics.effective_bans(spark, "/not/read", published.folder.path)
+    assert_same_rows(bans, run_sql(statistics_sql.EFFECTIVE_BANS_SQL, medium_dir))
+
+
+def test_advice_from_published_games_is_unchanged(spark, medium_dir, published):
+    answers = advice.personal_pick_suggestions(spark, medium_dir, published.folder.path)
+    assert_same_rows(answers, run_sql(advice_sql.PERSONAL_PICK_SUGGESTIONS_SQL, medium_dir))
 
 
 def test_safe_picks_are_ranked_by_their_worst_matchup(spark, medium_dir):
