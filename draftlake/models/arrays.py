@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 Lists = pa.Array | pa.ChunkedArray
 
+# Few enough rows for a few hundred values each to stay in the processor's cache.
+ROWS_PER_CHUNK = 256
+
 
 def to_matrix(lists: Lists) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
@@ -34,6 +37,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return from_ragged(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def chunks(rows: int) -> list[slice]:
+    """Consecutive slices that cover so many rows; there is always at least one."""
+    return [slice(at, at + ROWS_PER_CHUNK) for at in range(0, rows or 1, ROWS_PER_CHUNK)]
+
+
 def flatten(arrays: Sequence[np.ndarray]) -> np.ndarray:
     """All elements of several arrays as one vector."""
     return np.concatenate([array.ravel() for array in arrays])

@@ -12,15 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.conventions import GAME_SIZE
-from draftlake.models.arrays import from_matrix, to_matrix
+from draftlake.models.arrays import chunks, from_matrix, to_matrix
 from draftlake.models.base import Games, WinModel
 from draftlake.models.champion_index import ChampionIndex, read_vectors
 from draftlake.plans.sizing import collect_bounded
 
 MAX_UNITS = 4_096
 START_SCALE = 0.3
-# Few enough games for a layer's outputs to stay in the processor's cache.
-GAMES_PER_CHUNK = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,7 +69,7 @@ class NeuralModel(WinModel):
         return list(zip(self.weights[1::2], self.weights[2::2]))
 
     def logits(self, seats: np.ndarray) -> np.ndarray:
-        outputs = [self._outputs(seats[chunk], masks=())[-1] for chunk in _chunks(len(seats))]
+        outputs = [self._outputs(seats[chunk], masks=())[-1] for chunk in chunks(len(seats))]
         return np.concatenate(outputs)[:, 0]
 
     def gradient(self, games: Games, salt: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -79,7 +77,7 @@ class NeuralModel(WinModel):
         logits = np.empty(len(games), first_bias.dtype)
         signal = np.empty((len(games), len(first_bias)), first_bias.dtype)
         upper = [np.zeros_like(array) for array in self.weights[3:]]
-        for chunk in _chunks(len(games)):
+        for chunk in chunks(len(games)):
             logits[chunk], signal[chunk], terms = self._propagate(games[chunk], salt)
             for total, term in zip(upper, terms):
                 total += term
@@ -156,7 +154,3 @@ class NeuralModel(WinModel):
                 if end > start:
                     signal[order[start:end]].sum(axis=0, out=totals[seat, champion])
         return totals
-
-
-def _chunks(games: int) -> list[slice]:
-    return [slice(at, at + GAMES_PER_CHUNK) for at in range(0, games or 1, GAMES_PER_CHUNK)]

@@ -24,9 +24,14 @@ SEARCH_SCHEMA = """
 def fine_tune(games: PackedGames, trainee: Trainee, steps: int, seed: int = 0) -> DataFrame:
     """Take steps on the whole train split; return both splits' metrics before and after each."""
     trainees, history = {"tuned": trainee}, []
+    has_dropout = bool(trainee.origin.get("dropout"))
     for step in range(steps + 1):
         batch = 0 if step < steps else None
-        totals = sweep(games, trainees, Schedule(seed=seed), step, batch, evaluate=SPLITS)
+        # Without dropout, finding the gradient scores the train split as well.
+        evaluate = SPLITS if has_dropout or batch is None else ["test"]
+        totals = sweep(games, trainees, Schedule(seed=seed), step, batch, evaluate)
+        if "tuned/batch" in totals:
+            totals.setdefault("tuned/train", totals["tuned/batch"])
         for split, measured in split_metrics(totals, "tuned").items():
             history.append({"step": step, "split": split, **measured})
         take_step(trainees, totals)

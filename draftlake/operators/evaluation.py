@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftlake.conventions import EXAMPLE_COLUMNS, GAME_SIZE, TEAM_SIZE
 from draftlake.functions.scores import log_loss, predicted_label, win_probability
 from draftlake.functions.teams import as_set, subset_places
-from draftlake.models.arrays import from_matrix, to_matrix
+from draftlake.models.arrays import chunks, from_matrix, to_matrix
 from draftlake.models.base import WinModel
 from draftlake.models.synergy import SynergyModel
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
@@ -168,9 +168,7 @@ def results_by_advice_rank(examples: DataFrame, model: SynergyModel) -> DataFram
 def _advice_ranks(model: SynergyModel) -> Column:
     """Per seat, 1 plus the unpicked champions that would have suited its four fellows better."""
 
-    @F.arrow_udf("array<int>")
-    def advice_ranks(champions: pa.Array) -> pa.Array:
-        seats = model.index.rows(to_matrix(champions))
+    def ranks_of(seats: np.ndarray) -> np.ndarray:
         ranks = np.empty(seats.shape, np.int32)
         for seat in range(GAME_SIZE):
             team = seats[:, :TEAM_SIZE] if seat < TEAM_SIZE else seats[:, TEAM_SIZE:]
@@ -181,6 +179,11 @@ def _advice_ranks(model: SynergyModel) -> Column:
             own = np.take_along_axis(gains, seats[:, [seat]], axis=1)
             np.put_along_axis(gains, seats, -np.inf, axis=1)
             ranks[:, seat] = 1 + np.count_nonzero(gains > own, axis=1)
-        return from_matrix(ranks)
+        return ranks
+
+    @F.arrow_udf("array<int>")
+    def advice_ranks(champions: pa.Array) -> pa.Array:
+        seats = model.index.rows(to_matrix(champions))
+        return from_matrix(np.vstack([ranks_of(seats[chunk]) for chunk in chunks(len(seats))]))
 
     return advice_ranks(all_champions())

@@ -48,12 +48,16 @@ def match_columns() -> list[Column]:
     ]
 
 
-def valid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def valid_games(
+    picks: DataFrame, within: Sequence[str] = (), per_seat: Sequence[str] = ()
+) -> DataFrame:
     """One labelled row per valid game, each team in file order.
 
-    Rows that differ in the `within` columns, such as a file or a fetch, are never combined.
+    Rows that differ in the `within` columns, such as a file or a fetch, are never combined. The
+    `per_seat` columns are kept as arrays of ten values, Blue's first.
     """
-    return _fold(picks, [*within, *GAME_KEY], labels=(), details={})
+    details = {name: _by_seat(name) for name in per_seat}
+    return _fold(picks, [*within, *GAME_KEY], labels=(), details=details)
 
 
 def detailed_games(picks: DataFrame, labels: Sequence[str] = ()) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.conventions import GAME_KEY
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
-from draftlake.operators.games import valid_games
+from draftlake.operators.games import all_champions, seat_won, valid_games
 from draftlake.plans.joins import lookup_join
 from draftlake.plans.ranking import top_per_group
 from draftlake.plans.workspace import materialize
@@ -17,9 +16,11 @@ def signature_picks(picks: DataFrame, places: int = 3) -> DataFrame:
     `excess_picks` is the club's picks minus those it would have at the field's pick share. Unlike
     a ratio, it doesn't favour a rare champion that was picked once.
     """
-    valid = materialize(valid_games(picks).select(*GAME_KEY))
     by_club = materialize(
-        lookup_join(picks.where(F.col("teamname") != ""), valid, GAME_KEY, spread_by="line_no")
+        valid_games(picks, per_seat=["teamname"])
+        .select("*", F.posexplode(all_champions()).alias("seat", "champion_idx"))
+        .withColumns({"teamname": F.expr("teamname[seat]"), "won": seat_won("seat")})
+        .where(F.col("teamname") != "")
         .groupBy("teamname", "champion_idx")
         .agg(*picks_and_wins())
     )
