@@ -1,7 +1,8 @@
 """Jobs that keep a live table current from an input table, which they read as a stream.
 
 The input arrives in `waves` batches. Run a job again with the same `output_dir` and it continues
-where it stopped, taking in any files that were added to the input's folder.
+where it stopped, taking in any files that were added to the input's folder. That needs a folder
+that had at least `waves` files on the first run; pass `waves=1` to start from a single one.
 """
 
 from functools import partial

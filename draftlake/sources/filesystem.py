@@ -17,6 +17,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._resolve(name)).isDirectory()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted, visible names in a subfolder; none if it doesn't exist."""
         if not self.exists(subfolder):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from draftlake.plans.slicing import cut, cut_points
+from draftlake.sources.filesystem import Folder
 from draftlake.sources.store import Store
 from draftlake.sources.tables import SCHEMAS, read_table, table_path
 from draftlake.streaming.live_table import LiveTable
@@ -37,17 +38,19 @@ def stream_table(
 ) -> DataFrame:
     """Send an input table through a live table in `waves` batches; return that table as stored.
 
-    A table of many files is streamed where it lies, and a later run on the same store reads
-    only the files added since. One of too few files to make the batches goes through `replay`.
+    A folder of `waves` files or more is streamed where it lies, and a later run on the same store
+    reads only the files added since. Anything else goes through `replay`, and must not grow.
     """
-    rows = read_table(store.spark, folder, name)
-    files = len(rows.inputFiles())
-    if "in_place" not in store.notes:
-        store.commit(notes={"in_place": files > waves})
-    if not store.notes["in_place"]:
+    rows, path = read_table(store.spark, folder, name), table_path(folder, name)
+    files = sorted(rows.inputFiles())
+    if "replayed_files" not in store.notes:
+        in_place = len(files) >= waves and Folder(store.spark, folder).is_folder(f"{name}.parquet")
+        store.commit(notes={"replayed_files": None if in_place else files})
+    if (replayed := store.notes["replayed_files"]) is not None:
+        if replayed != files:
+            raise ValueError(f"{path} has changed since its replay; stream it to a new folder")
         return replay(rows, arrival, store, consumer, waves)
-    files_per_batch = min(files // waves or 1, MAX_FILES_PER_BATCH)
-    path = table_path(folder, name)
+    files_per_batch = min(len(files) // waves or 1, MAX_FILES_PER_BATCH)
     table = consumer(read_inbox(store.spark, path, SCHEMAS[name], files_per_batch))
     table.catch_up()
     return table.read()

@@ -126,3 +126,13 @@ def test_the_monitor_passes_over_champions_newer_than_the_model(spark, vocabular
     consumer = partial(live_model_metrics, vocabulary=vocabulary, model=older, store=store)
     metrics = replay(table_of(spark, "ladder_picks", rows), "line_no", store, consumer, waves=1)
     assert rows_of(metrics, "games") == [(1,)]
+
+
+def test_files_added_after_a_replay_are_not_silently_ignored(spark, awkward_dir, store, tmp_path):
+    inputs, growing = Inputs(spark, awkward_dir), str(tmp_path / "growing")
+    for name in ("champion_vectors", "draft_requests"):
+        inputs.table(name).write.parquet(table_path(growing, name))
+    streams.stream_pick_suggestions(spark, growing, store.folder.path, waves=2)
+    inputs.table("draft_requests").write.parquet(table_path(growing, "draft_requests"), "append")
+    with pytest.raises(ValueError, match="changed since"):
+        streams.stream_pick_suggestions(spark, growing, store.folder.path, waves=2)
