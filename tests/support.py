@@ -1,6 +1,6 @@
 """Helpers for comparing results and for building small inputs."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import duckdb
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from draftlake.sources.tables import SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 
