@@ -1,8 +1,9 @@
 """Jobs that keep a live table current from an input table, which they read as a stream.
 
-The input arrives in `waves` batches. Run a job again with the same `output_dir` and it continues
-where it stopped, taking in any files that were added to the input's folder. That needs a folder
-that had at least `waves` files on the first run; pass `waves=1` to start from a single one.
+Run a job again with the same `output_dir` and it continues where it stopped, taking in any files
+that were added to the input. By default new rows are copied in `waves` batches, in order of
+arrival. With `in_place`, the input's folder is followed where it lies; use that for large tables.
+`state_partitions` is fixed by the first run, so size it for all the data that will ever arrive.
 """
 
 from functools import partial
@@ -14,14 +15,17 @@ from draftlake.sources.store import Store
 from draftlake.streaming.deliveries import live_delivered_matches
 from draftlake.streaming.ladder_counts import live_daily_champion_stats, live_feed_health
 from draftlake.streaming.ladder_games import live_matches, live_model_metrics
-from draftlake.streaming.replay import stream_table
+from draftlake.streaming.replay import WAVES, Feed
 from draftlake.streaming.suggestions import live_suggestions
 
-WAVES = 3
-
 
 def stream_ladder_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = WAVES,
+    in_place: bool = False,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Assemble ladder games from picks as they arrive, and keep the valid ones in a table.
 
@@ -30,11 +34,16 @@ def stream_ladder_matches(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_matches, vocabulary=inputs.vocabulary, store=store)
-    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
+    feed = Feed(in_place, waves, state_partitions)
+    return feed.run(data_dir, "ladder_picks", "line_no", store, consumer)
 
 
 def stream_files_to_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = WAVES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Turn tournament and ladder CSV files into labelled games as they are delivered.
 
@@ -43,11 +52,16 @@ def stream_files_to_matches(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_delivered_matches, vocabulary=inputs.vocabulary, store=store)
-    return stream_table(data_dir, "delivered_files", "file_id", store, consumer, waves)
+    return Feed(in_place, waves).run(data_dir, "delivered_files", "file_id", store, consumer)
 
 
 def stream_daily_champion_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = WAVES,
+    in_place: bool = False,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep live daily pick and win counts per champion, ignoring repeated rows.
 
@@ -55,11 +69,17 @@ def stream_daily_champion_stats(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_daily_champion_stats, vocabulary=inputs.vocabulary, store=store)
-    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
+    feed = Feed(in_place, waves, state_partitions)
+    return feed.run(data_dir, "ladder_picks", "line_no", store, consumer)
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    waves: int = WAVES,
+    in_place: bool = False,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Watch the ladder feed for late, incomplete and unencodable rows, per region and day.
 
@@ -67,7 +87,8 @@ def stream_feed_health(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     consumer = partial(live_feed_health, vocabulary=inputs.vocabulary, store=store)
-    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
+    feed = Feed(in_place, waves, state_partitions)
+    return feed.run(data_dir, "ladder_picks", "line_no", store, consumer)
 
 
 def stream_pick_suggestions(
@@ -75,6 +96,8 @@ def stream_pick_suggestions(
     data_dir: str,
     output_dir: str | None = None,
     waves: int = WAVES,
+    in_place: bool = False,
+    state_partitions: int | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Answer draft requests with synergy suggestions as they arrive, each exactly once.
@@ -83,7 +106,8 @@ def stream_pick_suggestions(
     """
     inputs, store = Inputs(spark, data_dir, model_dir), Store(spark, output_dir)
     consumer = partial(live_suggestions, model=inputs.synergy_model, store=store)
-    return stream_table(data_dir, "draft_requests", "request_id", store, consumer, waves)
+    feed = Feed(in_place, waves, state_partitions)
+    return feed.run(data_dir, "draft_requests", "request_id", store, consumer)
 
 
 def stream_model_monitor(
@@ -91,6 +115,8 @@ def stream_model_monitor(
     data_dir: str,
     output_dir: str | None = None,
     waves: int = WAVES,
+    in_place: bool = False,
+    state_partitions: int | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Track the synergy model's weekly accuracy on arriving games, to see when it goes stale.
@@ -101,4 +127,5 @@ def stream_model_monitor(
     consumer = partial(
         live_model_metrics, vocabulary=inputs.vocabulary, model=inputs.synergy_model, store=store
     )
-    return stream_table(data_dir, "ladder_picks", "line_no", store, consumer, waves)
+    feed = Feed(in_place, waves, state_partitions)
+    return feed.run(data_dir, "ladder_picks", "line_no", store, consumer)

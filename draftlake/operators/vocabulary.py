@@ -51,6 +51,9 @@ class Vocabulary:
         """Add the other columns of the row of `table` whose `_name` is the given expression."""
         if self._is_small:
             joined = picks.join(F.broadcast(table), F.expr(f"_name = {name_sql}"), "left")
+        elif picks.isStreaming:
+            # Salting needs a first pass, which a stream can't give; its batches bound the skew.
+            joined = picks.join(table, F.expr(f"_name = {name_sql}"), "left")
         else:
             named = picks.withColumn("_name", F.expr(name_sql))
             joined = salted_join(named, table, ["_name"], spread_by="line_no", how="left")
@@ -101,8 +104,8 @@ def nearest_spellings(unknown: DataFrame, vocabulary: Vocabulary, max_edits: int
     known = vocabulary.spellings().withColumn(
         "length", F.explode(F.sequence(length - max_edits, length + max_edits))
     )
-    edits = F.levenshtein(_ascii_lower("name"), _ascii_lower("spelling"))
-    is_near = (F.length("name") == F.col("length")) & (edits <= max_edits)
+    edits = F.levenshtein(_ascii_lower("name"), _ascii_lower("spelling"), threshold=max_edits)
+    is_near = (F.length("name") == F.col("length")) & (edits >= 0)
     candidate = F.struct(edits.alias("edits"), "champion_idx", "champion")
     return (
         names.join(broadcast_if_small(materialize(known)), is_near, "left")

@@ -1,6 +1,6 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -46,7 +46,13 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(PARTITIONS_SETTING, usual))
+
+
+def size_shuffles(spark: SparkSession, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
     """Start shuffles with enough partitions for the input tables, unless a number is set.
 
     Adaptive execution merges them again wherever a stage turns out small.
@@ -54,7 +60,7 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     if spark.conf.get(PARTITIONS_SETTING, None) is not None:
         return
     folder = Folder(spark, data_dir)
-    needed = sum(folder.size(f"{name}.parquet") for name in SCHEMAS) // INPUT_BYTES_PER_PARTITION
+    needed = sum(folder.size(f"{name}.parquet") for name in tables) // INPUT_BYTES_PER_PARTITION
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if min(needed, MAX_PARTITIONS) > usual:
         spark.conf.set(PARTITIONS_SETTING, min(needed, MAX_PARTITIONS))

@@ -1,33 +1,28 @@
 """A stored table with one current row per key, updated without rewriting it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.plans.ranking import top_per_group
-from draftlake.plans.sizing import broadcast_if_small, fits_broadcast
 from draftlake.sources.store import Store, Tables
+from draftlake.sources.versions import Versioning
+
+# Changes smaller than this are settled by a broadcast, and never call for a rewrite.
+MIN_COMPACTION_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Of a key's versions, the one greatest in the `precedence` columns is current.
+    """A merge writes only its own rows, and `Store.read` settles which version wins.
 
-    A merge writes only its own rows, and reads settle which version wins. So merges cost what
-    they change, can come in any order, and can be repeated. Null has the lowest precedence.
+    So merges cost what they change, can come in any order, and can be repeated.
     """
 
     store: Store
     name: str
-    key: Sequence[str]
-    precedence: Sequence[str]
-
-    def newest(self, versions: DataFrame) -> DataFrame:
-        """The winning version of each key."""
-        order = [F.desc_nulls_last(column) for column in self.precedence]
-        return top_per_group(versions, self.key, order, 1, "_place").drop("_place")
+    versioning: Versioning
 
     def merge(
         self,
@@ -36,34 +31,39 @@ class KeyedTable:
         replace: Tables | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        """Insert or update `rows`, one per key, committing any other tables along with them."""
-        self.store.commit(replace, {self.name: rows, **(append or {})}, notes=notes)
+        """Insert or update `rows`, one per key, committing any other tables along with them.
+
+        The table is compacted once its changes outweigh its bulk, so that all rewriting together
+        costs a fixed multiple of what was merged.
+        """
+        tables, versioned = {self.name: rows, **(append or {})}, {self.name: self.versioning}
+        self.store.commit(replace, tables, notes=notes, versioned=versioned)
+        bulk, *changes = self.store.part_sizes(self.name)
+        if sum(changes) > max(bulk, MIN_COMPACTION_BYTES):
+            self.compact()
 
     def read(self) -> DataFrame:
-        """The current rows. While few keys have changed, the untouched bulk is not shuffled."""
-        if self.store.part_count(self.name) <= 1:
-            return self.store.read(self.name)
-        bulk = self.store.read(self.name, slice(1))
-        changes = self.store.read(self.name, slice(1, None))
-        touched = self._keys(changes)
-        if not fits_broadcast(touched):
-            return self.newest(bulk.unionByName(changes))
-        touched = F.broadcast(touched)
-        contested = self._join(bulk, touched, "left_semi").unionByName(changes)
-        return self._join(bulk, touched, "left_anti").unionByName(self.newest(contested))
+        """The current rows."""
+        return self.store.read(self.name)
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys in `rows`."""
-        keys = broadcast_if_small(self._keys(rows))
-        return self.newest(self._join(self.store.read(self.name), keys, "left_semi"))
+    def lookup(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """The newest stored version of each key in `rows`, with its hidden columns.
 
-    def compact(self) -> None:
-        """Rewrite the table as its current rows. Worthwhile once many keys have changed."""
-        self.store.commit(replace={self.name: self.read()})
+        `among` is a condition that is known to hold for those versions; it prunes the scan.
+        """
+        versions = self.store.read_parts(self.name)
+        versions = versions if among is None else versions.where(among)
+        return self.versioning.newest(self.versioning.with_keys_of(versions, rows))
 
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        # Inside a struct, null key values compare equal.
-        return rows.select(F.struct(*self.key).alias("_key"))
+    def outranking(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that a merge would make current."""
+        if self.name not in self.store:
+            return rows
+        key, rank = F.struct(*self.versioning.key), F.struct(*self.versioning.precedence)
+        stored = self.lookup(rows).select(key.alias("_key"), rank.alias("_rank"))
+        return rows.join(stored, (key == F.col("_key")) & (rank <= F.col("_rank")), "left_anti")
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys, F.struct(*self.key) == F.col("_key"), how)
+    def compact(self) -> None:
+        """Rewrite the table as the current version of each key."""
+        current = {self.name: self.store.read_current_versions(self.name)}
+        self.store.commit(replace=current, versioned={self.name: self.versioning})

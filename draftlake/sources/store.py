@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from draftlake.plans.workspace import fresh_folder
 from draftlake.sources.filesystem import Folder
+from draftlake.sources.versions import Versioning
 
 Tables = Mapping[str, DataFrame]
 
@@ -41,8 +43,22 @@ class Store:
         """Small JSON values committed with the tables, such as the last batch applied."""
         return self._manifest()["notes"]
 
-    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """A table as last committed, or only some of its parts, oldest first."""
+    def read(self, name: str) -> DataFrame:
+        """A table as last committed; of one that is updated by key, its current rows."""
+        versioning = self._versioning(name)
+        if versioning is None:
+            return self.read_parts(name)
+        return versioning.visible(self.read_current_versions(name))
+
+    def read_current_versions(self, name: str) -> DataFrame:
+        """The newest version of each key of a versioned table, withdrawn or not."""
+        bulk = self.read_parts(name, slice(1))
+        if self.part_count(name) == 1:
+            return bulk
+        return self._versioning(name).settled(bulk, self.read_parts(name, slice(1, None)))
+
+    def read_parts(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """The rows of all or some of a table's parts, oldest first, just as they were written."""
         tables = self._manifest()["tables"]
         if name not in tables:
             raise KeyError(f"no table {name!r} in {self.folder.path}")
@@ -54,6 +70,11 @@ class Store:
         """The number of parts that make up a table; 0 if there is no such table."""
         return len(self._manifest()["tables"].get(name, {}).get("parts", ()))
 
+    def part_sizes(self, name: str) -> list[int]:
+        """The bytes in each of a table's parts, oldest first."""
+        parts = self._manifest()["tables"][name]["parts"]
+        return [self.folder.size(f"data/{part}") for part in parts]
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit(replace={name: rows}, partition_by={name: partition_by})
@@ -65,10 +86,12 @@ class Store:
         append: Tables | None = None,
         partition_by: Mapping[str, str | None] | None = None,
         notes: Mapping | None = None,
+        versioned: Mapping[str, Versioning] | None = None,
     ) -> None:
         """Replace some tables and add rows to others, atomically. The rest stay as they are.
 
         `partition_by` names the partition column of a table that is only ever replaced.
+        `versioned` records, for any reader, how a table's rows supersede one another.
         """
         append, partition_by = append or {}, partition_by or {}
         manifest = self._manifest()
@@ -80,10 +103,12 @@ class Store:
             if name in append and name in tables:
                 kept, appends = tables[name]["parts"], tables[name]["appends"] + 1
                 if absorbed := _parts_to_absorb(appends):
-                    rows = rows.unionByName(self.read(name, slice(-absorbed, None)))
+                    rows = rows.unionByName(self.read_parts(name, slice(-absorbed, None)))
                     kept = kept[:-absorbed]
             part, schema = f"{name}-{attempt}", rows.schema.jsonValue()
             tables[name] = {"schema": schema, "parts": [*kept, part], "appends": appends}
+            if versioned and name in versioned:
+                tables[name]["versioning"] = asdict(versioned[name])
             path = self.folder / f"data/{part}"
             writes.append(partial(rows.write.parquet, path, partitionBy=partition_by.get(name)))
         self._run_together(writes)
@@ -104,6 +129,10 @@ class Store:
             return {"tables": {}, "notes": {}}
         return json.loads(self.folder.read_text(_manifest_name(self._last_commit)))
 
+    def _versioning(self, name: str) -> Versioning | None:
+        rules = self._manifest()["tables"].get(name, {}).get("versioning")
+        return Versioning(**rules) if rules else None
+
     def _run_together(self, writes: Iterable[Callable[[], None]]) -> None:
         with ThreadPoolExecutor() as pool:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]

@@ -1,9 +1,9 @@
 """Ladder games assembled from picks that arrive in any order and however late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.conventions import GAME_SIZE, MATCH_COLUMNS
+from draftlake.conventions import GAME_SIZE
 from draftlake.functions.dates import utc_day, week_start
 from draftlake.models.base import WinModel
 from draftlake.operators.examples import is_well_formed
@@ -14,19 +14,23 @@ from draftlake.operators.vocabulary import Vocabulary
 from draftlake.plans.workspace import materialize
 from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
+from draftlake.sources.versions import Versioning
 from draftlake.streaming.live_table import LiveTable, with_batch_id
 
 KEY = ("region", "gameid")
 PICK_SCHEMA = "is_red boolean, line_no bigint, champion_idx bigint"
+VERSIONING = Versioning(KEY, ["batch_id"], withdrawn="withdrawn", hidden=["batch_id"])
+# A summary is exact up to this many different items, which leaves room beyond a whole game.
+TRACKED_ITEMS = 2 * GAME_SIZE
 
 
-def game_changes(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def game_changes(raw: DataFrame, vocabulary: Vocabulary, **more: Column) -> DataFrame:
     """A stream with a row when a game becomes valid, and a `withdrawn` one when it overfills.
 
     A game's state is a few counters and a frequent-items summary of its picks, which Spark
     combines before the shuffle. Such a summary is exact until it has seen more items than it
     tracks, and by then the game is invalid. Unlike `collect_list`, it never grows further, so
-    an id that is sent without end keeps a state of fixed size.
+    an id that is sent without end keeps a state of fixed size. `more` names further aggregates.
     """
     pick = F.concat_ws(",", ~F.col("is_blue"), "line_no", "champion_idx")
     picks = F.transform("picks", lambda seen: F.from_csv(seen["item"], PICK_SCHEMA))
@@ -39,26 +43,23 @@ def game_changes(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .agg(
             *game_tallies(),
             F.lit(False).alias("mixed_leagues"),
-            F.expr(f"approx_top_k(pick, {GAME_SIZE}, {GAME_SIZE})").alias("picks"),
-            F.min_by(utc_day("played_at"), "line_no").alias("played_day"),
+            F.expr(f"approx_top_k(pick, {GAME_SIZE}, {TRACKED_ITEMS})").alias("picks"),
+            *[value.alias(name) for name, value in more.items()],
         )
         .where(is_valid | is_overfull)
         .withColumn("champions", F.when(is_valid, F.sort_array(picks)["champion_idx"]))
-        .select(*KEY, *match_columns(), "played_day", is_overfull.alias("withdrawn"))
+        .select(*KEY, *match_columns(), *more, is_overfull.alias("withdrawn"))
     )
 
 
 def live_matches(raw: DataFrame, vocabulary: Vocabulary, store: Store) -> LiveTable:
     """The valid ladder games. A game is inserted at its tenth row and withdrawn at its eleventh."""
-    games = KeyedTable(store, "matches", KEY, precedence=["batch_id"])
+    games = KeyedTable(store, "matches", VERSIONING)
 
     def apply(changes: DataFrame, notes: dict) -> None:
         games.merge(with_batch_id(changes, notes), notes=notes)
 
-    def read() -> DataFrame:
-        return games.read().where(~F.col("withdrawn")).select(*KEY, *MATCH_COLUMNS)
-
-    return LiveTable(store, game_changes(raw, vocabulary), apply, read)
+    return LiveTable(store, game_changes(raw, vocabulary), apply, games.read)
 
 
 def live_model_metrics(
@@ -68,43 +69,60 @@ def live_model_metrics(
 
     Each game is scored once and its score is kept, so that a withdrawal takes back exactly what
     the game had added. The weekly totals are adjusted, never recomputed. Games with a champion
-    newer than the model can't be scored and are not counted.
+    newer than the model can't be scored; the table `unscored_games` counts them per week.
+
+    A game's state also counts its rows per batch. That shows the one batch in which a whole game
+    overfilled, and the few batches whose stored scores must be searched for it.
     """
-    scores = KeyedTable(store, "game_scores", KEY, precedence=["batch_id"])
-    week, sums = ["region", "week_start"], ["games", "correct", "loss"]
+    scores = KeyedTable(store, "game_scores", VERSIONING)
+    week, sums = ["region", "week_start"], ["games", "unscored_games", "correct", "loss"]
+    changes = game_changes(
+        raw.withColumn("batch_time", F.unix_micros(F.current_timestamp())),
+        vocabulary,
+        week_start=week_start(F.min_by(utc_day("played_at"), "line_no")),
+        batch_time=F.max("batch_time"),
+        batches=F.expr(f"approx_top_k(batch_time, {TRACKED_ITEMS}, {TRACKED_ITEMS})"),
+        rows_in=F.count("*"),
+    )
+    is_known = is_well_formed(model.index)
+    was_whole = F.expr(f"exists(batches, batch -> rows_in - batch.count = {GAME_SIZE})")
 
     def apply(changes: DataFrame, notes: dict) -> None:
         changes = materialize(changes)
-        withdrawn = changes.where("withdrawn").select(*KEY, "withdrawn")
-        scorable = changes.where(~F.col("withdrawn") & is_well_formed(model.index))
-        added = with_prediction(scorable, model.logit()).select(
-            *KEY,
-            "withdrawn",
-            week_start("played_day").alias("week_start"),
-            F.lit(1).alias("games"),
-            (F.col("predicted") == F.col("result_binary")).cast("int").alias("correct"),
+        overfull, valid = changes.where("withdrawn"), changes.where("NOT withdrawn")
+        stamped = [*KEY, "withdrawn", "batch_time"]
+        scored = with_prediction(valid.where(is_known), model.logit()).selectExpr(
+            *stamped,
+            "week_start",
+            "1 AS games",
+            "int(predicted = result_binary) AS correct",
             "loss",
         )
+        unscored = valid.where(~is_known)
+        added = stack(scored, unscored.selectExpr(*stamped, "week_start", "1 AS unscored_games"))
         entries = [added]
         if "weekly_totals" in store:
             entries.append(store.read("weekly_totals"))
-            if not withdrawn.isEmpty():
-                counted = scores.lookup(withdrawn).where(~F.col("withdrawn"))
+            if times := overfull.selectExpr("explode(batches.item)").distinct().collect():
+                among = F.col("batch_time").isin([time for (time,) in times])
+                counted = scores.lookup(overfull, among).where("NOT withdrawn")
                 entries.append(counted.withColumns({name: -F.col(name) for name in sums}))
-        totals = stack(*entries).groupBy(*week).agg(*[F.sum(name).alias(name) for name in sums])
-        scores.merge(
-            with_batch_id(stack(added, withdrawn), notes),
-            replace={"weekly_totals": totals.where(F.col("games") > 0)},
-            notes=notes,
+        totals = materialize(
+            stack(*entries).groupBy(*week).agg(*[F.sum(name).alias(name) for name in sums])
         )
-
-    def read() -> DataFrame:
-        return store.read("weekly_totals").select(
-            *week,
-            "games",
-            "correct",
-            (100 * F.col("correct") / F.col("games")).alias("accuracy"),
-            (F.col("loss") / F.col("games")).alias("mean_loss"),
-        )
-
-    return LiveTable(store, game_changes(raw, vocabulary), apply, read)
+        reports = {
+            "weekly_totals": totals,
+            "weekly_metrics": totals.where("games > 0").selectExpr(
+                *week,
+                "games",
+                "correct",
+                "100 * correct / games AS accuracy",
+                "loss / games AS mean_loss",
+            ),
+            "unscored_games": totals.where("unscored_games > 0").select(*week, "unscored_games"),
+        }
+        versions = with_batch_id(stack(added, overfull.select(*stamped)), notes)
+        scores.merge(versions, replace=reports, notes=notes)
+
+    changes = changes.where(~F.col("withdrawn") | was_whole)
+    return LiveTable(store, changes, apply, lambda: store.read("weekly_metrics"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draftlake.plans.workspace import is_single_machine
+from draftlake.session import PARTITIONS_SETTING
 from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
+from draftlake.sources.versions import Versioning
 
 # No row is ever dropped for lateness, so state never expires and must live outside the heap.
 STATE_SETTINGS = {
@@ -35,19 +37,24 @@ class LiveTable:
     apply: Callable[[DataFrame, dict], None]
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream; keywords go to `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the stream; other keywords go to `DataStreamWriter.trigger`.
+
+        The first start fixes the number of `state_partitions` for good, and state never expires,
+        so allow one for every few million keys that will ever arrive. The default is the number
+        that the session starts its shuffles with.
+        """
         writer = (
             self.changes.writeStream.outputMode("update")
             .foreachBatch(self._apply_once)
             .option("checkpointLocation", self.store.folder / "stream")
         )
-        with _state_settings(self.changes.sparkSession):
+        with _state_settings(self.changes.sparkSession, state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.store.notes.get("batch_id", -1):
@@ -59,12 +66,12 @@ class LiveTable:
 
 def live_aggregate(totals: DataFrame, key: Sequence[str], store: Store, name: str) -> LiveTable:
     """Store a streaming aggregate, writing only the groups that each batch changes."""
-    table = KeyedTable(store, name, key, precedence=["batch_id"])
+    table = KeyedTable(store, name, Versioning(key, ["batch_id"], hidden=["batch_id"]))
 
     def apply(changed: DataFrame, notes: dict) -> None:
         table.merge(with_batch_id(changed, notes), notes=notes)
 
-    return LiveTable(store, totals, apply, lambda: table.read().drop("batch_id"))
+    return LiveTable(store, totals, apply, table.read)
 
 
 def with_batch_id(batch: DataFrame, notes: dict) -> DataFrame:
@@ -73,17 +80,22 @@ def with_batch_id(batch: DataFrame, notes: dict) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves unset, while a stream starts."""
-    settings = dict(STATE_SETTINGS)
-    if is_single_machine(spark):
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Size the state, and fill in the settings that the session leaves unset, while one starts."""
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    shuffles = "spark.sql.shuffle.partitions"
+    partitions = partitions or spark.conf.get(PARTITIONS_SETTING, spark.conf.get(shuffles, None))
+    if partitions or is_single_machine(spark):
         # Each partition opens a database of its own, and Spark's default is 200 of them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+        settings[shuffles] = str(partitions or spark.sparkContext.defaultParallelism)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

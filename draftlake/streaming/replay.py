@@ -1,13 +1,16 @@
 """Feeding a live table from an inbox folder or from a stored table."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from draftlake.plans.sizing import broadcast_if_small
 from draftlake.plans.slicing import cut, cut_points
-from draftlake.sources.filesystem import Folder
+from draftlake.plans.workspace import materialize
 from draftlake.sources.store import Store
 from draftlake.sources.tables import SCHEMAS, read_table, table_path
 from draftlake.streaming.live_table import LiveTable
@@ -15,6 +18,9 @@ from draftlake.streaming.live_table import LiveTable
 MAX_FILES_PER_BATCH = 10_000
 # By default Spark ignores a new file that is a week older than those it has read.
 MAX_FILE_AGE = "36500d"
+WAVES = 3
+
+Consumer = Callable[[DataFrame], LiveTable]
 
 
 def read_inbox(
@@ -28,56 +34,71 @@ def read_inbox(
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
 
 
-def stream_table(
-    folder: str,
-    name: str,
-    arrival: str,
-    store: Store,
-    consumer: Callable[[DataFrame], LiveTable],
-    waves: int = 3,
-) -> DataFrame:
-    """Send an input table through a live table in `waves` batches; return that table as stored.
+@dataclass(frozen=True)
+class Feed:
+    """How an input table reaches a live table. Either way, a later run takes in only new files.
 
-    A folder of `waves` files or more is streamed where it lies, and a later run on the same store
-    reads only the files added since. Anything else goes through `replay`, and must not grow.
+    With `in_place`, the table's folder is followed where it lies, which suits a large or growing
+    one. Otherwise the rows of its new files are copied to the store's inbox in `waves`, in order
+    of arrival, and the stream is restarted for each; that gives several batches from even one file.
+    `state_partitions` is as in `LiveTable.start`.
     """
-    rows, path = read_table(store.spark, folder, name), table_path(folder, name)
-    files = sorted(rows.inputFiles())
-    if "replayed_files" not in store.notes:
-        in_place = len(files) >= waves and Folder(store.spark, folder).is_folder(f"{name}.parquet")
-        store.commit(notes={"replayed_files": None if in_place else files})
-    if (replayed := store.notes["replayed_files"]) is not None:
-        if replayed != files:
-            raise ValueError(f"{path} has changed since its replay; stream it to a new folder")
-        return replay(rows, arrival, store, consumer, waves)
-    files_per_batch = min(len(files) // waves or 1, MAX_FILES_PER_BATCH)
-    table = consumer(read_inbox(store.spark, path, SCHEMAS[name], files_per_batch))
-    table.catch_up()
-    return table.read()
-
-
-def replay(
-    rows: DataFrame,
-    arrival: str,
-    store: Store,
-    consumer: Callable[[DataFrame], LiveTable],
-    waves: int = 3,
-) -> DataFrame:
-    """Send all rows, unchanged, through a live table; return that table as stored.
 
-    Rows reach the store's inbox in waves, ordered by the integer column `arrival`. The stream is
-    restarted from its checkpoint for each, as a scheduled job would be. A replay that was
-    stopped can be run again on the same store: it delivers only the missing waves.
-    """
-    if "wave_cuts" not in store.notes:
-        store.commit(notes={"wave_cuts": cut_points(rows, arrival, waves)})
-    table = None
-    for number, wave in enumerate(cut(rows, arrival, store.notes["wave_cuts"])):
-        delivered = f"inbox/wave-{number}"
-        if not store.folder.exists(delivered):
-            staged = f"pending/wave-{number}-{uuid.uuid4().hex}"
+    in_place: bool = False
+    waves: int = WAVES
+    state_partitions: int | None = None
+
+    def run(
+        self, folder: str, name: str, arrival: str, store: Store, consumer: Consumer
+    ) -> DataFrame:
+        """Send the table `name`, ordered by its column `arrival`, through the live table."""
+        if "in_place" not in store.notes:
+            store.commit(notes={"in_place": self.in_place})
+        elif store.notes["in_place"] != self.in_place:
+            raise ValueError(f"{store.folder.path} was started with in_place={not self.in_place}")
+        path = table_path(folder, name) if self.in_place else store.folder / "inbox/*"
+        table = consumer(read_inbox(store.spark, path, SCHEMAS[name]))
+        if self.in_place:
+            table.catch_up(self.state_partitions)
+        else:
+            for _ in self._deliver(read_table(store.spark, folder, name), arrival, store):
+                table.catch_up(self.state_partitions)
+        return table.read()
+
+    def _deliver(self, rows: DataFrame, arrival: str, store: Store) -> Iterator[None]:
+        """Finish the last load, which may have been stopped, then make one of the new files.
+
+        A load's files and cuts are committed before its first wave, so no row is delivered twice.
+        """
+        rows = rows.withColumn("file_path", F.col("_metadata.file_path"))
+        files, last = rows.select("file_path").distinct(), store.notes.get("load", 0)
+        if last:
+            known = store.read("replayed_files")
+            earlier = _rows_in(rows, known.where(F.col("load") == last))
+            yield from _write_waves(cut(earlier, arrival, store.notes["wave_cuts"]), store, last)
+            files = files.join(known, "file_path", "left_anti")
+        files = materialize(files)
+        if last and files.isEmpty():
+            return
+        new = _rows_in(rows, files)
+        cuts = cut_points(new, arrival, self.waves)
+        store.commit(
+            append={"replayed_files": files.withColumn("load", F.lit(last + 1))},
+            notes={"load": last + 1, "wave_cuts": cuts},
+        )
+        yield from _write_waves(cut(new, arrival, cuts), store, last + 1)
+
+
+def _rows_in(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(files), "file_path", "left_semi").drop("file_path")
+
+
+def _write_waves(waves: Sequence[DataFrame], store: Store, load: int) -> Iterator[None]:
+    """Put each wave into the inbox unless it is there, and pause after each."""
+    for number, wave in enumerate(waves):
+        name = f"load-{load}-wave-{number}"
+        if not store.folder.exists(f"inbox/{name}"):
+            staged = f"pending/{name}-{uuid.uuid4().hex}"
             wave.write.parquet(store.folder / staged)
-            store.folder.publish(staged, delivered)
-        table = table or consumer(read_inbox(store.spark, store.folder / "inbox/*", rows.schema))
-        table.catch_up()
-    return table.read()
+            store.folder.publish(staged, f"inbox/{name}")
+        yield

@@ -1,7 +1,6 @@
 """Live tables under late rows, repeats and failures. The rows are made up for the tests."""
 
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
@@ -12,12 +11,13 @@ from draftlake.jobs import streams, streams_sql
 from draftlake.jobs.inputs import Inputs
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.synergy import SynergyModel
+from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.tables import SCHEMAS, table_path
 from draftlake.streaming.deliveries import live_delivered_matches
 from draftlake.streaming.ladder_counts import live_daily_champion_stats, live_feed_health
 from draftlake.streaming.ladder_games import live_matches, live_model_metrics
 from draftlake.streaming.live_table import STATE_SETTINGS
-from draftlake.streaming.replay import read_inbox, replay
+from draftlake.streaming.replay import read_inbox
 from draftlake.streaming.suggestions import live_suggestions
 from tests.awkward_tables import CODES, NAMES, ladder_game, numbered
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
@@ -33,25 +33,37 @@ CONSUMERS = {
 }
 
 
-def test_a_game_appears_when_complete_and_goes_when_overfull(spark, vocabulary, store, tmp_path):
-    inbox = str(tmp_path / "inbox")
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Adds ladder rows to an inbox, and catches up the live table that a function makes of it."""
+
+    def arrive(rows, live, *inputs):
+        inbox = str(tmp_path / "inbox")
+        table_of(spark, "ladder_picks", rows).write.mode("append").parquet(inbox)
+        table = live(read_inbox(spark, inbox, SCHEMAS["ladder_picks"]), *inputs)
+        table.catch_up()
+        return table.read()
+
+    return arrive
+
+
+def test_a_game_appears_when_complete_and_goes_when_overfull(vocabulary, store, feed):
     late, steady = numbered(ladder_game("a"), first=0), numbered(ladder_game("b"), first=10)
     repeat = numbered(ladder_game("a"), first=20)
 
     def arrive(rows):
-        table_of(spark, "ladder_picks", rows).write.mode("append").parquet(inbox)
-        table = live_matches(read_inbox(spark, inbox, SCHEMAS["ladder_picks"]), vocabulary, store)
-        table.catch_up()
-        return dict(rows_of(table.read(), "gameid", "blue_champions"))
+        return dict(
+            rows_of(feed(rows, live_matches, vocabulary, store), "gameid", "blue_champions")
+        )
 
     assert arrive(late[3:] + steady) == {"b": CODES[:5]}
     assert arrive(late[:3]) == {"a": CODES[:5], "b": CODES[:5]}
     assert arrive(repeat[:1]) == {"b": CODES[:5]}
 
 
-def test_an_endlessly_repeated_game_keeps_a_small_state(spark, vocabulary, store):
-    rows = table_of(spark, "ladder_picks", numbered(ladder_game("hot") * 3_000))
-    replay(rows, "line_no", store, partial(live_matches, vocabulary=vocabulary, store=store), 2)
+def test_an_endlessly_repeated_game_keeps_a_small_state(spark, vocabulary, store, feed):
+    for first in (0, 15_000):
+        feed(numbered(ladder_game("hot") * 1_500, first), live_matches, vocabulary, store)
     state = spark.read.format("statestore").load(store.folder / "stream")
     ((size,),) = state.select(F.length(F.to_json("value"))).collect()
     assert size < 2_000
@@ -115,24 +127,46 @@ def test_a_table_of_many_files_is_followed_where_it_lies(spark, awkward_dir, sto
     for arrived in ("line_no < 3003", "line_no >= 3003"):
         picks = inputs.table("ladder_picks").where(arrived)
         picks.write.parquet(table_path(growing, "ladder_picks"), "append", partitionBy="region")
-        stored = streams.stream_ladder_matches(spark, growing, store.folder.path, waves=1)
+        stored = streams.stream_ladder_matches(spark, growing, store.folder.path, in_place=True)
     assert_same_rows(stored, run_sql(streams_sql.STREAM_LADDER_MATCHES_SQL, awkward_dir))
     assert store.notes["batch_id"] == 1 and not store.folder.exists("inbox")
 
 
-def test_the_monitor_passes_over_champions_newer_than_the_model(spark, vocabulary, store):
+def test_the_monitor_counts_games_with_champions_newer_than_the_model(vocabulary, store, feed):
     older = SynergyModel.random(ChampionIndex(np.array(CODES[:10])), seed=0)
     rows = numbered(ladder_game("known") + ladder_game("newer", NAMES[1:11]))
-    consumer = partial(live_model_metrics, vocabulary=vocabulary, model=older, store=store)
-    metrics = replay(table_of(spark, "ladder_picks", rows), "line_no", store, consumer, waves=1)
-    assert rows_of(metrics, "games") == [(1,)]
-
-
-def test_files_added_after_a_replay_are_not_silently_ignored(spark, awkward_dir, store, tmp_path):
+    assert rows_of(feed(rows, live_model_metrics, vocabulary, older, store), "games") == [(1,)]
+    assert rows_of(store.read("unscored_games")) == [("europe", None, 1)]
+    assert rows_of(feed(rows[-1:], live_model_metrics, vocabulary, older, store), "games") == [(1,)]
+    assert store.read("unscored_games").isEmpty()
+
+
+def test_the_scores_are_searched_once_for_a_withdrawn_game(vocabulary, store, feed, monkeypatch):
+    lookups, lookup = [], KeyedTable.lookup
+    monkeypatch.setattr(KeyedTable, "lookup", lambda *given: lookups.append(1) or lookup(*given))
+    model, seen = SynergyModel.random(ChampionIndex(np.array(CODES)), seed=0), []
+    for rows in (
+        ladder_game("hot"), ladder_game("hot") * 50, ladder_game("hot") + ladder_game("x") * 2
+    ):
+        metrics = feed(
+            numbered(rows, 1_000 * len(seen)), live_model_metrics, vocabulary, model, store
+        )
+        seen.append((metrics.count(), len(lookups)))
+    assert seen == [(1, 0), (0, 1), (0, 1)]
+
+
+def test_a_stream_started_on_one_file_takes_in_a_second(spark, awkward_dir, store, tmp_path):
     inputs, growing = Inputs(spark, awkward_dir), str(tmp_path / "growing")
-    for name in ("champion_vectors", "draft_requests"):
-        inputs.table(name).write.parquet(table_path(growing, name))
-    streams.stream_pick_suggestions(spark, growing, store.folder.path, waves=2)
-    inputs.table("draft_requests").write.parquet(table_path(growing, "draft_requests"), "append")
-    with pytest.raises(ValueError, match="changed since"):
-        streams.stream_pick_suggestions(spark, growing, store.folder.path, waves=2)
+    inputs.table("champion_vectors").write.parquet(table_path(growing, "champion_vectors"))
+    for arrived in ("request_id < 100", "request_id >= 90"):
+        requests = inputs.table("draft_requests").where(arrived).coalesce(1)
+        requests.write.parquet(table_path(growing, "draft_requests"), "append")
+        stored = streams.stream_pick_suggestions(
+            spark, growing, store.folder.path, waves=2, state_partitions=3
+        )
+    assert_same_rows(stored, run_sql(streams_sql.STREAM_PICK_SUGGESTIONS_SQL, awkward_dir))
+    state = spark.read.format("state-metadata").load(store.folder / "stream")
+    assert store.notes["batch_id"] == 3 and state.first().numPartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    with pytest.raises(ValueError, match="in_place=False"):
+        streams.stream_pick_suggestions(spark, growing, store.folder.path, in_place=True)
