@@ -76,3 +76,15 @@ def parse_flag(value: Column) -> Column:
     """A boolean word as itself, a number as true unless it is zero, anything else as null."""
     word = F.when(is_boolean(value), F.lower(value) == "true")
     return word.when(is_number(value), value.rlike("[1-9]"))
+
+
+def parse_count(value: Column) -> Column:
+    """The value as an int; null unless it is one to nine ASCII digits."""
+    return F.when(value.rlike(r"\A[0-9]{1,9}\z"), value.try_cast("int"))
+
+
+def parse_instant(value: Column) -> Column:
+    """An ISO 8601 date or time as a timestamp, in UTC unless it names a zone; else null."""
+    timed = F.regexp_replace(value, r"\A(\d{4}-\d\d-\d\d)\z", "$1 00:00:00")
+    zoned = F.regexp_replace(timed, r"([ T]\d\d:\d\d:[\d.]+)\z", "$1Z")
+    return F.when(timed.rlike(r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:"), zoned.try_cast("timestamp"))

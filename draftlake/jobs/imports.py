@@ -1,13 +1,22 @@
 """Jobs that load delivered CSV files and merge corrections into stored matches."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators.cleaning import clean_pro
+from draftlake.operators.delivered_games import latest_delivered_games, patch_position_rates
+from draftlake.operators.games import picks_of
+from draftlake.operators.quality import require_none
 from draftlake.operators.upserts import LadderMatchTable, ProMatchTable
 from draftlake.operators.vocabulary import Vocabulary
-from draftlake.plans.slicing import cut, cut_points
+from draftlake.plans.workspace import materialize
 from draftlake.sources import deliveries
+from draftlake.sources.csv_files import Paths
+from draftlake.sources.deliveries import ImportedFiles, delivered_records
+from draftlake.sources.feeds import PRO
 from draftlake.sources.store import Store
 
 
@@ -16,8 +25,8 @@ def pro_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes `picks`, `rejected_files` and `malformed_records`.
     """
-    imported = deliveries.import_pro_files(Inputs(spark, data_dir).table("delivered_files"))
-    return _save(imported, Store(spark, output_dir))
+    imported = ImportedFiles.parse(_records(spark, data_dir, f"feed = '{PRO}'"))
+    return _save(imported.pro_picks, imported, Store(spark, output_dir))
 
 
 def ladder_csv_import(
@@ -27,8 +36,54 @@ def ladder_csv_import(
 
     Writes `picks`, partitioned by region, with `rejected_files` and `malformed_records`.
     """
-    imported = deliveries.import_ladder_files(Inputs(spark, data_dir).table("delivered_files"))
-    return _save(imported, Store(spark, output_dir), partition_by="region")
+    imported = ImportedFiles.parse(_records(spark, data_dir, f"feed != '{PRO}'"))
+    return _save(imported.ladder_picks, imported, Store(spark, output_dir), partition_by="region")
+
+
+def csv_full_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    csv_files: Mapping[str, Paths] | None = None,
+) -> DataFrame:
+    """Load every delivered CSV file with all its columns, accounting for each file and record.
+
+    One row per file, as record 0, and one per data record of an accepted file, each with a status.
+    Writes them as `records`, where `values['name']` reads any column, and their `record_counts`
+    per file and status. With `strict`, a rejected file or a malformed record fails the job.
+    `csv_files` names each feed's files, to read in place of the deliveries table.
+    """
+    ledger = deliveries.record_ledger(Inputs(spark, data_dir).delivered_records(csv_files))
+    ledger, store = materialize(ledger), Store(spark, output_dir)
+    if strict:
+        faults = ledger.where(deliveries.is_set_aside()).drop("fields", "values")
+        require_none(faults, "rejected files or malformed records")
+    counts = ledger.groupBy("file_id", "file_path", "feed", "status").agg(
+        F.count_if(F.col("record_no") > 0).alias("records")
+    )
+    store.commit({"records": ledger, "record_counts": counts})
+    return store.read("records").select("file_id", "record_no", "feed", "status", "fields")
+
+
+def csv_to_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_files: Mapping[str, Paths] | None = None,
+) -> DataFrame:
+    """Go from delivered CSV files to champion statistics per source, patch and position.
+
+    A game delivered several times counts once, by its latest valid delivery. Writes `statistics`,
+    `picks`, `games` and the quarantine in one commit; pass the `output_dir` as `games_dir` to run
+    any other statistics job on these games. `csv_files` is as in `csv_full_import`.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    cleaned = latest_delivered_games(inputs.delivered_records(csv_files), inputs.vocabulary)
+    games = materialize(cleaned.matches)
+    tables = {"games": games, "picks": picks_of(games), "statistics": patch_position_rates(games)}
+    store.commit({**tables, **cleaned.companions()})
+    return store.read("statistics")
 
 
 def infer_ladder_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +92,7 @@ def infer_ladder_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     A column is 'empty', or the first of 'boolean', 'integer', 'float' and 'string' that fits all
     its values. Rejected files are left out.
     """
-    return deliveries.infer_ladder_columns(Inputs(spark, data_dir).table("delivered_files"))
+    return deliveries.infer_columns(_records(spark, data_dir, f"feed != '{PRO}'"))
 
 
 def pro_matches_upsert(
@@ -61,19 +116,22 @@ def ladder_refetch_upsert(
 ) -> DataFrame:
     """Keep stored ladder matches current as games are fetched again: the last valid fetch wins.
 
-    The fetches are merged in `loads` consecutive periods, each with its own commit.
+    The fetches are merged in `loads` consecutive periods, each with its own commit. A rerun
+    adds no row to the table or to its quarantine, `rejected_fetches`.
     """
     inputs = Inputs(spark, data_dir)
-    picks = inputs.table("ladder_picks")
     table = LadderMatchTable(Store(spark, output_dir))
-    for load in cut(picks, "fetched_at", cut_points(picks, "fetched_at", loads)):
-        table.merge_fetches(load, inputs.vocabulary)
+    table.merge_fetches(inputs.table("ladder_picks"), inputs.vocabulary, loads)
     return table.read()
 
 
+def _records(spark: SparkSession, data_dir: str, of_feeds: str) -> DataFrame:
+    return delivered_records(Inputs(spark, data_dir).table("delivered_files").where(of_feeds))
+
+
 def _save(
-    imported: deliveries.ImportedFiles, store: Store, partition_by: str | None = None
+    picks: DataFrame, imported: ImportedFiles, store: Store, partition_by: str | None = None
 ) -> DataFrame:
-    picks = imported.picks.withColumnRenamed("line_no", "record_no").drop("received_at")
+    picks = picks.withColumnRenamed("line_no", "record_no").drop("received_at")
     store.commit({"picks": picks, **imported.quarantine()}, partition_by={"picks": partition_by})
     return store.read("picks")

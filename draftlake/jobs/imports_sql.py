@@ -111,6 +111,63 @@ PRO_CSV_IMPORT_SQL = f"WITH {IMPORTED} SELECT * FROM pro_imported"
 
 LADDER_CSV_IMPORT_SQL = f"WITH {IMPORTED} SELECT * FROM ladder_imported"
 
+CSV_FULL_IMPORT_SQL = f"""WITH {IMPORTED},
+files AS (
+    SELECT file_id, feed, header,
+           CASE WHEN feed NOT IN ('pro', 'kr', 'na', 'eu', 'europe') THEN 'unknown_feed'
+                WHEN content IS NULL THEN 'no_content'
+                WHEN len(regexp_extract_all(content, '"')) % 2 = 1 THEN 'broken_quoting'
+                WHEN feed = 'pro' AND {_holds_once(*_PRO_NAMES)} THEN 'accepted'
+                WHEN feed <> 'pro' AND {_holds_once(*_LADDER_NAMES)} THEN 'accepted'
+                ELSE 'bad_header' END AS status
+    FROM delivered_files
+    LEFT JOIN (SELECT file_id, cells AS header FROM records WHERE record_no = 0) USING (file_id)
+),
+imported AS (
+    SELECT file_id, record_no, true AS is_pick FROM pro_imported
+    UNION ALL
+    SELECT file_id, record_no, true FROM ladder_imported
+)
+SELECT file_id, 0::BIGINT AS record_no, feed, status,
+       CASE WHEN status = 'accepted' THEN header END AS fields
+FROM files
+UNION ALL
+SELECT file_id, record_no, feed,
+       CASE WHEN is_pick THEN 'pick'
+            WHEN len(cells) <> len(header) THEN 'field_count'
+            WHEN feed <> 'pro' OR NOT regexp_full_match(result, '-?[0-9]+') THEN 'bad_value'
+            WHEN try_cast(coalesce(result, '0') AS TINYINT) IS NULL THEN 'bad_value'
+            ELSE 'incomplete' END,
+       cells
+FROM (SELECT *, {_cells("result")} FROM files JOIN records USING (file_id))
+LEFT JOIN imported USING (file_id, record_no)
+WHERE status = 'accepted' AND record_no > 0"""
+
+LATEST_DELIVERIES = f"""{DELIVERED_MATCHES},
+latest AS (
+    SELECT delivered_matches.* FROM delivered_matches JOIN delivered_files USING (file_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY source, gameid ORDER BY received_at DESC NULLS LAST, file_id DESC
+    ) = 1
+)"""
+
+CSV_TO_STATISTICS_SQL = f"""WITH {LATEST_DELIVERIES},
+kept AS (
+    SELECT source, gameid, champion_idx, won,
+           first_value(patch) OVER (PARTITION BY source, gameid ORDER BY line_no) AS patch,
+           CASE WHEN position IN ('top', 'jng', 'mid', 'bot', 'sup') THEN position END AS position,
+           CASE WHEN regexp_full_match(kills, '[0-9]{{1,9}}') THEN kills::INT END AS kills
+    FROM delivered_picks SEMI JOIN latest USING (file_id, source, gameid)
+    JOIN (
+        SELECT file_id, record_no AS line_no, {_cells("patch", "position", "kills")} FROM opened
+    ) USING (file_id, line_no)
+)
+SELECT source, patch, position, champion_idx, count(*) AS picks, count(*) FILTER (won) AS wins,
+       avg(won::INT) AS win_rate,
+       10 * count(DISTINCT gameid) / sum(count(*)) OVER (PARTITION BY source, patch) AS pick_rate,
+       avg(kills) AS mean_kills
+FROM kept GROUP BY source, patch, position, champion_idx"""
+
 INFER_LADDER_SCHEMAS_SQL = f"""WITH {IMPORTED},
 by_column AS (
     SELECT file_id, column_no, header[column_no] AS column_name,

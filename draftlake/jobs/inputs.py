@@ -1,5 +1,7 @@
 """The input tables of one folder, and the frames that most jobs start from."""
 
+import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,13 +12,16 @@ from draftlake.models.base import WinModel
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.neural import NeuralModel
 from draftlake.models.synergy import SynergyModel
+from draftlake.operators.datasets import load_splits
 from draftlake.operators.examples import usable_examples
 from draftlake.operators.games import detailed_games
 from draftlake.operators.picks import stack, standard_ladder_picks, standard_pro_picks
-from draftlake.operators.vocabulary import Vocabulary
+from draftlake.operators.vocabulary import Vocabulary, nearest_spellings, unknown_names
+from draftlake.sources.csv_files import Paths, csv_records
+from draftlake.sources.deliveries import delivered_records
 from draftlake.sources.feeds import PRO
 from draftlake.sources.store import Store
-from draftlake.sources.tables import read_table
+from draftlake.sources.tables import files_fingerprint, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -25,12 +30,14 @@ class Inputs:
 
     The models are those stored in `folder`, or those that a training job wrote to `model_dir`.
     The games are cleaned from the picks, or read as `publish_statistics` wrote them to `games_dir`.
+    The examples are the saved ones, or the splits that a dataset job wrote to `dataset_dir`.
     """
 
     spark: SparkSession
     folder: str
     model_dir: str | None = None
     games_dir: str | None = None
+    dataset_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -41,6 +48,8 @@ class Inputs:
 
     @cached_property
     def index(self) -> ChampionIndex:
+        if self.dataset_dir:
+            return ChampionIndex.of(Store(self.spark, self.dataset_dir).read("vocabulary"))
         return ChampionIndex.of(self.table("champions"))
 
     @cached_property
@@ -81,13 +90,46 @@ class Inputs:
         picks = standard_ladder_picks(self.table("ladder_picks"))
         return detailed_games(self.vocabulary.encode(picks))
 
+    def unknown_names(self) -> DataFrame:
+        """The names in either feed that the vocabulary can't encode."""
+        return unknown_names(self.table("pro_picks"), self.table("ladder_picks"), self.vocabulary)
+
+    def alias_suggestions(self) -> DataFrame:
+        """Each unknown name, with the champion that it most resembles, if any."""
+        return nearest_spellings(self.unknown_names(), self.vocabulary)
+
+    def delivered_records(self, csv_files: Mapping[str, Paths] | None = None) -> DataFrame:
+        """The records of each feed's CSV files or, if none are named, of the deliveries table."""
+        if csv_files:
+            return csv_records(self.spark, csv_files)
+        return delivered_records(self.table("delivered_files"))
+
+    def fingerprint(self, **sources: Mapping[str, Paths] | Paths | None) -> str:
+        """Identifies the files of the vocabulary and of the named tables, or their stand-ins."""
+
+        def listed(given: Mapping[str, Paths] | Paths) -> list[str]:
+            if isinstance(given, Mapping):
+                return [path for feed in given.values() for path in listed(feed)]
+            return [given] if isinstance(given, str) else list(given)
+
+        sources |= {"champions": None, "champion_aliases": None}
+        paths = {name: given or table_path(self.folder, name) for name, given in sources.items()}
+        return f"{files_fingerprint(self.spark, listed(paths))}:{zlib.crc32(repr(paths).encode())}"
+
+    def all_examples(self) -> DataFrame:
+        """The examples as stored. Those of a built dataset take their shuffle rank as their id."""
+        if self.dataset_dir:
+            splits = load_splits(Store(self.spark, self.dataset_dir))
+            return splits.withColumnRenamed("shuffle_rank", "example_id")
+        return self.table("saved_examples")
+
     def examples(self) -> DataFrame:
         """The saved train and test examples that are well formed under the vocabulary."""
-        return usable_examples(self.table("saved_examples"), self.index)
+        return usable_examples(self.all_examples(), self.index)
 
     def examples_for(self, model: WinModel) -> DataFrame:
         """The saved train and test examples that a model can score."""
-        return usable_examples(self.table("saved_examples"), model.index)
+        return usable_examples(self.all_examples(), model.index)
 
     def _trained(self, name: str) -> DataFrame:
         return Store(self.spark, self.model_dir).read(name)

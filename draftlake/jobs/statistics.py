@@ -1,6 +1,7 @@
 """Jobs that describe champions, their pairings and the trends, over all valid games.
 
-Pass the `output_dir` of `publish_statistics` as `games_dir` to skip cleaning the picks again.
+Pass the `output_dir` of `publish_statistics` as `games_dir` to skip cleaning the picks again, or
+that of `csv_to_statistics` to describe the games of CSV files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from draftlake.operators.picks import stack, standard_pro_picks
 from draftlake.operators.players import learning_curves
 from draftlake.operators.scouting import signature_picks
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.plans.workspace import materialize
 from draftlake.sources.store import Store
 
 
@@ -215,12 +217,12 @@ def publish_statistics(
 ) -> DataFrame:
     """Refresh the tables behind a pick and ban assistant from a single pass over the raw picks.
 
-    Cleaning is most of every report's cost, so it is done once and written as `games`. The
-    reports, named after the jobs that compute them alone, are then replaced in one commit.
+    Cleaning is most of every report's cost, so it is done once. The `games` and the reports,
+    named after the jobs that compute them alone, are then replaced in one commit.
     Returns each report's row count.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    games = store.write("games", inputs.games(*GAME_LABELS, with_bans=True))
+    games = materialize(inputs.games(*GAME_LABELS, with_bans=True))
     reports = {
         "champion_stats_by_filter": stats.rates_by_filter(games),
         "champion_position_stats": stats.position_rates(games),
@@ -231,7 +233,7 @@ def publish_statistics(
         "effective_bans": pairings.most_helpful_bans(games),
         "champion_pair_synergy": pairings.pair_lift(games),
     }
-    store.commit(replace=reports)
+    store.commit(replace={"games": games, **reports})
     counts = [
         store.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name in reports

@@ -60,7 +60,12 @@ def valid_games(
     return _fold(picks, [*within, *GAME_KEY], labels=(), details=details)
 
 
-def detailed_games(picks: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+def detailed_games(
+    picks: DataFrame,
+    labels: Sequence[str] = (),
+    within: Sequence[str] = (),
+    per_seat: Sequence[str] = (),
+) -> DataFrame:
     """`valid_games` with the details that statistics need.
 
     `position_codes`, `player_ids` and, if bans were encoded, `bans` hold a value per seat. Each
@@ -72,11 +77,12 @@ def detailed_games(picks: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         "position_codes": _by_seat("position"),
         "player_ids": _by_seat("player_id"),
         "played_day": utc_day(F.min_by("played_at", "row_no")),
+        **{name: _by_seat(name) for name in per_seat},
     }
     if "ban_idx" in picks.columns:
         details["bans"] = _by_seat("ban_idx")
     coded = picks.withColumn("position", F.expr(f"CASE position {codes} END"))
-    return _fold(coded, GAME_KEY, labels, details)
+    return _fold(coded, [*within, *GAME_KEY], labels, details)
 
 
 def invalid_games(picks: DataFrame, within: Sequence[str] = ()) -> DataFrame:

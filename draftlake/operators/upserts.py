@@ -8,18 +8,21 @@ from draftlake.operators.cleaning import CleanedGames, clean
 from draftlake.operators.picks import standard_ladder_picks, standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary
 from draftlake.plans.sizing import broadcast_if_small
-from draftlake.sources.deliveries import import_pro_files
+from draftlake.plans.slicing import cut, cut_points
+from draftlake.plans.workspace import materialize
+from draftlake.sources.deliveries import DELIVERY, ImportedFiles, delivered_records
+from draftlake.sources.feeds import PRO
 from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
-
-DELIVERY = ("received_at", "file_id")
+from draftlake.sources.versions import Versioning
 
 
 class ProMatchTable:
     """Tournament matches in which each game's latest valid delivery wins."""
 
     def __init__(self, store: Store):
-        self.table = KeyedTable(store, "matches", key=["gameid"], precedence=DELIVERY)
+        versioning = Versioning(["gameid"], DELIVERY, hidden=["source", "received_at"])
+        self.table = KeyedTable(store, "matches", versioning)
 
     def start_from(self, cleaned: CleanedGames) -> None:
         """Write the starting matches, which any delivery outranks, unless the table exists."""
@@ -36,38 +39,51 @@ class ProMatchTable:
 
         Files are listed in `merged_files` by the same commit, and are never parsed again.
         """
+        files = files.where(F.col("feed") == PRO)
         if "merged_files" in self.table.store:
             merged = broadcast_if_small(self.table.store.read("merged_files"))
             files = files.join(merged, "file_id", "left_anti")
-        imported = import_pro_files(files)
-        cleaned = clean(standard_pro_picks(imported.picks), vocabulary, within=DELIVERY)
+        imported = ImportedFiles.parse(delivered_records(files))
+        cleaned = clean(standard_pro_picks(imported.pro_picks), vocabulary, within=DELIVERY)
         logs = {
             **imported.quarantine(),
             "rejected_deliveries": cleaned.rejected,
             "merged_files": files.select("file_id"),
         }
-        self.table.merge(self.table.newest(cleaned.matches), append=logs)
+        newest = self.table.versioning.newest(cleaned.matches)
+        self.table.merge(newest.select(*GAME_KEY, *MATCH_COLUMNS, *DELIVERY), append=logs)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("gameid", *MATCH_COLUMNS, "file_id")
+        return self.table.read()
 
 
 class LadderMatchTable:
     """Ladder matches in which each game's latest valid fetch wins."""
 
     def __init__(self, store: Store):
-        self.table = KeyedTable(store, "matches", key=GAME_KEY, precedence=["fetched_at"])
+        self.table = KeyedTable(store, "matches", Versioning(["region", "gameid"], ["fetched_at"]))
+
+    def merge_fetches(self, raw: DataFrame, vocabulary: Vocabulary, loads: int = 1) -> None:
+        """Insert or update the games of whole fetches, and quarantine the invalid fetches.
 
-    def merge_fetches(self, raw: DataFrame, vocabulary: Vocabulary) -> None:
-        """Insert or update the games of whole fetches, and quarantine the invalid fetches."""
+        The picks are cleaned once and merged in `loads` consecutive periods, each with its own
+        commit. What the table or its quarantine already holds is not written again.
+        """
         cleaned = clean(standard_ladder_picks(raw), vocabulary, within=["fetched_at"])
-        quarantine = {"rejected_fetches": cleaned.rejected}
-        self.table.merge(self.table.newest(cleaned.matches), append=quarantine)
+        region = F.col("source").alias("region")
+        valid = cleaned.matches.select(region, "gameid", *MATCH_COLUMNS, "fetched_at")
+        valid, rejected = materialize(valid), cleaned.rejected
+        if self.table.name in self.table.store:
+            valid = materialize(self.table.outranking(valid))
+            rejected = rejected.subtract(self.rejected())
+        cuts = cut_points(valid, "fetched_at", loads)
+        periods = [cut(rows, "fetched_at", cuts) for rows in (valid, materialize(rejected))]
+        for games, faults in zip(*periods):
+            self.table.merge(self.table.versioning.newest(games), {"rejected_fetches": faults})
 
     def read(self) -> DataFrame:
-        region = F.col("source").alias("region")
-        return self.table.read().select(region, "gameid", *MATCH_COLUMNS, "fetched_at")
+        return self.table.read()
 
     def rejected(self) -> DataFrame:
         """The invalid fetches, each once however often it was merged."""
-        return self.table.store.read("rejected_fetches").distinct()
+        return self.table.store.read("rejected_fetches")

@@ -1,112 +1,146 @@
-"""Typed picks from CSV files on a file system, with columns chosen by header name."""
+"""Records from CSV files on a file system, framed by the same rules as delivered text.
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+A line break ends a record only outside quotes, which a task that starts mid-file can't know. So
+each block of a file is numbered both ways, as if it began outside quotes and as if inside. The
+blocks' quote counts then settle which holds. Any file is thus split among tasks and read once.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from operator import and_
-from os.path import commonprefix
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from draftlake.errors import DataQualityError
 from draftlake.functions.csv_text import header_names, is_well_quoted
-from draftlake.plans.sizing import collect_bounded
-from draftlake.sources.feeds import LADDER_FIELDS, PRO_FIELDS, CsvField, checked_regions
+from draftlake.plans.joins import lookup_join
+from draftlake.plans.ranking import with_row_number
+from draftlake.plans.workspace import materialize
+from draftlake.sources.deliveries import RECORD_COLUMNS, file_fault
 
 Paths = str | Sequence[str]
 
-MAX_FILES_PER_READ = 2_000_000
-
-
-class Layout(NamedTuple):
-    """How a file must be read: its column names, and whether a record may span lines."""
-
-    header: tuple[str, ...]
-    multi_line: bool = False
-
+_FILE = ("file_path", "feed")
+_NUMBERING = "line_no bigint, flipped boolean, starts_if_outside bigint, starts_if_inside bigint"
 
-def read_pro_csv(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Tournament picks from CSV files, with the columns that cleaning needs."""
-    return read_csv_fields(spark, paths, PRO_FIELDS)
 
+def csv_records(spark: SparkSession, paths: Mapping[str, Paths]) -> DataFrame:
+    """The records of each feed's files, as `delivered_records` gives them.
 
-def read_ladder_csv(spark: SparkSession, paths: Mapping[str, Paths]) -> DataFrame:
-    """Ladder picks from each region's CSV files; an unknown region fails before any read."""
-    regions = [
-        read_csv_fields(spark, paths[region], LADDER_FIELDS).withColumn("region", F.lit(region))
-        for region in checked_regions(paths)
-    ]
-    return reduce(DataFrame.unionByName, regions)
-
-
-def read_csv_fields(spark: SparkSession, paths: Paths, fields: Sequence[CsvField]) -> DataFrame:
-    """The given fields of every record; empty and unparsable values become null.
-
-    Spark binds CSV columns by position, and can only split a file among tasks if no value holds
-    a line break. So files are grouped by `Layout`, and each group is read on its own. `line_no`
-    is a struct that sorts records by file path, then by place in the file.
+    Files are numbered in the order of their paths, and count as received when they were last
+    changed. Spark doesn't list a file of no bytes, so such a file has no row.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    needed = tuple(field.header for field in fields)
-    layouts = _files_by_layout(spark, paths, needed) or {Layout(needed): []}
-    # Every row carries its path through the shuffle, so drop what all paths share.
-    shared = commonprefix([file for files in layouts.values() for file in files])
-    line_no = F.struct(
-        F.substr("_metadata.file_path", F.lit(len(shared) + 1)).alias("file_path"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
+    lines = materialize(_numbered_lines(spark, paths))
+    blocks = materialize(_settled_blocks(lines))
+    firsts = blocks.select("block", "file_id", "inside", "records_before").where("NOT broken")
+    framed = lookup_join(lines.drop(*_FILE, "received_at"), firsts, ["block"], spread_by="line_no")
+    records = _records(framed)
+
+    headers = records.where("record_no = 0").select("file_id", header_names(F.col("record")))
+    files = materialize(
+        blocks.select("file_id", *_FILE, "received_at", "broken")
+        .distinct()
+        .join(headers.toDF("file_id", "header"), "file_id", "left")
+        .withColumn("file_fault", file_fault(F.when(F.col("broken"), "broken_quoting")))
     )
-    parts = []
-    for (header, multi_line), files in layouts.items():
-        if any(header.count(name) != 1 for name in needed):
-            raise DataQualityError(f"the header of {files[0]} must hold each of {needed} once")
-        schema = _text_schema(header)
-        records = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multi_line)
-        if len(layouts) > 1:
-            records = records.where(F.col("_metadata.file_path").isin(files))
-        values = [
-            field.typed(records[header.index(field.header)]).alias(field.name) for field in fields
-        ]
-        parts.append(records.select(line_no.alias("line_no"), *values))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _files_by_layout(
-    spark: SparkSession, paths: list[str], needed: Sequence[str]
-) -> dict[Layout, list[str]]:
-    """The non-empty files under each layout. A header that lacks a needed name counts as empty.
-
-    Only lines that could be the header keep their text; the rest shrink to a row per block.
-    """
-    line = F.col("value")
-    if_header = F.when(reduce(and_, map(line.contains, needed)), line)
-    files = (
-        spark.read.text(paths)
-        .where(line != "")
-        .select("_metadata.file_path", "_metadata.file_block_start", line)
-        .withColumn("row", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_block_start", if_header.alias("text"))
-        .agg(F.min("row").alias("row"), F.bool_or(~is_well_quoted(line)).alias("multi_line"))
-        .groupBy("file_path")
-        .agg(
-            header_names(F.min_by("text", F.struct("file_block_start", "row"))).alias("header"),
-            F.bool_or("multi_line").alias("multi_line"),
+    accepted = files.where(F.isnull("file_fault"))
+    data = lookup_join(records.where("record_no > 0"), accepted, ["file_id"], spread_by="record_no")
+    listed = files.withColumn("record_no", F.lit(0))
+    return listed.unionByName(data, allowMissingColumns=True).select(*RECORD_COLUMNS)
+
+
+def _numbered_lines(spark: SparkSession, paths: Mapping[str, Paths]) -> DataFrame:
+    """Every line with its place in its block, and whether it `flips` in or out of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    feeds = [
+        spark.read.text([files] if isinstance(files, str) else list(files), lineSep="\n").select(
+            F.lit(feed).alias("feed"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("line"),
+            (quotes % 2 == 1).alias("flips"),
         )
+        for feed, files in paths.items()
+    ]
+    lines = reduce(DataFrame.union, feeds).withColumn(
+        "block", F.xxhash64(*_FILE, "file_block_start")
+    )
+    return lines.mapInArrow(_number, StructType([*lines.schema, *StructType.fromDDL(_NUMBERING)]))
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running counts within each block. A task reads a block's lines together and in order."""
+    block = None
+    for batch in batches:
+        ends = pc.run_end_encode(batch["block"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            lines = batch[start:end]
+            if lines["block"][0] != block:
+                block, flips_before, counts = lines["block"][0], 0, np.zeros((3, 1), np.int64)
+            flips = np.asarray(lines["flips"])
+            flipped = (flips_before + np.cumsum(flips) - flips) % 2 == 1
+            flips_before += flips.sum()
+            filled = ~np.asarray(pc.is_in(lines["line"], pa.array(["", "\r"])))
+            steps = [np.ones(len(lines), bool), filled & ~flipped, filled & flipped]
+            counts = counts[:, -1:] + np.cumsum(steps, axis=1)
+            yield (
+                lines.append_column("line_no", counts[0])
+                .append_column("flipped", flipped)
+                .append_column("starts_if_outside", counts[1])
+                .append_column("starts_if_inside", counts[2])
+            )
+
+
+def _settled_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it begins `inside` quotes, the records before it, and its file's fate."""
+
+    def is_broken(begins_inside: Column) -> Column:
+        ends_inside = begins_inside != F.col("flips")
+        opening, closing = (
+            F.when(side, '"').otherwise("") for side in (begins_inside, ends_inside)
+        )
+        return F.bool_or(~is_well_quoted(F.concat(opening, "line", closing, F.lit("\n"))))
+
+    blocks = materialize(
+        lines.groupBy("block", *_FILE, "received_at", "file_block_start").agg(
+            F.count_if("flips").alias("flips"),
+            F.max("starts_if_outside").alias("starts_if_outside"),
+            F.max("starts_if_inside").alias("starts_if_inside"),
+            is_broken(F.col("flipped")).alias("broken_if_outside"),
+            is_broken(~F.col("flipped")).alias("broken_if_inside"),
+        )
+    )
+    file_ids = with_row_number(blocks.select(*_FILE).distinct(), "file_id", order=_FILE)
+    file = Window.partitionBy(*_FILE)
+    so_far = file.orderBy("file_block_start")
+    left_open = F.sum("flips").over(file) % 2 == 1
+    return (
+        blocks.join(file_ids, list(_FILE))
+        .withColumn("inside", (F.sum("flips").over(so_far) - F.col("flips")) % 2 == 1)
+        .withColumn("records_before", F.sum(_settled("starts")).over(so_far) - _settled("starts"))
+        .withColumn("broken", left_open | F.bool_or(_settled("broken")).over(file))
     )
-    layouts = defaultdict(list)
-    for file in collect_bounded(files, MAX_FILES_PER_READ, "the file listing").to_pylist():
-        layouts[Layout(tuple(file["header"] or ()), file["multi_line"])].append(file["file_path"])
-    return layouts
-
-
-def _text_schema(header: Sequence[str]) -> StructType:
-    """String columns named by the header, or by position where Spark can't use the name."""
-    folded = [name.lower() for name in header]
-    schema = StructType()
-    for place, name in enumerate(header):
-        is_usable = name and folded.count(name.lower()) == 1
-        schema.add(name if is_usable else f"_c{place}", "string")
-    return schema
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Lines joined into records, the header being record 0. Only wrapped records are shuffled."""
+    lines = lines.withColumn("record_no", F.col("records_before") + _settled("starts") - 1)
+    is_wrapped = (F.col("inside") != F.col("flipped")) | F.col("flips")
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "line")))
+    rejoined = F.array_join(in_order["line"], "\n")
+    without_return = F.expr("left(line, length(line) - int(endswith(line, '\\r')))")
+    return (
+        lines.where(~is_wrapped & ~F.col("line").isin("", "\r"))
+        .select("file_id", "record_no", "line")
+        .union(lines.where(is_wrapped).groupBy("file_id", "record_no").agg(rejoined))
+        .withColumn("record", without_return)
+        .drop("line")
+    )
+
+
+def _settled(name: str) -> Column:
+    return F.expr(f"if(inside, {name}_if_inside, {name}_if_outside)")

@@ -1,6 +1,7 @@
-"""Typed picks from delivered CSV files, each held whole in a `content` column.
+"""Typed picks from CSV files, with every file and record accounted for.
 
-Files are parsed where they are scanned, without a shuffle.
+Files are first cut into records, here from a table that holds each file's text and in `csv_files`
+from a file system. All that follows is the same for both, and needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,57 +14,142 @@ from draftlake.functions import csv_text
 from draftlake.plans.workspace import materialize
 from draftlake.sources.feeds import LADDER_FIELDS, PRO, PRO_FIELDS, REGIONS, CsvField
 
+FILE_COLUMNS = ("file_id", "file_path", "feed", "received_at")
+RECORD_COLUMNS = (*FILE_COLUMNS, "file_fault", "header", "record_no", "record")
+# Of a game's valid deliveries, the greatest in these columns counts.
+DELIVERY = ("received_at", "file_id")
+ACCEPTED, PICK, INCOMPLETE = "accepted", "pick", "incomplete"
+
+_NEEDED = tuple(dict.fromkeys(field.header for field in PRO_FIELDS + LADDER_FIELDS))
 
-@dataclass(frozen=True)
-class ImportedFiles:
-    """What came out of a set of files: the good records, and what was set aside and why.
 
-    In `picks`, `line_no` counts a file's data records from 1, malformed ones included.
+def delivered_records(files: DataFrame) -> DataFrame:
+    """Cut the `content` of delivered files into rows of `RECORD_COLUMNS`.
+
+    Every file has a row with `record_no` 0, and its `file_fault` if it is rejected. An accepted
+    file also has a row for each data record, numbered from 1.
     """
+    content = F.col("content")
+    unreadable = F.when(content.isNull(), "no_content").when(
+        ~csv_text.is_well_quoted(content), "broken_quoting"
+    )
+    listed = F.when(F.isnull("file_fault"), F.col("records")).otherwise(F.array(F.lit(None)))
+    return (
+        files.withColumn("content", csv_text.without_byte_order_mark(content))
+        .withColumn("records", csv_text.split_records(content))
+        .withColumn("header", csv_text.header_names(F.get("records", 0)))
+        .withColumn("file_fault", file_fault(unreadable))
+        .select("*", F.posexplode(listed).alias("place", "record"))
+        .withColumn("record_no", F.col("place").cast("bigint"))
+        .withColumn("file_path", F.lit(None).cast("string"))
+        .select(*RECORD_COLUMNS)
+    )
 
-    picks: DataFrame
-    rejected_files: DataFrame
-    malformed_records: DataFrame
 
-    def quarantine(self) -> dict[str, DataFrame]:
-        return {"rejected_files": self.rejected_files, "malformed_records": self.malformed_records}
+def file_fault(unreadable: Column) -> Column:
+    """Why a file is rejected, from its `feed`, its `header` and any fault in its text."""
+
+    def holds_once(fields: Sequence[CsvField]) -> Column:
+        needed = sorted(field.header for field in fields)
+        found = F.sort_array(F.filter("header", lambda name: name.isin(needed)))
+        return found.eqNullSafe(F.lit(needed))
+
+    fits = F.when(_is_pro(), holds_once(PRO_FIELDS)).otherwise(holds_once(LADDER_FIELDS))
+    is_known = F.col("feed").isin(PRO, *REGIONS)
+    return F.coalesce(F.when(~is_known, "unknown_feed"), unreadable, F.when(~fits, "bad_header"))
 
 
-def import_pro_files(files: DataFrame) -> ImportedFiles:
-    """Parse the tournament deliveries. Records that lack any of the six values are dropped."""
-    records = _parse(files.where(F.col("feed") == PRO), [PRO], PRO_FIELDS)
-    names = [field.name for field in PRO_FIELDS]
-    picks = _good(records).select("file_id", "line_no", *names, "received_at")
-    return _imported(picks.dropna(subset=names), records)
+def record_ledger(records: DataFrame) -> DataFrame:
+    """Every file and record with its `status`, all its `fields`, and its `values` by header name.
 
+    A file's status is 'accepted' or its fault, and its fields are the header's names. A record's
+    is 'field_count', 'bad_value', 'incomplete' or 'pick'. In `values`, a name that the header
+    repeats has its first column's value.
+    """
+    fields = F.when(F.col("record_no") > 0, F.transform("fields", csv_text.unescape))
+    names = F.array_distinct("header")
+    by_name = F.map_from_arrays(names, F.transform(names, _text_under))
+    has_values = (F.col("record_no") > 0) & (F.col("status") != "field_count")
+    return _judged(records).select(
+        *FILE_COLUMNS,
+        "record_no",
+        "status",
+        fields.when(F.col("status") == ACCEPTED, F.col("header")).alias("fields"),
+        F.when(has_values, by_name).alias("values"),
+    )
 
-def import_ladder_files(files: DataFrame) -> ImportedFiles:
-    """Parse all other deliveries, rejecting unknown regions. Empty values stay, as nulls."""
-    records = _parse(files.where(F.col("feed") != PRO), REGIONS, LADDER_FIELDS)
-    names = [field.name for field in LADDER_FIELDS]
-    region = F.col("feed").alias("region")
-    picks = _good(records).select("file_id", "line_no", region, *names, "received_at")
-    return _imported(picks, records)
 
+def is_set_aside() -> Column:
+    """Whether a `status` is that of a rejected file or of a malformed record."""
+    return ~F.col("status").isin(ACCEPTED, PICK, INCOMPLETE)
 
-def infer_ladder_columns(files: DataFrame) -> DataFrame:
-    """The narrowest type that fits every value, for each column of each accepted ladder file."""
-    opened = _open(files.where(F.col("feed").isin(*REGIONS)), REGIONS, LADDER_FIELDS)
-    # The header passes through as record 0, so a file without data still lists its columns.
-    cells = (
-        opened.select("file_id", "header", _numbered(_if_accepted(F.col("records"))))
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
-        .select(
+
+@dataclass(frozen=True)
+class ImportedFiles:
+    """Records that were parsed once, into only the columns that are wanted.
+
+    Each is a pick, an incomplete tournament row, or in the quarantine. In the picks, `line_no`
+    counts a file's data records from 1, malformed ones included.
+    """
+
+    rows: DataFrame
+    details: Sequence[CsvField] = ()
+
+    @classmethod
+    def parse(cls, records: DataFrame, details: Sequence[CsvField] = ()) -> "ImportedFiles":
+        """Keep what cleaning needs and the `details`, which are null if missing or bad."""
+        headers = dict.fromkeys([*_NEEDED, *(field.header for field in details)])
+        rows = _judged(records).select(
+            *FILE_COLUMNS,
+            "record_no",
+            "status",
+            F.when(is_set_aside(), F.col("record")).alias("record"),
+            *[_text_under(header).alias(header.lower()) for header in headers],
+        )
+        return cls(materialize(rows), details)
+
+    @property
+    def pro_picks(self) -> DataFrame:
+        """The tournament records that have all six needed values."""
+        return self._picks(_is_pro(), PRO_FIELDS).drop("feed")
+
+    @property
+    def ladder_picks(self) -> DataFrame:
+        """The ladder records. Empty values stay, as nulls."""
+        return self._picks(~_is_pro(), LADDER_FIELDS).withColumnRenamed("feed", "region")
+
+    def quarantine(self) -> dict[str, DataFrame]:
+        """The `rejected_files` and the `malformed_records`, each with a reason."""
+        faulty = self.rows.where(is_set_aside()).withColumnRenamed("status", "reason")
+        file = ("file_id", "file_path", "feed", "reason")
+        return {
+            "rejected_files": faulty.where("record_no = 0").select(*file),
+            "malformed_records": faulty.where("record_no > 0").select(*file, "record_no", "record"),
+        }
+
+    def _picks(self, of_feed: Column, needed: Sequence[CsvField]) -> DataFrame:
+        fields = {field.name: field for field in (*needed, *self.details)}
+        return self.rows.where(of_feed & (F.col("status") == PICK)).select(
             "file_id",
-            "header",
-            "place",
-            F.posexplode(F.when(F.size("fields") == F.size("header"), F.col("fields"))),
+            F.col("record_no").alias("line_no"),
+            "feed",
+            *[field.typed(F.col(name)).alias(name) for name, field in fields.items()],
+            "received_at",
         )
+
+
+def infer_columns(records: DataFrame) -> DataFrame:
+    """The narrowest type that fits every value, for each column of each accepted file."""
+    # The header passes through as record 0, so a file without data still lists its columns.
+    fields = F.when(F.col("record_no") > 0, csv_text.split_fields(F.col("record")))
+    cells = (
+        records.withColumn("fields", fields.when(F.isnull("file_fault"), F.col("header")))
+        .select("*", F.posexplode(F.when(F.size("fields") == F.size("header"), F.col("fields"))))
         .select(
             "file_id",
             (F.col("pos") + 1).alias("column_no"),
             F.get("header", F.col("pos")).alias("column_name"),
-            F.when(F.col("place") > 0, _value(F.col("col"))).alias("value"),
+            F.when(F.col("record_no") > 0, _value(F.col("col"))).alias("value"),
         )
     )
     value = F.col("value")
@@ -79,78 +165,37 @@ def infer_ladder_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def _open(files: DataFrame, feeds: Sequence[str], fields: Sequence[CsvField]) -> DataFrame:
-    """Add each file's `records`, its `header`, and `file_fault` if it can't be accepted."""
-    needed = sorted(field.header for field in fields)
-    found = F.sort_array(F.filter("header", lambda name: name.isin(needed)))
-    fault = (
-        F.when(~F.col("feed").isin(*feeds), "unknown_region")
-        .when(F.col("content").isNull(), "no_content")
-        .when(~csv_text.is_well_quoted(F.col("content")), "broken_quoting")
-        .when(~found.eqNullSafe(F.lit(needed)), "header")
-    )
-    return (
-        files.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
-        .withColumn("records", csv_text.split_records(F.col("content")))
-        .withColumn("header", csv_text.header_names(F.get("records", 0)))
-        .withColumn("file_fault", fault)
-    )
+def _judged(records: DataFrame) -> DataFrame:
+    """Add each record's `fields`, still escaped, and each row's `status`."""
 
+    def has_bad_value(fields: Sequence[CsvField]) -> Column:
+        texts = [(field, F.col(field.name)) for field in fields if field.parse]
+        faults = [text.isNotNull() & field.parse(text).isNull() for field, text in texts]
+        return F.array_contains(F.array(*faults), True)
 
-def _parse(files: DataFrame, feeds: Sequence[str], fields: Sequence[CsvField]) -> DataFrame:
-    """One typed row per data record, and one row without `record_no` per file that has none."""
-    data_records = F.slice("records", 2, F.size("records"))
-    places = [F.array_position("header", field.header).cast("int") - 1 for field in fields]
-    texts = {
-        field.name: _value(F.get("fields", F.col("places")[at])) for at, field in enumerate(fields)
-    }
-    fault = F.when(F.size("fields") != F.col("width"), "field_count")
-    for field in fields:
-        if field.parse:
-            text = F.col(field.name)
-            fault = fault.when(text.isNotNull() & field.parse(text).isNull(), f"bad_{field.name}")
-    file_columns = ["file_id", "feed", "received_at", "file_fault"]
-    return materialize(
-        _open(files, feeds, fields)
-        .withColumns({"width": F.size("header"), "places": F.array(*places)})
-        .select(*file_columns, "width", "places", _numbered(_if_accepted(data_records)))
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
-        .withColumns(texts)
-        .withColumn("record_fault", fault)
-        .select(
-            *file_columns,
-            (F.col("place") + 1).cast("bigint").alias("record_no"),
-            "record_fault",
-            F.when(F.col("record_fault").isNotNull(), F.col("record")).alias("record"),
-            *[field.typed(F.col(field.name)).alias(field.name) for field in fields],
-        )
+    is_bad = F.when(_is_pro(), has_bad_value(PRO_FIELDS)).otherwise(has_bad_value(LADDER_FIELDS))
+    status = (
+        F.when(F.col("record_no") == 0, F.coalesce("file_fault", F.lit(ACCEPTED)))
+        .when(F.size("fields") != F.size("header"), "field_count")
+        .when(is_bad, "bad_value")
+        .when(_is_pro() & F.isnull(F.concat(*[field.name for field in PRO_FIELDS])), INCOMPLETE)
+        .otherwise(PICK)
+    )
+    return (
+        records.withColumn("fields", csv_text.split_fields(F.col("record")))
+        .withColumns({header.lower(): _text_under(header) for header in _NEEDED})
+        .withColumn("status", status)
     )
 
 
-def _if_accepted(records: Column) -> Column:
-    return F.when(F.col("file_fault").isNull(), records)
+def _is_pro() -> Column:
+    return F.col("feed") == PRO
 
 
-def _numbered(records: Column) -> Column:
-    return F.posexplode_outer(records).alias("place", "record")
+def _text_under(name: Column | str) -> Column:
+    """The value in a record's first column of this name; null if it is empty or there is none."""
+    return _value(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
 
 def _value(field: Column) -> Column:
     return csv_text.unescape(F.nullif(field, F.lit("")))
-
-
-def _good(records: DataFrame) -> DataFrame:
-    is_good = F.col("record_no").isNotNull() & F.col("record_fault").isNull()
-    return records.where(is_good).withColumnRenamed("record_no", "line_no")
-
-
-def _imported(picks: DataFrame, records: DataFrame) -> ImportedFiles:
-    return ImportedFiles(
-        picks=picks,
-        rejected_files=records.where(F.col("file_fault").isNotNull()).select(
-            "file_id", "feed", F.col("file_fault").alias("reason")
-        ),
-        malformed_records=records.where(F.col("record").isNotNull()).select(
-            "file_id", "feed", "record_no", F.col("record_fault").alias("reason"), "record"
-        ),
-    )

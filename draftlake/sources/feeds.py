@@ -5,7 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from draftlake.functions.csv_text import parse_bigint, parse_flag, parse_tinyint
+from draftlake.functions.csv_text import (
+    parse_bigint,
+    parse_count,
+    parse_flag,
+    parse_instant,
+    parse_tinyint,
+)
 
 PRO = "pro"
 # The ladder regions that are collected.
@@ -13,7 +19,7 @@ REGIONS = ("kr", "na", "eu", "europe")
 
 
 class CsvField(NamedTuple):
-    """A needed CSV column: its exact header, and a parser that gives null for a bad value."""
+    """A CSV column: its exact header, and a parser that gives null for a bad value."""
 
     header: str
     parse: Callable[[Column], Column] | None = None
@@ -40,6 +46,16 @@ LADDER_FIELDS = (
     CsvField("champion"),
     CsvField("result", parse_flag),
 )
+# Columns of either feed that statistics use if a file has them.
+DETAIL_FIELDS = (
+    CsvField("position"),
+    CsvField("ban"),
+    CsvField("patch"),
+    CsvField("tier"),
+    CsvField("player_id", parse_bigint),
+    CsvField("played_at", parse_instant),
+    CsvField("kills", parse_count),
+)
 
 
 def checked_regions(regions: str | Iterable[str]) -> tuple[str, ...]:

@@ -1,6 +1,9 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "pro_picks": """
@@ -34,3 +37,10 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Changes whenever a file under the paths is added, removed or rewritten. Reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{}:{}".format(*files.agg(F.count("*"), digest).first())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from draftlake.operators.cleaning import clean
-from draftlake.operators.picks import stack, standard_ladder_picks, standard_pro_picks
+from draftlake.operators.delivered_games import delivered_picks
 from draftlake.operators.vocabulary import Vocabulary
-from draftlake.sources.deliveries import import_ladder_files, import_pro_files
+from draftlake.sources.deliveries import ImportedFiles, delivered_records
 from draftlake.sources.store import Store
 from draftlake.streaming.live_table import LiveTable
 
@@ -17,14 +17,12 @@ def live_delivered_matches(files: DataFrame, vocabulary: Vocabulary, store: Stor
     """
 
     def apply(batch: DataFrame, notes: dict) -> None:
-        pro, ladder = import_pro_files(batch), import_ladder_files(batch)
-        picks = stack(standard_pro_picks(pro.picks), standard_ladder_picks(ladder.picks))
-        cleaned = clean(picks, vocabulary, within=["file_id"])
+        imported = ImportedFiles.parse(delivered_records(batch))
+        cleaned = clean(delivered_picks(imported), vocabulary, within=["file_id"])
         tables = {
             "matches": cleaned.matches,
             "rejected_games": cleaned.rejected,
-            "rejected_files": stack(pro.rejected_files, ladder.rejected_files),
-            "malformed_records": stack(pro.malformed_records, ladder.malformed_records),
+            **imported.quarantine(),
         }
         store.commit(append=tables, notes=notes)
 

@@ -6,10 +6,11 @@ import random
 import pytest
 
 from draftlake.errors import DataQualityError
+from draftlake.jobs import datasets, imports, matches
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators.cleaning import clean_ladder, clean_pro
-from draftlake.sources.csv_files import read_ladder_csv, read_pro_csv
-from draftlake.sources.deliveries import import_ladder_files, import_pro_files
+from draftlake.sources.csv_files import csv_records
+from draftlake.sources.deliveries import ImportedFiles, delivered_records
 from tests.awkward_tables import CODES, as_csv, ladder_game, pro_game
 from tests.support import assert_same_rows, rows_of, settings, table_of
 
@@ -29,6 +30,10 @@ def delivered(spark, feed, *contents):
     return table_of(spark, "delivered_files", files)
 
 
+def parsed(files):
+    return ImportedFiles.parse(delivered_records(files))
+
+
 def test_csv_files_clean_to_the_same_games_as_the_table(spark, awkward_dir, vocabulary, tmp_path):
     table = Inputs(spark, awkward_dir).table("pro_picks")
     rows = [{**row.asDict(), "notes": 'a "b",\nc'} for row in table.orderBy("line_no").collect()]
@@ -42,28 +47,70 @@ def test_csv_files_clean_to_the_same_games_as_the_table(spark, awkward_dir, voca
     assert_same_rows(from_files.rejected, from_table.rejected)
 
 
-def test_row_order_survives_splitting_a_file(spark, vocabulary, tmp_path):
-    rows = [row for number in range(60) for row in pro_game(f"g{number}")]
-    path = save(tmp_path / "pro.csv", as_csv(rows, PRO_HEADER))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        picks = read_pro_csv(spark, path)
-        assert picks.select("line_no.file_block_start").distinct().count() > 10
-        teams = rows_of(clean_pro(picks, vocabulary).matches, "blue_champions", "red_champions")
+@pytest.mark.parametrize("notes", ["flat", f'"{PRO_HEADER}"', 'many\n\n"lines"\r\n' * 9])
+def test_any_file_is_split_among_tasks_and_keeps_its_order(spark, vocabulary, tmp_path, notes):
+    rows = [row for number in range(60) for row in pro_game(f"g{number}", notes=notes)]
+    text = BYTE_ORDER_MARK + as_csv(rows, [*PRO_HEADER, "notes"], quoting=csv.QUOTE_ALL)
+    path = save(tmp_path / "pro.csv", text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": len(text) // 13}):
+        tasks = csv_records(spark, {"pro": path}).selectExpr("spark_partition_id()").distinct()
+        assert "\n" in notes or tasks.count() > 10
+        teams = rows_of(clean_pro(path, vocabulary).matches, "blue_champions", "red_champions")
     assert teams == [(CODES[:5], CODES[5:10])] * 60
 
 
-def test_only_files_with_line_breaks_in_values_are_left_unsplit(spark, vocabulary, tmp_path):
-    header = [*PRO_HEADER, "notes"]
-    for name, notes in (("flat", f'"{PRO_HEADER}"'), ("wrapped", "two\nlines")):
-        rows = [row for number in range(30) for row in pro_game(f"{name}{number}", notes=notes)]
-        text = as_csv(rows, header, quoting=csv.QUOTE_ALL)
-        save(tmp_path / f"{name}.csv", BYTE_ORDER_MARK + text)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        picks = read_pro_csv(spark, str(tmp_path))
-        last_blocks = picks.select("line_no.*").groupBy("file_path").max("file_block_start")
-        assert [start > 0 for _, start in rows_of(last_blocks)] == [True, False]
-        teams = rows_of(clean_pro(picks, vocabulary).matches, "blue_champions", "red_champions")
-    assert teams == [(CODES[:5], CODES[5:10])] * 60
+def test_files_and_deliveries_have_the_same_outcome(spark, awkward_dir, store, tmp_path):
+    deliveries = Inputs(spark, awkward_dir).table("delivered_files").where("content != ''")
+    files = rows_of(deliveries, "file_id", "feed", "content")
+    for file_id, feed, content in files:
+        save(tmp_path / "files" / f"{file_id:03}.{feed}", content)
+    paths = {feed: str(tmp_path / "files" / f"*.{feed}") for _, feed, _ in files}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        from_files = imports.csv_full_import(spark, awkward_dir, store.folder.path, csv_files=paths)
+    from_table = imports.csv_full_import(spark, awkward_dir).join(deliveries, "file_id", "semi")
+    renumbered = [(files[number - 1][0], *rest) for number, *rest in rows_of(from_files)]
+    assert renumbered == rows_of(from_table)
+    records = store.read("records").where("record_no > 0")
+    assert store.read("record_counts").groupBy().sum("records").first()[0] == records.count()
+    assert ('said "gg", left',) in rows_of(records.selectExpr("values['notes'] AS notes"))
+    with pytest.raises(DataQualityError):
+        imports.csv_full_import(spark, awkward_dir, strict=True)
+
+
+@pytest.mark.parametrize(
+    ("line", "quarantine", "reason", "games"),
+    [
+        ('g0,North,Blue,top,Abrax,1,"left open', "rejected_files", "broken_quoting", 1),
+        ('g0,North,Blue,top,Abrax,1,a "b\nc" d', "rejected_files", "broken_quoting", 1),
+        ("g0,North,Blue,top,Abrax,W,", "malformed_records", "bad_value", 3),
+        ("g0,North,Blue", "malformed_records", "field_count", 3),
+    ],
+)
+def test_nothing_in_a_file_is_lost_silently(
+    spark, awkward_dir, store, tmp_path, line, quarantine, reason, games
+):
+    first, second, third = (as_csv(pro_game(f"g{n}"), [*PRO_HEADER, "notes"]) for n in range(3))
+    damaged = f"{first}{line}\n{second.split(maxsplit=1)[1]}"
+    paths = [save(tmp_path / "damaged.csv", damaged), save(tmp_path / "sound.csv", third)]
+    assert matches.pro_matches(
+        spark, awkward_dir, store.folder.path, pro_csv=paths
+    ).count() == games
+    ((path, found),) = rows_of(store.read(quarantine), "file_path", "reason")
+    assert path.endswith("damaged.csv") and found == reason
+    with pytest.raises(DataQualityError, match=reason):
+        matches.pro_matches(spark, awkward_dir, strict=True, pro_csv=paths)
+
+
+def test_a_dataset_keeps_the_quarantine_of_both_feeds(spark, awkward_dir, store, tmp_path):
+    pro = save(tmp_path / "pro.csv", as_csv(pro_game("g"), PRO_HEADER) + "short")
+    ladder = save(tmp_path / "eu.csv", as_csv(ladder_game("g"), LADDER_HEADER) + "h,x,Abrax,1")
+    files = {"pro_csv": pro, "ladder_csv": {"europe": ladder}}
+    assert datasets.build_dataset(spark, awkward_dir, store.folder.path, **files).count() == 2
+    faults = rows_of(store.read("malformed_records"), "feed", "reason")
+    assert faults == [("europe", "bad_value"), ("pro", "field_count")]
+    assert datasets.build_pro_dataset(spark, awkward_dir, pro_csv=pro).count() == 1
+    with pytest.raises(DataQualityError, match="bad_value"):
+        matches.ladder_matches(spark, awkward_dir, strict=True, ladder_csv=files["ladder_csv"])
 
 
 def test_ladder_files_are_read_per_region(spark, vocabulary, tmp_path):
@@ -76,13 +123,15 @@ def test_ladder_files_are_read_per_region(spark, vocabulary, tmp_path):
     cleaned = clean_ladder(paths, vocabulary, regions=["kr", "na"])
     assert rows_of(cleaned.matches, "source", "result") == [("kr", "Blue"), ("na", "Red")]
     with pytest.raises(ValueError, match="regions"):
-        read_ladder_csv(spark, {"br": "/no/such/file"})
+        clean_ladder({"br": "/no/such/file"}, vocabulary)
+    with pytest.raises(ValueError, match="no CSV files.*europe"):
+        clean_ladder(paths, vocabulary, regions=["kr", "europe"])
 
 
 @pytest.mark.parametrize("header", [[*PRO_HEADER[:5], "Result"], [*PRO_HEADER, "result"]])
-def test_a_file_must_name_each_column_once(spark, tmp_path, header):
+def test_a_file_must_name_each_column_once(spark, vocabulary, tmp_path, header):
     with pytest.raises(DataQualityError, match="pro.csv"):
-        read_pro_csv(spark, save(tmp_path / "pro.csv", as_csv(pro_game("g"), header)))
+        clean_pro(save(tmp_path / "pro.csv", as_csv(pro_game("g"), header)), vocabulary, True)
 
 
 def test_any_text_survives_a_delivery(spark):
@@ -100,7 +149,7 @@ def test_any_text_survives_a_delivery(spark):
         as_csv(rows, chance.sample([*LADDER_HEADER, "x"], 5), quoting=at % 2)
         for at, rows in enumerate(files)
     ]
-    picks = import_ladder_files(delivered(spark, "kr", *contents)).picks
+    picks = parsed(delivered(spark, "kr", *contents)).ladder_picks
     assert rows_of(picks, "file_id", "line_no", "matchid", "champion") == [
         (file_id, line_no, row["matchid"], row["champion"])
         for file_id, rows in enumerate(files)
@@ -112,18 +161,18 @@ def test_rejected_deliveries_are_listed_with_a_reason(spark):
     top = ",".join(LADDER_HEADER) + "\n"
     reasons = {
         None: "no_content",
-        "": "header",
-        "matchid,teamID,champion,result\n": "header",
-        "matchID,matchID,champion,result\n": "header",
+        "": "bad_header",
+        "matchid,teamID,champion,result\n": "bad_header",
+        "matchID,matchID,champion,result\n": "bad_header",
         top + 'g,100,"open,true\n': "broken_quoting",
         top + 'g,100,"closed" late,true\n': "broken_quoting",
         top + 'g,100,in "the" middle,true\n': "broken_quoting",
     }
     files = delivered(spark, "eu", *reasons).union(delivered(spark, "br", top + "g,100,x,true"))
-    imported = import_ladder_files(files)
-    assert imported.picks.isEmpty()
-    assert rows_of(imported.rejected_files) == [
-        (0, "br", "unknown_region"),
+    imported = parsed(files)
+    assert imported.ladder_picks.isEmpty()
+    assert rows_of(imported.quarantine()["rejected_files"], "file_id", "feed", "reason") == [
+        (0, "br", "unknown_feed"),
         *[(file_id, "eu", reason) for file_id, reason in enumerate(reasons.values())],
     ]
 
@@ -139,10 +188,10 @@ def test_malformed_records_are_quarantined_and_incomplete_ones_dropped(spark):
         "g,l,s,,c,W",
         "g,l,s,p,c,007",
     ]
-    imported = import_pro_files(delivered(spark, "pro", "\r\n".join(lines)))
-    assert rows_of(imported.picks, "line_no", "result") == [(1, -128), (6, 7)]
-    assert rows_of(imported.malformed_records, "record_no", "reason", "record") == [
-        (2, "bad_result", "g,l,s,p,c,128"),
+    imported = parsed(delivered(spark, "pro", "\r\n".join(lines)))
+    assert rows_of(imported.pro_picks, "line_no", "result") == [(1, -128), (6, 7)]
+    assert rows_of(imported.quarantine()["malformed_records"], "record_no", "reason", "record") == [
+        (2, "bad_value", "g,l,s,p,c,128"),
         (3, "field_count", "g,l,s"),
-        (5, "bad_result", "g,l,s,,c,W"),
+        (5, "bad_value", "g,l,s,,c,W"),
     ]

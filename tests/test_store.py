@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from draftlake.jobs import imports
+from draftlake.jobs import imports, streams
 from draftlake.jobs.imports_sql import LADDER_REFETCH_UPSERT_SQL, PRO_MATCHES_UPSERT_SQL
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators.cleaning import clean, clean_pro
@@ -12,6 +12,7 @@ from draftlake.operators.upserts import LadderMatchTable, ProMatchTable
 from draftlake.plans.sizing import BROADCAST_ROWS_SETTING
 from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
+from draftlake.sources.versions import Versioning
 from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 
@@ -68,14 +69,14 @@ def test_merges_commute_and_can_be_repeated(spark, store, order, broadcast_rows)
         [("raised", 2), (None, 3), ("added", 1)],
         [("raised", 1)],
     ]
-    table = KeyedTable(store, "t", ["key"], ["version"])
+    table = KeyedTable(store, "t", Versioning(["key"], ["version"]))
     expected = [(None, 3), ("added", 1), ("kept", None), ("raised", 2)]
     with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
         for number in order:
             table.merge(spark.createDataFrame(loads[number], "key string, version int"))
         assert rows_of(table.read()) == expected
         table.compact()
-        assert rows_of(table.read()) == rows_of(store.read("t")) == expected
+        assert rows_of(table.read()) == rows_of(store.read_parts("t")) == expected
 
 
 def test_deliveries_can_be_merged_in_any_grouping(spark, awkward_dir, vocabulary, store):
@@ -99,3 +100,34 @@ def test_fetches_can_be_merged_out_of_order(spark, awkward_dir, vocabulary, stor
     at_once = clean(standard_ladder_picks(picks), vocabulary, within=["fetched_at"])
     assert_same_rows(table.rejected(), at_once.rejected)
     assert not store.read("rejected_fetches").isEmpty()
+
+
+def test_a_table_is_compacted_once_its_changes_outweigh_it(spark, store, monkeypatch):
+    monkeypatch.setattr("draftlake.sources.keyed_table.MIN_COMPACTION_BYTES", 0)
+    table, parts = KeyedTable(store, "t", Versioning(["id"], ["version"])), []
+    for version, rows in enumerate([10_000, 6_000, 6_000]):
+        table.merge(spark.range(rows).withColumn("version", F.lit(version)))
+        parts.append(store.part_count("t"))
+    assert parts == [1, 2, 1]
+    assert rows_of(store.read_parts("t").groupBy("version").count()) == [(0, 4_000), (2, 6_000)]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (imports.ladder_refetch_upsert, ["matches", "rejected_fetches"]),
+        (imports.pro_matches_upsert, ["matches", "rejected_deliveries"]),
+        (streams.stream_ladder_matches, ["matches"]),
+        (streams.stream_daily_champion_stats, ["daily_champion_stats"]),
+        (streams.stream_feed_health, ["feed_health"]),
+    ],
+)
+def test_any_reader_gets_the_returned_rows_and_a_rerun_adds_none(
+    spark, awkward_dir, tmp_path, job, tables
+):
+    written = []
+    for _ in range(2):
+        returned, reader = job(spark, awkward_dir, str(tmp_path)), Store(spark, str(tmp_path))
+        assert_same_rows(reader.read(tables[0]), returned)
+        written.append([reader.read_parts(name).count() for name in tables])
+    assert written[0] == written[1]
