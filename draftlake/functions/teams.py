@@ -55,14 +55,18 @@ def subset(members: str, places: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'{members}[{places}[{at}]]' for at in range(size))})")
 
 
-def set_code(members: str, places: str | None = None) -> Column:
-    """A sorted set of numbers from 1 to 4095, or its members at `places`, as one bigint.
+def set_code(members: str, places: str | None = None, largest: int = 4095) -> Column:
+    """A sorted set of numbers from 1 to `largest`, or its members at `places`, packed into bits.
 
-    Codes are much cheaper than arrays to join and group by. A set larger than a team has none.
+    Codes are much cheaper than lists of members to join and group by. A code is one bigint if five
+    members fit in it, and otherwise as few as they need. A set larger than a team has none.
     """
+    bits = max(largest, 1).bit_length()
     chosen = [f"get({places}, {at})" if places else at for at in range(TEAM_SIZE)]
-    digits = [
-        f"shiftleft(coalesce(get({members}, {place}), 0L), {12 * at})"
-        for at, place in enumerate(chosen)
+    digits = [f"coalesce(get({members}, {place}), 0L)" for place in chosen]
+    words = [
+        " | ".join(f"shiftleft({digit}, {bits * at})" for at, digit in enumerate(word))
+        for word in (digits[at : at + 63 // bits] for at in range(0, TEAM_SIZE, 63 // bits))
     ]
-    return F.expr(f"if(size({members}) <= {TEAM_SIZE}, {' | '.join(digits)}, NULL)")
+    code = words[0] if len(words) == 1 else f"array({', '.join(words)})"
+    return F.expr(f"if(size({members}) <= {TEAM_SIZE}, {code}, NULL)")

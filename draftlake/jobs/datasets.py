@@ -1,6 +1,10 @@
-"""Jobs that build, store and serve the train and test splits."""
+"""Jobs that build, store and serve the train and test splits.
+
+Those that serve examples read the saved ones, or the splits that a build wrote to `dataset_dir`.
+"""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from draftlake.conventions import EXAMPLE_COLUMNS, SPLITS
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators import datasets, examples
-from draftlake.operators.cleaning import clean
+from draftlake.operators.cleaning import clean, read_pro
 from draftlake.operators.examples import BATCH_SIZE
 from draftlake.operators.picks import standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary, observed_vocabulary
@@ -40,16 +44,21 @@ def build_dataset(
 
 
 def build_pro_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    pro_csv: Paths | None = None,
 ) -> DataFrame:
     """Build the splits from tournament picks alone, with a vocabulary taken from the data.
 
-    Writes the same tables as `build_dataset`.
+    Takes `pro_csv` and writes its tables as `build_dataset` does.
     """
-    picks = standard_pro_picks(Inputs(spark, data_dir).table("pro_picks"))
+    raw, unread = read_pro(spark, pro_csv or Inputs(spark, data_dir).table("pro_picks"))
+    picks = standard_pro_picks(raw)
     vocabulary = Vocabulary(materialize(observed_vocabulary(picks)))
-    saved = datasets.save_dataset(Store(spark, output_dir), clean(picks, vocabulary), seed)
-    return saved.drop("source")
+    cleaned = replace(clean(picks, vocabulary), unread=unread)
+    return datasets.save_dataset(Store(spark, output_dir), cleaned, seed).drop("source")
 
 
 def save_and_load_splits(
@@ -68,31 +77,44 @@ def save_and_load_splits(
 
 
 def epoch_batches(
-    spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = BATCH_SIZE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 3,
+    batch_size: int = BATCH_SIZE,
+    seed: int = 0,
+    dataset_dir: str | None = None,
 ) -> DataFrame:
     """Reshuffle each split for every epoch and cut it into batches.
 
     One row per epoch and example, with its rank from 1 and its batch from 0. A short last batch is
     kept. The order depends on the seed alone, not on how the examples are stored.
     """
-    return examples.batches_per_epoch(Inputs(spark, data_dir).examples(), epochs, seed, batch_size)
+    usable = Inputs(spark, data_dir, dataset_dir=dataset_dir).examples()
+    return examples.batches_per_epoch(usable, epochs, seed, batch_size)
 
 
 def peek_batch(
-    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    batch_size: int = BATCH_SIZE,
+    seed: int = 0,
+    dataset_dir: str | None = None,
 ) -> DataFrame:
     """Draw one shuffled batch from each split, to look at the examples.
 
     It is the batch that `epoch_batches` puts first under the same seed.
     """
-    return examples.first_batch(Inputs(spark, data_dir).examples(), seed, batch_size)
+    usable = Inputs(spark, data_dir, dataset_dir=dataset_dir).examples()
+    return examples.first_batch(usable, seed, batch_size)
 
 
-def examples_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def examples_by_position(
+    spark: SparkSession, data_dir: str, dataset_dir: str | None = None
+) -> DataFrame:
     """Number each split's examples without gaps, so that any can be fetched by position.
 
     `operators.examples.example_at` does the fetching.
     """
-    usable = Inputs(spark, data_dir).examples().drop("league")
-    positioned = examples.with_positions(usable)
+    usable = Inputs(spark, data_dir, dataset_dir=dataset_dir).examples()
+    positioned = examples.with_positions(usable.select("split", "example_id", *EXAMPLE_COLUMNS))
     return positioned.select("split", "example_pos", "example_id", *EXAMPLE_COLUMNS)

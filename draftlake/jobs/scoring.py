@@ -1,6 +1,7 @@
 """Jobs that score the saved examples with the stored models, and evaluate those models.
 
-Pass the `output_dir` of a training job as `model_dir` to use the models that it wrote instead.
+Pass the `output_dir` of a training job as `model_dir` to use the models that it wrote instead,
+and that of a dataset job as `dataset_dir` to score its splits instead of the saved examples.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,99 +9,107 @@ from pyspark.sql import DataFrame, SparkSession
 from draftlake.jobs.inputs import Inputs
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators import evaluation, scoring
-from draftlake.operators.examples import is_well_formed, usable_examples
+from draftlake.operators.examples import usable_examples
 
 EXAMPLE = ("example_id", "split", "result_binary")
 PREDICTION = ("logit", "probability", "predicted", "loss")
 
 
 def synergy_predictions(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
 ) -> DataFrame:
     """Score every saved game with the stored synergy model.
 
     A team scores the dot products of its champions' vectors with each other, and the `logit` is
     Blue's score minus Red's. Malformed examples and unknown splits are left out.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     model = inputs.synergy_model
     scored = scoring.with_synergy_prediction(inputs.examples_for(model), model)
     return scored.select(*EXAMPLE, "blue_score", "red_score", *PREDICTION)
 
 
 def neural_predictions(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
 ) -> DataFrame:
     """Score every saved game with the stored neural model.
 
     The network reads the ten picks in slot order, so unlike the synergy model it can tell sides and
     slots apart. Returns the `logit`, Blue's `probability`, the call and the loss.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     model = inputs.neural_model
     scored = scoring.with_prediction(inputs.examples_for(model), model.logit())
     return scored.select(*EXAMPLE, *PREDICTION)
 
 
-def draft_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_features(spark: SparkSession, data_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Turn each saved game into the neural model's feature vector, with its label.
 
     `features` is the ten champions' vectors end to end, Blue's first, ready for other learners.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, dataset_dir=dataset_dir)
     vectors = inputs.table("champion_vectors")
-    examples = usable_examples(inputs.table("saved_examples"), ChampionIndex.of(vectors))
+    examples = usable_examples(inputs.all_examples(), ChampionIndex.of(vectors))
     return scoring.with_features(examples, vectors).select(*EXAMPLE, "features")
 
 
-def neural_side_swap(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def neural_side_swap(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
+) -> DataFrame:
     """Score each game from both sides, to separate a draft's strength from its side's advantage.
 
     `side_free` is the Blue team's mean chance over both sides under the neural model, and
     `side_decides` marks drafts whose favourite changes with the side.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     return scoring.from_both_sides(inputs.examples_for(inputs.neural_model), inputs.neural_model)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
+) -> DataFrame:
     """Report accuracy, loss and the share of Blue predictions of both models on both splits.
 
     Accuracy is in percent. `batch_loss` is the mean over batches of 12 in id order, as a training
     loop would print it; `mean_loss` weighs every game alike.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     return evaluation.accuracy_and_loss(inputs.examples_for(inputs.synergy_model), inputs.models)
 
 
 def compare_models_by_league(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
 ) -> DataFrame:
     """Compare the two models game by game, to see in which leagues each is right.
 
     Per split and league, counts the games that both, only one or neither called correctly.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     examples = inputs.examples_for(inputs.synergy_model)
     return evaluation.agreement_by_league(examples, inputs.synergy_model, inputs.neural_model)
 
 
 def model_calibration(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
 ) -> DataFrame:
     """Show whether the models' win probabilities match how often Blue really wins.
 
     One row per model, split and tenth of the probability range, with its Brier score.
     """
-    return evaluation.calibration(_predictions(Inputs(spark, data_dir, model_dir)))
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
+    return evaluation.calibration(_predictions(inputs))
 
 
-def model_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def model_auc(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
+) -> DataFrame:
     """Measure exactly how well each model ranks Blue wins above Red wins.
 
     `auc` is 0.5 for guessing and 1 for a perfect order. It is null unless both sides have won.
     """
-    return evaluation.area_under_curve(_predictions(Inputs(spark, data_dir, model_dir)))
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
+    return evaluation.area_under_curve(_predictions(inputs))
 
 
 def model_drift_by_patch(
@@ -108,34 +117,34 @@ def model_drift_by_patch(
 ) -> DataFrame:
     """Score the season's valid games with both models, to see in which patch each went stale.
 
-    Only patches that the models were not trained on give a fair figure.
+    Only patches that the models were not trained on give a fair figure. Games with a champion that
+    a model has never seen are counted as its `unscored_games`.
     """
     inputs = Inputs(spark, data_dir, model_dir)
-    games = inputs.games("patch").where(is_well_formed(inputs.synergy_model.index))
-    return evaluation.skill_by_patch(scoring.predictions_by_model(games, inputs.models))
+    return evaluation.skill_by_patch(inputs.games("patch"), inputs.models)
 
 
 def model_vs_observed_synergy(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
 ) -> DataFrame:
     """Set the synergy model's view of each pair of teammates beside the pair's real results.
 
     A wide gap between `observed_rate` and `predicted_rate` marks a pair that the model misreads.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     model = inputs.synergy_model
     return evaluation.pair_expectations(inputs.examples_for(model), model)
 
 
 def recommendation_backtest(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, dataset_dir: str | None = None
 ) -> DataFrame:
     """Test the synergy advice on past games: did the picks it ranks high win more often?
 
     Each pick is ranked against every champion absent from its game, as if it had been the last one
     made. Returns the win rate per split and `advice_rank`.
     """
-    inputs = Inputs(spark, data_dir, model_dir)
+    inputs = Inputs(spark, data_dir, model_dir, dataset_dir=dataset_dir)
     model = inputs.synergy_model
     return evaluation.results_by_advice_rank(inputs.examples_for(model), model)
 

@@ -198,6 +198,8 @@ examples AS (
     FROM matches JOIN game_picks USING (source, gameid)
 ), {_PREDICTIONS}
 SELECT model, patch, count(*) AS games,
+       (SELECT count(*) FROM examples e WHERE e.patch IS NOT DISTINCT FROM predictions.patch)
+           - games AS unscored_games,
        100 * count(*) FILTER (predicted = result_binary) / games AS accuracy,
        avg(loss) AS mean_loss,
        accuracy - 100 * greatest(avg(result_binary), 1 - avg(result_binary)) AS edge

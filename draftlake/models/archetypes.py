@@ -5,6 +5,7 @@ champion-by-centre table, and a centre follows from how often its teams hold eac
 points themselves, 25 times the size of the teams, are never stored or shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlake.conventions import TEAM_SIZE
-from draftlake.models.arrays import from_matrix, to_matrix
+from draftlake.models.arrays import chunks, from_matrix, to_matrix
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.packed_games import Blocks, PackedGames, Terms, Totals
 from draftlake.models.synergy import SynergyModel
 
-SEEDING_LINEUPS = 4_096
 MAX_PASSES = 500
 # Squared distances below this are arithmetic noise.
 SAME_POINT = 1e-18
@@ -41,14 +41,18 @@ class Archetypes:
         """The archetype of each sorted team."""
         return sum(self._pull[champions] for champions in teams.T).argmax(axis=1)
 
+    def distances(self, teams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The archetype of each sorted team, and its squared distance to that centre."""
+        nearest = self.nearest(teams).astype(np.int32)
+        offsets = (self.points(teams[c]) - self.centres[nearest[c]] for c in chunks(len(teams)))
+        return nearest, np.concatenate([np.square(part).sum(axis=1) for part in offsets])
+
     def placement(self, team: str) -> Column:
         """A team's `archetype` and squared `distance` to that archetype's centre, as a struct."""
 
         @F.arrow_udf("archetype int, distance double")
         def place(champions: pa.Array) -> pa.Array:
-            teams = self.index.rows(to_matrix(champions))
-            nearest = self.nearest(teams).astype(np.int32)
-            distance = np.square(self.points(teams) - self.centres[nearest]).sum(axis=1)
+            nearest, distance = self.distances(self.index.rows(to_matrix(champions)))
             return pa.StructArray.from_arrays([nearest, distance], ["archetype", "distance"])
 
         return place(F.sort_array(team))
@@ -75,7 +79,7 @@ def fit_archetypes(
     until at most `max_misplaced` of the teams have a centre nearer than their own. An archetype
     that loses all its teams is restarted at the team farthest from its centre.
     """
-    current = _seeded(teams, model, count, seed)
+    current = _seeded(games, model, count, seed)
     earlier = earlier_totals = None
     for _ in range(MAX_PASSES):
         totals = _count_members(games, current, earlier)
@@ -95,24 +99,35 @@ def fit_archetypes(
     raise RuntimeError(f"the archetypes did not settle in {MAX_PASSES} passes")
 
 
-def _seeded(teams: DataFrame, model: SynergyModel, count: int, seed: int) -> Archetypes:
-    """Starting anchors, spread by k-means++ (Arthur and Vassilvitskii, 2007) over a random draw."""
+def _seeded(games: PackedGames, model: SynergyModel, count: int, seed: int) -> Archetypes:
+    """Starting anchors by k-means++ (Arthur and Vassilvitskii, 2007), each drawn from all teams."""
     vectors = model.weights[0]
-    origin = np.zeros((1, vectors.shape[1]))
-    blank = Archetypes(model.index, vectors, origin, origin)
-    at_random = teams.orderBy(F.xxhash64(F.lit(seed), *teams.columns)).limit(SEEDING_LINEUPS)
-    drawn = at_random.select(F.sort_array("team").alias("team")).toArrow()
-    if not drawn.num_rows:
-        return blank
-    points = blank.points(model.index.rows(to_matrix(drawn["team"])))
-    generator = np.random.default_rng(seed)
-    chosen, gaps = [0], np.inf
-    while len(chosen) < count:
-        gaps = np.minimum(gaps, np.square(points - points[chosen[-1]]).sum(axis=1))
-        if gaps.max() <= SAME_POINT:
+    current = Archetypes(model.index, vectors, vectors[:0], vectors[:0])
+    for salt in np.random.SeedSequence(seed).generate_state(count, np.uint64).tolist():
+        team = _drawn_team(games, current, salt)
+        if team is None:
             break
-        chosen.append(generator.choice(len(points), p=gaps / gaps.sum()))
-    return blank.anchored_at(points[chosen])
+        current = current.anchored_at(np.vstack([current.anchors, current.points(team[None])]))
+    return current
+
+
+def _drawn_team(games: PackedGames, chosen: Archetypes, salt: int) -> np.ndarray | None:
+    """A team drawn in proportion to its squared distance from the anchors; None if all are on one.
+
+    Every team runs a race with an exponential time at that rate, and the first to finish wins.
+    """
+
+    def finishers(blocks: Blocks) -> Iterator[dict]:
+        for _, block in blocks:
+            teams = np.sort(block.seats.reshape(-1, TEAM_SIZE), axis=1)
+            gaps = chosen.distances(teams)[1] if len(chosen.anchors) else np.ones(len(teams))
+            times = -np.log(((block.random_words(salt, 2).ravel() >> 12) + 0.5) / 2**52)
+            if len(running := np.flatnonzero(gaps > SAME_POINT)):
+                first = running[np.argmin(times[running] / gaps[running])]
+                yield {"time": [times[first] / gaps[first]], "team": [teams[first].tolist()]}
+
+    winner = games.map_blocks(finishers, "time double, team array<bigint>").sort("time").first()
+    return np.array(winner.team) if winner else None
 
 
 def _count_members(games: PackedGames, current: Archetypes, earlier: Archetypes | None) -> Totals:

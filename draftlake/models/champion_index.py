@@ -5,12 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from draftlake.errors import DataQualityError
+from draftlake.errors import DataQualityError, TableTooLargeError
 from draftlake.models.arrays import to_matrix
-from draftlake.plans.sizing import collect_bounded
+from draftlake.plans.sizing import (
+    DEFAULT_MEMORY_BUDGET,
+    MEMORY_BUDGET_SETTING,
+    collect_within_budget,
+    memory_budget,
+)
 
-# Keeps a champion-by-champion matrix of doubles within 32 MiB.
-MAX_CHAMPIONS = 2_048
+_CELLS_PER_CHUNK = 2**19
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,16 +22,29 @@ class ChampionIndex:
     """The `champion_idx` codes in ascending order. A code's place is its row in a matrix."""
 
     codes: np.ndarray
+    max_matrix_bytes: int = DEFAULT_MEMORY_BUDGET
 
     @classmethod
     def of(cls, champions: DataFrame) -> "ChampionIndex":
         """The index of a table with one row per champion."""
-        rows = collect_bounded(champions.select("champion_idx"), MAX_CHAMPIONS, "the vocabulary")
-        return cls(np.sort(rows["champion_idx"].to_numpy()))
+        rows = collect_within_budget(champions.select("champion_idx"), "the vocabulary", 8)
+        return cls(np.sort(rows["champion_idx"].to_numpy()), memory_budget(champions.sparkSession))
 
     def __len__(self) -> int:
         return len(self.codes)
 
+    @property
+    def pair_shape(self) -> tuple[int, int]:
+        """The shape of a champion-by-champion matrix; an error if one would pass the budget."""
+        if 8 * len(self) ** 2 > self.max_matrix_bytes:
+            raise TableTooLargeError(f"raise {MEMORY_BUDGET_SETTING} to pair {len(self)} champions")
+        return len(self), len(self)
+
+    def chunks(self, rows: int) -> list[slice]:
+        """Slices of so many rows, each small enough to hold a few values per champion and row."""
+        step = max(_CELLS_PER_CHUNK // max(len(self), 1), 1)
+        return [slice(at, at + step) for at in range(0, rows or 1, step)]
+
     def rows(self, codes: np.ndarray) -> np.ndarray:
         """The matrix rows of the codes. An unknown code is an error."""
         rows = codes - self.codes[0] if self._has_no_gaps else np.searchsorted(self.codes, codes)
@@ -59,6 +76,7 @@ class ChampionIndex:
 
 def read_vectors(table: DataFrame, column: str) -> tuple[ChampionIndex, np.ndarray]:
     """The index of a table of champion vectors, and the vectors as a matrix of doubles."""
-    rows = collect_bounded(table.select("champion_idx", column), MAX_CHAMPIONS, "the vectors table")
+    rows = collect_within_budget(table.select("champion_idx", column), "the vectors table")
     rows = rows.sort_by("champion_idx")
-    return ChampionIndex(rows["champion_idx"].to_numpy()), to_matrix(rows[column]).astype(float)
+    index = ChampionIndex(rows["champion_idx"].to_numpy(), memory_budget(table.sparkSession))
+    return index, to_matrix(rows[column]).astype(float)

@@ -15,9 +15,8 @@ from draftlake.conventions import GAME_SIZE
 from draftlake.models.arrays import chunks, from_matrix, to_matrix
 from draftlake.models.base import Games, WinModel
 from draftlake.models.champion_index import ChampionIndex, read_vectors
-from draftlake.plans.sizing import collect_bounded
+from draftlake.plans.sizing import collect_within_budget
 
-MAX_UNITS = 4_096
 START_SCALE = 0.3
 
 
@@ -57,7 +56,7 @@ class NeuralModel(WinModel):
         cls, vectors: DataFrame, layers: DataFrame, dropout: float = 0.0
     ) -> "NeuralModel":
         index, matrix = read_vectors(vectors, "neural_vec")
-        units = collect_bounded(layers, MAX_UNITS, "the layers table").sort_by("unit")
+        units = collect_within_budget(layers, "the layers table").sort_by("unit")
         weights = [matrix]
         for number in np.unique(units["layer"].to_numpy()):
             layer = units.filter(pc.field("layer") == number)
@@ -72,6 +71,14 @@ class NeuralModel(WinModel):
         outputs = [self._outputs(seats[chunk], masks=())[-1] for chunk in chunks(len(seats))]
         return np.concatenate(outputs)[:, 0]
 
+    def logits_by_pick(self, seats: np.ndarray, open_seats: np.ndarray) -> np.ndarray:
+        """Blue's logit for each game, with every champion in turn in the game's open seat."""
+        shares = self._seat_shares[open_seats]
+        games = np.arange(len(seats))
+        others = self._first_layer(seats) - shares[games, seats[games, open_seats]]
+        shares += others[:, None, :]
+        return self._onwards(shares.reshape(-1, shares.shape[2]), ())[-1].reshape(len(seats), -1)
+
     def gradient(self, games: Games, salt: int) -> tuple[np.ndarray, list[np.ndarray]]:
         first_bias = self.weights[2]
         logits = np.empty(len(games), first_bias.dtype)
@@ -114,10 +121,16 @@ class NeuralModel(WinModel):
 
     def _outputs(self, seats: np.ndarray, masks: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Every layer's output; `masks` say which hidden units to keep while training."""
+        return self._onwards(self._first_layer(seats), masks)
+
+    def _first_layer(self, seats: np.ndarray) -> np.ndarray:
         output = np.tile(self.weights[2], (len(seats), 1))
         for shares, champions in zip(self._seat_shares, seats.T):
             output += shares[champions]
-        outputs = [output]
+        return output
+
+    def _onwards(self, first_layer: np.ndarray, masks: Sequence[np.ndarray]) -> list[np.ndarray]:
+        outputs = [first_layer]
         for number, (matrix, bias) in enumerate(self.layers[1:]):
             hidden = np.maximum(outputs[-1], 0, out=outputs[-1])
             if masks:

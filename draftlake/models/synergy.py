@@ -34,12 +34,18 @@ class SynergyModel(WinModel):
         index, matrix = read_vectors(vectors, "synergy_vec")
         return cls(index, (matrix,))
 
+    def extended_to(self, index: ChampionIndex) -> "SynergyModel":
+        """The model for a vocabulary with more champions, each of which gets the mean vector."""
+        vectors = np.tile(self.weights[0].mean(axis=0), (len(index), 1))
+        vectors[index.rows(self.index.codes)] = self.weights[0]
+        return SynergyModel(index, (vectors,))
+
     @cached_property
     def pair_values(self) -> np.ndarray:
         """What two teammates add to a score: twice their dot product, once for each order."""
         vectors = self.weights[0]
         # Unlike BLAS, einsum adds every entry in the same order, so equal vectors tie exactly.
-        return 2 * np.einsum("ad,bd->ab", vectors, vectors)
+        return 2 * np.einsum("ad,bd->ab", vectors, vectors, out=np.empty(self.index.pair_shape))
 
     def scores(self, teams: np.ndarray) -> np.ndarray:
         """The score of each team, or part of one; sorting makes it exactly independent of order."""

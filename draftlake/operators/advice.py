@@ -5,6 +5,7 @@ columns. The matrix, whose size `ChampionIndex` bounds, travels to the requests,
 answered where they lie and never multiplied by the number of candidates.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -27,30 +28,34 @@ ANSWER = ("request_id", "place", "champion_idx")
 PRIOR_MEETINGS = 20
 
 
-def draft_states(requests: DataFrame, index: ChampionIndex, *keep: str) -> DataFrame:
+def draft_states(
+    requests: DataFrame, index: ChampionIndex, *keep: str, in_order: bool = False
+) -> DataFrame:
     """Each request once, with `allies`, `enemies` and all `taken` champions as sorted sets.
 
-    Null lists count as empty, and null or unknown elements are ignored. Works on streams too.
+    Null lists count as empty, and null or unknown elements are ignored. With `in_order`, the two
+    teams keep the order of their lists instead. Works on streams too.
     """
 
     def known(name: str) -> Column:
         return F.expr(f"filter(coalesce({name}, array()), idx -> {index.contains_sql('idx')})")
 
     once = without_copies(requests.select("request_id", *keep, *DRAFT_LISTS), ["request_id"])
-    return once.withColumns({name: as_set(known(name)) for name in DRAFT_LISTS}).select(
+    tidy = F.array_distinct if in_order else as_set
+    return once.withColumns({name: tidy(known(name)) for name in DRAFT_LISTS}).select(
         "request_id", *keep, "allies", "enemies", as_set(F.concat(*DRAFT_LISTS)).alias("taken")
     )
 
 
 def synergy_picks(requests: DataFrame, model: SynergyModel, places: int = 5) -> DataFrame:
     """For each partial team, the available champions that would raise its score most."""
-    best = _best_by_synergy(_partial_teams(requests, model.index), model, "allies", F.lit(places))
+    best = _best_by_synergy(partial_teams(requests, model.index), model, "allies", F.lit(places))
     return best.select(*ANSWER, "gain")
 
 
 def completed_teams(requests: DataFrame, model: SynergyModel) -> DataFrame:
     """Fill each partial team to five, each time with the champion that raises its score most."""
-    states = _partial_teams(requests, model.index)
+    states = partial_teams(requests, model.index)
     open_slots = TEAM_SIZE - F.size("allies")
     added = _best_by_synergy(states, model, "allies", open_slots, chosen_join_members=True)
     return added.select(*ANSWER, "gain").withColumnRenamed("place", "step")
@@ -106,15 +111,16 @@ def bans_for_allies(
     )
 
 
-def _partial_teams(requests: DataFrame, index: ChampionIndex) -> DataFrame:
+def partial_teams(requests: DataFrame, index: ChampionIndex) -> DataFrame:
+    """The `draft_states` of the requests that have an ally and a slot left."""
     return draft_states(requests, index).where(F.size("allies").isin(*range(1, TEAM_SIZE)))
 
 
 def _records(head_to_head: DataFrame, index: ChampionIndex) -> dict[str, np.ndarray]:
     """Meetings and wins, with a row per opponent and a column per candidate."""
-    pairs = collect_bounded(head_to_head, len(index) ** 2, "the head-to-head table")
+    pairs = collect_bounded(head_to_head, math.prod(index.pair_shape), "the head-to-head table")
     cells = tuple(index.rows(pairs[name].to_numpy()) for name in ("opponent_idx", "champion_idx"))
-    matrices = {name: np.zeros((len(index), len(index)), np.int64) for name in ("meetings", "wins")}
+    matrices = {name: np.zeros(index.pair_shape, np.int64) for name in ("meetings", "wins")}
     for name, matrix in matrices.items():
         matrix[cells] = pairs[name].to_numpy()
     return matrices
@@ -149,10 +155,9 @@ def _best(
     types = ["bigint", *["double" if m.dtype.kind == "f" else "bigint" for m in matrices.values()]]
     fields = ", ".join(f"{name} {kind}" for name, kind in zip(names, types))
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
-    def best_candidates(held: pa.Array, taken: pa.Array, wanted: pa.Array) -> pa.Array:
+    def choose(held: pa.Array, taken: pa.Array, wanted: pa.Array) -> pa.Array:
         totals = _sum_rows(list(matrices.values()), held, index)
-        available = _not_in(taken, index)
+        available = not_in(taken, index)
         counts = np.minimum(wanted.to_numpy(), available.sum(axis=1))
         requests = np.arange(len(counts))
         answers = []
@@ -166,6 +171,11 @@ def _best(
         columns = [np.column_stack(by_place)[is_real] for by_place in zip(*answers)]
         return from_ragged(pa.StructArray.from_arrays(columns, names), counts)
 
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def best_candidates(held: pa.Array, taken: pa.Array, wanted: pa.Array) -> pa.Array:
+        parts = index.chunks(len(held))
+        return pa.concat_arrays([choose(held[p], taken[p], wanted[p]) for p in parts])
+
     listed = states.select("*", F.posexplode(best_candidates(members, "taken", places)))
     return listed.selectExpr(*states.columns, "pos + 1 AS place", "col.*")
 
@@ -184,7 +194,7 @@ def _sum_rows(
     return totals
 
 
-def _not_in(sets: pa.Array, index: ChampionIndex) -> np.ndarray:
+def not_in(sets: pa.Array, index: ChampionIndex) -> np.ndarray:
     """For each set, which champions it lacks."""
     codes, sizes = to_ragged(sets)
     lacking = np.ones((len(sizes), len(index)), bool)

@@ -1,6 +1,6 @@
 """Cutting matches into train and test splits, and saving and loading those."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from draftlake.operators.examples import (
     BATCH_SIZE,
     checked_split,
     is_well_formed,
-    with_shuffle_rank,
+    shuffle_key,
 )
 from draftlake.operators.picks import stack
 from draftlake.operators.quality import require_none
 from draftlake.operators.vocabulary import Vocabulary
-from draftlake.plans.workspace import materialize
+from draftlake.plans.ranking import HashRanking
 from draftlake.sources.store import Store
 
 TEST_PERCENT = 20
@@ -46,17 +46,22 @@ def build_splits(
     return save_dataset(store, cleaned, seed, test_percent, notes)
 
 
-def split_exactly(matches: DataFrame, seed: int, test_percent: int = TEST_PERCENT) -> DataFrame:
+def split_exactly(
+    matches: DataFrame, seed: int, test_percent: int = TEST_PERCENT, keep: Sequence[str] = ()
+) -> DataFrame:
     """Shuffle the games and make the first `test_percent` of them, rounded down, the test split.
 
     `randomSplit` only approximates the share and changes with partitioning; this does neither.
+    The columns named in `keep` stay beside the teams and the label.
     """
     if not 0 <= test_percent <= 100:
         raise ValueError("test_percent must be from 0 to 100")
-    examples = materialize(matches.select(*GAME_KEY, "league", *EXAMPLE_COLUMNS))
-    test_size = test_percent * examples.count() // 100
-    split = F.when(F.col("shuffle_rank") <= test_size, "test").otherwise("train")
-    return with_shuffle_rank(examples, GAME_KEY, seed).withColumn("split", split)
+    examples = matches.select(*GAME_KEY, "league", *EXAMPLE_COLUMNS, *keep)
+    ranking = HashRanking(examples, shuffle_key(seed, *GAME_KEY), tie_break=GAME_KEY)
+    test_size = test_percent * ranking.count // 100
+    ranks = {"test": (1, test_size), "train": (test_size + 1, ranking.count)}
+    splits = [ranking.between(*ranks[name], "shuffle_rank") for name in SPLITS]
+    return stack(*[rows.withColumn("split", F.lit(name)) for name, rows in zip(SPLITS, splits)])
 
 
 def save_dataset(
@@ -65,9 +70,10 @@ def save_dataset(
     seed: int,
     test_percent: int = TEST_PERCENT,
     notes: dict | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Replace both splits, the vocabulary and the quarantine in one commit; return the splits."""
-    examples = split_exactly(cleaned.matches, seed, test_percent)
+    examples = split_exactly(cleaned.matches, seed, test_percent, keep)
     splits = {name: examples.where(F.col("split") == name).drop("split") for name in SPLITS}
     store.commit(replace={**splits, **cleaned.companions()}, notes=notes)
     return load_splits(store)

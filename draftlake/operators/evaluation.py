@@ -12,10 +12,12 @@ from draftlake.models.arrays import chunks, from_matrix, to_matrix
 from draftlake.models.base import WinModel
 from draftlake.models.synergy import SynergyModel
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
-from draftlake.operators.examples import BATCH_SIZE, batch_number
+from draftlake.operators.examples import BATCH_SIZE, is_well_formed
 from draftlake.operators.games import all_champions, seat_won, teams_of
+from draftlake.operators.picks import stack
 from draftlake.operators.scoring import predictions_by_model
-from draftlake.plans.ranking import with_row_number
+from draftlake.plans.ranking import top_per_group
+from draftlake.plans.workspace import materialize
 
 LOGIT_DECIMALS = 9
 BANDS_PER_LOGIT = 1_000
@@ -27,27 +29,37 @@ def accuracy_and_loss(
     """Per model and split: accuracy in percent, mean loss, and the share of Blue predictions.
 
     `batch_loss` is the unweighted mean over batches in id order, as a training loop reports it.
+    Full batches weigh alike, so it needs no sort: only the short last batch must be told apart.
     """
     narrow = examples.select("example_id", "split", *EXAMPLE_COLUMNS)
-    ranked = with_row_number(narrow, "rank", order=["example_id"], by=["split"])
-    total = F.sum("examples")
-    return (
-        predictions_by_model(ranked, models)
-        .groupBy("model", "split", batch_number("rank", batch_size))
+    totals = (
+        predictions_by_model(narrow, models)
+        .groupBy("model", "split")
         .agg(
             F.count("*").alias("examples"),
             F.count_if(F.col("predicted") == F.col("result_binary")).alias("correct"),
             F.sum("loss").alias("loss"),
             F.sum("predicted").alias("blue"),
         )
+    )
+    last = top_per_group(narrow, ["split"], [F.desc("example_id")], batch_size)
+    last_losses = (
+        predictions_by_model(last, models)
         .groupBy("model", "split")
-        .agg(
-            total.alias("examples"),
-            (100 * F.sum("correct") / total).alias("accuracy"),
-            (F.sum("loss") / total).alias("mean_loss"),
-            F.avg(F.col("loss") / F.col("examples")).alias("batch_loss"),
-            (F.sum("blue") / total).alias("blue_share"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("place", "loss")))["loss"].alias("last"))
+    )
+    count, short = F.col("examples"), (F.col("examples") % batch_size).cast("int")
+    short_loss = F.aggregate(F.slice("last", 1, short), F.lit(0.0), lambda sum_, one: sum_ + one)
+    short_mean = short_loss / F.greatest(short, F.lit(1))
+    batch_means = (F.col("loss") - short_loss) / batch_size + short_mean
+    return totals.join(last_losses, ["model", "split"]).select(
+        "model",
+        "split",
+        "examples",
+        (100 * F.col("correct") / count).alias("accuracy"),
+        (F.col("loss") / count).alias("mean_loss"),
+        (batch_means / F.ceil(count / batch_size)).alias("batch_loss"),
+        (F.col("blue") / count).alias("blue_share"),
     )
 
 
@@ -72,18 +84,33 @@ def agreement_by_league(examples: DataFrame, synergy: WinModel, neural: WinModel
     )
 
 
-def skill_by_patch(predictions: DataFrame) -> DataFrame:
+def skill_by_patch(games: DataFrame, models: dict[str, WinModel]) -> DataFrame:
     """Per model and patch: accuracy in percent, mean loss, and the `edge` over a constant guess.
 
     The edge is in points of accuracy above always naming the side that won most in the patch.
+    These cover the `games` that the model can score. The rest, which hold a champion that it
+    doesn't know, are its `unscored_games`.
     """
-    games, blue_wins = F.count("*"), F.sum("result_binary")
+    games = materialize(games.select("patch", *EXAMPLE_COLUMNS))
+    outcomes = []
+    for name, model in models.items():
+        known = is_well_formed(model.index)
+        outcomes.append(predictions_by_model(games.where(known), {name: model}))
+        outcomes.append(games.where(~known).withColumn("model", F.lit(name)))
+    scored = F.count("predicted")
+    blue_wins = F.count_if(F.isnotnull("predicted") & (F.col("result_binary") == 1))
     correct = F.count_if(F.col("predicted") == F.col("result_binary"))
-    return predictions.groupBy("model", "patch").agg(
-        games.alias("games"),
-        (100 * correct / games).alias("accuracy"),
-        F.avg("loss").alias("mean_loss"),
-        (100 * (correct - F.greatest(blue_wins, games - blue_wins)) / games).alias("edge"),
+    beyond_guess = correct - F.greatest(blue_wins, scored - blue_wins)
+    return (
+        stack(*outcomes)
+        .groupBy("model", "patch")
+        .agg(
+            scored.alias("games"),
+            (F.count("*") - scored).alias("unscored_games"),
+            F.try_divide(100 * correct, scored).alias("accuracy"),
+            F.avg("loss").alias("mean_loss"),
+            F.try_divide(100 * beyond_guess, scored).alias("edge"),
+        )
     )
 
 

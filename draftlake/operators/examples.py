@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from draftlake.conventions import EXAMPLE_COLUMNS, SPLITS, TEAM_COLUMNS, TEAM_SIZE
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.quality import require_none
-from draftlake.plans.ranking import top_per_group, with_row_number
+from draftlake.plans.ranking import with_row_number
 
 BATCH_SIZE = 12
 
@@ -87,8 +87,11 @@ def batches_per_epoch(
 def first_batch(examples: DataFrame, seed: int, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The batch that opens each split's first epoch, found without ranking the rest."""
     order = [shuffle_key(seed, F.lit(1), "split", "example_id"), "example_id"]
-    drawn = top_per_group(examples, ["split"], order, batch_size)
-    return drawn.select("split", "place", "example_id", *EXAMPLE_COLUMNS)
+    batches = [
+        examples.where(F.col("split") == n).orderBy(*order).limit(batch_size) for n in SPLITS
+    ]
+    place = F.row_number().over(Window.partitionBy("split").orderBy(*order)).alias("place")
+    return reduce(DataFrame.union, batches).select("split", place, "example_id", *EXAMPLE_COLUMNS)
 
 
 def with_positions(examples: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from draftlake.operators.champion_stats import pick_tallies, win_rate
 from draftlake.operators.games import teams_of
 from draftlake.operators.players import daily_records
 from draftlake.plans.joins import lookup_join
-from draftlake.plans.sizing import fits_broadcast
 from draftlake.plans.workspace import materialize
 
 # Day numbers outside the range of dates. Undated games sort after every date, so that only a
@@ -26,8 +25,8 @@ BEFORE_ALL_DATES = -(2**32)
 AFTER_ALL_DATES = 2**32
 UNDATED = AFTER_ALL_DATES
 
-# The `set_code` of the empty set.
-NO_RIVALS = 0
+# Each asked core has a bitmap of this many 64-bit words, marking hashes of the rivals asked about.
+SIEVE_WORDS = 8
 
 
 def personal_picks(
@@ -113,7 +112,8 @@ def lineup_records(requests: DataFrame, games: DataFrame, index: ChampionIndex)
     """How teams that held all of a request's allies fared, overall and against all its enemies.
 
     Containment becomes equality: each team is listed under those of its 26 subsets that someone
-    asked about, and its opponents are cut down to the champions asked about with that subset.
+    asked about, and its opponents are cut down to the champions asked about with that subset. A
+    small bitmap per subset then drops, at any scale, most sets of rivals that nobody asked about.
     """
     numbers = {
         name: F.expr(f"transform({name}, idx -> {index.number_sql('idx')})")
@@ -123,11 +123,13 @@ def lineup_records(requests: DataFrame, games: DataFrame, index: ChampionIndex)
         draft_states(requests, index)
         .where(F.size("allies") >= 2)
         .withColumns(numbers)
-        .withColumns({"core": set_code("allies"), "rivals": set_code("enemies")})
+        .withColumn("core", set_code("allies", largest=len(index)))
+        .withColumn("rivals", set_code("enemies", largest=len(index)))
         .drop("allies", "taken")
     )
     answers = materialize(_count_lineups(states, games, index))
-    overall = answers.where(F.col("rivals") == NO_RIVALS).drop("rivals")
+    no_rivals = set_code("array()", largest=len(index))
+    overall = answers.where(F.col("rivals") == no_rivals).drop("rivals")
     against = answers.toDF("core", "rivals", "faced", "faced_wins")
     for lookup, key in ((overall, ["core"]), (against, ["core", "rivals"])):
         states = lookup_join(states, lookup, key, spread_by="request_id", how="left")
@@ -144,26 +146,26 @@ def _count_lineups(states: DataFrame, games: DataFrame, index: ChampionIndex) ->
     teams = materialize(
         teams_of(games, "gameid").select("gameid", "won", numbered("team"), numbered("opponents"))
     )
+    word = F.pmod(F.hash("rivals"), SIEVE_WORDS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(rivals) & 63))")
+    sieve = F.array(*[F.bit_or(F.when(word == at, bit)) for at in range(SIEVE_WORDS)])
     asked_cores = materialize(
-        states.select("core", F.explode_outer("enemies").alias("enemy"))
+        states.select("core", "rivals", F.explode_outer("enemies").alias("enemy"))
         .groupBy("core")
-        .agg(F.collect_set("enemy").alias("asked"))
+        .agg(F.collect_set("enemy").alias("asked"), sieve.alias("sieve"))
     )
     places = F.explode(subset_places("team", range(2, TEAM_SIZE + 1)))
-    listed = teams.withColumn("places", places).withColumn("core", set_code("team", "places"))
+    core = set_code("team", "places", len(index))
+    listed = teams.withColumn("places", places).withColumn("core", core)
     opponents = [f"get(opponents, {slot})" for slot in range(TEAM_SIZE)]
     if_asked = ", ".join(f"if(array_contains(asked, {one}), {one}, 0)" for one in opponents)
     meetings = (
         lookup_join(listed, asked_cores, ["core"], spread_by="gameid")
         .withColumn("met", F.expr(f"array_remove(array({if_asked}), 0)"))
         .withColumn("places", F.explode(subset_places("met", range(TEAM_SIZE + 1))))
-        .withColumn("rivals", set_code("met", "places"))
+        .withColumn("rivals", set_code("met", "places", len(index)))
+        .where((F.size("places") == 0) | (F.get("sieve", word).bitwiseAND(bit) != 0))
     )
-    either_way = F.explode(F.array("rivals", F.lit(NO_RIVALS))).alias("rivals")
-    questions = materialize(states.select("core", either_way).distinct())
-    # Only a saving: counts that nobody asked for are never looked up.
-    if fits_broadcast(questions):
-        meetings = meetings.join(F.broadcast(questions), ["core", "rivals"], "left_semi")
     return meetings.groupBy("core", "rivals").agg(
         F.count("*").alias("teams"), F.count_if("won").alias("wins")
     )

@@ -4,13 +4,16 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.plans.sizing import collect_bounded
+from draftlake.plans.sizing import collect_bounded, collect_within_budget
 from draftlake.plans.workspace import materialize
+from draftlake.session import shuffle_partitions
 
-MAX_SPANS = 1_000_000
+_SPAN_BYTES = 128
+_BUCKETS_PER_PARTITION = 8
 
 
 def top_per_group(
@@ -23,7 +26,8 @@ def top_per_group(
     """The first `count` rows of each group, numbered from 1 in column `place`.
 
     Spark applies a rank filter of this shape before the shuffle as well as after it, so each
-    map task forwards at most `count` rows of a group, however large the group is.
+    map task forwards at most `count` rows of a group, however large the group is. It does so up to
+    a `count` of 1,000; this is for the first few.
     """
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= count)
@@ -49,12 +53,44 @@ def with_row_number(
     spans = placed.groupBy("_span").agg(
         F.count("*").alias("rows"), F.max("_sequence").alias("last")
     )
-    shifts = _shifts(collect_bounded(spans, MAX_SPANS, "the list of partitions and groups"), by)
+    shifts = _shifts(collect_within_budget(spans, "the list of spans", _SPAN_BYTES), by)
     return placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_span").select(
         *rows.columns, F.expr("_sequence + _shift").alias(name)
     )
 
 
+class HashRanking:
+    """Numbers rows 1..N in the order of a uniform 64-bit hash, from one stored copy of them.
+
+    The hash's leading bits cut the rows into even buckets without any sampling. A row's number is
+    its place in its bucket plus the sizes of the buckets before, of which there are a few per
+    shuffle partition.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column, tie_break: Sequence[str]):
+        bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+        self._order = ["_key", *tie_break]
+        keyed = materialize(rows.withColumn("_key", key))
+        self._rows = keyed.withColumn("_bucket", F.shiftright("_key", 64 - bits))
+        sizes = collect_bounded(self._rows.groupBy("_bucket").count(), 2**bits, "the bucket list")
+        sizes = sizes.sort_by("_bucket")
+        before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+        self._buckets = sizes.append_column("_before", before)
+        self.count = pc.sum(sizes["count"]).as_py() or 0
+
+    def between(self, first: int, last: int, name: str) -> DataFrame:
+        """The rows numbered `first` to `last`, in column `name`. Only their buckets are sorted."""
+        start, end = pc.field("_before") + 1, pc.field("_before") + pc.field("count")
+        needed = self._buckets.filter((end >= first) & (start <= last)).drop_columns("count")
+        place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*self._order))
+        return (
+            self._rows.join(F.broadcast(self._rows.sparkSession.createDataFrame(needed)), "_bucket")
+            .withColumn(name, F.col("_before") + place)
+            .where(F.col(name).between(first, last))
+            .drop("_bucket", "_key", "_before")
+        )
+
+
 def _shifts(spans: pa.Table, by: Sequence[str]) -> pa.Table:
     """For each span, what to add to its sequence numbers to continue its group's numbering."""
     spans = spans.sort_by("last")

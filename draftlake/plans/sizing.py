@@ -3,7 +3,7 @@
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -12,6 +12,8 @@ from draftlake.errors import TableTooLargeError
 BROADCAST_ROWS_SETTING = "spark.draftlake.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MEMORY_BUDGET_SETTING = "spark.draftlake.memory.maxBytes"
+DEFAULT_MEMORY_BUDGET = 512 * 1024 * 1024
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
@@ -40,6 +42,21 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     return rows
 
 
+def memory_budget(spark: SparkSession) -> int:
+    """The most bytes that one model table or champion matrix may take in memory."""
+    return int(spark.conf.get(MEMORY_BUDGET_SETTING, str(DEFAULT_MEMORY_BUDGET)))
+
+
+def collect_within_budget(table: DataFrame, what: str, row_bytes: int | None = None) -> pa.Table:
+    """Read a whole table into memory if it is within `memory_budget`; fail if it isn't.
+
+    The widest row is measured first, unless the caller knows it to take `row_bytes`.
+    """
+    row_bytes = row_bytes or table.selectExpr(f"max({_bytes_sql(table.schema)})").first()[0] or 8
+    max_rows = min(memory_budget(table.sparkSession) // row_bytes, 2**31 - 2)
+    return collect_bounded(table, max_rows, f"{what}, which {MEMORY_BUDGET_SETTING} bounds,")
+
+
 def _bytes_sql(kind: DataType, value: str = "") -> str:
     """SQL for about how many bytes a value takes in one of Spark's rows; `value` names it."""
     if isinstance(kind, StructType):

@@ -1,5 +1,7 @@
 """Helpers for comparing results and for building small inputs."""
 
+import importlib
+import importlib.util
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +21,14 @@ def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Tabl
         return database.sql(sql).to_arrow_table()
 
 
+def statement_of(job) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order; doubles to within arithmetic noise."""
     actual, expected = _comparable(actual), _comparable(expected)

@@ -1,20 +1,9 @@
 """Every job with a fixed result returns what its SQL statement does."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from draftlake.cli import all_jobs
-from tests.support import assert_same_rows, run_sql
-
-
-def statement_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
-
+from tests.support import assert_same_rows, run_sql, statement_of
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 

@@ -7,11 +7,13 @@ from hypothesis import strategies as st
 
 from draftlake.errors import DataQualityError, TableTooLargeError
 from draftlake.models.base import Games
-from draftlake.models.champion_index import MAX_CHAMPIONS, ChampionIndex
+from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.counter import CounterModel
 from draftlake.models.neural import NeuralModel
 from draftlake.models.synergy import SynergyModel
 from draftlake.models.trainee import Trainee
+from draftlake.plans.sizing import MEMORY_BUDGET_SETTING
+from tests import support
 
 INDEX = ChampionIndex(np.arange(12))
 TEAMS = st.lists(st.integers(0, len(INDEX) - 1), min_size=5, max_size=5)
@@ -86,16 +88,20 @@ def test_the_rate_drops_after_eleven_stalled_epochs_down_to_a_floor():
 
 def test_models_come_back_from_their_tables(spark):
     seats = random_games(20).seats
-    synergy, neural = SynergyModel.random(INDEX, 0), NeuralModel.random(INDEX, 0, 4, (6, 3))
+    synergy, neural = SynergyModel.random(INDEX, 0), NeuralModel.random(INDEX, 0, 4, (5_000, 3))
     restored = SynergyModel.from_table(*synergy.tables(spark).values())
     assert (restored.logits(seats) == synergy.logits(seats)).all()
     restored = NeuralModel.from_tables(*[t.repartition(3) for t in neural.tables(spark).values()])
     assert (restored.logits(seats) == neural.logits(seats)).all()
 
 
-def test_an_oversized_vocabulary_is_refused_rather_than_cut(spark):
+def test_what_passes_the_memory_budget_is_refused_rather_than_cut(spark):
+    with support.settings(spark, {MEMORY_BUDGET_SETTING: 800}):
+        index = ChampionIndex.of(spark.range(100).toDF("champion_idx"))
+        with pytest.raises(TableTooLargeError):
+            ChampionIndex.of(spark.range(101).toDF("champion_idx"))
     with pytest.raises(TableTooLargeError):
-        ChampionIndex.of(spark.range(MAX_CHAMPIONS + 1).toDF("champion_idx"))
+        SynergyModel.random(index, 0).logits(random_games(1).seats)
 
 
 @pytest.mark.parametrize("codes", [[3, 4, 5], [3, 5, 9]])

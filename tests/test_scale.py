@@ -1,5 +1,6 @@
 """Properties of the plans that small data would never reveal through results."""
 
+import random
 import re
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from draftlake import session
+from draftlake.cli import all_jobs
 from draftlake.conventions import GAME_LABELS
 from draftlake.jobs import (
     advice,
@@ -21,13 +23,15 @@ from draftlake.jobs import (
 )
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators.cleaning import clean, clean_ladder
+from draftlake.operators.datasets import split_exactly
 from draftlake.plans import sizing
 from draftlake.plans.joins import salted_join
 from draftlake.plans.ranking import with_row_number
 from draftlake.plans.sizing import BROADCAST_ROWS_SETTING, fits_broadcast
 from draftlake.plans.slicing import cut, cut_points
 from draftlake.sources.tables import SCHEMAS, table_path
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from tests import awkward_tables
+from tests.support import assert_same_rows, rows_of, run_sql, settings, statement_of
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}
 NO_BROADCASTS = {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -150,3 +154,57 @@ def test_picks_are_aggregated_by_hashing_rather_than_sorting(spark, small_dir, c
     for games in (inputs.games(*GAME_LABELS), clean(inputs.picks(), inputs.vocabulary).rejected):
         aggregates = {name for name in operators_in(plan_of(games, capsys)) if "Aggregate" in name}
         assert aggregates == {"HashAggregate"}
+
+
+@pytest.fixture(scope="module")
+def many_champions_dir(tmp_path_factory):
+    tables = awkward_tables.generate(random.Random(1))
+    for code in range(200, 5_200):
+        tables["champions"].append({"champion": f"Extra {code}", "champion_idx": code})
+        tables["champion_vectors"].append({**tables["champion_vectors"][0], "champion_idx": code})
+    return awkward_tables.write(tmp_path_factory.mktemp("many"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """example_shape_check epoch_batches peek_batch examples_by_position save_and_load_splits
+    personal_pick_suggestions lineup_history draft_features""".split(),
+)
+def test_jobs_without_a_champion_matrix_take_a_large_vocabulary(spark, many_champions_dir, name):
+    job = all_jobs()[name]
+    with settings(spark, {sizing.MEMORY_BUDGET_SETTING: 1_000_000}):
+        result = job(spark, many_champions_dir).toArrow()
+    assert result.num_rows > 0
+    if statement := statement_of(job):
+        assert_same_rows(result, run_sql(statement, many_champions_dir))
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch, capsys):
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows, capsys))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return plans
+
+
+def test_lineups_are_sieved_even_when_nothing_fits_a_broadcast(
+    spark, small_dir, checkpointed_plans
+):
+    with settings(spark, NO_BROADCASTS):
+        advice.lineup_history(spark, small_dir)
+    assert any(re.search("Condition : .*sieve", plan) for plan in checkpointed_plans)
+
+
+def test_splitting_and_evaluating_need_no_global_sort(spark, small_dir, checkpointed_plans, capsys):
+    evaluation = scoring.evaluate_models(spark, small_dir)
+    assert not checkpointed_plans
+    dataset = split_exactly(Inputs(spark, small_dir).games(), seed=0)
+    (stored,) = checkpointed_plans
+    assert "rangepartitioning" not in stored + plan_of(
+        evaluation, capsys
+    ) + plan_of(dataset, capsys)
