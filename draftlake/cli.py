@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ from draftlake.jobs import (
     training,
 )
 from draftlake.session import build_session, size_shuffles
+from draftlake.sources.tables import SCHEMAS
 
 AREAS = (
     matches,
@@ -35,18 +37,23 @@ AREAS = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for area in AREAS
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    areas: Sequence[ModuleType] = AREAS,
+    tables: Iterable[str] = SCHEMAS,
+) -> None:
+    """Run the job that the arguments name, from modules whose jobs read the given tables."""
+    jobs = all_jobs(areas)
     parser = _parser(jobs)
     given = parser.parse_args(arguments)
     job, options = jobs[given.job], dict(given.set)
@@ -55,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except TypeError as mismatch:
         parser.error(f"{given.job}: {mismatch}")
     spark = build_session(f"draftlake {given.job}", given.local)
-    size_shuffles(spark, given.data_dir)
+    size_shuffles(spark, given.data_dir, tables)
     result = job(spark, given.data_dir, **options)
     if given.save_to:
         result.write.parquet(given.save_to)

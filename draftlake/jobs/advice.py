@@ -8,8 +8,10 @@ training job and of `publish_statistics`, in place of the stored model and the r
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.jobs.inputs import Inputs
-from draftlake.operators import advice, request_history
+from draftlake.operators import advice, draft_planning, request_history
+from draftlake.operators.champion_stats import position_rates
 from draftlake.operators.pairings import head_to_head
+from draftlake.operators.players import unplayed_favourites
 
 
 def recommend_synergy_picks(
@@ -103,3 +105,40 @@ def lineup_history(spark: SparkSession, data_dir: str, games_dir: str | None = N
     inputs = Inputs(spark, data_dir, games_dir=games_dir)
     requests = inputs.table("draft_requests")
     return request_history.lineup_records(requests, inputs.games(), inputs.index)
+
+
+def draft_win_chances(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Give each unfinished draft its chance of winning, and the five next picks that do best.
+
+    Answers requests with a slot left and at most five enemies. The neural model reads the picks in
+    list order, with an average champion in every open slot, and plays the allies on both sides.
+    """
+    inputs = Inputs(spark, data_dir, model_dir)
+    return draft_planning.next_pick_chances(inputs.table("draft_requests"), inputs.neural_model)
+
+
+def fill_open_positions(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
+    """Work out which positions a partial team has covered, and suggest a champion for the others.
+
+    Five rows per request with one to four allies. An open position gets the available champion that
+    does best there among those who mainly play it, or null if there is none.
+    """
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    rates = position_rates(inputs.games())
+    return draft_planning.position_plans(inputs.table("draft_requests"), rates, inputs.index)
+
+
+def champions_to_learn(
+    spark: SparkSession, data_dir: str, games_dir: str | None = None
+) -> DataFrame:
+    """Suggest three champions that each ladder player has never played, from similar players.
+
+    Champions are similar if the same players pick them. The `score` is a champion's mean similarity
+    to all of the player's picks; only positive scores are listed.
+    """
+    inputs = Inputs(spark, data_dir, games_dir=games_dir)
+    return unplayed_favourites(inputs.ladder_games(), inputs.index)

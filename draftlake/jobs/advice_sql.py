@@ -2,7 +2,9 @@
 
 from draftlake.jobs.matches_sql import GAME_PICKS, TEAMS, utc_day
 from draftlake.jobs.scoring_sql import DOTS
-from draftlake.jobs.statistics_sql import HEAD_TO_HEAD
+from draftlake.jobs.statistics_sql import CHAMPION_POSITION_STATS_SQL, HEAD_TO_HEAD
+
+_POSITIONS = "unnest(['bot', 'jng', 'mid', 'sup', 'top']) AS position"
 
 _REQUESTS = """
 requests AS (
@@ -116,3 +118,56 @@ found AS (
 SELECT request_id, count(won) AS teams, count(*) FILTER (won) AS wins,
        count(*) FILTER (met) AS faced, count(*) FILTER (met AND won) AS faced_wins
 FROM requests LEFT JOIN found USING (request_id) WHERE len(allies) >= 2 GROUP BY request_id"""
+
+FILL_OPEN_POSITIONS_SQL = f"""WITH RECURSIVE rates AS ({CHAMPION_POSITION_STATS_SQL}), {_REQUESTS},
+assignments AS (
+    SELECT request_id, list_sort(allies) AS team, []::VARCHAR[] AS taken, 1::HUGEINT AS odds
+    FROM requests WHERE len(allies) BETWEEN 1 AND 4
+    UNION ALL
+    SELECT request_id, team, taken || [position], odds * (coalesce(picks, 0) + 1)
+    FROM (SELECT *, team[len(taken) + 1] AS champion_idx, {_POSITIONS} FROM assignments)
+    LEFT JOIN rates USING (champion_idx, position)
+    WHERE len(taken) < len(team) AND NOT list_contains(taken, position)
+),
+seats AS (
+    SELECT request_id, position, team[list_position(taken, position)] AS ally
+    FROM (
+        SELECT *, {_POSITIONS} FROM assignments WHERE len(taken) = len(team)
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY odds DESC, taken) = 1
+    )
+),
+offers AS (
+    SELECT request_id, position, champion_idx, (wins + 10) / (picks + 20) AS score
+    FROM (SELECT request_id, unnest(candidates) AS champion_idx FROM requests)
+    JOIN rates USING (champion_idx) WHERE is_main
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id, position ORDER BY score DESC, champion_idx
+    ) = 1
+)
+SELECT request_id, position, ally IS NULL AS is_open, coalesce(ally, champion_idx) AS champion_idx,
+       CASE WHEN ally IS NULL THEN score END AS score
+FROM seats LEFT JOIN offers USING (request_id, position)"""
+
+CHAMPIONS_TO_LEARN_SQL = f"""WITH {GAME_PICKS},
+pools AS (
+    SELECT player_id, champion_idx,
+           count(*) / sum(count(*)) OVER (PARTITION BY player_id) AS share,
+           count(*) OVER (PARTITION BY champion_idx) AS players
+    FROM game_picks WHERE player_id IS NOT NULL GROUP BY player_id, champion_idx
+),
+likeness AS (
+    SELECT one.champion_idx, other.champion_idx AS candidate,
+           count(*) / sqrt(one.players * other.players) AS similarity
+    FROM pools one JOIN pools other USING (player_id)
+    GROUP BY one.champion_idx, other.champion_idx, one.players, other.players
+),
+scores AS (
+    SELECT player_id, candidate AS champion_idx, sum(share * similarity) AS score
+    FROM pools JOIN likeness USING (champion_idx) GROUP BY player_id, candidate
+)
+SELECT player_id,
+       (row_number() OVER (
+           PARTITION BY player_id ORDER BY round(score, 9) DESC, champion_idx
+       ))::INT AS place,
+       champion_idx, score
+FROM scores ANTI JOIN pools USING (player_id, champion_idx) QUALIFY place <= 3"""

@@ -12,7 +12,7 @@ from draftlake.operators.cleaning import clean, clean_ladder, clean_pro
 from draftlake.operators.games import picks_of
 from draftlake.operators.vocabulary import Vocabulary
 from draftlake.sources.csv_files import Paths
-from draftlake.sources.feeds import REGIONS, checked_regions
+from draftlake.sources.feeds import checked_regions
 from draftlake.sources.store import Store
 
 
@@ -27,7 +27,8 @@ def pro_matches(
 
     A game is valid if it has ten rows, five per side, one league, only known champions and one
     agreed winner. Writes `matches`, `rejected_games` and `vocabulary`. With `strict`, an invalid
-    game fails the job instead. `pro_csv` names CSV files to read in place of the picks table.
+    game fails the job instead. `pro_csv` names CSV files to read in place of the picks table;
+    what can't be read of them goes to `rejected_files` and `malformed_records`, or fails `strict`.
     """
     inputs = Inputs(spark, data_dir)
     picks = pro_csv or inputs.table("pro_picks")
@@ -39,16 +40,17 @@ def ladder_matches(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    regions: Iterable[str] = REGIONS,
+    regions: Iterable[str] | None = None,
     strict: bool = False,
     ladder_csv: Mapping[str, Paths] | None = None,
 ) -> DataFrame:
     """Clean the regional ladder picks into one labelled row per game, resolving aliases.
 
     Validates and writes as `pro_matches` does. An unknown region fails before anything is read.
-    `ladder_csv` names each region's CSV files, to read in place of the picks table.
+    `ladder_csv` names each region's CSV files, to read in place of the picks table. By default
+    all regions are cleaned, or all that have files.
     """
-    regions = checked_regions(regions)
+    regions = None if regions is None else checked_regions(regions)
     inputs = Inputs(spark, data_dir)
     picks = ladder_csv or inputs.table("ladder_picks")
     cleaned = clean_ladder(picks, inputs.vocabulary, regions, strict=strict)
@@ -85,13 +87,24 @@ def team_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.whole_team_lists(parts)
 
 
+def team_list_parts(spark: SparkSession, data_dir: str, part_lines: int = 65_536) -> DataFrame:
+    """List the teams as `team_lists` does, in rows that stay small however many picks share an id.
+
+    A team has a row for each stretch of `part_lines` lines in which it occurs, and `part` is that
+    stretch's first line number. Joined in that order, the rows give the team's whole list.
+    """
+    inputs = Inputs(spark, data_dir)
+    return lists.team_list_parts(inputs.table("pro_picks"), inputs.table("champions"), part_lines)
+
+
 def paired_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair full Blue and Red tournament teams that agree on the winner, despite stray rows.
+    """Give the valid tournament games, and those that pairing two full teams can recover.
 
-    Returns the columns of `pro_matches`, and so shows which rejected games could be recovered.
+    Returns the columns of `pro_matches`. A `recovered` game was rejected for stray or repeated
+    rows. `shared_id` marks a recovered one whose id holds several games, as a placeholder does.
     """
     inputs = Inputs(spark, data_dir)
-    return lists.pair_sides(lists.full_teams(inputs.table("pro_picks"), inputs.table("champions")))
+    return lists.paired_games(inputs.table("pro_picks"), inputs.table("champions"))
 
 
 def matchup_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,15 +119,30 @@ GAME_PICKS_SQL = f"WITH {GAME_PICKS} SELECT * FROM game_picks"
 
 TEAM_LISTS_SQL = f"WITH {TEAM_LISTS} SELECT * FROM team_lists"
 
-PAIRED_TEAMS_SQL = f"""WITH {TEAM_LISTS},
+TEAM_LIST_PARTS_SQL = f"""WITH {PRO_ROWS}
+SELECT gameid, league, side, result, floor(line_no / 65536)::BIGINT * 65536 AS part,
+       list(champion_idx ORDER BY line_no) AS champions
+FROM pro_rows LEFT JOIN champions USING (champion) GROUP BY ALL"""
+
+PAIRED_TEAMS_SQL = f"""WITH {MATCHES},
+different AS (
+    SELECT gameid, league, CASE WHEN side IN ('Blue', 'Red') THEN side END AS known_side,
+           result = 1 AS won, position, champion, min(line_no) AS line_no
+    FROM pro_rows WHERE gameid NOT IN (SELECT gameid FROM matches WHERE source = 'pro')
+    GROUP BY ALL
+),
 full_teams AS (
-    SELECT gameid, league, side, champions, (result = 1) = (side = 'Blue') AS blue_won
-    FROM team_lists WHERE picks = 5 AND list_count(champions) = 5
-    QUALIFY count(*) OVER (PARTITION BY gameid, league, side, blue_won) = 1
+    SELECT gameid, league, known_side AS side, won = (known_side = 'Blue') AS blue_won,
+           list(champion_idx ORDER BY line_no) AS champions
+    FROM different LEFT JOIN champions USING (champion)
+    GROUP BY ALL HAVING count(*) = 5 AND count(champion_idx) = 5
 )
-SELECT gameid, league, CASE WHEN blue_won THEN 'Blue' ELSE 'Red' END AS result,
-       blue.champions AS blue_champions, red.champions AS red_champions,
-       blue_won::INT AS result_binary
+SELECT gameid, {MATCH_COLUMNS}, false AS recovered, false AS shared_id
+FROM matches WHERE source = 'pro'
+UNION ALL
+SELECT gameid, league, CASE WHEN blue_won THEN 'Blue' ELSE 'Red' END, blue.champions,
+       red.champions, blue_won::INT, true,
+       gameid IN (SELECT gameid FROM different GROUP BY gameid HAVING count(*) >= 20)
 FROM full_teams blue JOIN full_teams red USING (gameid, league, blue_won)
 WHERE blue.side = 'Blue' AND red.side = 'Red'"""
 

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlake.conventions import GAME_KEY, MATCH_COLUMNS
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators import quality, vocabulary
 from draftlake.operators.examples import shape_report
 from draftlake.operators.games import invalid_games
 from draftlake.operators.matchups import games_in_several_sources
 from draftlake.operators.picks import standard_pro_picks
+from draftlake.operators.repairs import repaired_games
+from draftlake.plans.workspace import materialize
 from draftlake.sources.store import Store
 
 
@@ -22,6 +25,27 @@ def rejected_games(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Store(spark, output_dir).write("rejected_games", report)
 
 
+def repair_rejected_games(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Drop repeated rows from the rejected games, correct misspelt names, and validate again.
+
+    One row per rejected game, with the rows dropped and renamed, and either its match columns or
+    the `reason` it is still invalid. Replaces `recovered_games`, which stacks with `all_matches`,
+    and `still_rejected`.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    feeds = inputs.table("pro_picks"), inputs.table("ladder_picks")
+    repairs = materialize(repaired_games(*feeds, inputs.vocabulary, inputs.alias_suggestions()))
+    tables = {
+        "repairs": repairs,
+        "recovered_games": repairs.where("reason IS NULL").select(*GAME_KEY, *MATCH_COLUMNS),
+        "still_rejected": repairs.where("reason IS NOT NULL").drop(*MATCH_COLUMNS),
+    }
+    store.commit(replace=tables)
+    return store.read("repairs")
+
+
 def pro_game_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the tournament picks hold ten rows per game, in total and game by game.
 
@@ -64,7 +88,7 @@ def unknown_champion_names(spark: SparkSession, data_dir: str) -> DataFrame:
     Looks at every raw row, whatever its game or region. `last_played` helps to tell a new champion
     from an old misspelling.
     """
-    return _unknown_names(Inputs(spark, data_dir))
+    return Inputs(spark, data_dir).unknown_names()
 
 
 def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +96,7 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ASCII case is ignored. A name with no such match keeps a null `champion`, and may be a new one.
     """
-    return _suggestions(Inputs(spark, data_dir))
+    return Inputs(spark, data_dir).alias_suggestions()
 
 
 def extend_vocabulary(
@@ -84,7 +108,7 @@ def extend_vocabulary(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     earlier = inputs.table("champions")
-    extended = vocabulary.extended_vocabulary(earlier, _suggestions(inputs))
+    extended = vocabulary.extended_vocabulary(earlier, inputs.alias_suggestions())
     store.commit(replace={"vocabulary": extended, "earlier_vocabulary": earlier})
     return store.read("vocabulary")
 
@@ -96,12 +120,3 @@ def observed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     picks = standard_pro_picks(Inputs(spark, data_dir).table("pro_picks"))
     return vocabulary.observed_vocabulary(picks)
-
-
-def _unknown_names(inputs: Inputs) -> DataFrame:
-    feeds = inputs.table("pro_picks"), inputs.table("ladder_picks")
-    return vocabulary.unknown_names(*feeds, inputs.vocabulary)
-
-
-def _suggestions(inputs: Inputs) -> DataFrame:
-    return vocabulary.nearest_spellings(_unknown_names(inputs), inputs.vocabulary)

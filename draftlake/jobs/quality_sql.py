@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from draftlake.jobs.matches_sql import KEYED, MATCHES, PICKS, PRO_ROWS
+from draftlake.jobs.matches_sql import KEYED, MATCH_COLUMNS, MATCHES, PICKS, PRO_ROWS, judged_games
 
 UNKNOWN = """
 spellings AS (
@@ -114,3 +114,42 @@ FROM suggestions WHERE champion IS NULL"""
 OBSERVED_VOCABULARY_SQL = f"""WITH {PRO_ROWS}
 SELECT champion, row_number() OVER (ORDER BY champion) - 1 AS champion_idx
 FROM pro_rows GROUP BY champion"""
+
+REPAIR_REJECTED_GAMES_SQL = f"""WITH {MATCHES}, {SUGGESTIONS},
+firsts AS (
+    SELECT 'pro' AS source, line_no, repeats
+    FROM (
+        SELECT * EXCLUDE (line_no), min(line_no) AS line_no, count(*) - 1 AS repeats
+        FROM pro_picks GROUP BY ALL
+    )
+    UNION ALL
+    SELECT region, line_no, repeats
+    FROM (
+        SELECT * EXCLUDE (line_no, fetched_at), min(line_no) AS line_no, count(*) - 1 AS repeats
+        FROM ladder_picks GROUP BY ALL
+    )
+),
+meant AS (
+    SELECT source, line_no, champion_idx AS meant_idx
+    FROM (
+        SELECT 'pro' AS source, line_no, champion AS name FROM pro_picks
+        UNION ALL
+        SELECT region, line_no, champion FROM ladder_picks
+    )
+    JOIN suggestions USING (name) JOIN champions USING (champion)
+),
+repaired AS (
+    SELECT * REPLACE (coalesce(champion_idx, meant_idx) AS champion_idx),
+           picks.champion_idx IS NULL AND meant_idx IS NOT NULL AS renamed
+    FROM picks JOIN firsts USING (source, line_no) LEFT JOIN meant USING (source, line_no)
+    ANTI JOIN matches USING (source, gameid)
+),
+again AS ({judged_games("repaired", "source, gameid")})
+SELECT source, gameid, dropped_rows, renamed_rows, reason, {MATCH_COLUMNS}
+FROM (
+    SELECT source, gameid, sum(repeats)::BIGINT AS dropped_rows,
+           count(*) FILTER (renamed) AS renamed_rows
+    FROM repaired GROUP BY source, gameid
+)
+JOIN (SELECT source, gameid, reason FROM again) USING (source, gameid)
+LEFT JOIN (SELECT * EXCLUDE (reason) FROM again WHERE reason IS NULL) USING (source, gameid)"""

@@ -1,12 +1,18 @@
-"""What players' own histories say. They are cut to days first, so the calendar bounds each one."""
+"""What players' own histories say. Each is counted by champion or day first, which bounds it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlake.models.arrays import from_ragged, to_ragged
+from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.champion_stats import picks_and_wins, win_rate
 from draftlake.operators.games import picks_of
+from draftlake.plans.sizing import collect_bounded
+from draftlake.plans.workspace import materialize
 
 
 def daily_records(games: DataFrame) -> DataFrame:
@@ -33,3 +39,65 @@ def learning_curves(games: DataFrame, levels: Sequence[int] = (1, 5, 20, 100)) -
         .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
         .select("*", win_rate())
     )
+
+
+def unplayed_favourites(games: DataFrame, index: ChampionIndex, places: int = 3) -> DataFrame:
+    """For each player, the unplayed champions most like those they pick, by who else plays both.
+
+    Two champions' similarity is the cosine between the sets of their players. A candidate's
+    `score` is its mean similarity to the player's picks, so favourites weigh more.
+    """
+    pools = materialize(
+        picks_of(games)
+        .dropna(subset="player_id")
+        .groupBy("player_id", "champion_idx")
+        .count()
+        .groupBy("player_id")
+        .agg(F.collect_list(F.struct("champion_idx", "count")).alias("pool"))
+        .selectExpr("player_id", "pool.champion_idx AS champions", "pool.count AS picks")
+    )
+    together = _shared_players(pools, index)
+    players = np.maximum(together.diagonal(), 1)
+    similarity = together / np.sqrt(np.outer(players, players))
+
+    def suggest(champions: pa.Array, picks: pa.Array) -> pa.Array:
+        played = _pool_matrix(champions, to_ragged(picks)[0], index)
+        scores = played @ similarity / played.sum(axis=1, keepdims=True) * (played == 0)
+        order = np.where(scores > 0, -scores.round(9), 1)
+        best = np.argsort(order, axis=1, kind="stable")[:, :places]
+        scores = np.take_along_axis(scores, best, axis=1)
+        found = {"champion_idx": index.codes[best[scores > 0]], "score": scores[scores > 0]}
+        return from_ragged(pa.record_batch(found).to_struct_array(), (scores > 0).sum(axis=1))
+
+    @F.arrow_udf("array<struct<champion_idx bigint, score double>>")
+    def suggestions(champions: pa.Array, picks: pa.Array) -> pa.Array:
+        return pa.concat_arrays([suggest(champions[p], picks[p]) for p in index.chunks(len(picks))])
+
+    listed = pools.select("player_id", F.posexplode(suggestions("champions", "picks")))
+    return listed.selectExpr("player_id", "pos + 1 AS place", "col.*")
+
+
+def _shared_players(pools: DataFrame, index: ChampionIndex) -> np.ndarray:
+    """How many pools hold each two champions. Tasks multiply matrices rather than list pairs."""
+    together = np.zeros(index.pair_shape)
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(index.pair_shape)
+        for batch in batches:
+            for part in index.chunks(len(batch)):
+                held = _pool_matrix(batch["champions"][part], 1, index)
+                counts += held.T @ held
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "pools": counts.flat[cells]})
+
+    counted = pools.select("champions").mapInArrow(count_in_task, "cell bigint, pools double")
+    totals = collect_bounded(counted.groupBy("cell").sum("pools"), together.size, "the pair counts")
+    together.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return together
+
+
+def _pool_matrix(champions: pa.Array, values: np.ndarray | int, index: ChampionIndex) -> np.ndarray:
+    codes, sizes = to_ragged(champions)
+    matrix = np.zeros((len(sizes), len(index)))
+    matrix[np.repeat(np.arange(len(sizes)), sizes), index.rows(codes)] = values
+    return matrix

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.conventions import TEAM_SIZE
+from draftlake.conventions import GAME_SIZE, TEAM_SIZE
 from draftlake.functions.teams import side_name
-from draftlake.operators.picks import is_complete_pro_row
+from draftlake.operators.games import invalid_games, valid_games
+from draftlake.operators.picks import is_complete_pro_row, standard_pro_picks
 from draftlake.operators.vocabulary import Vocabulary
+from draftlake.plans.joins import lookup_join
 from draftlake.plans.ranking import top_per_group
+from draftlake.plans.workspace import materialize
 
 TEAM_KEY = ("gameid", "league", "side", "result")
 
@@ -20,7 +23,8 @@ def team_list_parts(raw: DataFrame, champions: DataFrame, part_lines: int = 65_5
     """
     in_file_order = F.sort_array(F.collect_list(F.struct("line_no", "champion_idx")))
     return (
-        _encoded(raw, champions)
+        Vocabulary(champions)
+        .encode(raw.where(is_complete_pro_row()))
         .groupBy(*TEAM_KEY, (F.col("line_no") - F.pmod("line_no", part_lines)).alias("part"))
         .agg(in_file_order["champion_idx"].alias("champions"))
     )
@@ -39,13 +43,34 @@ def whole_team_lists(parts: DataFrame) -> DataFrame:
     )
 
 
-def full_teams(raw: DataFrame, champions: DataFrame) -> DataFrame:
+def paired_games(raw: DataFrame, champions: DataFrame) -> DataFrame:
+    """The valid games, and as `recovered` the pairs of full teams among the rejected ones.
+
+    A rejected game's repeated rows count once. If enough for two games are left, it has a
+    `shared_id`, and its teams may never have met.
+    """
+    picks = Vocabulary(champions).encode(standard_pro_picks(raw))
+    rejected_ids = materialize(invalid_games(picks).select("gameid"))
+    different = materialize(
+        lookup_join(picks, rejected_ids, ["gameid"], spread_by="line_no")
+        .groupBy("gameid", "league", "is_blue", "won", "position", "champion", "champion_idx")
+        .agg(F.min("line_no").alias("line_no"))
+    )
+    crowding = different.groupBy("gameid").agg((F.count("*") >= 2 * GAME_SIZE).alias("shared_id"))
+    recovered = pair_sides(full_teams(different)).withColumn("recovered", F.lit(True))
+    untouched = {"recovered": F.lit(False), "shared_id": F.lit(False)}
+    valid = valid_games(picks).drop("source").withColumns(untouched)
+    return valid.unionByName(recovered.join(crowding, "gameid"))
+
+
+def full_teams(picks: DataFrame) -> DataFrame:
     """The teams of exactly five known champions. A sixth row is enough to rule a team out."""
-    slots = top_per_group(_encoded(raw, champions), TEAM_KEY, ["line_no"], TEAM_SIZE + 1, "slot")
+    team = ["gameid", "league", "is_blue", "won"]
+    slots = top_per_group(picks.dropna(subset="is_blue"), team, ["line_no"], TEAM_SIZE + 1, "slot")
     in_file_order = F.sort_array(F.collect_list(F.struct("slot", "champion_idx")))
     is_full = (F.count("*") == TEAM_SIZE) & (F.count("champion_idx") == TEAM_SIZE)
     return (
-        slots.groupBy(*TEAM_KEY)
+        slots.groupBy(*team)
         .agg(in_file_order["champion_idx"].alias("champions"), is_full.alias("is_full"))
         .where("is_full")
         .drop("is_full")
@@ -55,24 +80,15 @@ def full_teams(raw: DataFrame, champions: DataFrame) -> DataFrame:
 def pair_sides(teams: DataFrame) -> DataFrame:
     """Match Blue and Red teams that share a game and league and name the same winner.
 
-    A pairing needs exactly one such team per side. It is more lenient than full validation,
-    because stray rows that fall outside the two teams don't spoil the game.
+    This is more lenient than validation, because rows outside the two teams don't spoil the game.
     """
-    is_blue = F.col("side") == "Blue"
-    winner = side_name((F.col("result") == 1) == is_blue)
+    is_blue = F.col("is_blue")
     return (
-        teams.where(F.col("side").isin("Blue", "Red"))
-        .groupBy("gameid", "league", winner.alias("result"))
+        teams.groupBy("gameid", "league", side_name(F.col("won") == is_blue).alias("result"))
         .agg(
             F.max(F.when(is_blue, F.col("champions"))).alias("blue_champions"),
             F.max(F.when(~is_blue, F.col("champions"))).alias("red_champions"),
-            ((F.count_if(is_blue) == 1) & (F.count("*") == 2)).alias("is_pair"),
         )
-        .where("is_pair")
-        .drop("is_pair")
+        .dropna()
         .withColumn("result_binary", (F.col("result") == "Blue").cast("int"))
     )
-
-
-def _encoded(raw: DataFrame, champions: DataFrame) -> DataFrame:
-    return Vocabulary(champions).encode(raw.where(is_complete_pro_row()))

@@ -1,5 +1,6 @@
 """Validation of raw picks. The games and their faults are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from draftlake.errors import DataQualityError
@@ -10,7 +11,7 @@ from draftlake.operators.quality import game_size_summary
 from draftlake.operators.team_lists import team_list_parts, whole_team_lists
 from draftlake.operators.vocabulary import Vocabulary
 from tests.awkward_tables import CHAMPIONS, CODES, NAMES, ladder_game, numbered, pro_game
-from tests.support import assert_same_rows, rows_of, run_sql, table_of
+from tests.support import assert_same_rows, rows_of, run_sql, settings, table_of
 
 
 def changed(rows, at, **values):
@@ -120,3 +121,10 @@ def test_a_long_team_list_is_built_from_bounded_parts(spark, vocabulary):
     parts = team_list_parts(raw, vocabulary.champions, part_lines=8)
     assert max(len(row.champions) for row in parts.collect()) == 8
     assert rows_of(whole_team_lists(parts), "champions", "picks") == [(CODES[:5] * 20, 100)]
+
+
+def test_disagreements_are_written_in_the_order_of_their_ids(spark, awkward_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        files = sorted(quality.winner_disagreements(spark, awkward_dir).inputFiles())
+    ids = [gameid for file in files for gameid in pq.read_table(file)["gameid"].to_pylist()]
+    assert len(files) > 1 and ids == sorted(ids)
