@@ -80,7 +80,9 @@ class ChosenPath:
         never listed, so a group of n near copies takes rows in proportion to n.
         """
         roots = mix(np.arange(1, self.runs + 1, dtype=np.uint64) * GOLDEN + np.uint64(self.seed))
-        frontier = sets.select("doc_id", "sketch", F.lit(roots.view(np.int64).tolist()).alias("paths"))
+        frontier = sets.select(
+            "doc_id", "sketch", F.lit(roots.view(np.int64).tolist()).alias("paths")
+        )
         small, whole = [], []
         for depth in range(0, self.max_depth, LEVELS_PER_SHUFFLE):
             levels = min(LEVELS_PER_SHUFFLE, self.max_depth - depth)
@@ -124,9 +126,13 @@ class ChosenPath:
                     yield pa.record_batch({"path": paths.view(np.int64), "doc_id": ids})
 
         placed = frontier.mapInArrow(follow_paths, "path bigint, doc_id bigint")
-        buckets = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
+        buckets = placed.groupBy("path").agg(
+            F.count("*").alias("size"), F.min("doc_id").alias("leader")
+        )
         sharing = lookup_join(placed, materialize(buckets.where("size > 1")), ["path"], "doc_id")
-        return materialize(sharing.join(frontier.select("doc_id", "sketch").hint("merge"), "doc_id"))
+        return materialize(
+            sharing.join(frontier.select("doc_id", "sketch").hint("merge"), "doc_id")
+        )
 
     def children(
         self, sketches: np.ndarray, rows: np.ndarray, paths: np.ndarray
@@ -158,7 +164,9 @@ class ChosenPath:
             for part in slices_within(sizes**2, 64 * _PAIRS_PER_SLICE):
                 ids, sketches = batch["members"][part].flatten().flatten()
                 ids = ids.to_numpy()
-                roots = least_connected(len(ids), *self._agreeing(_as_matrix(sketches), sizes[part]))
+                roots = least_connected(
+                    len(ids), *self._agreeing(_as_matrix(sketches), sizes[part])
+                )
                 # A cell is named after its members, so that runs which find it again add nothing.
                 names = np.zeros(len(ids), np.uint64)
                 np.add.at(names, roots, mix(ids.view(np.uint64) + GOLDEN))

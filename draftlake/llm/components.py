@@ -8,7 +8,7 @@ from draftlake.plans.workspace import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Turn `edges` (node, root), each with root < node, into one edge per node to its least relative.
+    """Turn `edges` (node, root), with root < node, into one edge per node to its least relative.
 
     The least node of a component has no row. Each round hooks a node's roots onto the least of
     them and skips every edge ahead to its root's root (Liu and Tarjan, 2019), so even a long

@@ -40,7 +40,8 @@ def find_leaks(
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''")
     items = materialize(items.distinct())
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / block_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0]
+    blocks = math.ceil((size or 1) / block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), blocks)
     found = [
         _search(docs, _Block(items.where(block_of == number).toArrow(), rule))

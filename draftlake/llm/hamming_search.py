@@ -67,16 +67,16 @@ def nearest_codes(
         asks = rows["asks"].to_numpy()
         asked, indexed = rows.filter(asks), rows.filter(~asks).sort_by("id")
         ids = indexed["id"].to_numpy()
+        # An id with several codes may take several places, and is then listed once.
         wanted = k + len(ids) - len(runs(ids)[0])
         index = MultiIndex(_as_words(indexed["code"], width))
         distances, places = index.search(_as_words(asked["code"], width), wanted)
-        return pa.table(
-            {
-                "query_id": np.repeat(asked["id"].to_numpy(), places.shape[1]),
-                "id": ids[places.ravel()],
-                "distance": distances.ravel().astype(np.int32),
-            }
-        )
+        found = {
+            "query_id": np.repeat(asked["id"].to_numpy(), places.shape[1]),
+            "id": ids[places.ravel()],
+            "distance": distances.ravel().astype(np.int32),
+        }
+        return _once_each(pa.table(found))
 
     def dealt(side: DataFrame, asks: bool, tasks: Column) -> DataFrame:
         return side.select("id", "code", F.lit(asks).alias("asks"), F.explode(tasks).alias("task"))
@@ -87,7 +87,7 @@ def nearest_codes(
         .union(dealt(codes, False, F.sequence(shard_start, shard_start + blocks - 1)))
         .repartitionById(shards * blocks, "task")
         .groupBy("task")
-        .applyInArrow(lambda rows: _once_each(search(rows)), "query_id bigint, id bigint, distance int")
+        .applyInArrow(search, "query_id bigint, id bigint, distance int")
     )
     ranked = top_per_group(found, ["query_id"], ["distance", "id"], k, place="rank")
     return ranked.select("query_id", "rank", "id", "distance")
@@ -99,7 +99,10 @@ class MultiIndex:
     def __init__(self, codes: np.ndarray):
         self._codes = codes
         self._tables = [
-            (np.argsort(values, kind="stable"), offsets_of(np.bincount(values, None, SEGMENT_VALUES)))
+            (
+                np.argsort(values, kind="stable"),
+                offsets_of(np.bincount(values, None, SEGMENT_VALUES)),
+            )
             for values in codes.view(np.uint16).T
         ]
 
@@ -135,7 +138,8 @@ class MultiIndex:
             starts, owners = offsets[probes], np.repeat(askers[some], len(flips))
             sizes = offsets[probes + 1] - starts
             for part in slices_within(sizes, _BATCH):
-                yield np.repeat(owners[part], sizes[part]), places[ranges(starts[part], sizes[part])]
+                entries = ranges(starts[part], sizes[part])
+                yield np.repeat(owners[part], sizes[part]), places[entries]
 
 
 def _keep_nearest(best: np.ndarray, askers: np.ndarray, found: np.ndarray) -> None:

@@ -112,7 +112,8 @@ class JaccardJoin:
             pairs = np.nonzero(np.triu(linked, 1) if len(sides) == 1 else linked)
             return summarize(sides[0], sides[-1], *pairs, similarity[pairs])
 
-        met = self._cells.join(self._blocks.hint("merge"), "doc_id").select("cell", "block").distinct()
+        placed = self._cells.join(self._blocks.hint("merge"), "doc_id")
+        met = placed.select("cell", "block").distinct()
         tiles = (
             met.withColumnRenamed("block", "low")
             .join(met.withColumnRenamed("block", "high").hint("merge"), "cell")
@@ -170,10 +171,13 @@ def _blocks(cells: DataFrame, sets: DataFrame, block_bytes: int) -> DataFrame:
 def _count_links(left: pa.Table, right: pa.Table, lefts, rights, _similarities) -> pa.Table:
     """Each linked document's number of links here, and the least id that they connect it to."""
     rows = pa.concat_tables([left, right])
-    ids, firsts, nodes = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    ids, firsts, nodes = np.unique(
+        rows["doc_id"].to_numpy(), return_index=True, return_inverse=True
+    )
     copies = rows["copies"].to_numpy()[firsts]
     lefts, rights = nodes[lefts], nodes[len(left) + rights]
-    links = np.bincount(lefts, copies[rights], len(ids)) + np.bincount(rights, copies[lefts], len(ids))
+    links = np.bincount(lefts, copies[rights], len(ids))
+    links += np.bincount(rights, copies[lefts], len(ids))
     roots = ids[least_connected(len(ids), lefts, rights)]
     return pa.table({"node": ids, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 

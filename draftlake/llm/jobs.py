@@ -49,7 +49,8 @@ def benchmark_contamination(
     docs = read_corpus_table(spark, data_dir, "documents")
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "item_id", "edits")))
-    leaks = find_leaks(docs, benchmark, MatchRule(error_rate)).groupBy("doc_id").agg(spans.alias("spans"))
+    leaks = find_leaks(docs, benchmark, MatchRule(error_rate))
+    leaks = leaks.groupBy("doc_id").agg(spans.alias("spans"))
     spans = F.coalesce("spans", F.array())
     return docs.join(leaks, "doc_id", "left").select(
         "doc_id",
@@ -155,13 +156,14 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(wanted: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.when(wanted, span)))["label"], ",")
 
+    counts = [F.count_if(F.col("kind") == one.kind).alias(f"n_{one.kind}") for one in BASE_RULES]
     return (
         docs.select("doc_id")
         .distinct()
         .join(find_secrets(docs), "doc_id", "left")
         .groupBy("doc_id")
         .agg(
-            *(F.count_if(F.col("kind") == rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES),
+            *counts,
             F.sha2(listed(F.col("rule") < len(BASE_RULES)), 256).alias("base_sha256"),
             listed(F.isnotnull("rule")).alias("spans"),
         )

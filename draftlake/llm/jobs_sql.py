@@ -13,7 +13,9 @@ filled AS (
 stretches AS (
     SELECT doc_id, place - back AS start, size, list(content ORDER BY place) AS contents,
            min(number) AS first_line, max(number) AS last_line
-    FROM (SELECT *, unnest(range(size)) AS back FROM (SELECT *, unnest([1, 2, 3]) AS size FROM filled))
+    FROM (
+        SELECT *, unnest(range(size)) AS back FROM (SELECT *, unnest([1, 2, 3]) AS size FROM filled)
+    )
     GROUP BY doc_id, start, size
     HAVING count(*) = size AND (size = 3 OR sum(len(regexp_extract_all(content, '[^ ]+'))) >= 50)
 ),
@@ -34,7 +36,8 @@ GROUP BY doc_id"""
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH codes AS (
-    SELECT vec_id, array_to_string([coalesce(x > 0 AND NOT isnan(x), false)::INT FOR x IN embedding], '') AS code
+    SELECT vec_id, [coalesce(x > 0 AND NOT isnan(x), false)::INT FOR x IN embedding] AS bits,
+           array_to_string(bits, '') AS code
     FROM embeddings WHERE len(embedding) > 0
 )
 SELECT query.vec_id AS query_id,
@@ -66,7 +69,8 @@ reached AS (
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
 SELECT doc_id, class_id, count(*) - 1 AS n_links
-FROM links JOIN (SELECT doc_id, min(other_id) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM links
+JOIN (SELECT doc_id, min(other_id) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
 GROUP BY doc_id, class_id"""
 
 URL_VERDICTS_SQL = """
@@ -82,5 +86,6 @@ parts AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(action, 'allow') AS verdict
-FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM parts
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""

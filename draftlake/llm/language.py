@@ -121,7 +121,9 @@ class LanguageModel:
             .groupBy("lang", "bucket")
             .agg(F.sum("count").alias("count"))
         )
-        found = collect_bounded(counts.select("lang").distinct(), max_languages, "the language list")
+        found = collect_bounded(
+            counts.select("lang").distinct(), max_languages, "the language list"
+        )
         languages = found["lang"].combine_chunks().sort()
         cells = counts.toArrow()
         table = np.zeros((len(languages), TRIGRAMS + SCRIPTS), np.float32)
@@ -171,7 +173,11 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         span_counts = np.bincount(rows[firsts], minlength=len(texts))
         spans = pa.StructArray.from_arrays(
-            [pa.array(starts[firsts]), pa.array(ends[firsts + sizes - 1]), names.take(path[firsts])],
+            [
+                pa.array(starts[firsts]),
+                pa.array(ends[firsts + sizes - 1]),
+                names.take(path[firsts]),
+            ],
             ["start", "end", "lang"],
         )
         return pa.StructArray.from_arrays(

@@ -101,8 +101,12 @@ def repeated_runs(
 
     def extensions(size: int) -> Column:
         """The stretches of `size` lines that hold a seed, however far back they start."""
-        starts = F.transform("seeds", lambda at: F.sequence(F.greatest(at - size + 1, F.lit(1)), at))
-        stretches = F.transform(F.array_distinct(F.flatten(starts)), lambda at: stretch_at(at, size))
+        starts = F.transform(
+            "seeds", lambda at: F.sequence(F.greatest(at - size + 1, F.lit(1)), at)
+        )
+        stretches = F.transform(
+            F.array_distinct(F.flatten(starts)), lambda at: stretch_at(at, size)
+        )
         return F.filter(stretches, lambda one: (F.size(one) == size) & counts(one))
 
     stretches = F.concat(*map(extensions, range(1, min_lines + 1)))
@@ -122,11 +126,13 @@ def repeated_runs(
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Per text, its lines that aren't blank: hash, `place` among those, `number` among all, words."""
+    """Per text, each filled line's hash, `number` among all lines, words and `place` among these."""
 
     def described(line: Column, number: Column) -> Column:
         words = F.size(F.array_remove(F.split(line, " "), ""))
-        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words"))
+        return F.struct(
+            F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words")
+        )
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     filled = F.filter(F.transform(trimmed, described), lambda line: line["words"] > 0)

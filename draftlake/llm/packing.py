@@ -50,15 +50,17 @@ class Packer:
         """
         row = F.struct("*")
         items = materialize(
-            pieces.select(row.alias("row"), F.xxhash64(row).alias("item"), F.col("length").cast("long"))
+            pieces.select(
+                row.alias("row"), F.xxhash64(row).alias("item"), F.col("length").cast("long")
+            )
         )
         leaves = max(math.ceil(items.count() / self.node_items), 1)
         # A row's place in the checkpoint is the same for a retried task, and parts equal rows.
         serial = F.monotonically_increasing_id()
         node = F.pmod(F.xxhash64(serial), leaves).cast("int")
         placed = self._pack_level(items.withColumn("node", node), leaves, 0)
-        row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
-        return placed.select(row.alias("row")).select("row.*")
+        row = F.col("row").withField("sequence_id", F.col("bin"))
+        return placed.select(row.withField("offset", F.col("offset")).alias("row")).select("row.*")
 
     def _pack_level(self, items: DataFrame, nodes: int, nodes_below: int) -> DataFrame:
         """Give each item (node, item, length) its final `bin` and `offset`."""
@@ -146,6 +148,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     order, from which a trainer can mask attention across documents.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined_ids = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where(F.isnotnull("sequence_id"))
         .groupBy("sequence_id")
@@ -153,7 +156,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined_ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -99,7 +99,9 @@ class PassageIndex:
         counts = np.where(lengths >= rule.min_letters, -(-lengths // rule.passage_letters), 0)
         self._items = np.repeat(np.arange(len(items)), counts)
         self._numbers = ranges(np.zeros_like(counts), counts)
-        cuts = [(self._numbers + end) * lengths[self._items] // counts[self._items] for end in (0, 1)]
+        cuts = [
+            (self._numbers + end) * lengths[self._items] // counts[self._items] for end in (0, 1)
+        ]
         self._codes = letters.codes
         self._starts, self._sizes = letters.bounds[self._items] + cuts[0], cuts[1] - cuts[0]
 
@@ -130,7 +132,8 @@ class PassageIndex:
                     found.extend(self._align(letters, *some))
         found = np.concatenate(found, axis=1)
         found = found[:, np.lexsort(found[::-1])]
-        rows, passages, edits, starts, ends = found[:, runs(found[0] * len(self._sizes) + found[1])[0]]
+        best_of_each_pair = runs(found[0] * len(self._sizes) + found[1])[0]
+        rows, passages, edits, starts, ends = found[:, best_of_each_pair]
         return {
             "row": rows,
             "item": self._items[passages],

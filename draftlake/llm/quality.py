@@ -47,13 +47,15 @@ class HashedTexts:
 
 def _layouts(texts: Texts, words: Words, hashes: np.ndarray) -> np.ndarray:
     traits = [_CASE(texts.codes[words.starts]), _CASE(texts.codes[words.ends - 1])]
-    gap_ends = np.minimum(np.append(words.starts, len(texts.codes))[1:], texts.starts[words.rows + 1])
+    next_starts = np.append(words.starts, len(texts.codes))[1:]
+    gap_ends = np.minimum(next_starts, texts.starts[words.rows + 1])
     for step in range(_GAP_CHARS):
         places = words.ends + step
         traits.append(texts.codes.take(places, mode="clip") * (places < gap_ends))
     for back in (1, 2):
         repeats = np.zeros(len(hashes), bool)
-        repeats[back:] = (hashes[back:] == hashes[:-back]) & (words.rows[back:] == words.rows[:-back])
+        same_text = words.rows[back:] == words.rows[:-back]
+        repeats[back:] = same_text & (hashes[back:] == hashes[:-back])
         traits.append(repeats)
     keys = np.ones(len(hashes), np.uint64)
     for trait in traits:
@@ -79,7 +81,7 @@ def loss_gradients(
 
 @dataclass(frozen=True)
 class OrdinalLearner:
-    """Mini-batch AdaGrad. Thresholds are learned as a first one and log gaps, so they stay ordered."""
+    """Mini-batch AdaGrad. Learning the log gaps between thresholds keeps them ordered."""
 
     rate: float = 1.0
     l2: float = 1e-3
@@ -103,7 +105,9 @@ class OrdinalLearner:
         weights, squares, step_squares = np.zeros(FEATURES), np.ones(FEATURES), 100.0
         for matrix, used, batch_levels in batches * self.epochs:
             current = weights[used]
-            by_score, by_threshold = loss_gradients(matrix.scores(current), batch_levels, thresholds)
+            by_score, by_threshold = loss_gradients(
+                matrix.scores(current), batch_levels, thresholds
+            )
             pulls = np.bincount(matrix.features, by_score[matrix.rows] * matrix.values, len(used))
             gradient = pulls + self.l2 * current
             squares[used] += gradient**2
@@ -150,9 +154,10 @@ class QualityModel:
         return cls(grades, values[features < 0], weights)
 
     def rate(self, text: Column | str, min_grade: int) -> Column:
-        """A struct of a whole text's `expected_grade` and `tail_probability`, P(grade >= min_grade).
+        """A struct of a whole text's `expected_grade` and its `tail_probability`.
 
-        A text that is null or has no words is certain to have the lowest grade.
+        The tail is the grades from `min_grade` up. A text that is null or has no words is certain
+        to have the lowest grade. Every row is rated on its own, so equal texts rate alike.
         """
         shared = broadcast_model(self)
 

@@ -34,7 +34,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         min_length=8,
         group=2,
     ),
@@ -66,7 +67,9 @@ def trigram_postings(docs: DataFrame) -> DataFrame:
     the postings which its rules ask for are built.
     """
     return (
-        docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_BLOCKS))).alias("block"))
+        docs.select(
+            "doc_id", F.explode(F.regexp_extract_all("text", F.lit(_BLOCKS))).alias("block")
+        )
         .select("doc_id", F.lower("block").cast("binary").alias("block"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("block") - 2)))
         .select(F.substring("block", F.col("start"), 3).cast("string").alias("trigram"), "doc_id")
@@ -143,7 +146,9 @@ def _measured_matches(rule: SecretRule) -> Column:
         "size": F.regexp_extract_all("text", F.lit(rule.pattern), 0),
         "group_size": F.regexp_extract_all("text", F.lit(rule.pattern), rule.group),
     }
-    return F.arrays_zip(*(F.transform(texts, F.length).alias(name) for name, texts in pieces.items()))
+    return F.arrays_zip(
+        *(F.transform(texts, F.length).alias(name) for name, texts in pieces.items())
+    )
 
 
 def _holds(query: Query, trigrams: Column) -> Column:

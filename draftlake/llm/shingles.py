@@ -22,7 +22,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> "ShingleSets":
-        """A text with too few words is one shingle: its words or, if it has none, the text itself."""
+        """A text with too few words is one shingle: its words or, without any, the text."""
         sets = []
         for part in text_slices(texts):
             chunk = texts[part]
@@ -65,13 +65,17 @@ class ShingleSets:
             starts, counts = runs(mine)
             shared = mine[starts[counts > 1]]
         else:
-            shared = np.intersect1d(mine[runs(mine)[0]], theirs[runs(theirs)[0]], assume_unique=True)
+            shared = np.intersect1d(
+                mine[runs(mine)[0]], theirs[runs(theirs)[0]], assume_unique=True
+            )
         overlaps = np.zeros((len(self.sets), len(other.sets)))
         step = max(_MATRIX_CELLS // max(overlaps.shape), 1)
         for start in range(0, len(shared), step):
             columns = shared[start : start + step]
             left = _incidence(mine, my_rows, len(self.sets), columns)
-            right = left if other is self else _incidence(theirs, their_rows, len(other.sets), columns)
+            right = left if other is self else _incidence(
+                theirs, their_rows, len(other.sets), columns
+            )
             overlaps += left @ right.T
         if other is self:
             np.fill_diagonal(overlaps, self.sizes)
@@ -85,7 +89,9 @@ class ShingleSets:
 
 def _incidence(shingles: np.ndarray, rows: np.ndarray, height: int, columns: np.ndarray):
     """A 0/1 matrix of which rows have which of the shingles `columns`."""
-    part = slice(np.searchsorted(shingles, columns[0]), np.searchsorted(shingles, columns[-1], "right"))
+    part = slice(
+        np.searchsorted(shingles, columns[0]), np.searchsorted(shingles, columns[-1], "right")
+    )
     places = np.searchsorted(columns, shingles[part])
     present = columns[places] == shingles[part]
     matrix = np.zeros((height, len(columns)), np.float32)

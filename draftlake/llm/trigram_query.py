@@ -78,7 +78,9 @@ def _spellings(node) -> set[str] | None:
     if kind is syntax.LITERAL:
         return {chr(value).lower() if value < 128 else chr(value)}
     if kind is syntax.RANGE and value[1] - value[0] < MAX_SPELLINGS:
-        return _united([_spellings((syntax.LITERAL, code)) for code in range(value[0], value[1] + 1)])
+        return _united(
+            [_spellings((syntax.LITERAL, code)) for code in range(value[0], value[1] + 1)]
+        )
     if kind is syntax.IN:
         return _united([_spellings(member) for member in value])
     if kind in (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT):

@@ -15,7 +15,9 @@ ODD_TEXTS = [None, "", " \n\t", "?!", "12 34", "\0", "😀"]
 
 def prose(chance: random.Random, words: int, syllables: list[str] = SYLLABLES) -> str:
     """Nonsense words, which no two calls are likely to share a run of."""
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, texts: list[str | None], first_id: int = 0) -> DataFrame:

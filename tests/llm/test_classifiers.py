@@ -19,14 +19,18 @@ def labels(spark, values, name):
 
 
 def applied(spark, texts, column):
-    return [value for _, value in rows_of(documents(spark, texts).select("doc_id", column.alias("x")))]
+    return [
+        value for _, value in rows_of(documents(spark, texts).select("doc_id", column.alias("x")))
+    ]
 
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
     """Knows one toxic word, and two words that are toxic only with one word between them."""
     chance, texts, toxic = random.Random(0), [], []
-    forms = {"grumbleskunk": 1, "you {} weevil": 1, "weevil {} you": 0, "you": 0, "weevil": 0, "": 0}
+    forms = {
+        "grumbleskunk": 1, "you {} weevil": 1, "weevil {} you": 0, "you": 0, "weevil": 0, "": 0
+    }
     for form, label in [*forms.items()] * 150:
         texts.append(f"{prose(chance, 15)} {form.format(prose(chance, 1))} {prose(chance, 15)}")
         toxic.append(label)
@@ -71,7 +75,9 @@ def test_ftrl_without_penalties_is_gradient_descent_with_a_rate_per_coordinate()
 @pytest.mark.parametrize(("marks", "is_toxic"), [([], False), ([0, 0], False), ([1, 1], True)])
 def test_toxicity_without_both_labels_is_constant(spark, marks, is_toxic):
     model = ToxicityModel.fit(documents(spark, ["a", None]), labels(spark, marks, "toxic"))
-    assert {score >= 0.5 for score in applied(spark, ["a", None], model.score("text"))} == {is_toxic}
+    assert {
+        score >= 0.5 for score in applied(spark, ["a", None], model.score("text"))
+    } == {is_toxic}
     assert applied(spark, [], model.score("text")) == []
 
 
@@ -108,7 +114,9 @@ def test_four_grades_are_told_apart_on_held_out_texts(spark):
     grades = [*junk_words] * 300
     texts = [prose(chance, 40 - junk_words[g]) + " BUY$$$" * junk_words[g] for g in grades]
     docs = with_clashing_columns(documents(spark, [*texts[:1_000], *ODD_TEXTS]))
-    model = QualityModel.fit(docs, labels(spark, [*grades[:1_000], 1, None], "grade"), shard_bytes=200_000)
+    model = QualityModel.fit(
+        docs, labels(spark, [*grades[:1_000], 1, None], "grade"), shard_bytes=200_000
+    )
     assert model.grades.tolist() == [1, 2, 4, 5] and (np.diff(model.thresholds) > 0).all()
 
     expected, tail = np.transpose(applied(spark, texts[1_000:], model.rate("text", min_grade=4)))

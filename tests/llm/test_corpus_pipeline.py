@@ -35,7 +35,9 @@ DROPPED = {
 def corpus_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
-        "documents": [(doc_id, text, None, "web", len(text or "")) for doc_id, text in TEXTS.items()],
+        "documents": [
+            (doc_id, text, None, "web", len(text or "")) for doc_id, text in TEXTS.items()
+        ],
         "labels": [(doc_id, None, int(doc_id >= 100)) for doc_id in range(115)],
         "benchmark": [(0, ITEM), (1, None)],
     }

@@ -27,7 +27,9 @@ def fewest_edits(passage, text):
 
 def edited(chance, text, edits):
     """The text with made-up typing errors, often all of one kind so as to leave the diagonal."""
-    letters, kinds = list(text), chance.choice([[(1, "")], [(0, "k")], [(1, ""), (0, "k"), (1, "o")]])
+    letters, kinds = list(text), chance.choice(
+        [[(1, "")], [(0, "k")], [(1, ""), (0, "k"), (1, "o")]]
+    )
     for _ in range(edits):
         place, (cut, added) = chance.randrange(len(letters)), chance.choice(kinds)
         letters[place : place + cut] = added
@@ -47,7 +49,9 @@ def test_the_filter_misses_nothing_within_the_budget(monkeypatch, error_rate, hi
     texts = ["ab" * 200, ""]
     for item in items * 8:
         quoted = edited(chance, item, int(len(item) * error_rate) + chance.randint(-1, 2))
-        texts.append(prose(chance, chance.randrange(4)) + quoted + prose(chance, chance.randrange(4)))
+        texts.append(
+            prose(chance, chance.randrange(4)) + quoted + prose(chance, chance.randrange(4))
+        )
     rule = MatchRule(error_rate, min_letters=10)
     found = PassageIndex(pa.array(items), rule).search(pa.array(texts))
     expected = [

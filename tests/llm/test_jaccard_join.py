@@ -34,14 +34,18 @@ def texts():
         chain.append(reworded(chance, chain[-1], 1))
     made = [reworded(chance, crowd, chance.randrange(4)) for _ in range(90)]
     made += [f"{prose(chance, 15)} {passage} {prose(chance, 10)}" for _ in range(80)]
-    made += [*chain, *chain[:3], *[prose(chance, 30)] * 100, *(prose(chance, 40) for _ in range(30))]
+    made += [
+        *chain, *chain[:3], *[prose(chance, 30)] * 100, *(prose(chance, 40) for _ in range(30))
+    ]
     return chance.sample(made, len(made))
 
 
 @pytest.mark.parametrize(("bucket_limit", "block_bytes"), [(256, 10**7), (8, 100_000)])
 def test_links_and_classes_equal_brute_force(spark, texts, bucket_limit, block_bytes):
     sets, ids = [shingles(text) for text in texts], range(len(texts))
-    similarity = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(ids, 2)}
+    similarity = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(ids, 2)
+    }
     links = [pair for pair, value in similarity.items() if value >= 0.8]
     classes = {doc_id: {doc_id} for doc_id in ids}
     for one, other in links:
@@ -54,7 +58,9 @@ def test_links_and_classes_equal_brute_force(spark, texts, bucket_limit, block_b
     join = JaccardJoin(documents(spark, texts), search=search, block_bytes=block_bytes)
     assert rows_of(join.classes()) == [(one, min(classes[one]), counts[one]) for one in ids]
     assert rows_of(join.membership()) == [*enumerate(firsts)]
-    assert rows_of(join.pairs()) == [(*pair, similarity[pair]) for pair in links if {*pair} <= {*firsts}]
+    assert rows_of(join.pairs()) == [
+        (*pair, similarity[pair]) for pair in links if {*pair} <= {*firsts}
+    ]
 
 
 @pytest.mark.parametrize("recall", [0.7, 0.99])
@@ -103,6 +109,10 @@ def test_no_documents_give_no_classes(spark):
 
 def test_a_long_chain_and_a_large_star_become_two_components(spark):
     chain = random.Random(2).sample(range(40), 40)
-    edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, n) for n in range(500, 900)]
+    edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [
+        (999, n) for n in range(500, 900)
+    ]
     found = component_roots(spark.createDataFrame(edges, "node bigint, root bigint"))
-    assert rows_of(found) == [(n, 0) for n in range(1, 40)] + [(n, 500) for n in [*range(501, 900), 999]]
+    assert rows_of(found) == [(n, 0) for n in range(1, 40)] + [
+        (n, 500) for n in [*range(501, 900), 999]
+    ]

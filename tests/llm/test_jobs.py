@@ -26,7 +26,9 @@ def test_the_documents_that_quote_an_item_are_flagged(spark, medium_dir):
     quoting = """SELECT DISTINCT doc_id FROM documents d
         JOIN benchmark b ON contains(lower(d.text), lower(b.text))"""
     flags = jobs.benchmark_contamination(spark, medium_dir)
-    assert_same_rows(flags.where("contaminated").select("doc_id"), run_sql(quoting, medium_dir, SCHEMAS))
+    assert_same_rows(
+        flags.where("contaminated").select("doc_id"), run_sql(quoting, medium_dir, SCHEMAS)
+    )
     assert flags.count() == read_corpus_table(spark, medium_dir, "documents").count()
 
 

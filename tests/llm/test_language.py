@@ -33,7 +33,9 @@ def identified(spark, model, texts, **options):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(written(language, 300, seed), language) for language in SYLLABLES for seed in (7, 8, 8)]
+    rows = [
+        (written(language, 300, seed), language) for language in SYLLABLES for seed in (7, 8, 8)
+    ]
     rows += [(text, "north") for text in ODD_TEXTS] + [(written("east", 900), None)]
     return LanguageModel.fit(with_clashing_columns(corpus(spark, rows)))
 

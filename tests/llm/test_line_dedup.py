@@ -22,11 +22,15 @@ def brute_force(texts, min_lines, min_words):
     seen, results = set(), []
     for text in texts:
         lines, gone = text.split("\n"), set()
-        filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip()]
+        filled = [
+            (number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip()
+        ]
         for start in range(len(filled)):
             for stop in range(start + 1, len(filled) + 1):
                 numbers, run = zip(*filled[start:stop])
-                if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                if run in seen and (
+                    len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                ):
                     gone.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         for (above, _), (below, _) in pairwise(filled):
@@ -66,7 +70,9 @@ def test_odd_rows_and_other_columns_pass_through(spark):
     copied = "one\ntwo\nthree"
     rows = [(1, copied), (1, copied), (2, copied), (2, copied), (2, "own"), (None, copied)]
     docs = keyed_documents(spark, rows).union(documents(spark, ODD_TEXTS * 2, first_id=10))
-    found = remove_repeated_runs(with_clashing_columns(docs).withColumn("removed_lines", F.lit("x")))
+    found = remove_repeated_runs(
+        with_clashing_columns(docs).withColumn("removed_lines", F.lit("x"))
+    )
     assert found.columns == ["doc_id", "text", *CLASHING_NAMES, "removed_lines"]
     assert set(rows_of(found, *CLASHING_NAMES)) == {("mine",) * len(CLASHING_NAMES)}
     assert rows_of(found, "doc_id", "text", "removed_lines") == [

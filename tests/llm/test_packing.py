@@ -12,12 +12,20 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from draftlake.llm import tokenizing
-from draftlake.llm.packing import DEFAULT_TOKENIZER, Packer, assemble_sequences, best_fit, plan_sequences
+from draftlake.llm.packing import (
+    DEFAULT_TOKENIZER,
+    Packer,
+    assemble_sequences,
+    best_fit,
+    plan_sequences,
+)
 from draftlake.llm.tokenizing import Encoder, token_pieces
 from tests.llm.support import ODD_TEXTS, documents, keyed_documents, prose, with_clashing_columns
 from tests.support import rows_of
 
-AWKWARD = [*"aAbZéÉßİıJΣσЯя世1.,!?'-_ \t\n\x0b\x1c\x85\xa0\u0301\u030c\u0958\0😀", "'s", "<|endoftext|>"]
+AWKWARD = [
+    *"aAbZéÉßİıJΣσЯя世1.,!?'-_ \t\n\x0b\x1c\x85\xa0\u0301\u030c\u0958\0😀", "'s", "<|endoftext|>"
+]
 
 
 def tokenizer_file(name=DEFAULT_TOKENIZER):
@@ -45,10 +53,14 @@ def count_gapless_sequences(packed, capacity):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1)
+)
 def test_encoding_by_word_gives_the_tokenizers_ids(encoder, plain, texts):
     assert encoder.works_by_word
-    assert encoder.encode(pa.array(["", *texts], pa.string())[1:]).to_pylist() == [*map(plain, texts)]
+    assert encoder.encode(pa.array(["", *texts], pa.string())[1:]).to_pylist() == [
+        *map(plain, texts)
+    ]
 
 
 def test_a_full_word_cache_starts_again(encoder, plain, monkeypatch):
@@ -93,7 +105,9 @@ def test_merging_residues_recovers_what_small_leaves_waste(spark):
     pieces = spark.range(3_000).selectExpr("id", "pmod(hash(id), 300) + 1 AS length")
     fewest = math.ceil(pieces.groupBy().sum("length").first()[0] / 2048)
     merged = count_gapless_sequences(Packer(node_items=40, fan_in=10).pack(pieces), 2048)
-    alone = count_gapless_sequences(Packer(full_share=0, node_items=40, fan_in=10).pack(pieces), 2048)
+    alone = count_gapless_sequences(
+        Packer(full_share=0, node_items=40, fan_in=10).pack(pieces), 2048
+    )
     assert merged <= 1.05 * fewest < 1.15 * fewest < alone
 
 
@@ -113,6 +127,8 @@ def test_the_plan_checksums_very_long_repeated_and_unnamed_documents(spark, plai
     expected = []
     for doc_id, text in [(None, None), (1, "a"), (1, "a"), (2, long)]:
         ids = np.array([*plain(text), 0], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+        expected += [
+            (doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)
+        ]
     assert rows_of(plan, "doc_id", "start", "ids_crc32") == expected
     assert plan_sequences(documents(spark, [])).collect() == []

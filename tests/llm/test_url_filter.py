@@ -23,7 +23,9 @@ def pages_of(spark, urls):
 def test_hosts_paths_and_the_longest_rule(spark):
     long_host, long_path = "a." * 50_000 + "net", "/" + "x" * 100_000
     cases = {
-        "http://WWW.Example.NET/en/a?q=/#f": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/a?q=/#f": (
+            "www.example.net", "/en/a", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
@@ -37,7 +39,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
     pages = with_clashing_columns(pages_of(spark, cases))
     judged = UrlRules.build(rules_of(spark, URL_RULES)).judge(pages.union(pages))
     expected = [(page_id, *case, "mine") for page_id, case in enumerate(cases.values())]
-    assert rows_of(judged, "page_id", "host", "path", "rule", "verdict", "digest") == sorted(expected * 2)
+    assert rows_of(
+        judged, "page_id", "host", "path", "rule", "verdict", "digest"
+    ) == sorted(expected * 2)
 
 
 def test_many_rules_in_many_files_equal_brute_force(spark):
@@ -51,7 +55,9 @@ def test_many_rules_in_many_files_equal_brute_force(spark):
     addresses = [address() for _ in range(500)]
 
     def judge(host, path):
-        fitting = [(h, p) for h, p in actions if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (h, p) for h, p in actions if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         return ("".join(best), actions[best]) if best else (None, "block")
 
@@ -64,8 +70,12 @@ def test_many_rules_in_many_files_equal_brute_force(spark):
 
 
 def test_a_shared_digest_is_not_a_match():
-    stored = {"digest": [-5, 7, 7, 7], "rule": ["z/", "a/", "b/", "c/"], "blocks": [False] * 3 + [True]}
-    keys, digests = pa.array([["c/"], ["d/"], ["b/"], [], ["z/"]]), pa.array([[7], [7], [7], [], [9]])
+    stored = {
+        "digest": [-5, 7, 7, 7], "rule": ["z/", "a/", "b/", "c/"], "blocks": [False] * 3 + [True]
+    }
+    keys, digests = pa.array([["c/"], ["d/"], ["b/"], [], ["z/"]]), pa.array(
+        [[7], [7], [7], [], [9]]
+    )
     found = DigestIndex([pa.record_batch(stored)], 1).longest_listed(keys, digests)
     assert found.field("rule").to_pylist() == ["c/", None, "b/", None, None]
     assert found.field("blocks").to_pylist() == [True, None, False, None, None]
@@ -74,16 +84,25 @@ def test_a_shared_digest_is_not_a_match():
 def test_odd_rules(spark):
     rules = [
         *[("BOTH.test", "/", "allow"), ("both.test", "/", "block"), ("any.test", None, "block")],
-        *[("bare.test", "x", "block"), (None, "/", "block"), ("", "", "block"), ("test", "/", None)],
+        *[
+            ("bare.test", "x", "block"),
+            (None, "/", "block"),
+            ("", "", "block"),
+            ("test", "/", None),
+        ],
     ]
     urls = ["x://both.test/", "x://any.test", "x://bare.test/xy", "x://other.test/", None]
     judged = UrlRules.build(rules_of(spark, rules)).judge(pages_of(spark, urls))
-    assert [verdict for _, verdict in rows_of(judged, "page_id", "verdict")] == ["block"] * 3 + ["allow"] * 2
+    assert [
+        verdict for _, verdict in rows_of(judged, "page_id", "verdict")
+    ] == ["block"] * 3 + ["allow"] * 2
 
 
 def test_empty_tables_and_the_size_bound(spark):
     nothing = UrlRules.build(rules_of(spark, []))
-    assert rows_of(nothing.judge(pages_of(spark, ["x://net/"])), "rule", "verdict") == [(None, "allow")]
+    assert rows_of(
+        nothing.judge(pages_of(spark, ["x://net/"])), "rule", "verdict"
+    ) == [(None, "allow")]
     assert nothing.judge(pages_of(spark, [])).isEmpty()
     with pytest.raises(TableTooLargeError):
         UrlRules.build(rules_of(spark, URL_RULES), max_bytes=10)
