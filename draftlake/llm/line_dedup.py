@@ -126,7 +126,7 @@ def repeated_runs(
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Per text, each filled line's hash, `number` among all lines, words and `place` among these."""
+    """Per text, each filled line's hash, words, `number` among all lines and `place` here."""
 
     def described(line: Column, number: Column) -> Column:
         words = F.size(F.array_remove(F.split(line, " "), ""))

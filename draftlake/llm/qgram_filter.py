@@ -24,15 +24,15 @@ _MAX_SLOT_BITS = 23
 class MatchRule:
     """What counts as a leak. Only letters and digits are compared, whatever their case.
 
-    An item is cut into equal passages of at most `passage_letters`, so that a long item is caught
-    when part of it is copied. A passage may differ by `error_rate` edits per letter, rounded
+    An item is cut into equal passages of at most `passage_letters`, so that it is caught even
+    when only part is copied. A passage may differ by `error_rate` edits per letter, rounded
     down. Items under `min_letters` occur by chance and are ignored. Q-grams have `q` letters, or
     fewer for a passage too short for the lemma to demand any.
     """
 
     error_rate: float = 0.1
     q: int = 8
-    passage_letters: int = 256
+    passage_letters: int = 128
     min_letters: int = 32
 
     def __post_init__(self):

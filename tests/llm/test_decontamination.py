@@ -52,7 +52,7 @@ def test_the_filter_misses_nothing_within_the_budget(monkeypatch, error_rate, hi
         texts.append(
             prose(chance, chance.randrange(4)) + quoted + prose(chance, chance.randrange(4))
         )
-    rule = MatchRule(error_rate, min_letters=10)
+    rule = MatchRule(error_rate, passage_letters=max(map(len, items)), min_letters=10)
     found = PassageIndex(pa.array(items), rule).search(pa.array(texts))
     expected = [
         (row, number, edits)
@@ -75,7 +75,7 @@ def test_an_item_split_between_two_documents_is_no_leak():
 @pytest.mark.parametrize("block_bytes", [10**6, 700])
 def test_quotes_are_found_despite_layout_and_wherever_they_lie(spark, block_bytes):
     chance = random.Random(3)
-    short, long, filler = prose(chance, 20), prose(chance, 200), prose(chance, 300_000)
+    short, long, filler = prose(chance, 16), prose(chance, 100), prose(chance, 300_000)
     shouted = short.upper().replace(" ", ",\n")
     texts = [f"😀 {shouted} x", f"{filler} {short}", long[: len(long) // 3], prose(chance, 500)]
     items = benchmark(spark, [(7, short), (8, long)])
