@@ -6,6 +6,7 @@ very close in some segment, so probing the tables at growing radii meets near co
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,10 @@ from draftlake.llm.arrays import offsets_of, ranges, runs, slices_within
 from draftlake.plans.ranking import top_per_group
 from draftlake.plans.workspace import materialize
 
-SEGMENT_VALUES = 2**16
+SEGMENT_BITS = 16
+SEGMENT_VALUES = 2**SEGMENT_BITS
+# The first round probes every segment at the radii 0, 1 and 2.
+FIRST_SEGMENT_RADII = 3
 _BATCH = 2**19
 # A neighbour is one number that sorts by query, then distance, then place in the index.
 _PLACE_BITS, _DISTANCE_BITS = 24, 16
@@ -39,7 +43,7 @@ def nearest_codes(
     codes: DataFrame,
     k: int = 10,
     shard_rows: int = 2**20,
-    block_rows: int = 2**14,
+    block_rows: int = 2**16,
 ) -> DataFrame:
     """The `k` codes nearest to each query by Hamming distance: query_id, rank, id, distance.
 
@@ -50,7 +54,9 @@ def nearest_codes(
     nearest.
 
     Each task indexes a shard of about `shard_rows` codes and answers a block of about
-    `block_rows` queries. Shards are dealt by id, so no code, however common, overloads one.
+    `block_rows` queries. Shards are dealt by id, so no code, however common, overloads one. A
+    shard's own k-th neighbour may be far beyond the overall one, so all shards stop at a common
+    radius. It doubles, round by round, for the queries that have not found `k` codes within it.
     """
     queries, codes = materialize(_usable(queries)), _usable(codes)
     # Of equal codes only the k least ids can be among anyone's neighbours.
@@ -58,10 +64,28 @@ def nearest_codes(
     (query_count, query_bytes), (code_count, code_bytes) = (
         side.agg(F.count("*"), F.max(F.length("code"))).first() for side in (queries, codes)
     )
-    width = 8 * math.ceil(max(query_bytes or 1, code_bytes or 1) / 8)
+    bits = 64 * math.ceil(max(query_bytes or 1, code_bytes or 1) / 8)
     shards = max(math.ceil(code_count / shard_rows), 1)
     cores = codes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(query_count / block_rows), math.ceil(cores / shards))
+    answers, radius = [], FIRST_SEGMENT_RADII * bits // SEGMENT_BITS - 1
+    while not answers or query_count:
+        blocks = max(math.ceil(query_count / block_rows), math.ceil(cores / shards))
+        found = _search_shards(queries, codes, (blocks, shards), bits, k, radius)
+        ranked = materialize(top_per_group(found, ["query_id"], ["distance", "id"], k, "rank"))
+        if radius >= bits:
+            answers.append(ranked)
+            break
+        proven = ranked.where(F.col("rank") == k).select("query_id")
+        answers.append(ranked.join(proven, "query_id", "left_semi"))
+        queries = materialize(queries.join(proven.toDF("id"), "id", "left_anti"))
+        query_count, radius = queries.count(), 2 * radius + 1
+    return reduce(DataFrame.union, answers).select("query_id", "rank", "id", "distance")
+
+
+def _search_shards(
+    queries: DataFrame, codes: DataFrame, grid: tuple[int, int], bits: int, k: int, radius: int
+) -> DataFrame:
+    """For each query and shard, the `k` nearest codes within `radius`."""
 
     def search(rows: pa.Table) -> pa.Table:
         asks = rows["asks"].to_numpy()
@@ -69,28 +93,28 @@ def nearest_codes(
         ids = indexed["id"].to_numpy()
         # An id with several codes may take several places, and is then listed once.
         wanted = k + len(ids) - len(runs(ids)[0])
-        index = MultiIndex(_as_words(indexed["code"], width))
-        distances, places = index.search(_as_words(asked["code"], width), wanted)
+        index = MultiIndex(_as_words(indexed["code"], bits))
+        distances, places = index.search(_as_words(asked["code"], bits), wanted, radius)
+        within = distances <= radius
         found = {
-            "query_id": np.repeat(asked["id"].to_numpy(), places.shape[1]),
-            "id": ids[places.ravel()],
-            "distance": distances.ravel().astype(np.int32),
+            "query_id": np.repeat(asked["id"].to_numpy(), within.sum(axis=1)),
+            "id": ids[places[within]],
+            "distance": distances[within].astype(np.int32),
         }
         return _once_each(pa.table(found))
 
     def dealt(side: DataFrame, asks: bool, tasks: Column) -> DataFrame:
         return side.select("id", "code", F.lit(asks).alias("asks"), F.explode(tasks).alias("task"))
 
+    blocks, shards = grid
     block, shard_start = F.pmod(F.hash("id"), blocks), F.pmod(F.hash("id"), shards) * blocks
-    found = (
+    return (
         dealt(queries, True, F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks)))
         .union(dealt(codes, False, F.sequence(shard_start, shard_start + blocks - 1)))
         .repartitionById(shards * blocks, "task")
         .groupBy("task")
         .applyInArrow(search, "query_id bigint, id bigint, distance int")
     )
-    ranked = top_per_group(found, ["query_id"], ["distance", "id"], k, place="rank")
-    return ranked.select("query_id", "rank", "id", "distance")
 
 
 class MultiIndex:
@@ -106,18 +130,20 @@ class MultiIndex:
             for values in codes.view(np.uint16).T
         ]
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, k: int, max_distance: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The distances and places of each query's `k` nearest codes; ties go to the first place.
 
         Step `r` widens the radius of segment `r mod m` to `r div m`. A code still unseen after it
         differs by more than every segment's radius, which adds up to more than `r`. So a query is
-        done once its k-th distance is at most `r`.
+        done once its k-th distance is at most `r`. Results beyond `max_distance` are unproven.
         """
         k, bits = min(k, len(self._codes)), 64 * self._codes.shape[1]
         best = np.tile((bits + 1) << _PLACE_BITS | np.arange(k), (len(queries), 1))
         flipped_bits = np.bitwise_count(np.arange(SEGMENT_VALUES))
         unproven, step = np.arange(len(queries) if k else 0), 0
-        while len(unproven):
+        while len(unproven) and step <= max_distance:
             radius, segment = divmod(step, len(self._tables))
             flips = np.flatnonzero(flipped_bits == radius)
             for askers, places in self._candidates(queries, unproven, segment, flips):
@@ -157,9 +183,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return chosen.where("id IS NOT NULL AND length(code) > 0").distinct()
 
 
-def _as_words(codes: pa.ChunkedArray, width: int) -> np.ndarray:
-    joined = b"".join(code.ljust(width, b"\0") for code in codes.to_pylist())
-    return np.frombuffer(joined, np.uint64).reshape(-1, width // 8)
+def _as_words(codes: pa.ChunkedArray, bits: int) -> np.ndarray:
+    joined = b"".join(code.ljust(bits // 8, b"\0") for code in codes.to_pylist())
+    return np.frombuffer(joined, np.uint64).reshape(-1, bits // 64)
 
 
 def _once_each(found: pa.Table) -> pa.Table:
