@@ -14,7 +14,7 @@ Only built-in expressions are used, and only line hashes are shuffled until the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlake.plans.sizing import broadcast_if_small
+from draftlake.llm.decisions import join_decisions
 from draftlake.plans.workspace import materialize
 
 MIN_LINES = 3
@@ -54,9 +54,9 @@ def remove_repeated_runs(
     )
     text = F.when(F.isnull("cuts"), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
     row = F.col("row").withField("text", F.col("edited"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-        .join(broadcast_if_small(edits), ["doc_id", "text_hash"], "left")
+        join_decisions(whole, edits, ["doc_id", "text_hash"], "left")
         .withColumn("edited", text)
         .select(row.withField("removed_lines", F.coalesce("removed", F.lit(0))).alias("row"))
         .select("row.*")

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlake.llm.decisions import join_decisions
 from draftlake.llm.trigram_query import ANYTHING, AllOf, Query, trigram_query, trigrams_in
-from draftlake.plans.sizing import broadcast_if_small
 from draftlake.plans.workspace import materialize
 
 
@@ -108,7 +108,7 @@ def find_secrets(
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANYTHING}
     postings = trigram_postings(docs) if postings is None else postings
-    candidates = broadcast_if_small(materialize(candidate_documents(postings, indexed)))
+    candidates = materialize(candidate_documents(postings, indexed))
 
     def verified(number: int, rule: SecretRule) -> Column:
         due = F.array_contains("rules", number) if number in indexed else F.lit(True)
@@ -121,7 +121,7 @@ def find_secrets(
     outcomes = F.array(*(verified(number, rule) for number, rule in enumerate(rules)))
     so_far = Window.partitionBy("doc_id", "rule", "matches_hash").orderBy("number")
     return (
-        docs.join(candidates, "doc_id", "left")
+        join_decisions(docs, candidates, ["doc_id"], "left")
         .select("doc_id", F.inline(F.array_compact(outcomes)))
         .repartition("doc_id")
         .distinct()

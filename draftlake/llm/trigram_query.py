@@ -11,8 +11,8 @@ from re import _parser as syntax
 # A stretch of a pattern is spelled out only while it has at most this many spellings.
 MAX_SPELLINGS = 16
 # Syntax that Python accepts but reads differently from Spark's Java engine: nested and
-# intersected classes, \v, and the flags for Unicode case and for comments.
-_JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*\[|&&|\\v|\(\?[a-zA-Z-]*[ux][a-zA-Z-]*[:)]")
+# intersected classes, numeric escapes, \v, and the flags for Unicode case and for comments.
+_JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*\[|&&|\\[0-9v]|\(\?[a-zA-Z-]*[ux][a-zA-Z-]*[:)]")
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 
 

@@ -6,8 +6,9 @@ import pytest
 
 import corpus_pipeline
 from draftlake.llm.tables import SCHEMAS, read_corpus_table
+from draftlake.plans.sizing import BROADCAST_ROWS_SETTING
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 CHANCE = random.Random(0)
 CLEAN = ["\n".join(prose(CHANCE, 45) for _ in range(2)) for _ in range(60)]
@@ -61,8 +62,10 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus_dir)
         assert (text, n_chars) == (edited[doc_id], len(edited[doc_id] or ""))
 
 
-def test_the_whole_run_packs_what_is_left(spark, corpus_dir):
-    packed = corpus_pipeline.run(spark, corpus_dir)
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_the_whole_run_packs_what_is_left(spark, corpus_dir, broadcast_rows):
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        packed = corpus_pipeline.run(spark, corpus_dir)
     assert {row.doc_id for row in packed.collect()} == set(TEXTS).difference(*DROPPED.values())
 
 

@@ -4,6 +4,7 @@ import zlib
 
 import pytest
 
+from draftlake import cli
 from draftlake.llm import jobs, jobs_sql
 from draftlake.llm.tables import SCHEMAS, read_corpus_table
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -62,3 +63,24 @@ def test_held_out_labels_change_nothing(spark, small_dir, tmp_path, job, folds,
     assert_same_rows(job(spark, str(tmp_path)), result)
     for doc_id, held_out in rows_of(result, "doc_id", "held_out"):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
+
+
+@pytest.fixture(scope="module", params=[0, 1], ids=["empty", "nulls"])
+def bare_tables(spark, tmp_path_factory, request):
+    """A folder whose tables have no rows, or one with nothing but its id; and that number."""
+    folder = tmp_path_factory.mktemp("bare")
+    for name, schema in SCHEMAS.items():
+        rows = spark.createDataFrame([{schema.split()[0]: 20}] * request.param, schema)
+        rows.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder), request.param
+
+
+@pytest.mark.parametrize("name", cli.all_jobs([jobs]))
+def test_a_job_takes_empty_tables_and_nulls_from_the_command_line(
+    spark, bare_tables, tmp_path, monkeypatch, name
+):
+    (folder, rows), result = bare_tables, str(tmp_path / "result")
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    cli.main([name, folder, "--save-to", result], [jobs], SCHEMAS)
+    # Every job keeps such a row, except that a null embedding has no neighbours.
+    assert spark.read.parquet(result).count() == (0 if name == "nearest_embeddings" else rows)
