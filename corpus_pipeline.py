@@ -7,13 +7,13 @@ folder and read again, so that no stage is ever computed twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlake.llm.decisions import join_decisions
 from draftlake.llm.decontamination import find_leaks
 from draftlake.llm.jaccard_join import JaccardJoin
 from draftlake.llm.line_dedup import remove_repeated_runs
 from draftlake.llm.packing import plan_sequences
 from draftlake.llm.tables import read_corpus_table, training_labels
 from draftlake.llm.toxicity import TOXIC_FROM, ToxicityModel
-from draftlake.plans.sizing import broadcast_if_small
 from draftlake.plans.workspace import fresh_folder, materialize
 
 
@@ -82,5 +82,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(materialize(rejected.select(F.col("doc_id").alias("rejected_id"))))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+    return join_decisions(docs, materialize(rejected.select("doc_id")), ["doc_id"], "left_anti")
