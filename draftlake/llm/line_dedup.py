@@ -11,6 +11,8 @@
 Only built-in expressions are used, and only line hashes are shuffled until the last step.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,53 +78,25 @@ def repeated_runs(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    texts = materialize(_hashed_lines(docs))
+    texts, rule = materialize(_hashed_lines(docs)), _RunLength(min_lines, min_words)
+    shared = _with_first_position(_fingerprints(texts, rule))
+    seeds = shared.groupBy("doc").agg(F.collect_set("place").alias("seeds"))
+    matches = _with_first_position(materialize(_extensions(texts.join(seeds, "doc"), rule)))
+    return _chained(matches.where(F.struct("doc", "place") > F.col("first")))
 
-    def counts(stretch: Column) -> Column:
-        words = F.aggregate(stretch["words"], F.lit(0), lambda total, more: total + more)
-        return (F.size(stretch) >= min_lines) | (words >= min_words)
 
-    def stretch_at(start: Column, size: int | Column) -> Column:
-        return F.slice("lines", start, size)
+class _RunLength(NamedTuple):
+    min_lines: int
+    min_words: int
 
-    def fingerprint(start: Column) -> Column:
-        stretches = [stretch_at(start, size) for size in range(1, min_lines + 1)]
-        return F.array_min(F.coalesce(*(F.when(counts(one), one) for one in stretches)))
+    @property
+    def sizes(self) -> range:
+        """Every run that counts is covered by stretches of these sizes that count themselves."""
+        return range(1, self.min_lines + 1)
 
-    selected = F.array_distinct(F.array_compact(F.transform("lines.place", fingerprint))["place"])
-    fingerprints = texts.select(
-        "doc", F.inline(F.transform(selected, lambda place: F.element_at("lines", place)))
-    )
-    seeds = (
-        _with_first_position(fingerprints.select("hash", "doc", "place"))
-        .groupBy("doc")
-        .agg(F.collect_set("place").alias("seeds"))
-    )
-
-    def extensions(size: int) -> Column:
-        """The stretches of `size` lines that hold a seed, however far back they start."""
-        starts = F.transform(
-            "seeds", lambda at: F.sequence(F.greatest(at - size + 1, F.lit(1)), at)
-        )
-        stretches = F.transform(
-            F.array_distinct(F.flatten(starts)), lambda at: stretch_at(at, size)
-        )
-        return F.filter(stretches, lambda one: (F.size(one) == size) & counts(one))
-
-    stretches = F.concat(*map(extensions, range(1, min_lines + 1)))
-    extended = materialize(
-        texts.join(seeds, "doc")
-        .select("doc", F.explode(stretches).alias("stretch"))
-        .select(
-            "doc",
-            F.xxhash64("stretch.hash").alias("hash"),
-            F.array_min("stretch.place").alias("place"),
-            F.array_max("stretch.place").alias("last_place"),
-            F.array_min("stretch.number").alias("first_line"),
-            F.array_max("stretch.number").alias("last_line"),
-        )
-    )
-    return _chained(_with_first_position(extended).where(F.struct("doc", "place") > F.col("first")))
+    def is_met_by(self, lines: Column) -> Column:
+        words = F.aggregate(lines["words"], F.lit(0), lambda total, more: total + more)
+        return (F.size(lines) >= self.min_lines) | (words >= self.min_words)
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
@@ -142,6 +116,40 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprints(texts: DataFrame, rule: _RunLength) -> DataFrame:
+    """The least hash of each window: the shortest stretch from a line onwards that counts."""
+
+    def least_in_window(start: Column) -> Column:
+        stretches = [F.slice("lines", start, size) for size in rule.sizes]
+        return F.array_min(F.coalesce(*(F.when(rule.is_met_by(one), one) for one in stretches)))
+
+    places = F.array_compact(F.transform("lines.place", least_in_window))["place"]
+    selected = F.transform(F.array_distinct(places), lambda place: F.element_at("lines", place))
+    return texts.select("doc", F.inline(selected)).select("hash", "doc", "place")
+
+
+def _extensions(seeded: DataFrame, rule: _RunLength) -> DataFrame:
+    """The stretches that count and hold one of a text's `seeds`, reaching back, forward or both."""
+
+    def around_seeds(size: int) -> Column:
+        def starts_holding(seed: Column) -> Column:
+            return F.sequence(F.greatest(seed - size + 1, F.lit(1)), seed)
+
+        starts = F.array_distinct(F.flatten(F.transform("seeds", starts_holding)))
+        stretches = F.transform(starts, lambda start: F.slice("lines", start, size))
+        return F.filter(stretches, lambda one: (F.size(one) == size) & rule.is_met_by(one))
+
+    stretch = F.explode(F.concat(*map(around_seeds, rule.sizes))).alias("stretch")
+    return seeded.select("doc", stretch).select(
+        "doc",
+        F.xxhash64("stretch.hash").alias("hash"),
+        F.array_min("stretch.place").alias("place"),
+        F.array_max("stretch.place").alias("last_place"),
+        F.array_min("stretch.number").alias("first_line"),
+        F.array_max("stretch.number").alias("last_line"),
+    )
+
+
 def _with_first_position(rows: DataFrame) -> DataFrame:
     """Keep the rows whose `hash` occurs at several positions, and add the `first` of those.
 
