@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from draftlake.llm.arrays import GOLDEN, least_connected, mix, offsets_of, ranges, slices_within
 from draftlake.llm.shingles import SKETCH_SIZE
+from draftlake.llm.staging import staged
 from draftlake.plans.joins import lookup_join
-from draftlake.plans.workspace import materialize
 
 LEVELS_PER_SHUFFLE = 3
 # A bucket counts as dense once a sample of it is this share of the threshold alike.
@@ -94,7 +94,7 @@ class ChosenPath:
                 break
             crowded = lookup_join(crowded, self._densities(crowded), ["path"], "doc_id")
             whole.append(crowded.where("dense"))
-            frontier = materialize(
+            frontier = staged(
                 crowded.where("NOT dense")
                 .groupBy("doc_id", "sketch")
                 .agg(F.collect_list("path").alias("paths"))
@@ -107,7 +107,7 @@ class ChosenPath:
             .mapInArrow(self._compare_sketches, "cell bigint, doc_id bigint, leader bigint")
         )
         cells = [compared, *(rows.select("path", "doc_id", "leader") for rows in whole)]
-        return materialize(reduce(DataFrame.union, cells).distinct())
+        return staged(reduce(DataFrame.union, cells).distinct())
 
     def _split(self, frontier: DataFrame, levels: int) -> DataFrame:
         """The members of the buckets some levels down, except those that are alone in theirs."""
@@ -129,8 +129,8 @@ class ChosenPath:
         buckets = placed.groupBy("path").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("leader")
         )
-        sharing = lookup_join(placed, materialize(buckets.where("size > 1")), ["path"], "doc_id")
-        return materialize(
+        sharing = lookup_join(placed, staged(buckets.where("size > 1")), ["path"], "doc_id")
+        return staged(
             sharing.join(frontier.select("doc_id", "sketch").hint("merge"), "doc_id")
         )
 
@@ -155,7 +155,7 @@ class ChosenPath:
         sample = F.array(*(F.min_by("sketch", draw) for draw in draws))
         dense = mean_agreement("sample") >= DENSE_SHARE * self.threshold
         samples = crowded.groupBy("path").agg(sample.alias("sample"))
-        return materialize(samples.select("path", dense.alias("dense")))
+        return staged(samples.select("path", dense.alias("dense")))
 
     def _compare_sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare all sketches of each small bucket; those that agreements connect form a cell."""

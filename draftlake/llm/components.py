@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.llm.staging import staged
 from draftlake.plans.joins import lookup_join
-from draftlake.plans.workspace import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     chain takes few rounds. Only unsettled nodes are joined, and no node's edges are gathered.
     """
     while True:
-        edges = materialize(edges.distinct())
+        edges = staged(edges.distinct())
         ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
-        unsettled = materialize(
+        unsettled = staged(
             ends.groupBy("node")
             .agg(
                 F.min("root").alias("least"),

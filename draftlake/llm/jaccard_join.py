@@ -17,10 +17,10 @@ from draftlake.llm.arrays import least_connected
 from draftlake.llm.chosen_path import ChosenPath
 from draftlake.llm.components import component_roots
 from draftlake.llm.shingles import ShingleSets
+from draftlake.llm.staging import staged
 from draftlake.llm.text import text_slices
 from draftlake.plans.joins import lookup_join
 from draftlake.plans.sizing import broadcast_if_small
-from draftlake.plans.workspace import materialize
 
 BLOCK_BYTES = 6 * 1024 * 1024
 # What a document weighs in a block beside its text; this bounds the matrix of a pair of blocks.
@@ -51,15 +51,15 @@ class JaccardJoin:
         self._texts = docs.where(F.isnotnull("doc_id")).select(
             F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
         )
-        self._signatures = materialize(_signatures(self._texts, shingle_words))
+        self._signatures = staged(_signatures(self._texts, shingle_words))
         first = F.min(F.struct("doc_id", "text_hash", "bytes", "sketch"))
-        self._sets = materialize(
+        self._sets = staged(
             self._signatures.groupBy("digest")
             .agg(first.alias("first"), F.count("*").alias("copies"))
             .select("digest", "copies", "first.*")
         )
         self._cells = search.candidate_cells(self._sets)
-        self._blocks = materialize(_blocks(self._cells, self._sets, block_bytes))
+        self._blocks = staged(_blocks(self._cells, self._sets, block_bytes))
 
     def classes(self) -> DataFrame:
         """One row per document: doc_id, class_id and n_links.
@@ -67,10 +67,10 @@ class JaccardJoin:
         `class_id` is the least id that a chain of links leads to. `n_links` is the number of
         other documents, copies included, that are similar to this one itself.
         """
-        counted = materialize(self._verify(_count_links, "node bigint, root bigint, links bigint"))
+        counted = staged(self._verify(_count_links, "node bigint, root bigint, links bigint"))
         roots = component_roots(counted.select("node", "root").where("root < node"))
         copied = self._sets.where("copies > 1").selectExpr("doc_id AS node", "copies - 1 AS links")
-        linked = materialize(
+        linked = staged(
             counted.select("node", "links")
             .union(copied)
             .unionByName(roots, allowMissingColumns=True)
@@ -155,13 +155,13 @@ def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _blocks(cells: DataFrame, sets: DataFrame, block_bytes: int) -> DataFrame:
     """Give each candidate one block: that of its least leader, split by hash if it is too heavy."""
-    followers = materialize(
+    followers = staged(
         cells.groupBy("doc_id")
         .agg(F.min("leader").alias("leader"))
         .join(sets.select("doc_id", "text_hash", "bytes", "copies").hint("merge"), "doc_id")
     )
     parts = F.ceil(F.sum(F.col("bytes") + _ROW_BYTES) / block_bytes).alias("parts")
-    heavy = materialize(followers.groupBy("leader").agg(parts).where("parts > 1"))
+    heavy = staged(followers.groupBy("leader").agg(parts).where("parts > 1"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     return lookup_join(followers, heavy, ["leader"], "doc_id", "left").select(
         "doc_id", "text_hash", "copies", block.alias("block")
