@@ -129,10 +129,10 @@ class ChosenPath:
         buckets = placed.groupBy("path").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("leader")
         )
-        sharing = lookup_join(placed, staged(buckets.where("size > 1")), ["path"], "doc_id")
-        return staged(
-            sharing.join(frontier.select("doc_id", "sketch").hint("merge"), "doc_id")
-        )
+        # Once the buckets are stored, both sides are plain shuffles, and adaptive execution can
+        # split a crowded path among tasks.
+        sharing = placed.join(staged(buckets.where("size > 1")).hint("merge"), "path")
+        return staged(sharing.join(frontier.select("doc_id", "sketch").hint("merge"), "doc_id"))
 
     def children(
         self, sketches: np.ndarray, rows: np.ndarray, paths: np.ndarray
