@@ -6,6 +6,7 @@ bounded size, and each pair of blocks that share a cell is compared exactly, in
 pair of documents has one pair of blocks, so links can be counted without ever being listed.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -21,10 +22,13 @@ from draftlake.llm.staging import staged
 from draftlake.llm.text import text_slices
 from draftlake.plans.joins import lookup_join
 from draftlake.plans.sizing import broadcast_if_small
+from draftlake.session import shuffle_partitions
 
 BLOCK_BYTES = 6 * 1024 * 1024
 # What a document weighs in a block beside its text; this bounds the matrix of a pair of blocks.
 _ROW_BYTES = 4096
+# Smaller blocks would cost more in copies of their texts than they gain in balance.
+_MIN_BLOCK_ROWS = 128
 
 # Takes the two sides' rows, the places of the linked pairs in them, and their similarities.
 _Summary = Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
@@ -154,14 +158,26 @@ def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _blocks(cells: DataFrame, sets: DataFrame, block_bytes: int) -> DataFrame:
-    """Give each candidate one block: that of its least leader, split by hash if it is too heavy."""
+    """Give each candidate one block: that of its least leader, split by hash if it is too heavy.
+
+    A group's comparisons grow with its square. One that has a large share of all comparisons is
+    split further, until its pairs of blocks can occupy that share of the tasks.
+    """
     followers = staged(
         cells.groupBy("doc_id")
         .agg(F.min("leader").alias("leader"))
         .join(sets.select("doc_id", "text_hash", "bytes", "copies").hint("merge"), "doc_id")
     )
-    parts = F.ceil(F.sum(F.col("bytes") + _ROW_BYTES) / block_bytes).alias("parts")
-    heavy = staged(followers.groupBy("leader").agg(parts).where("parts > 1"))
+    weight, size = F.sum(F.col("bytes") + _ROW_BYTES), F.col("size")
+    groups = staged(
+        followers.groupBy("leader").agg(weight.alias("weight"), F.count("*").alias("size"))
+    )
+    comparisons = groups.agg(F.sum(size**2)).first()[0] or 1
+    parts_per_row = math.sqrt(2 * shuffle_partitions(sets.sparkSession) / comparisons)
+    parts = F.greatest(
+        F.col("weight") / block_bytes, size * min(parts_per_row, 1 / _MIN_BLOCK_ROWS)
+    )
+    heavy = groups.select("leader", F.ceil(parts).alias("parts")).where("parts > 1")
     block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     return lookup_join(followers, heavy, ["leader"], "doc_id", "left").select(
         "doc_id", "text_hash", "copies", block.alias("block")
