@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from draftlake.llm.arrays import least_connected
 from draftlake.llm.chosen_path import ChosenPath
 from draftlake.llm.components import component_roots
+from draftlake.llm.decisions import join_decisions
 from draftlake.llm.shingles import ShingleSets
 from draftlake.llm.staging import staged
 from draftlake.llm.text import text_slices
 from draftlake.plans.joins import lookup_join
-from draftlake.plans.sizing import broadcast_if_small
 from draftlake.session import shuffle_partitions
 
 BLOCK_BYTES = 6 * 1024 * 1024
@@ -127,7 +127,7 @@ class JaccardJoin:
             .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
         )
         return (
-            self._texts.join(broadcast_if_small(self._blocks), ["doc_id", "text_hash"])
+            join_decisions(self._texts, self._blocks, ["doc_id", "text_hash"], "inner")
             .join(tiles.hint("merge"), "block")
             .groupBy("low", "high")
             .applyInArrow(compare_blocks, schema)
