@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.llm.memory import limit_text_batches
 from draftlake.llm.qgram_filter import MatchRule, PassageIndex
 from draftlake.llm.shipping import broadcast_model
 from draftlake.llm.text import chunks
@@ -63,6 +64,7 @@ class _Block:
 
 
 def _search(docs: DataFrame, block: _Block) -> DataFrame:
+    limit_text_batches()
     shared = broadcast_model(block)
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

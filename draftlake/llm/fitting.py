@@ -5,9 +5,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.llm.memory import limit_text_batches, release_freed_memory
 from draftlake.plans.workspace import materialize
 
 MAX_TRAINING_ROWS = 200_000
@@ -47,10 +49,13 @@ def averaged_weights(
     shards = math.ceil((size or 1) / shard_bytes)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("draw", "ascending"), ("text", "ascending")])
-        features, weights = learn(shard["text"].combine_chunks(), shard["label"].to_numpy())
+        order = pc.sort_indices(shard, [("draw", "ascending"), ("text", "ascending")])
+        labels = shard["label"].take(order).to_numpy()
+        features, weights = learn(shard["text"].take(order).combine_chunks(), labels)
+        release_freed_memory()
         return pa.table({"feature": features, "weight": weights})
 
+    limit_text_batches()
     model = (
         sample.withColumn("shard", F.pmod(F.hash("doc_id"), shards))
         .repartitionById(shards, "shard")

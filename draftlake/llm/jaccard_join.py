@@ -18,6 +18,7 @@ from draftlake.llm.arrays import least_connected
 from draftlake.llm.chosen_path import ChosenPath
 from draftlake.llm.components import component_roots
 from draftlake.llm.decisions import join_decisions
+from draftlake.llm.memory import limit_text_batches, release_freed_memory
 from draftlake.llm.shingles import ShingleSets
 from draftlake.llm.staging import staged
 from draftlake.llm.text import text_slices
@@ -51,6 +52,7 @@ class JaccardJoin:
         search: ChosenPath = ChosenPath(),
         block_bytes: int = BLOCK_BYTES,
     ):
+        limit_text_batches()
         self._shingle_words, self._threshold = shingle_words, search.threshold
         self._texts = docs.where(F.isnotnull("doc_id")).select(
             F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
@@ -107,6 +109,8 @@ class JaccardJoin:
         shingle_words, threshold = self._shingle_words, self._threshold
 
         def compare_blocks(rows: pa.Table) -> pa.Table:
+            if len(rows) > _MIN_BLOCK_ROWS:
+                release_freed_memory()
             rows = rows.take(np.unique(rows["doc_id"].to_numpy(), return_index=True)[1])
             on_left = rows["block"].to_numpy() == rows["low"].to_numpy()
             sides = [rows] if on_left.all() else [rows.filter(on_left), rows.filter(~on_left)]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlake.llm.arrays import offsets_of, runs
+from draftlake.llm.memory import limit_text_batches
 from draftlake.llm.shipping import broadcast_model
 from draftlake.llm.text import FOLD, CharTable, Texts, chunks, text_slices
 from draftlake.plans.sizing import collect_bounded
@@ -114,6 +115,7 @@ class LanguageModel:
         A language is a candidate for the scripts that make up `min_script_share` of its letters.
         The model takes 1 MiB per language, and `max_languages` bounds it before it is broadcast.
         """
+        limit_text_batches()
         counts = materialize(
             docs.select("text", "lang")
             .dropna()
@@ -148,6 +150,7 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")
+        limit_text_batches()
         shared = broadcast_model(self)
 
         @F.arrow_udf(_RESULT)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from draftlake.llm.arrays import GOLDEN, mix, runs, sigmoid
 from draftlake.llm.fitting import MAX_TRAINING_ROWS, SHARD_BYTES, averaged_weights, labelled_sample
+from draftlake.llm.memory import limit_text_batches
 from draftlake.llm.shipping import broadcast_model
 from draftlake.llm.text import CharTable, Texts, Words, text_slices
 
@@ -159,6 +160,7 @@ class QualityModel:
         The tail is the grades from `min_grade` up. A text that is null or has no words is certain
         to have the lowest grade. Every row is rated on its own, so equal texts rate alike.
         """
+        limit_text_batches()
         shared = broadcast_model(self)
 
         @F.arrow_udf("expected_grade double, tail_probability double")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from draftlake.llm.arrays import GOLDEN, mix, offsets_of, slices_within
+from draftlake.llm.memory import release_freed_memory
 
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
@@ -25,6 +26,7 @@ def chunks(
     for batch in batches:
         for part in text_slices(batch["text"], budget):
             yield batch[part]
+        release_freed_memory()
 
 
 def decoded(texts: pa.Array) -> list[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from draftlake.llm.arrays import offsets_of, ranges
+from draftlake.llm.memory import limit_text_batches
 from draftlake.llm.shipping import broadcast_model
 from draftlake.llm.text import chunks, decoded
 
@@ -34,6 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     than `capacity`. A null or empty text is the end id alone. Every row is cut on its own, so
     repeated rows and null ids are passed on.
     """
+    limit_text_batches()
     shared = broadcast_model(Encoder(Tokenizer.from_file(tokenizer_file)))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlake.llm.arrays import locate, runs, sigmoid
 from draftlake.llm.fitting import MAX_TRAINING_ROWS, SHARD_BYTES, averaged_weights, labelled_sample
+from draftlake.llm.memory import limit_text_batches
 from draftlake.llm.shipping import broadcast_model
 from draftlake.llm.text import Texts, Words, text_slices
 
@@ -124,6 +125,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get the bias alone."""
+        limit_text_batches()
         shared = broadcast_model(self)
 
         @F.arrow_udf("double")
