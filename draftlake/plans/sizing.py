@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MEMORY_BUDGET_SETTING = "spark.draftlake.memory.maxBytes"
 DEFAULT_MEMORY_BUDGET = 512 * 1024 * 1024
+PROBE_ROWS = 1_000
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:
@@ -50,10 +51,16 @@ def memory_budget(spark: SparkSession) -> int:
 def collect_within_budget(table: DataFrame, what: str, row_bytes: int | None = None) -> pa.Table:
     """Read a whole table into memory if it is within `memory_budget`; fail if it isn't.
 
-    The widest row is measured first, unless the caller knows it to take `row_bytes`.
+    Unless the caller knows that a row takes `row_bytes`, a table that doesn't end within its first
+    `PROBE_ROWS` rows has its widest row measured.
     """
-    row_bytes = row_bytes or table.selectExpr(f"max({_bytes_sql(table.schema)})").first()[0] or 8
-    max_rows = min(memory_budget(table.sparkSession) // row_bytes, 2**31 - 2)
+    budget = memory_budget(table.sparkSession)
+    if row_bytes is None:
+        first = table.limit(PROBE_ROWS).toArrow()
+        if first.num_rows < PROBE_ROWS and first.nbytes <= budget:
+            return first
+        row_bytes = table.selectExpr(f"max({_bytes_sql(table.schema)})").first()[0]
+    max_rows = min(budget // row_bytes, 2**31 - 2)
     return collect_bounded(table, max_rows, f"{what}, which {MEMORY_BUDGET_SETTING} bounds,")
 
 
