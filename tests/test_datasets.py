@@ -10,7 +10,7 @@ from draftlake.jobs.inputs import Inputs
 from draftlake.jobs.matches_sql import ALL_MATCHES_SQL, PRO_MATCHES_SQL
 from draftlake.jobs.quality_sql import OBSERVED_VOCABULARY_SQL
 from draftlake.operators import datasets
-from draftlake.operators.examples import batches_per_epoch, example_at
+from draftlake.operators.examples import batches_per_epoch, example_at, first_batch
 from tests import awkward_tables
 from tests.support import assert_same_rows, rows_of, run_sql, settings
 
@@ -117,6 +117,15 @@ def test_a_peek_shows_the_first_batch_of_the_first_epoch(spark, awkward_dir):
     assert_same_rows(peeked, expected.select(peeked.columns))
 
 
+def test_a_large_peek_is_drawn_without_sorting_a_split(spark, capsys):
+    split = F.when(F.col("source") == "pro", "test").otherwise("train")
+    examples = made_up_matches(spark, 9_000).withColumnRenamed("gameid", "example_id")
+    peeked = first_batch(examples.withColumn("split", split), seed=0, batch_size=2_000)
+    peeked.explain()
+    assert capsys.readouterr().out.count("TakeOrderedAndProject") == 2
+    assert rows_of(peeked.groupBy("split").max("place")) == [("test", 2_000), ("train", 2_000)]
+
+
 def test_an_example_is_fetched_by_position_up_to_the_end(spark, awkward_dir):
     positioned = jobs.examples_by_position(spark, awkward_dir)
     ids = rows_of(positioned.where("split = 'test'"), "example_id")
