@@ -28,15 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occur earlier, and drop the documents that this leaves blank.
+    """Cut out lines and passages that occur earlier, and drop documents that are mostly those.
 
-    An edited row gets its new `n_chars`. All others, null and empty texts too, stay as they are.
+    What is left of such a document is the scraps of a near copy, which the next stage could no
+    longer recognise. An edited row that stays gets its new `n_chars`. All others, null and empty
+    texts too, stay as they are.
     """
     edited = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    untouched = F.col("removed_lines") == 0
+    untouched = F.col("removed_chars") == 0
     size = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", size)
-    kept = edited.where(untouched | F.col("text").rlike(r"\S"))
+    mostly_own = (F.length("text") >= F.col("removed_chars")) & F.col("text").rlike(r"\S")
+    kept = edited.where(untouched | mostly_own)
     return kept.select(row.alias("row")).select("row.*")
 
 

@@ -31,12 +31,12 @@ URL_RULES = (
 def deduplicated_lines(
     spark: SparkSession, data_dir: str, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Cut out of each document the runs of lines that occur earlier in the corpus.
+    """Cut out of each document the runs of lines and the passages that occur earlier.
 
-    One row per document, with the text that is left and the number of lines removed.
+    One row per document, with the text that is left and the lines and characters removed.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_runs(docs, min_lines, min_words)
+    return remove_repeated_runs(docs, min_lines, min_words, passage_words=min_words)
 
 
 def benchmark_contamination(

@@ -1,6 +1,6 @@
 """What the corpus jobs with a fixed result compute, in DuckDB SQL and with no regard for scale."""
 
-DEDUPLICATED_LINES_SQL = """
+DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
@@ -25,14 +25,44 @@ removed AS (
         SELECT * FROM stretches
         QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, start) > 1
     )
+),
+words AS (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY number, in_line) AS place
+    FROM (
+        SELECT doc_id, number, generate_subscripts(parts, 1) AS in_line, unnest(parts) AS spaced
+        FROM (SELECT *, regexp_extract_all(line, '\S+\s*') AS parts FROM lines)
+    )
+),
+passages AS (
+    SELECT doc_id, place, string_agg(regexp_extract(spaced, '\S+'), ' ') OVER onwards AS passage
+    FROM words
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER onwards = 50
+),
+cut_words AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, true AS cut
+    FROM (SELECT * FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
+),
+thinned AS (
+    SELECT doc_id, number, true AS touched,
+           string_agg(spaced, '' ORDER BY place) FILTER (cut IS NULL) AS rest
+    FROM words LEFT JOIN cut_words USING (doc_id, place)
+    GROUP BY doc_id, number HAVING count(cut) > 0
+),
+edited AS (
+    SELECT doc_id, number,
+           CASE WHEN goes THEN NULL WHEN touched THEN regexp_extract(line, '^\s*') || rest
+                ELSE line END AS kept
+    FROM lines LEFT JOIN removed USING (doc_id, number) LEFT JOIN thinned USING (doc_id, number)
+),
+results AS (
+    SELECT doc_id, coalesce(string_agg(kept, chr(10) ORDER BY number), '') AS left_over,
+           count(*) - count(kept) AS lost_lines
+    FROM edited GROUP BY doc_id
 )
-SELECT doc_id,
-       CASE WHEN count(line) > 0
-            THEN coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '')
-       END AS text,
-       count(goes) AS removed_lines
-FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)
-GROUP BY doc_id"""
+SELECT doc_id, left_over AS text, coalesce(lost_lines, 0) AS removed_lines,
+       coalesce(length(documents.text) - length(left_over), 0) AS removed_chars
+FROM documents LEFT JOIN results USING (doc_id)"""
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH codes AS (

@@ -8,7 +8,8 @@
    line that a third of the corpus shares makes no pairs.
 4. Overlapping matches are chained into whole runs, and these are cut out of the texts.
 
-Only built-in expressions are used, and only line hashes are shuffled until the last step.
+Runs that begin or end inside a line are winnowed over word hashes, in `passages`, and cut in the
+same step. Only built-in expressions are used, and no text is shuffled unless some of it repeats.
 """
 
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.decisions import join_decisions
+from draftlake.llm.passages import TEXT_KEY, repeated_passages
 from draftlake.plans.workspace import materialize
 
 MIN_LINES = 3
@@ -26,41 +28,48 @@ SALTS = 4096
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    passage_words: int | None = MIN_WORDS,
 ) -> DataFrame:
     """Return `docs` (doc_id, text, ...) with their `repeated_runs` cut out of `text`.
 
-    Every row and column stays, and `removed_lines` is added or replaced. A text that loses all
-    its lines becomes empty. Null texts and rows without an id pass unchanged, and repeated rows
-    are one document, so they are all edited alike.
+    Passages of `passage_words` words that an earlier document holds go too, wherever in a line
+    they begin and end, and so does a line that they leave blank. With None, only whole lines go.
+
+    Every row and column stays, and `removed_lines` and `removed_chars` are added or replaced. A
+    text that loses all its lines becomes empty. Null texts and rows without an id pass unchanged,
+    and repeated rows are one document, so they are all edited alike.
     """
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("first_line")
-    kept_before = F.col("first_line") - F.lag("last_line", 1, -1).over(in_text) - 1
-    size = F.col("last_line") - F.col("first_line") + 1
-    edits = materialize(
-        repeated_runs(docs, min_lines, min_words)
-        .withColumn("cut", F.struct("first_line", kept_before.alias("after"), size.alias("size")))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"), F.sum(size).alias("removed"))
-    )
-    doomed = F.flatten(
-        F.transform(
-            "cuts",
-            lambda cut: F.concat(
-                F.array_repeat(F.lit(False), cut["after"]), F.array_repeat(F.lit(True), cut["size"])
-            ),
-        )
-    )
+    edits = _cuts(repeated_runs(docs, min_lines, min_words), "line")
+    lines = F.split("row.text", "\n")
+    if passage_words is not None:
+        passages = _cuts(repeated_passages(docs, passage_words), "word")
+        edits = edits.join(passages, TEXT_KEY, "full")
+        thinned = _lines_without_words(F.col("row.text"), F.col("edit.word_cuts"))
+        lines = F.when(F.isnull("edit.word_cuts"), lines).otherwise(thinned)
     lines = F.zip_with(
-        F.split("row.text", "\n"), doomed, lambda line, goes: F.when(goes, None).otherwise(line)
+        lines, _doomed(F.col("edit.line_cuts")), lambda line, goes: F.when(F.isnull(goes), line)
+    )
+    edit = F.struct(*edits.drop(*TEXT_KEY).columns).alias("edit")
+    edits = materialize(edits.select(*TEXT_KEY, edit))
+
+    lost_lines = F.array_size(F.filter("lines", lambda line: F.isnull(line)))
+    lost_chars = F.length("row.text") - F.length("edited")
+    row = (
+        F.col("row")
+        .withField("text", F.coalesce("edited", "row.text"))
+        .withField("removed_lines", F.coalesce(lost_lines, F.lit(0)).cast("bigint"))
+        .withField("removed_chars", F.coalesce(lost_chars, F.lit(0)).cast("bigint"))
     )
-    text = F.when(F.isnull("cuts"), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
-    row = F.col("row").withField("text", F.col("edited"))
     whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     return (
-        join_decisions(whole, edits, ["doc_id", "text_hash"], "left")
-        .withColumn("edited", text)
-        .select(row.withField("removed_lines", F.coalesce("removed", F.lit(0))).alias("row"))
+        join_decisions(whole, edits, TEXT_KEY, "left")
+        # A generator keeps a caller's filter from repeating the edit for every use of the text.
+        .select("row", F.explode(F.array(F.when(F.isnotnull("edit"), lines))).alias("lines"))
+        .withColumn("edited", F.array_join("lines", "\n"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 
@@ -85,6 +94,40 @@ def repeated_runs(
     return _chained(matches.where(F.struct("doc", "place") > F.col("first")))
 
 
+def _cuts(runs: DataFrame, unit: str) -> DataFrame:
+    """Per text, its runs of lines or words in order: each has a `size`, `after` so many kept."""
+    first, last = F.col(f"first_{unit}"), F.col(f"last_{unit}")
+    kept_before = first - F.lag(last, 1, -1).over(Window.partitionBy(*TEXT_KEY).orderBy(first)) - 1
+    cut = F.struct(first, kept_before.alias("after"), (last - first + 1).alias("size"))
+    in_order = F.sort_array(F.collect_list("cut")).alias(f"{unit}_cuts")
+    return runs.withColumn("cut", cut).groupBy(*TEXT_KEY).agg(in_order)
+
+
+def _doomed(cuts: Column) -> Column:
+    """True for each line or word that is cut, and null for the others up to the last cut."""
+
+    def marks(cut: Column) -> Column:
+        kept = F.array_repeat(F.lit(None).cast("boolean"), cut["after"])
+        return F.concat(kept, F.array_repeat(F.lit(True), cut["size"]))
+
+    return F.coalesce(F.flatten(F.transform(cuts, marks)), F.array())
+
+
+def _lines_without_words(text: Column, cuts: Column) -> Column:
+    """A text's lines, each in its place, without the words cut; null for a line left blank."""
+
+    def rest_of_word(word: Column, goes: Column) -> Column:
+        line_breaks = F.when(word.contains("\n"), F.substr(word, F.instr(word, "\n")))
+        return F.when(goes, line_breaks).otherwise(word)
+
+    def unless_emptied(before: Column, after: Column) -> Column:
+        return F.when((before == after) | after.rlike(r"\S"), after)
+
+    words = F.zip_with(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), _doomed(cuts), rest_of_word)
+    thinned = F.concat(F.regexp_extract(text, r"^\s*", 0), F.array_join(words, ""))
+    return F.zip_with(F.split(text, "\n"), F.split(thinned, "\n"), unless_emptied)
+
+
 class _RunLength(NamedTuple):
     min_lines: int
     min_words: int

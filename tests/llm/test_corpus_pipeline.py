@@ -13,12 +13,17 @@ from tests.support import rows_of, settings
 CHANCE = random.Random(0)
 CLEAN = ["\n".join(prose(CHANCE, 45) for _ in range(2)) for _ in range(60)]
 ITEM = prose(CHANCE, 25)
+OWN = [prose(CHANCE, 120) for _ in range(2)]
+SHORT = prose(CHANCE, 45)
 TEXTS = {
     **dict(enumerate(CLEAN)),
     **{doc_id: f"{prose(CHANCE, 40)} grumbleskunk" for doc_id in range(100, 120)},
     200: CLEAN[0],
-    201: f"{prose(CHANCE, 30)}\n{CLEAN[1]}",
-    300: CLEAN[2] + " and more",
+    201: f"{OWN[0]}\n{CLEAN[1]}",
+    202: f"{OWN[1]} {' '.join(CLEAN[3].split()[20:71])} the end",
+    203: CLEAN[2] + " and more",
+    299: SHORT,
+    300: SHORT + " and more",
     400: f"{prose(CHANCE, 30)} {ITEM.upper()} {prose(CHANCE, 30)}",
     500: None,
     501: "",
@@ -26,7 +31,7 @@ TEXTS = {
 }
 DROPPED = {
     "toxicity": set(range(100, 120)),
-    "line_dedup": {200},
+    "line_dedup": {200, 203},
     "near_duplicates": {300, 501},
     "decontamination": {400},
 }
@@ -57,7 +62,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus_dir)
         staying = [row for row in rows_of(docs, "doc_id") if row[0] not in DROPPED[name]]
         assert rows_of(kept, "doc_id") == staying
         docs = kept
-    edited = {**TEXTS, 201: TEXTS[201].split("\n")[0]}
+    edited = {**TEXTS, 201: OWN[0], 202: f"{OWN[1]} the end"}
     for doc_id, text, n_chars in rows_of(docs.dropna(subset="doc_id"), "doc_id", "text", "n_chars"):
         assert (text, n_chars) == (edited[doc_id], len(edited[doc_id] or ""))
 

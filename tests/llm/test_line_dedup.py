@@ -36,8 +36,8 @@ def brute_force(texts, min_lines, min_words):
         for (above, _), (below, _) in pairwise(filled):
             if {above, below} <= gone:
                 gone.update(range(above, below))
-        kept = [line for number, line in enumerate(lines) if number not in gone]
-        results.append((len(results), "\n".join(kept), len(gone)))
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        results.append((len(results), kept, len(gone), len(text) - len(kept)))
     return results
 
 
@@ -73,7 +73,7 @@ def test_odd_rows_and_other_columns_pass_through(spark):
     found = remove_repeated_runs(
         with_clashing_columns(docs).withColumn("removed_lines", F.lit("x"))
     )
-    assert found.columns == ["doc_id", "text", *CLASHING_NAMES, "removed_lines"]
+    assert found.columns == ["doc_id", "text", *CLASHING_NAMES, "removed_lines", "removed_chars"]
     assert set(rows_of(found, *CLASHING_NAMES)) == {("mine",) * len(CLASHING_NAMES)}
     assert rows_of(found, "doc_id", "text", "removed_lines") == [
         *[(None, copied, 0), (1, copied, 0), (1, copied, 0), (2, "", 3), (2, "", 3), (2, "own", 0)],
