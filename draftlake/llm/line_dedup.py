@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.decisions import join_decisions
-from draftlake.llm.passages import TEXT_KEY, repeated_passages
+from draftlake.llm.passages import TEXT_KEY, repeated_passages, single_spaced
 from draftlake.plans.workspace import materialize
 
 MIN_LINES = 3
@@ -48,7 +48,8 @@ def remove_repeated_runs(
         passages = _cuts(repeated_passages(docs, passage_words), "word")
         edits = edits.join(passages, TEXT_KEY, "full")
         thinned = _lines_without_words(F.col("row.text"), F.col("edit.word_cuts"))
-        lines = F.when(F.isnull("edit.word_cuts"), lines).otherwise(thinned)
+        all_lines_go = F.col("edit.line_cuts")[0]["size"] == F.size(lines)
+        lines = F.when(F.isnull("edit.word_cuts") | all_lines_go, lines).otherwise(thinned)
     lines = F.zip_with(
         lines, _doomed(F.col("edit.line_cuts")), lambda line, goes: F.when(F.isnull(goes), line)
     )
@@ -88,7 +89,7 @@ def repeated_runs(
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     texts, rule = materialize(_hashed_lines(docs)), _RunLength(min_lines, min_words)
-    shared = _with_first_position(_fingerprints(texts, rule))
+    shared = _with_first_position(materialize(_fingerprints(texts, rule)))
     seeds = shared.groupBy("doc").agg(F.collect_set("place").alias("seeds"))
     matches = _with_first_position(materialize(_extensions(texts.join(seeds, "doc"), rule)))
     return _chained(matches.where(F.struct("doc", "place") > F.col("first")))
@@ -146,12 +147,18 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Per text, each filled line's hash, words, `number` among all lines and `place` here."""
 
     def described(line: Column, number: Column) -> Column:
-        words = F.size(F.array_remove(F.split(line, " "), ""))
+        gaps = F.octet_length(single_spaced(line)) - F.octet_length(F.replace(line, F.lit(" ")))
+        words = F.when(line == "", 0).otherwise(gaps + 1)
         return F.struct(
             F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words")
         )
 
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    def without_blank_ends(line: Column) -> Column:
+        # Trimming a set of characters decodes the whole line, so most lines are spared it.
+        has_controls = line.contains("\t") | line.contains("\r")
+        return F.when(has_controls, F.btrim(line, F.lit(" \t\r"))).otherwise(F.trim(line))
+
+    trimmed = F.transform(F.split("text", "\n"), without_blank_ends)
     filled = F.filter(F.transform(trimmed, described), lambda line: line["words"] > 0)
     return docs.where(F.isnotnull("doc_id") & F.isnotnull("text")).select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"),

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from draftlake.llm.decisions import join_decisions
 from draftlake.llm.staging import staged
 from draftlake.plans.joins import SHARES
+from draftlake.plans.workspace import materialize
 
 TEXT_KEY = ["doc_id", "text_hash"]
+# White space other than the space itself.
+_OTHER_BLANKS = "\t\n\v\f\r"
 
 
 def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
@@ -51,6 +54,12 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     return _merged(whole.union(partial.select(*TEXT_KEY, "start", "start")), shape)
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with one space for each run of them, and none at its ends."""
+    collapsed = F.regexp_replace(text, "  +", " ")
+    return F.trim(F.when(text.contains("  "), collapsed).otherwise(text))
+
+
 class _Shape(NamedTuple):
     length: int
 
@@ -64,9 +73,13 @@ class _Shape(NamedTuple):
         return self.length - self.fingerprint_words + 1
 
 
-def _word_hashes() -> Column:
-    words = F.array_remove(F.split("text", r"\s"), "")
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
+def _with_word_hashes(texts: DataFrame) -> DataFrame:
+    """Replace `text` by `words`. Splitting at a plain space is far faster than at a pattern."""
+    text = F.col("text")
+    for blanks in [*_OTHER_BLANKS, "  "]:
+        text = F.replace(text, F.lit(blanks), F.lit(" "))
+    hashes = F.transform(F.split(single_spaced(F.col("text")), " "), lambda word: F.xxhash64(word))
+    return texts.withColumn("text", text).withColumn("words", hashes).drop("text")
 
 
 def _seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
@@ -83,7 +96,7 @@ def _seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
     choices = F.slice("words", window, shape.choices)
     start, last_start = F.greatest(place - shape.choices + 1, F.lit(1)), F.least(place, windows)
     return (
-        texts.select(*TEXT_KEY, _word_hashes())
+        _with_word_hashes(texts)
         .withColumn("window", F.explode(F.when(windows > 0, F.sequence(F.lit(1), windows))))
         .where(selects_anew)
         .withColumn("offset", F.array_position(choices, F.array_min(choices)).cast("int"))
@@ -103,13 +116,15 @@ def _windows(texts: DataFrame, contexts: DataFrame, shape: _Shape) -> DataFrame:
     reaches = F.collect_list(F.struct("first_word", "last_word")).alias("reaches")
     wanted = staged(_merged(contexts, shape).groupBy(*TEXT_KEY).agg(reaches))
     starts = F.sequence(F.col("first_word") + 1, F.col("last_word") - shape.length + 2)
-    window = F.slice("words", F.col("start"), shape.length)
-    return (
-        join_decisions(texts, wanted, TEXT_KEY, "inner")
-        .select(*TEXT_KEY, "reaches", _word_hashes())
+    size = F.col("last_word") - F.col("first_word") + 1
+    reached = materialize(
+        _with_word_hashes(join_decisions(texts, wanted, TEXT_KEY, "inner"))
         .select(*TEXT_KEY, "words", F.inline("reaches"))
-        .withColumn("start", F.explode(starts))
-        .select(*TEXT_KEY, "start", F.xxhash64(window).alias("hash"))
+        .withColumn("words", F.slice("words", F.col("first_word") + 1, size))
+    )
+    window = F.slice("words", F.col("start") - F.col("first_word"), shape.length)
+    return reached.withColumn("start", F.explode(starts)).select(
+        *TEXT_KEY, "start", F.xxhash64(window).alias("hash")
     )
 
 
@@ -135,7 +150,7 @@ def _with_sharing(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
     return (
         rows.join(F.broadcast(common), key, "left")
         .withColumn("route", route)
-        .join(others.hint("merge"), "route", "left")
+        .join(others.hint("shuffle_hash"), "route", "left")
         .select(*rows.columns, F.coalesce("common", "shared").alias("shared"))
     )
 
