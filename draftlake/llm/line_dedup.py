@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.decisions import join_decisions
-from draftlake.llm.passages import TEXT_KEY, repeated_passages, single_spaced
+from draftlake.llm.passages import TEXT_KEY, repeated_passages
+from draftlake.llm.staging import stored
 from draftlake.plans.workspace import materialize
 
 MIN_LINES = 3
@@ -89,9 +90,9 @@ def repeated_runs(
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     texts, rule = materialize(_hashed_lines(docs)), _RunLength(min_lines, min_words)
-    shared = _with_first_position(materialize(_fingerprints(texts, rule)))
+    shared = _with_first_position(stored(_fingerprints(texts, rule)))
     seeds = shared.groupBy("doc").agg(F.collect_set("place").alias("seeds"))
-    matches = _with_first_position(materialize(_extensions(texts.join(seeds, "doc"), rule)))
+    matches = _with_first_position(stored(_extensions(texts.join(seeds, "doc"), rule)))
     return _chained(matches.where(F.struct("doc", "place") > F.col("first")))
 
 
@@ -138,16 +139,29 @@ class _RunLength(NamedTuple):
         """Every run that counts is covered by stretches of these sizes that count themselves."""
         return range(1, self.min_lines + 1)
 
-    def is_met_by(self, lines: Column) -> Column:
-        words = F.aggregate(lines["words"], F.lit(0), lambda total, more: total + more)
-        return (F.size(lines) >= self.min_lines) | (words >= self.min_words)
+    def counts(self, start: Column, size: int) -> Column:
+        """True if `lines` has so many from the place `start` on, and they make a run."""
+        if size >= self.min_lines:
+            return start + size - 1 <= F.size("lines")
+        return sum(line["words"] for line in _stretch(start, size)) >= self.min_words
+
+
+def _stretch(start: Column, size: int) -> list[Column]:
+    """So many `lines` from the place `start` on. In a lambda, a slice would copy all the lines."""
+    return [F.get("lines", start + (step - 1)) for step in range(size)]
+
+
+def _single_spaced(text: Column) -> Column:
+    """The text with one space for each run of them, and none at its ends."""
+    collapsed = F.regexp_replace(text, "  +", " ")
+    return F.trim(F.when(text.contains("  "), collapsed).otherwise(text))
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Per text, each filled line's hash, words, `number` among all lines and `place` here."""
 
     def described(line: Column, number: Column) -> Column:
-        gaps = F.octet_length(single_spaced(line)) - F.octet_length(F.replace(line, F.lit(" ")))
+        gaps = F.octet_length(_single_spaced(line)) - F.octet_length(F.replace(line, F.lit(" ")))
         words = F.when(line == "", 0).otherwise(gaps + 1)
         return F.struct(
             F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words")
@@ -170,8 +184,10 @@ def _fingerprints(texts: DataFrame, rule: _RunLength) -> DataFrame:
     """The least hash of each window: the shortest stretch from a line onwards that counts."""
 
     def least_in_window(start: Column) -> Column:
-        stretches = [F.slice("lines", start, size) for size in rule.sizes]
-        return F.array_min(F.coalesce(*(F.when(rule.is_met_by(one), one) for one in stretches)))
+        stretches = [
+            F.when(rule.counts(start, size), F.array(_stretch(start, size))) for size in rule.sizes
+        ]
+        return F.array_min(F.coalesce(*stretches))
 
     places = F.array_compact(F.transform("lines.place", least_in_window))["place"]
     selected = F.transform(F.array_distinct(places), lambda place: F.element_at("lines", place))
@@ -186,8 +202,8 @@ def _extensions(seeded: DataFrame, rule: _RunLength) -> DataFrame:
             return F.sequence(F.greatest(seed - size + 1, F.lit(1)), seed)
 
         starts = F.array_distinct(F.flatten(F.transform("seeds", starts_holding)))
-        stretches = F.transform(starts, lambda start: F.slice("lines", start, size))
-        return F.filter(stretches, lambda one: (F.size(one) == size) & rule.is_met_by(one))
+        starts = F.filter(starts, lambda start: rule.counts(start, size))
+        return F.transform(starts, lambda start: F.array(_stretch(start, size)))
 
     stretch = F.explode(F.concat(*map(around_seeds, rule.sizes))).alias("stretch")
     return seeded.select("doc", stretch).select(

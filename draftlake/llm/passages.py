@@ -3,7 +3,7 @@
 A hash of a whole line can't see such a run, so the same winnowing is done over word hashes:
 
 1. Every window of `length` words selects a seed, its least hash. The words from there on are the
-   seed's fingerprint, and all the windows that could have selected it are its context.
+   seed's fingerprint, and all the windows that select it are its context.
 2. Seeds are joined on their fingerprints. Those that no other document has are done with.
 3. The rest are extended both ways. A context that an earlier document holds whole is one match,
    which settles copies and the inside of long passages at one row per seed. Only where a
@@ -12,19 +12,23 @@ A hash of a whole line can't see such a run, so the same winnowing is done over
 The result is that of matching every window, though text that doesn't repeat costs only its seeds.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.decisions import join_decisions
-from draftlake.llm.staging import staged
+from draftlake.llm.staging import staged, stored
 from draftlake.plans.joins import SHARES
-from draftlake.plans.workspace import materialize
 
 TEXT_KEY = ["doc_id", "text_hash"]
-# White space other than the space itself.
-_OTHER_BLANKS = "\t\n\v\f\r"
+_STRETCH = [*TEXT_KEY, "start", "last_start"]
+# The most keys that a task joins in a hash table. More are joined by sorting, which can spill.
+HASHED_KEYS_PER_TASK = 1_000_000
+# White space other than the space and the line break.
+_RARE_BLANKS = "\t\v\f\r"
 
 
 def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
@@ -39,25 +43,26 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     shape = _Shape(length)
     texts = docs.select("doc_id", "text").dropna().withColumn("text_hash", F.xxhash64("text"))
     varies = (F.min("context") < F.max("context")).alias("varies")
-    met = staged(
-        _with_sharing(staged(_seeds(texts, shape)), "fingerprint", varies)
+    seen_before = F.coalesce(F.col("shared.first") < F.col("doc_id"), F.lit(False))
+    met = stored(
+        _with_sharing(stored(_seeds(texts, shape)), "fingerprint", varies)
         .where(F.isnotnull("shared"))
-        .select(*TEXT_KEY, "start", "last_start", "context", "shared.varies")
+        .select(*_STRETCH, "context", "shared.varies", seen_before.alias("later"))
     )
-    seen_before = F.coalesce(F.col("shared.first") < F.col("doc_id"), F.lit(False))
-    contexts = staged(
-        _with_sharing(met, "context").withColumn("repeated", seen_before).drop("context", "shared")
+    doubtful = stored(
+        _with_sharing(met.where("varies"), "context").select(
+            *_STRETCH, "later", seen_before.alias("repeated")
+        )
     )
-    windows = _windows(texts, contexts.where("varies AND NOT repeated"), shape)
-    whole = contexts.where("repeated").select(*TEXT_KEY, "start", "last_start")
-    partial = _with_sharing(windows, "hash").where(seen_before)
-    return _merged(whole.union(partial.select(*TEXT_KEY, "start", "start")), shape)
-
-
-def single_spaced(text: Column) -> Column:
-    """The text with one space for each run of them, and none at its ends."""
-    collapsed = F.regexp_replace(text, "  +", " ")
-    return F.trim(F.when(text.contains("  "), collapsed).otherwise(text))
+    windows = stored(_windows(texts, doubtful.where("NOT repeated"), shape))
+    partial = _with_sharing(windows, "hash").where(F.col("later") & seen_before)
+    matches = (
+        met.where("later AND NOT varies")
+        .select(*_STRETCH)
+        .union(doubtful.where("repeated").select(*_STRETCH))
+        .union(partial.select(*TEXT_KEY, "start", "start"))
+    )
+    return _merged(matches, shape)
 
 
 class _Shape(NamedTuple):
@@ -72,69 +77,96 @@ class _Shape(NamedTuple):
         """At how many words of a window a fingerprint can begin and still lie inside it."""
         return self.length - self.fingerprint_words + 1
 
+    @property
+    def stride(self) -> int:
+        """So many windows in a row take the least of the words that they share only once."""
+        return max(self.choices // 3, 1)
+
 
 def _with_word_hashes(texts: DataFrame) -> DataFrame:
     """Replace `text` by `words`. Splitting at a plain space is far faster than at a pattern."""
     text = F.col("text")
-    for blanks in [*_OTHER_BLANKS, "  "]:
-        text = F.replace(text, F.lit(blanks), F.lit(" "))
-    hashes = F.transform(F.split(single_spaced(F.col("text")), " "), lambda word: F.xxhash64(word))
-    return texts.withColumn("text", text).withColumn("words", hashes).drop("text")
+    has_rare_blanks = reduce(or_, map(text.contains, _RARE_BLANKS))
+    spaced = F.when(has_rare_blanks, F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(
+        F.array_join(F.split(text, "\n"), " ")
+    )
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return texts.withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit("")))).drop("text")
+
+
+def _windows_selecting_anew(hashed: DataFrame, shape: _Shape) -> DataFrame:
+    """A row for each `start`, from 1, of a window whose seed is not that of the window before.
+
+    The seed changes if the word that left or entered is less than all that stayed. Few words pass
+    that test against the `core`, the words that stay for a whole stride, so few windows are read.
+    No lambda follows the explodes, so the steps fuse into one loop that never copies `words`.
+    """
+    first, start = F.col("first"), F.col("start")
+    windows, last = F.size("words") - shape.length + 1, first + shape.stride - 1
+    strides = F.when(windows > 0, F.sequence(F.lit(1), windows, F.lit(shape.stride)))
+    # Of equal hashes the first is selected, so the word that left wins a tie.
+    moved = F.least(F.get("words", start - 2) - 1, F.get("words", start + shape.choices - 2))
+    stayed = F.array_min(F.slice("words", start, shape.choices - 1))
+    return (
+        hashed.withColumn("first", F.explode(strides))
+        .withColumn("core", F.array_min(F.slice("words", last, shape.choices - shape.stride)))
+        .withColumn("start", F.explode(F.sequence(first, F.least(last, windows), F.lit(1))))
+        .where((start == 1) | ((moved < F.col("core")) & (moved < stayed)))
+    )
 
 
 def _seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
     """Each seed's fingerprint and context: the windows from `start` to `last_start`, from 1.
 
-    No lambda follows the explode, so the steps fuse into one loop that never copies `words`.
+    A seed is selected until it leaves the window or a smaller hash enters, so every window is in
+    exactly one context.
     """
-    window, place = F.col("window"), F.col("place")
-    windows = F.size("words") - shape.length + 1
-    left, entered = F.get("words", window - 2), F.get("words", window + shape.choices - 2)
-    stayed = F.slice("words", window, shape.choices - 1)
-    # Of equal hashes the first is selected, so the word that left wins a tie.
-    selects_anew = (window == 1) | (F.least(left - 1, entered) < F.array_min(stayed))
-    choices = F.slice("words", window, shape.choices)
-    start, last_start = F.greatest(place - shape.choices + 1, F.lit(1)), F.least(place, windows)
+    choices, place, more = F.slice("words", 1, shape.choices), F.col("place"), F.col("more")
+    entering = F.slice("words", shape.choices + 1, place - 1)
+    smaller = F.transform(entering, lambda word: word < F.col("seed"))
+    ousted_at = F.when(F.array_min(entering) < F.col("seed"), F.array_position(smaller, True))
+    further_windows = F.least(ousted_at - 1, place - 1, F.size("words") - shape.length)
     return (
-        _with_word_hashes(texts)
-        .withColumn("window", F.explode(F.when(windows > 0, F.sequence(F.lit(1), windows))))
-        .where(selects_anew)
-        .withColumn("offset", F.array_position(choices, F.array_min(choices)).cast("int"))
-        .withColumn("place", window + F.col("offset") - 1)
+        _windows_selecting_anew(_with_word_hashes(texts), shape)
+        .withColumn("words", F.slice("words", F.col("start"), shape.choices + shape.length - 1))
+        .withColumn("seed", F.array_min(choices))
+        .withColumn("place", F.array_position("words", F.col("seed")).cast("int"))
+        .withColumn("more", further_windows.cast("int"))
         .select(
             *TEXT_KEY,
-            start.alias("start"),
-            last_start.alias("last_start"),
+            "start",
+            (F.col("start") + more).alias("last_start"),
             F.xxhash64(F.slice("words", place, shape.fingerprint_words)).alias("fingerprint"),
-            F.xxhash64(F.slice("words", start, last_start - start + shape.length)).alias("context"),
+            F.xxhash64(F.slice("words", 1, shape.length + more)).alias("context"),
         )
     )
 
 
 def _windows(texts: DataFrame, contexts: DataFrame, shape: _Shape) -> DataFrame:
-    """The `start` and the `hash` of every window in the contexts."""
-    reaches = F.collect_list(F.struct("first_word", "last_word")).alias("reaches")
-    wanted = staged(_merged(contexts, shape).groupBy(*TEXT_KEY).agg(reaches))
-    starts = F.sequence(F.col("first_word") + 1, F.col("last_word") - shape.length + 2)
-    size = F.col("last_word") - F.col("first_word") + 1
-    reached = materialize(
+    """The `start` and the `hash` of every window in the contexts, and its context's `later`."""
+    listed = F.collect_set(F.struct("start", "last_start", "later")).alias("contexts")
+    wanted = staged(_per_text(contexts, listed))
+    window = F.slice("words", F.col("start"), shape.length)
+    return (
         _with_word_hashes(join_decisions(texts, wanted, TEXT_KEY, "inner"))
-        .select(*TEXT_KEY, "words", F.inline("reaches"))
-        .withColumn("words", F.slice("words", F.col("first_word") + 1, size))
-    )
-    window = F.slice("words", F.col("start") - F.col("first_word"), shape.length)
-    return reached.withColumn("start", F.explode(starts)).select(
-        *TEXT_KEY, "start", F.xxhash64(window).alias("hash")
+        .select(*TEXT_KEY, "words", F.inline("contexts"))
+        .withColumn("start", F.explode(F.sequence("start", "last_start")))
+        .select(*TEXT_KEY, "start", "later", F.xxhash64(window).alias("hash"))
     )
 
 
+def _per_text(rows: DataFrame, *lists: Column) -> DataFrame:
+    """Aggregate each text's rows. Joins by hash scatter them too thinly to combine any earlier."""
+    return rows.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(*lists)
+
+
 def _with_sharing(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
     """Add `shared`: null unless several documents have the key, else their `first` id and `facts`.
 
     At most `SHARES` keys can each have over one part in `SHARES` of the rows. They are answered by
     a broadcast and their rows are scattered, so the join of the others has no hot key.
     """
-    summaries = staged(
+    summaries = stored(
         rows.groupBy(key)
         .agg(
             F.struct(F.min("doc_id").alias("first"), *facts).alias("shared"),
@@ -143,29 +175,43 @@ def _with_sharing(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
         )
         .where("shared.first < last")
     )
-    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    keys, total = summaries.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if keys <= HASHED_KEYS_PER_TASK * tasks else "merge"
     common = summaries.where(F.col("rows") > total / SHARES).selectExpr(key, "shared AS common")
     others = summaries.select(F.col(key).alias("route"), "shared")
     route = F.when(F.isnull("common"), F.col(key)).otherwise(F.xxhash64("doc_id"))
     return (
         rows.join(F.broadcast(common), key, "left")
         .withColumn("route", route)
-        .join(others.hint("merge"), "route", "left")
+        .join(others.hint(strategy), "route", "left")
         .select(*rows.columns, F.coalesce("common", "shared").alias("shared"))
     )
 
 
 def _merged(stretches: DataFrame, shape: _Shape) -> DataFrame:
-    """The runs of words that a text's stretches of windows cover, joined where they touch."""
-    in_order = Window.partitionBy(*TEXT_KEY).orderBy("start", "last_start")
-    reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("opens", F.col("start") > reached + shape.length)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*TEXT_KEY, "run")
-        .agg(
-            (F.min("start") - 1).alias("first_word"),
-            (F.max("last_start") + shape.length - 2).alias("last_word"),
-        )
-        .drop("run")
+    """The runs of words that a text's stretches of windows cover, joined where they touch.
+
+    Stretches that differ must have no window in common.
+    """
+    bounds = _per_text(
+        stretches,
+        F.collect_set("start").alias("starts"),
+        F.collect_set(F.col("last_start") + 1).alias("ends"),
     )
+    # Where one stretch ends and the next starts, both bounds cancel.
+    starts = F.sort_array(F.array_except("starts", "ends"))
+    ends = F.sort_array(F.array_except("ends", "starts"))
+
+    def opens(first: Column, index: Column) -> Column:
+        return F.coalesce(F.get("lasts", index - 1) + 1 < first, F.lit(True))
+
+    def closes(last: Column, index: Column) -> Column:
+        return F.coalesce(last + 1 < F.get("firsts", index + 1), F.lit(True))
+
+    runs = F.arrays_zip(F.filter("firsts", opens), F.filter("lasts", closes))
+    return bounds.select(
+        *TEXT_KEY,
+        F.transform(starts, lambda start: start - 1).alias("firsts"),
+        F.transform(ends, lambda end: end + shape.length - 3).alias("lasts"),
+    ).select(*TEXT_KEY, F.inline(runs).alias("first_word", "last_word"))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from draftlake.plans.workspace import materialize
+from draftlake.plans.workspace import fresh_folder, materialize
 
 ROWS_PER_TASK = 100_000
 
@@ -20,3 +20,14 @@ def staged(rows: DataFrame) -> DataFrame:
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return stored.coalesce(max(math.ceil(written.get.get("rows", 0) / ROWS_PER_TASK), cores))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write many narrow rows of hashes to the shared folder as Parquet, and read them back.
+
+    A checkpoint serializes row by row, which for such rows costs more than computing them.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "hashes")
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -58,13 +58,22 @@ def test_a_passage_is_cut_out_of_the_lines_around_it(spark, monkeypatch, broadca
     assert found == [(key, kept, lines, len(text) - len(kept)) for key, text, kept, lines in cases]
 
 
+def test_a_shared_ending_that_is_one_word_short_is_no_passage(spark):
+    chance = random.Random(0)
+    endings = [prose(chance, 49) for _ in range(200)]
+    texts = [f"{prose(chance, 20)} {side} {ending}" for side in "12" for ending in endings]
+    assert repeated_passages(documents(spark, texts), 50).collect() == []
+
+
 def test_cutting_inside_lines_can_be_turned_off(spark):
     texts = [f"{number} {prose(random.Random(0), 60)}" for number in range(2)]
     found = remove_repeated_runs(documents(spark, texts), passage_words=None)
     assert rows_of(found, "doc_id", "text") == list(enumerate(texts))
 
 
-def test_a_passage_in_a_third_of_all_rows_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("hashed_keys", [1_000_000, 0])
+def test_a_passage_in_a_third_of_all_rows_is_spread_over_the_tasks(spark, monkeypatch, hashed_keys):
+    monkeypatch.setattr("draftlake.llm.passages.HASHED_KEYS_PER_TASK", hashed_keys)
     columns = ["if(id % 3 = 0, -1, id div 3) hash", "id doc_id", "1 start"]
     rows = spark.range(60_000).selectExpr(*columns)
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}):
