@@ -144,12 +144,14 @@ def _seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
 
 def _windows(texts: DataFrame, contexts: DataFrame, shape: _Shape) -> DataFrame:
     """The `start` and the `hash` of every window in the contexts, and its context's `later`."""
-    listed = F.collect_set(F.struct("start", "last_start", "later")).alias("contexts")
-    wanted = staged(_per_text(contexts, listed))
+    fields = ["start", "last_start", "later"]
+    listed = _per_text(contexts, F.collect_set(F.struct(*fields)).alias("contexts"))
+    # An array for each field takes a quarter of the bytes of one array of structs.
+    wanted = staged(listed.select(*TEXT_KEY, *(f"contexts.{field}" for field in fields)))
     window = F.slice("words", F.col("start"), shape.length)
     return (
         _with_word_hashes(join_decisions(texts, wanted, TEXT_KEY, "inner"))
-        .select(*TEXT_KEY, "words", F.inline("contexts"))
+        .select(*TEXT_KEY, "words", F.inline(F.arrays_zip(*fields)))
         .withColumn("start", F.explode(F.sequence("start", "last_start")))
         .select(*TEXT_KEY, "start", "later", F.xxhash64(window).alias("hash"))
     )
