@@ -27,13 +27,15 @@ def find_leaks(
     rule: MatchRule = MatchRule(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row for each of `docs` (doc_id, text) and each benchmark passage that it holds.
-
-    `benchmark` has item_id and text, and `rule` says how items are cut into passages and compared.
-    The columns are doc_id, item_id, passage (from 0), its letters, the edits of its best
-    occurrence, and that occurrence's start and end in code points, end exclusive. Of equally good
-    occurrences the first is given. Null and empty texts match nothing, null ids are passed on,
-    and a repeated document has its rows repeated; a repeated item counts once.
+    """One row for each of `docs` (doc_id, text) and each quote of a benchmark item that it holds.
+
+    `benchmark` has item_id and text, and `rule` says what an item's passages are and how they are
+    compared. A quote is a chain of overlapping passages, each at its best occurrence, the first of
+    equals. The columns are doc_id, item_id, passage (the item's letter, from 0, at which the chain
+    starts), the letters it covers, the edits of its closest passage, and its start and end in code
+    points, end exclusive. The allowed edits can carry a partial quote's ends a few letters further.
+    Null and empty texts match nothing, null ids are passed on, and a repeated document has its rows
+    repeated; a repeated item counts once.
 
     The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about
     `block_bytes`, one at a time, and each block takes one pass over the corpus.

@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of m letters that occurs with at most k edits shares at least
 m + 1 - q(k + 1) of its q-grams with that place, and they lie on k + 1 neighbouring diagonals.
-Bands overlap by half and are twice that wide, so one band holds them all. Only bands that reach
-the count are aligned, and no occurrence is missed.
+Bands overlap by half and are twice that wide, so one band holds them all. A passage starts at every
+letter of an item, so the count slides along each band. Only the passages that reach it are aligned,
+and no occurrence is missed.
 """
 
 from collections.abc import Iterator
@@ -24,15 +25,15 @@ _MAX_SLOT_BITS = 23
 class MatchRule:
     """What counts as a leak. Only letters and digits are compared, whatever their case.
 
-    An item is cut into equal passages of at most `passage_letters`, so that it is caught even
-    when only part is copied. A passage may differ by `error_rate` edits per letter, rounded
-    down. Items under `min_letters` occur by chance and are ignored. Q-grams have `q` letters, or
-    fewer for a passage too short for the lemma to demand any.
+    Every stretch of `passage_letters` letters of an item is a passage, so a quote is caught
+    wherever in the item it begins and ends; a shorter item is one passage. A passage may differ by
+    `error_rate` edits per letter, rounded down. Items under `min_letters` occur by chance and are
+    ignored. Q-grams have `q` letters, or fewer for a passage too short for the lemma to demand any.
     """
 
     error_rate: float = 0.1
     q: int = 8
-    passage_letters: int = 128
+    passage_letters: int = 64
     min_letters: int = 32
 
     def __post_init__(self):
@@ -56,21 +57,19 @@ class _Letters:
 
 
 class _GramTable:
-    """For each hashed q-gram, where passages have it. A collision only adds to a band's count."""
+    """For each hashed q-gram, where items have it. A collision only adds to a band's count."""
 
-    def __init__(self, q: int, codes: np.ndarray, passages: np.ndarray, starts, sizes):
+    def __init__(self, q: int, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
         counts = sizes - q + 1
         self._q, self._bits = q, min(int(counts.sum()).bit_length() + 4, _MAX_SLOT_BITS)
         places = ranges(starts, counts)
         slots = self._slots(codes)[places]
-        order = np.argsort(slots, kind="stable")
-        self._passages = np.repeat(passages, counts)[order].astype(np.int32)
-        self._offsets = (places - np.repeat(starts, counts))[order].astype(np.int32)
+        self._origins = places[np.argsort(slots, kind="stable")]
         self._firsts = offsets_of(np.bincount(slots, minlength=2**self._bits)).astype(np.int32)
         self._filled = np.diff(self._firsts) > 0
 
     def hits(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of each shared q-gram, in slices that overlap by `reach`."""
+        """Each shared q-gram's place in the items and diagonal; slices overlap by `reach`."""
         slots = self._slots(codes)
         places = np.flatnonzero(self._filled.take(slots))
         slots = slots.take(places).astype(np.intp)
@@ -78,9 +77,8 @@ class _GramTable:
         counts = self._firsts.take(slots + 1) - firsts
         for part in slices_within(counts, _HITS_PER_SLICE):
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
-            entries = ranges(firsts[part], counts[part])
-            diagonals = np.repeat(places[part], counts[part]) - self._offsets.take(entries)
-            yield self._passages.take(entries), diagonals
+            origins = self._origins.take(ranges(firsts[part], counts[part]))
+            yield origins, np.repeat(places[part], counts[part]) - origins
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         keys = np.zeros(max(len(codes) - self._q + 1, 0), np.uint32)
@@ -91,79 +89,94 @@ class _GramTable:
 
 
 class PassageIndex:
-    """The passages of some items, ready to be searched for in texts."""
+    """The passages of some items, each known by the place of its first letter among all of them."""
 
     def __init__(self, items: pa.Array, rule: MatchRule):
         letters = _Letters(items)
         lengths = np.diff(letters.bounds)
-        counts = np.where(lengths >= rule.min_letters, -(-lengths // rule.passage_letters), 0)
-        self._items = np.repeat(np.arange(len(items)), counts)
-        self._numbers = ranges(np.zeros_like(counts), counts)
-        cuts = [
-            (self._numbers + end) * lengths[self._items] // counts[self._items] for end in (0, 1)
-        ]
-        self._codes = letters.codes
-        self._starts, self._sizes = letters.bounds[self._items] + cuts[0], cuts[1] - cuts[0]
+        self._codes, self._bounds = letters.codes, letters.bounds
+        self._items = np.repeat(np.arange(len(items)), lengths)
 
+        self._sizes = np.minimum(lengths, rule.passage_letters)
         self._budgets = (self._sizes * rule.error_rate + 1e-9).astype(np.int64)
         qs = np.minimum(rule.q, self._sizes // (self._budgets + 1))
         self._needed = self._sizes + 1 - qs * (self._budgets + 1)
+        self._last_grams = self._sizes - qs
         self._half_band = int(self._budgets.max(initial=0)) + 1
         self._reach = int(self._sizes.max(initial=0)) + 2 * self._half_band
         self._tables = []
-        for q in np.unique(qs).tolist():
-            chosen = np.flatnonzero(qs == q)
-            starts, sizes = self._starts[chosen], self._sizes[chosen]
-            self._tables.append(_GramTable(q, self._codes, chosen, starts, sizes))
+        long_enough = lengths >= rule.min_letters
+        for q in np.unique(qs[long_enough]).tolist():
+            chosen = np.flatnonzero(long_enough & (qs == q))
+            self._tables.append(_GramTable(q, self._codes, self._bounds[chosen], lengths[chosen]))
 
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The best occurrence of each passage in each text that has one; the first of equals.
+        """The quotes in each text: chains of passages that overlap both in the item and there.
 
-        Gives the text's `row`, the `item` and the number of its `passage`, the passage's
-        `letters`, the `edits`, and the `start` and `end` in the text's code points.
+        Each passage counts at its best occurrence in a text, the first of equals. Gives the text's
+        `row`, the `item`, the letter of it at which the first `passage` starts, the `letters` of it
+        that are covered, the `edits` of the closest passage, and the `start` and `end` in the
+        text's code points.
         """
         letters = _Letters(texts)
-        found = [np.zeros((5, 0), np.int64)]
+        best = np.zeros((5, 0), np.int64)
         for table in self._tables:
             for hits in table.hits(letters.codes, self._reach):
-                regions = self._regions(letters, *self._full_bands(*hits))
-                for start in range(0, regions.shape[1], _ALIGNMENTS_PER_SLICE):
-                    some = regions[:, start : start + _ALIGNMENTS_PER_SLICE]
-                    found.extend(self._align(letters, *some))
-        found = np.concatenate(found, axis=1)
-        found = found[:, np.lexsort(found[::-1])]
-        best_of_each_pair = runs(found[0] * len(self._sizes) + found[1])[0]
-        rows, passages, edits, starts, ends = found[:, best_of_each_pair]
+                found = [best]
+                for candidates in self._full_bands(*hits):
+                    found.extend(self._align(letters, *self._regions(letters, *candidates)))
+                found = np.concatenate(found, axis=1)
+                found = found[:, np.lexsort(found[::-1])]
+                best = found[:, runs(found[0] * len(self._codes) + found[1])[0]]
+        return self._quotes(letters, best)
+
+    def _quotes(self, letters: _Letters, found: np.ndarray) -> dict[str, np.ndarray]:
+        """Chain occurrences, which must be ordered by text and passage."""
+        rows, passages, edits, starts, ends = found
+        items = self._items[passages]
+        stops = passages + self._sizes[items]
+        opens = np.ones(len(rows), bool)
+        opens[1:] = (rows[1:] != rows[:-1]) | (passages[1:] >= stops[:-1])
+        opens[1:] |= (starts[1:] >= ends[:-1]) | (ends[1:] <= starts[:-1])
+        firsts = np.flatnonzero(opens)
+        rows, items, passages = rows[firsts], items[firsts], passages[firsts]
         return {
             "row": rows,
-            "item": self._items[passages],
-            "passage": self._numbers[passages],
-            "letters": self._sizes[passages],
-            "edits": edits,
-            "start": letters.place_in_text(rows, starts),
-            "end": letters.place_in_text(rows, ends - 1) + 1,
+            "item": items,
+            "passage": passages - self._bounds[items],
+            "letters": np.maximum.reduceat(stops, firsts) - passages,
+            "edits": np.minimum.reduceat(edits, firsts),
+            "start": letters.place_in_text(rows, np.minimum.reduceat(starts, firsts)),
+            "end": letters.place_in_text(rows, np.maximum.reduceat(ends, firsts) - 1) + 1,
         }
 
-    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passage and the first diagonal of each band that holds enough q-grams."""
-        halves = (diagonals + self._reach) // self._half_band
-        stride = halves.max() + 2
-        cells = np.sort(passages * stride + halves)
-        firsts, counts = runs(cells)
-        cells = cells.take(firsts)
-        # A band is two neighbouring cells, and one of them must hold half of what it needs.
-        heavy = np.flatnonzero(2 * counts >= self._needed.take(cells // stride))
-        bands = []
-        for step in (-1, 1):
-            beside = cells.take(heavy + step, mode="clip") == cells[heavy] + step
-            total = counts[heavy] + beside * counts.take(heavy + step, mode="clip")
-            bands.append(cells[heavy][total >= self._needed[cells[heavy] // stride]] + min(step, 0))
-        passages, halves = np.divmod(np.union1d(*bands), stride)
-        return passages, halves * self._half_band - self._reach
+    def _full_bands(
+        self, origins: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In slices, each passage and the first diagonal of a band with enough of its q-grams."""
+        stride = len(self._codes) + self._reach
+        cells = diagonals // self._half_band * stride + origins
+        # A hit lies in two bands. Sorted, the hits of a band follow the letters of the items.
+        hits = np.sort(np.concatenate([cells, cells - stride]))
+        bands = hits // stride
+        items = self._items.take(hits - bands * stride)
+        closing = np.arange(len(hits)) + self._needed.take(items) - 1
+        slack = self._last_grams.take(items) - (hits.take(closing, mode="clip") - hits)
+        full = np.flatnonzero((slack >= 0) & (closing < len(hits)))
+        hits, bases, items = hits[full], bands[full] * stride, items[full]
+        # The passages that hold a hit and its closing one, less those that an earlier hit gave.
+        firsts = np.maximum(hits - slack[full], bases + self._bounds[items])
+        lasts = np.minimum(hits, bases + self._bounds[items + 1] - self._sizes[items])
+        firsts[1:] = np.maximum(firsts[1:], lasts[:-1] + 1)
+        counts = np.maximum(lasts - firsts + 1, 0)
+        for part in slices_within(counts, _ALIGNMENTS_PER_SLICE):
+            bands, passages = np.divmod(ranges(firsts[part], counts[part]), stride)
+            yield passages, bands * self._half_band
 
     def _regions(self, letters: _Letters, passages: np.ndarray, lows: np.ndarray) -> np.ndarray:
         """The text, passage and first diagonal for each text that a band runs through."""
-        highs = lows + self._sizes[passages] + 2 * self._half_band
+        lows = lows + passages
+        highs = lows + self._sizes[self._items[passages]] + 2 * self._half_band
         firsts = np.searchsorted(letters.bounds[1:], lows, "right")
         counts = np.maximum(np.searchsorted(letters.bounds[:-1], highs) - firsts, 0)
         return np.stack([ranges(firsts, counts), *np.repeat([passages, lows], counts, axis=1)])
@@ -177,23 +190,27 @@ class PassageIndex:
         passage, edits, start and end of the alignments that stay within their budgets.
         """
         width = 2 * self._half_band
-        places = lows[:, None] + np.arange(self._reach)
-        in_text = (places >= letters.bounds[rows, None]) & (places < letters.bounds[rows + 1, None])
+        places = lows + np.arange(self._reach)[:, None]
+        in_text = (places >= letters.bounds[rows]) & (places < letters.bounds[rows + 1])
         windows = letters.codes.take(places, mode="clip") * in_text
-        columns = np.arange(width, dtype=np.int32)
-        cells, alive = np.tile(columns, (len(rows), 1)), np.arange(len(rows))
-        starts, sizes, budgets = (x[passages] for x in (self._starts, self._sizes, self._budgets))
+        cells = np.tile(np.arange(width, dtype=np.int32)[:, None], len(rows))
+        alive = np.arange(len(rows))
+        sizes, budgets = (x[self._items[passages]] for x in (self._sizes, self._budgets))
         step = 0
         while len(alive):
-            differs = windows[alive, step : step + width] != self._codes[starts[alive] + step, None]
-            moved = cells + differs * np.int32(width)
-            np.minimum(moved[:, :-1], cells[:, 1:] + width, out=moved[:, :-1])
-            cells = np.minimum.accumulate(moved - columns * width, axis=1) + columns * width
+            wanted = self._codes.take(passages[alive] + step)
+            differs = windows[step : step + width].take(alive, axis=1) != wanted
+            above, cells = cells, cells + differs * np.int32(width)
+            np.minimum(cells[:-1], above[1:] + width, out=cells[:-1])
+            for column in range(1, width):
+                np.minimum(cells[column], cells[column - 1] + width, out=cells[column])
             step += 1
-            edits, first = np.divmod(cells.min(axis=1), width)
-            within, ended = edits <= budgets[alive], sizes[alive] == step
+            least = cells.min(axis=0)
+            within, ended = least // width <= budgets[alive], sizes[alive] == step
             if (done := within & ended).any():
-                which, last = alive[done], cells[done].argmin(axis=1)
-                span = lows[which] + first[done], lows[which] + last + step
-                yield np.stack([rows[which], passages[which], edits[done], *span])
-            cells, alive = cells[within & ~ended], alive[within & ~ended]
+                which, last = alive[done], cells[:, done].argmin(axis=0)
+                edits, first = np.divmod(least[done], width)
+                span = lows[which] + first, lows[which] + last + step
+                yield np.stack([rows[which], passages[which], edits, *span])
+            if not (going := within & ~ended).all():
+                cells, alive = cells.compress(going, axis=1), alive[going]

@@ -68,8 +68,16 @@ def test_the_filter_misses_nothing_within_the_budget(monkeypatch, error_rate, hi
 
 def test_an_item_split_between_two_documents_is_no_leak():
     item = prose(random.Random(2), 20)
-    found = PassageIndex(pa.array([item]), MatchRule()).search(pa.array([item[:70], item[70:]]))
-    assert not len(found["row"])
+    items, halves = pa.array([item]), [item[:70], item[70:]]
+    whole = PassageIndex(items, MatchRule(passage_letters=len(item)))
+    assert not len(whole.search(pa.array(halves))["row"])
+
+    index, letters = PassageIndex(items, MatchRule()), letters_of(item)
+    for cut in range(7, 58):
+        assert not len(index.search(pa.array([letters[:cut], letters[cut : cut + 57]]))["row"])
+    # Each half is long enough to be a quote by itself, but gains nothing from its neighbour.
+    alone = [index.search(pa.array([half]))["letters"].item() for half in halves]
+    assert index.search(pa.array(halves))["letters"].tolist() == alone
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 700])
@@ -101,3 +109,30 @@ def test_odd_documents_and_odd_items(spark):
     ]
     assert find_leaks(docs, benchmark(spark, [])).isEmpty()
     assert find_leaks(documents(spark, []), benchmark(spark, items)).isEmpty()
+
+
+@pytest.mark.parametrize("words", [20, 45, 100])
+def test_a_quote_is_found_wherever_in_the_item_it_begins_and_ends(words):
+    item = letters_of(prose(random.Random(words), words))
+    texts = [f"123456789 {item[start : start + 64]} 987654321" for start in range(len(item) - 63)]
+    found = PassageIndex(pa.array([item]), MatchRule()).search(pa.array(texts))
+    assert [*zip(found["row"], found["edits"])] == [(row, 0) for row in range(len(texts))]
+
+
+@pytest.mark.parametrize("hits_per_slice", [2**20, 50])
+def test_partial_quotes_cover_what_aligning_every_passage_finds(monkeypatch, hits_per_slice):
+    monkeypatch.setattr(qgram_filter, "_HITS_PER_SLICE", hits_per_slice)
+    chance = random.Random(5)
+    items, texts, expected = [letters_of(prose(chance, 24)) for _ in range(3)], [], set()
+    for row, (number, item) in enumerate([*enumerate(items)] * 8):
+        quote = item[chance.randrange(50) :][: chance.randint(55, 90)]
+        texts.append(prose(chance, 2) + edited(chance, quote, chance.randrange(9)))
+        for start in range(len(item) - 63):
+            if fewest_edits(item[start : start + 64], letters_of(texts[row])) <= 6:
+                expected.update((row, number, place) for place in range(start, start + 64))
+    found = PassageIndex(pa.array(items), MatchRule()).search(pa.array(texts))
+    quotes = zip(found["row"], found["item"], found["passage"], found["letters"])
+    assert expected == {
+        (row, number, start + step) for row, number, start, size in quotes for step in range(size)
+    }
+    assert 5 < len(set(found["row"])) < len(texts)
