@@ -28,28 +28,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines and passages that occur earlier, and drop documents that are mostly those.
+    """Cut out lines and passages that occur earlier, and drop the documents that this leaves blank.
 
-    What is left of such a document is the scraps of a near copy, which the next stage could no
-    longer recognise. An edited row that stays gets its new `n_chars`. All others, null and empty
-    texts too, stay as they are.
+    An edited row gets its new `n_chars`. All others, null and empty texts too, stay as they are.
     """
     edited = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.col("removed_chars") == 0
     size = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", size)
-    mostly_own = (F.length("text") >= F.col("removed_chars")) & F.col("text").rlike(r"\S")
-    kept = edited.where(untouched | mostly_own)
+    kept = edited.where(untouched | F.col("text").rlike(r"\S"))
     return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of each class of near duplicates, only the document with the least id.
 
+    Cutting repeats hides how alike two documents were, so they are compared first by the uncut
+    texts that the folder has under their ids, and those that stay then by the texts they have now.
     Null and empty texts form one class. Rows without an id stay, and rows with one id stay or
     go together.
     """
-    return _without(docs, JaccardJoin(docs).classes().where("doc_id != class_id"))
+    uncut = read_corpus_table(spark, sf_dir, "documents")
+    gone = uncut.select("doc_id").join(docs.select("doc_id").hint("merge"), "doc_id", "left_anti")
+    docs = _without(docs, _later_near_copies(_without(uncut, gone)))
+    return _without(docs, _later_near_copies(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,5 +86,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _later_near_copies(docs: DataFrame) -> DataFrame:
+    return JaccardJoin(docs).classes().where("doc_id != class_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_decisions(docs, materialize(rejected.select("doc_id")), ["doc_id"], "left_anti")

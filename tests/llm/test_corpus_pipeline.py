@@ -28,11 +28,12 @@ TEXTS = {
     500: None,
     501: "",
     502: prose(CHANCE, 50_000),
+    600: f"{prose(CHANCE, 30)}\n{CLEAN[1]}",
 }
 DROPPED = {
     "toxicity": set(range(100, 120)),
-    "line_dedup": {200, 203},
-    "near_duplicates": {300, 501},
+    "line_dedup": {200},
+    "near_duplicates": {203, 300, 501},
     "decontamination": {400},
 }
 
@@ -62,7 +63,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus_dir)
         staying = [row for row in rows_of(docs, "doc_id") if row[0] not in DROPPED[name]]
         assert rows_of(kept, "doc_id") == staying
         docs = kept
-    edited = {**TEXTS, 201: OWN[0], 202: f"{OWN[1]} the end"}
+    edited = {**TEXTS, 201: OWN[0], 202: f"{OWN[1]} the end", 600: TEXTS[600].split("\n")[0]}
     for doc_id, text, n_chars in rows_of(docs.dropna(subset="doc_id"), "doc_id", "text", "n_chars"):
         assert (text, n_chars) == (edited[doc_id], len(edited[doc_id] or ""))
 
@@ -78,3 +79,16 @@ def test_the_whole_run_packs_what_is_left(spark, corpus_dir, broadcast_rows):
 def test_a_stage_passes_an_empty_table_on(spark, corpus_dir, name):
     nothing = spark.createDataFrame([], SCHEMAS["documents"])
     assert dict(corpus_pipeline.STAGES)[name](spark, nothing, corpus_dir).collect() == []
+
+
+def test_similarity_and_not_the_share_cut_decides_what_is_a_near_copy(spark, tmp_path):
+    chance = random.Random(1)
+    words, own = prose(chance, 400).split(), prose(chance, 80)
+    reworded = ["other" if at >= 160 and at % 40 == 0 else word for at, word in enumerate(words)]
+    texts = [" ".join(words), " ".join(reworded), " ".join([own, *words[:100]])]
+    rows = [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert rows_of(docs, "doc_id", "text") == [(0, texts[0]), (2, f"{own} ")]
