@@ -41,7 +41,10 @@ passages AS (
 ),
 cut_words AS (
     SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, true AS cut
-    FROM (SELECT * FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
+    FROM (
+        SELECT * FROM passages
+        QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+    )
 ),
 thinned AS (
     SELECT doc_id, number, true AS touched,

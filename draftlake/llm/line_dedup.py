@@ -36,7 +36,7 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Return `docs` (doc_id, text, ...) with their `repeated_runs` cut out of `text`.
 
-    Passages of `passage_words` words that an earlier document holds go too, wherever in a line
+    Passages of `passage_words` words that also occur earlier go too, wherever in a line
     they begin and end, and so does a line that they leave blank. With None, only whole lines go.
 
     Every row and column stays, and `removed_lines` and `removed_chars` are added or replaced. A

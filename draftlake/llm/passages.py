@@ -4,8 +4,8 @@ A hash of a whole line can't see such a run, so the same winnowing is done over
 
 1. Every window of `length` words selects a seed, its least hash. The words from there on are the
    seed's fingerprint, and all the windows that select it are its context.
-2. Seeds are joined on their fingerprints. Those that no other document has are done with.
-3. The rest are extended both ways. A context that an earlier document holds whole is one match,
+2. Seeds are joined on their fingerprints. Those that meet no other are done with.
+3. The rest are extended both ways. A context that occurs earlier as a whole is one match,
    which settles copies and the inside of long passages at one row per seed. Only where a
    fingerprint has different contexts is each window matched with its earliest equal.
 
@@ -27,13 +27,16 @@ TEXT_KEY = ["doc_id", "text_hash"]
 _STRETCH = [*TEXT_KEY, "start", "last_start"]
 # The most keys that a task joins in a hash table. More are joined by sorting, which can spill.
 HASHED_KEYS_PER_TASK = 1_000_000
+# More than any array has elements.
+_STARTS_PER_TEXT = 2**31
 # White space other than the space and the line break.
 _RARE_BLANKS = "\t\v\f\r"
 
 
 def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
-    """Find every run of `length` words in `docs` (doc_id, text) that a smaller id also holds.
+    """Find every run of `length` words in `docs` (doc_id, text) that also occurs earlier.
 
+    Earlier means in a document with a smaller id, or from an earlier word of the same document.
     Words are what lies between white space, whose kind and amount don't matter. Runs that touch or
     overlap are merged. The columns are doc_id, text_hash, first_word and last_word (from 0,
     inclusive). Null texts and rows without an id have no runs, and repeated rows give theirs once.
@@ -43,7 +46,7 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     shape = _Shape(length)
     texts = docs.select("doc_id", "text").dropna().withColumn("text_hash", F.xxhash64("text"))
     varies = (F.min("context") < F.max("context")).alias("varies")
-    seen_before = F.coalesce(F.col("shared.first") < F.col("doc_id"), F.lit(False))
+    seen_before = F.expr("coalesce(shared.first < doc_id OR shared.first_start < start, false)")
     met = stored(
         _with_sharing(stored(_seeds(texts, shape)), "fingerprint", varies)
         .where(F.isnotnull("shared"))
@@ -163,19 +166,25 @@ def _per_text(rows: DataFrame, *lists: Column) -> DataFrame:
 
 
 def _with_sharing(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
-    """Add `shared`: null unless several documents have the key, else their `first` id and `facts`.
+    """Add `shared`: null unless the key occurs at several positions, else the earliest and `facts`.
+
+    The earliest position is `first_start` in the document whose id is `first`.
 
     At most `SHARES` keys can each have over one part in `SHARES` of the rows. They are answered by
     a broadcast and their rows are scattered, so the join of the others has no hot key.
     """
+    # The least of one number is found in a hash table, whereas that of a struct takes a sort.
+    position = F.col("doc_id").cast("decimal(19, 0)") * _STARTS_PER_TEXT + F.col("start")
+    first_start = F.pmod(F.min(position), _STARTS_PER_TEXT).cast("int").alias("first_start")
+    several = (F.min("doc_id") < F.max("doc_id")) | (F.min("start") < F.max("start"))
     summaries = stored(
         rows.groupBy(key)
         .agg(
-            F.struct(F.min("doc_id").alias("first"), *facts).alias("shared"),
-            F.max("doc_id").alias("last"),
+            F.when(several, F.struct(F.min("doc_id").alias("first"), first_start, *facts))
+            .alias("shared"),
             F.count("*").alias("rows"),
         )
-        .where("shared.first < last")
+        .where(F.isnotnull("shared"))
     )
     keys, total = summaries.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

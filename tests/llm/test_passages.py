@@ -11,11 +11,12 @@ from tests.support import rows_of, settings
 
 
 def repeated_words(texts, length):
-    """Each document and word that lies in a window which an earlier document holds."""
+    """Each document and word that lies in a window which also occurs earlier."""
     first, found = {}, set()
     for doc_id, words in enumerate(map(str.split, texts)):
         for start in range(len(words) - length + 1):
-            if first.setdefault(tuple(words[start : start + length]), doc_id) < doc_id:
+            position = doc_id, start
+            if first.setdefault(tuple(words[start : start + length]), position) < position:
                 found.update((doc_id, place) for place in range(start, start + length))
     return sorted(found)
 
@@ -58,6 +59,14 @@ def test_a_passage_is_cut_out_of_the_lines_around_it(spark, monkeypatch, broadca
     assert found == [(key, kept, lines, len(text) - len(kept)) for key, text, kept, lines in cases]
 
 
+def test_a_passage_repeated_inside_one_line_stays_only_once(spark):
+    one, other = (prose(random.Random(seed), 50) for seed in range(2))
+    rows = [(-(2**63), f"a {one} b {one} c"), (2**63 - 1, f"{other} d {other} e {one}")]
+    found = remove_repeated_runs(keyed_documents(spark, rows))
+    kept = [text for _, text in rows_of(found, "doc_id", "text")]
+    assert kept == [f"a {one} b c", f"{other} d e "]
+
+
 def test_a_shared_ending_that_is_one_word_short_is_no_passage(spark):
     chance = random.Random(0)
     endings = [prose(chance, 49) for _ in range(200)]
