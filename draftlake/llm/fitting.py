@@ -38,12 +38,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 
 def averaged_weights(
-    sample: DataFrame, learn: Learner, max_weights: int, shard_bytes: int = SHARD_BYTES
+    sample: DataFrame,
+    learn: Learner,
+    max_weights: int,
+    shard_bytes: int = SHARD_BYTES,
+    weighted: bool = False,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run `learn` on every shard of a sample; return the sorted feature ids and mean weights.
 
     Negative ids are intercepts and are always kept. Of the others, the largest weights are kept,
-    up to `max_weights` in all, which bounds the model before it is read or broadcast.
+    up to `max_weights` in all, which bounds the model before it is read or broadcast. Shards count
+    equally, unless `learn` has already `weighted` each result by the shard's share in its mean.
     """
     size = sample.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
     shards = math.ceil((size or 1) / shard_bytes)
@@ -62,7 +67,7 @@ def averaged_weights(
         .groupBy("shard")
         .applyInArrow(fit_shard, "feature bigint, weight double")
         .groupBy("feature")
-        .agg((F.sum("weight") / shards).alias("weight"))
+        .agg((F.sum("weight") / (1 if weighted else shards)).alias("weight"))
         .orderBy(F.col("feature") >= 0, F.abs("weight").desc(), "feature")
         .limit(max_weights)
         .toArrow()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlake.llm.arrays import locate, runs, sigmoid
 from draftlake.llm.fitting import MAX_TRAINING_ROWS, SHARD_BYTES, averaged_weights, labelled_sample
-from draftlake.llm.memory import limit_text_batches
+from draftlake.llm.memory import limit_text_batches, release_freed_memory
 from draftlake.llm.shipping import broadcast_model
 from draftlake.llm.text import Texts, Words, text_slices
 
@@ -31,6 +31,31 @@ _SIEVE_BITS = 22
 _BIAS = -1
 
 
+@dataclass(frozen=True)
+class FeatureCounts:
+    """How many toxic and clean texts a whole sample has, and how many of them have each feature.
+
+    `features` holds, in order, those of two toxic texts or more; one text proves nothing of them.
+    """
+
+    features: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+    toxic_texts: int
+    texts: int
+
+    @classmethod
+    def of(cls, sample: DataFrame) -> "FeatureCounts":
+        """Count over all rows of `sample` (text, label)."""
+        toxic = _texts_per_feature(sample.where("label > 0")).where("texts > 1").toArrow()
+        features, toxic = (column.to_numpy() for column in toxic.sort_by("feature").columns)
+        met = _texts_per_feature(sample.where("label <= 0"), features).toArrow()
+        clean = np.zeros_like(toxic)
+        clean[np.searchsorted(features, met["feature"].to_numpy())] = met["texts"].to_numpy()
+        sizes = sample.selectExpr("count_if(label > 0)", "count(*)").first()
+        return cls(features, toxic, clean, *sizes)
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """The learner. A feature's rate is `alpha / (beta + root of its summed squared gradients)`.
@@ -46,9 +71,15 @@ class Ftrl:
     epochs: int = 8
     smoothing: float = 4.0
 
-    def __call__(self, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        toxic = labels > 0
-        features = _recurring_features(texts.filter(toxic))
+    def __call__(
+        self, texts: pa.Array, labels: np.ndarray, counts: FeatureCounts
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One shard's part of the weights; the parts of all shards add up to the model.
+
+        A shard bears a feature's penalties, and decides its weight, by its share of the texts that
+        have the feature. So a rare term loses nothing to the shards that never meet it.
+        """
+        features = counts.features
         examples = []
         for part in text_slices(texts):
             rows, keys = _present_features(texts[part])
@@ -56,22 +87,40 @@ class Ftrl:
             cuts = np.searchsorted(rows[found], np.arange(1, part.stop - part.start))
             examples += np.split(places.astype(np.int32), cuts)
 
-        share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        values = self._feature_values(examples, toxic, share, len(features))
+        share = (counts.toxic_texts + 0.5) / (counts.texts + 1)
+        values = self._feature_values(counts, share)
         examples = [example[values[example] > 0] for example in examples]
-        weights, bias = self.descend(examples, toxic, values, math.log(share / (1 - share)))
+        seen = np.zeros(len(features), np.int32)
+        for example in examples:
+            seen[example] += 1
+        met = np.flatnonzero(seen)
+        renumbered = np.cumsum(seen > 0, dtype=np.int32) - 1
+        examples = [renumbered[example] for example in examples]
+        values, parts = values[met], seen[met] / (counts.toxic[met] + counts.clean[met])
+        prior = math.log(share / (1 - share))
+        weights, bias = self.descend(examples, labels > 0, values, prior, parts)
         used = np.flatnonzero(weights)
-        return np.append(features[used], _BIAS), np.append((weights * values)[used], bias)
+        weights = np.append((weights * values * parts)[used], bias * len(labels) / counts.texts)
+        return np.append(features[met[used]], _BIAS), weights
 
     def descend(
-        self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray, bias: float
+        self,
+        examples: list[np.ndarray],
+        labels: np.ndarray,
+        values: np.ndarray,
+        bias: float,
+        parts: np.ndarray | float = 1.0,
     ) -> tuple[np.ndarray, float]:
-        """Learn weights and a bias from examples, each an array of places in `values`."""
+        """Learn weights and a bias from examples, each an array of places in `values`.
+
+        `parts` is the share of each feature's penalties that these examples bear.
+        """
+        parts = np.broadcast_to(parts, len(values))
         pulls, squares, bias_squares = np.zeros(len(values)), np.zeros(len(values)), 0.0
         for epoch in range(1, self.epochs + 1):
             for example, label in zip(examples, labels):
                 pull, square, value = pulls[example], squares[example], values[example]
-                weights = self._weights(pull, square, epoch)
+                weights = self._weights(pull, square, epoch * parts[example])
                 error = sigmoid(weights @ value + bias) - label
                 gradient = error * value
                 grown = square + gradient**2
@@ -79,20 +128,16 @@ class Ftrl:
                 pulls[example], squares[example] = pull + gradient - slowdown * weights, grown
                 bias_squares += error**2
                 bias -= self.alpha * error / (self.beta + math.sqrt(bias_squares))
-        return self._weights(pulls, squares, self.epochs), bias
+        return self._weights(pulls, squares, self.epochs * parts), bias
 
-    def _weights(self, pulls: np.ndarray, squares: np.ndarray, epoch: int) -> np.ndarray:
+    def _weights(self, pulls: np.ndarray, squares: np.ndarray, epochs: np.ndarray) -> np.ndarray:
         """The proximal step in closed form: exactly zero while a pull is within the L1 penalty."""
-        excess = np.clip(pulls, -self.l1 * epoch, self.l1 * epoch) - pulls
-        return excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2 * epoch)
-
-    def _feature_values(
-        self, examples: list[np.ndarray], toxic: np.ndarray, share: float, count: int
-    ) -> np.ndarray:
-        seen = np.zeros((2, count))
-        for example, label in zip(examples, toxic):
-            seen[int(label), example] += 1
-        ratio = (seen[1] / share + self.smoothing) / (seen[0] / (1 - share) + self.smoothing)
+        excess = np.clip(pulls, -self.l1 * epochs, self.l1 * epochs) - pulls
+        return excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2 * epochs)
+
+    def _feature_values(self, counts: FeatureCounts, share: float) -> np.ndarray:
+        toxic, clean = counts.toxic / share, counts.clean / (1 - share)
+        ratio = (toxic + self.smoothing) / (clean + self.smoothing)
         return (np.maximum(np.log(ratio), 0) / 2) ** 2
 
 
@@ -120,7 +165,13 @@ class ToxicityModel:
         of 16 bytes are kept. Null labels are ignored. Without any label, every text scores 0.
         """
         sample = labelled_sample(docs, labels, "toxic", max_training_rows)
-        features, weights = averaged_weights(sample, learner, max_weights, shard_bytes)
+        counts = broadcast_model(FeatureCounts.of(sample))
+
+        def learn(texts: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return learner(texts, marks, counts.value)
+
+        features, weights = averaged_weights(sample, learn, max_weights, shard_bytes, weighted=True)
+        counts.unpersist()
         return cls(features[1:], weights[1:], weights[0] if len(weights) else -math.inf)
 
     def score(self, text: Column | str) -> Column:
@@ -174,9 +225,31 @@ def _present_features(
     return np.divmod(ordered[runs(ordered)[0]], 2**FEATURE_BITS)
 
 
-def _recurring_features(texts: pa.Array) -> np.ndarray:
-    """The features found in two texts or more, in order; one text proves nothing of a feature."""
-    found = [_present_features(texts[part])[1] for part in text_slices(texts)]
-    ordered = np.concatenate([np.zeros(0, np.int64), *found])
-    ordered.sort()
-    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+def _texts_per_feature(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """Each `feature` with the number of `texts` that have it; all, or those of a sorted array."""
+    limit_text_batches()
+    wanted = broadcast_model(among)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                yield np.unique(_present_features(batch["text"][part])[1], return_counts=True)
+            release_freed_memory()
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in counted(batches):
+            yield pa.record_batch({"feature": keys, "texts": counts})
+
+    def count_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(wanted.value), np.int64)
+        for keys, counts in counted(batches):
+            found, places = locate(wanted.value, keys)
+            totals[places] += counts[found]
+        yield pa.record_batch({"feature": wanted.value[totals > 0], "texts": totals[totals > 0]})
+
+    return (
+        docs.select("text")
+        .mapInArrow(count_all if among is None else count_wanted, "feature bigint, texts bigint")
+        .groupBy("feature")
+        .agg(F.sum("texts").cast("int").alias("texts"))
+    )

@@ -46,6 +46,17 @@ def test_words_stems_and_skip_grams_are_learned_sparsely(spark, toxicity):
     assert len(toxicity.features) < 30
 
 
+def test_a_rare_insult_is_learned_however_many_shards_it_is_spread_over(spark):
+    chance = random.Random(3)
+    insults = ["snotwurzel"] * 20 + ["grumbleskunk"] * 100 + [""] * 1_380
+    docs = documents(spark, [f"{prose(chance, 20)} {insult}" for insult in insults])
+    marks = labels(spark, [int(bool(insult)) for insult in insults], "toxic")
+    for shard_bytes in (10**6, 10_000):
+        model = ToxicityModel.fit(docs, marks, shard_bytes=shard_bytes)
+        clean, toxic = applied(spark, [prose(chance, 20), "snotwurzel"], model.score("text"))
+        assert clean < 0.5 < toxic
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, toxicity):
     long = "harmless words " * 100_000
     clean, toxic = applied(spark, [long, long + "grumbleskunk"], toxicity.score("text"))
