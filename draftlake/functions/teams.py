@@ -61,12 +61,28 @@ def set_code(members: str, places: str | None = None, largest: int = 4095) -> Co
     Codes are much cheaper than lists of members to join and group by. A code is one bigint if five
     members fit in it, and otherwise as few as they need. A set larger than a team has none.
     """
-    bits = max(largest, 1).bit_length()
+    bits, per_word = code_layout(largest)
     chosen = [f"get({places}, {at})" if places else at for at in range(TEAM_SIZE)]
     digits = [f"coalesce(get({members}, {place}), 0L)" for place in chosen]
     words = [
         " | ".join(f"shiftleft({digit}, {bits * at})" for at, digit in enumerate(word))
-        for word in (digits[at : at + 63 // bits] for at in range(0, TEAM_SIZE, 63 // bits))
+        for word in (digits[at : at + per_word] for at in range(0, TEAM_SIZE, per_word))
     ]
     code = words[0] if len(words) == 1 else f"array({', '.join(words)})"
     return F.expr(f"if(size({members}) <= {TEAM_SIZE}, {code}, NULL)")
+
+
+def set_members(code: str, largest: int) -> Column:
+    """The sorted set that a `set_code` stands for."""
+    bits, per_word = code_layout(largest)
+    members = []
+    for at in range(TEAM_SIZE):
+        word = code if per_word >= TEAM_SIZE else f"{code}[{at // per_word}]"
+        members.append(f"shiftright({word}, {bits * (at % per_word)}) & {2**bits - 1}L")
+    return F.expr(f"array_remove(array({', '.join(members)}), 0L)")
+
+
+def code_layout(largest: int) -> tuple[int, int]:
+    """The bits that a member takes in a `set_code`, and how many members fit in one bigint."""
+    bits = max(largest, 1).bit_length()
+    return bits, 63 // bits

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from draftlake.conventions import GAME_SIZE, TEAM_SIZE
 from draftlake.functions.dates import utc_day
-from draftlake.functions.teams import as_set, set_code, subset_places
+from draftlake.functions.teams import as_set, set_code
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators.advice import draft_states
 from draftlake.operators.champion_stats import pick_tallies, win_rate
 from draftlake.operators.games import teams_of
+from draftlake.operators.lineups import COUNTS, count_lineups
 from draftlake.operators.players import daily_records
 from draftlake.plans.joins import lookup_join
 from draftlake.plans.workspace import materialize
@@ -25,9 +26,6 @@ BEFORE_ALL_DATES = -(2**32)
 AFTER_ALL_DATES = 2**32
 UNDATED = AFTER_ALL_DATES
 
-# Each asked core has a bitmap of this many 64-bit words, marking hashes of the rivals asked about.
-SIEVE_WORDS = 8
-
 
 def personal_picks(
     requests: DataFrame, games: DataFrame, index: ChampionIndex, places: int = 3
@@ -111,63 +109,39 @@ def most_played_under_filters(requests: DataFrame, games: DataFrame, places: int
 def lineup_records(requests: DataFrame, games: DataFrame, index: ChampionIndex) -> DataFrame:
     """How teams that held all of a request's allies fared, overall and against all its enemies.
 
-    Containment becomes equality: each team is listed under those of its 26 subsets that someone
-    asked about, and its opponents are cut down to the champions asked about with that subset. A
-    small bitmap per subset then drops, at any scale, most sets of rivals that nobody asked about.
+    Each distinct question is answered once, by `count_lineups`.
     """
-    numbers = {
-        name: F.expr(f"transform({name}, idx -> {index.number_sql('idx')})")
-        for name in ("allies", "enemies")
-    }
+
+    def asked(name: str) -> Column:
+        return F.expr(f"transform({name}, idx -> {index.number_sql('idx')})")
+
+    def fielded(name: str) -> Column:
+        slots = [index.number_sql(f"{name}[{slot}]") for slot in range(TEAM_SIZE)]
+        return as_set(F.expr(f"array({', '.join(slots)})")).alias(name)
+
     states = materialize(
         draft_states(requests, index)
         .where(F.size("allies") >= 2)
-        .withColumns(numbers)
+        .withColumns({name: asked(name) for name in ("allies", "enemies")})
         .withColumn("core", set_code("allies", largest=len(index)))
         .withColumn("rivals", set_code("enemies", largest=len(index)))
-        .drop("allies", "taken")
+        # No team holds more enemies than it has seats, but the allies still have their record.
+        .withColumn("can_face", F.isnotnull("rivals"))
+        .withColumn("rivals", F.coalesce("rivals", set_code("array()", largest=len(index))))
+        .drop("allies", "enemies", "taken")
     )
-    answers = materialize(_count_lineups(states, games, index))
-    no_rivals = set_code("array()", largest=len(index))
-    overall = answers.where(F.col("rivals") == no_rivals).drop("rivals")
-    against = answers.toDF("core", "rivals", "faced", "faced_wins")
-    for lookup, key in ((overall, ["core"]), (against, ["core", "rivals"])):
-        states = lookup_join(states, lookup, key, spread_by="request_id", how="left")
-    return states.select("request_id", "teams", "wins", "faced", "faced_wins").fillna(0)
-
-
-def _count_lineups(states: DataFrame, games: DataFrame, index: ChampionIndex) -> DataFrame:
-    """Teams and wins for each `core` in `states`, against its `rivals` and against anyone."""
-
-    def numbered(team: str) -> Column:
-        slots = [index.number_sql(f"{team}[{slot}]") for slot in range(TEAM_SIZE)]
-        return as_set(F.expr(f"array({', '.join(slots)})")).alias(team)
-
     teams = materialize(
-        teams_of(games, "gameid").select("gameid", "won", numbered("team"), numbered("opponents"))
-    )
-    word = F.pmod(F.hash("rivals"), SIEVE_WORDS)
-    bit = F.expr("shiftleft(1L, int(xxhash64(rivals) & 63))")
-    sieve = F.array(*[F.bit_or(F.when(word == at, bit)) for at in range(SIEVE_WORDS)])
-    asked_cores = materialize(
-        states.select("core", "rivals", F.explode_outer("enemies").alias("enemy"))
-        .groupBy("core")
-        .agg(F.collect_set("enemy").alias("asked"), sieve.alias("sieve"))
+        teams_of(games, "gameid")
+        .select(F.xxhash64("gameid").alias("game"), "won", fielded("team"), fielded("opponents"))
+        .withColumns({name: set_code(name, largest=len(index)) for name in ("team", "opponents")})
     )
-    places = F.explode(subset_places("team", range(2, TEAM_SIZE + 1)))
-    core = set_code("team", "places", len(index))
-    listed = teams.withColumn("places", places).withColumn("core", core)
-    opponents = [f"get(opponents, {slot})" for slot in range(TEAM_SIZE)]
-    if_asked = ", ".join(f"if(array_contains(asked, {one}), {one}, 0)" for one in opponents)
-    meetings = (
-        lookup_join(listed, asked_cores, ["core"], spread_by="gameid")
-        .withColumn("met", F.expr(f"array_remove(array({if_asked}), 0)"))
-        .withColumn("places", F.explode(subset_places("met", range(TEAM_SIZE + 1))))
-        .withColumn("rivals", set_code("met", "places", len(index)))
-        .where((F.size("places") == 0) | (F.get("sieve", word).bitwiseAND(bit) != 0))
-    )
-    return meetings.groupBy("core", "rivals").agg(
-        F.count("*").alias("teams"), F.count_if("won").alias("wins")
+    questions = states.select("core", "rivals").dropna()
+    answers = materialize(count_lineups(questions, teams, len(index)))
+    against = [F.when(F.col("can_face"), F.col(name)).alias(name) for name in COUNTS[2:]]
+    return (
+        lookup_join(states, answers, ["core", "rivals"], spread_by="request_id", how="left")
+        .select("request_id", *COUNTS[:2], *against)
+        .fillna(0)
     )
 
 
