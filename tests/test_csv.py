@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 
 import pytest
 
@@ -195,3 +196,22 @@ def test_malformed_records_are_quarantined_and_incomplete_ones_dropped(spark):
         (3, "field_count", "g,l,s"),
         (5, "bad_value", "g,l,s,,c,W"),
     ]
+
+
+def test_records_are_parsed_by_code_short_enough_to_compile(spark, tmp_path, capsys):
+    text = as_csv(ladder_game("g"), LADDER_HEADER) + "short"
+    paths = {region: save(tmp_path / f"{region}.csv", text) for region in ("kr", "na")}
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        rows = ImportedFiles.parse(csv_records(spark, paths), keep=lambda rows: rows).rows
+        rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of over 8,000 bytes.
+    assert max(map(int, sizes)) < 7_000
+    assert rows_of(rows.where("file_path IS NOT NULL"), "status") == [("field_count",)] * 2
+
+
+def test_cleaning_files_reads_back_only_the_columns_it_needs(spark, vocabulary, tmp_path, capsys):
+    path = save(tmp_path / "kr.csv", as_csv(ladder_game("g"), LADDER_HEADER))
+    clean_ladder({"kr": path}, vocabulary).matches.explain("formatted")
+    read = " ".join(re.findall(r"ReadSchema: .*", capsys.readouterr().out))
+    assert "matchid:" in read and "record:" not in read and "file_path:" not in read
