@@ -24,6 +24,7 @@ from draftlake.jobs import (
 from draftlake.jobs.inputs import Inputs
 from draftlake.operators.cleaning import clean, clean_ladder
 from draftlake.operators.datasets import split_exactly
+from draftlake.operators.games import _in_bounded_tasks, valid_games
 from draftlake.plans import sizing
 from draftlake.plans.joins import salted_join
 from draftlake.plans.ranking import with_row_number
@@ -61,6 +62,29 @@ def test_folding_trims_repeated_ids_before_its_only_shuffle(spark, small_dir, ca
         assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+@pytest.mark.parametrize("games", [300, 1_200])
+def test_a_task_folds_no_more_picks_as_they_grow(spark, monkeypatch, games):
+    columns = [
+        *["'kr' source", "'L' league", "cast(NULL AS int) file_id", "id line_no"],
+        f"string(least(id div 10, {games})) gameid",
+        *["id % 10 < 5 is_blue", "id % 10 < 5 won", "id % 7 champion_idx"],
+    ]
+    picks = spark.range(15 * games).selectExpr(*columns)
+    expected = valid_games(picks, ["file_id"])
+    monkeypatch.setattr("draftlake.operators.games.PICKS_PER_TASK", 500)
+    folded = valid_games(picks, ["file_id"])
+    assert_same_rows(folded, expected)
+    assert folded.count() == games and largest_partition_share(folded) * games < 60
+    dealt = _in_bounded_tasks(picks, ["file_id", "source", "gameid"])
+    assert dealt.count() == 10 * games
+
+
+def test_diversity_is_the_same_in_bounded_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("draftlake.operators.games.PICKS_PER_TASK", 200)
+    expected = run_sql(statement_of(statistics.meta_diversity), awkward_dir)
+    assert_same_rows(statistics.meta_diversity(spark, awkward_dir), expected)
+
+
 def test_statistics_read_only_the_columns_they_use(spark, small_dir, capsys):
     plan = plan_of(statistics.champion_matchups(spark, small_dir), capsys)
     read = set(re.findall(r"(\w+):\w+[,>]", " ".join(re.findall(r"ReadSchema: .*", plan))))
