@@ -27,8 +27,6 @@ TEXT_KEY = ["doc_id", "text_hash"]
 _STRETCH = [*TEXT_KEY, "start", "last_start"]
 # The most keys that a task joins in a hash table. More are joined by sorting, which can spill.
 HASHED_KEYS_PER_TASK = 1_000_000
-# More than any array has elements.
-_STARTS_PER_TEXT = 2**31
 # White space other than the space and the line break.
 _RARE_BLANKS = "\t\v\f\r"
 
@@ -165,6 +163,25 @@ def _per_text(rows: DataFrame, *lists: Column) -> DataFrame:
     return rows.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(*lists)
 
 
+def _numbered_positions(rows: DataFrame) -> tuple[Column, list[Column]]:
+    """One number that orders (doc_id, start), and the aggregates `first` and `first_start`.
+
+    The least of one number is found in a hash table, whereas that of a struct takes a sort. The
+    number is a bigint if all positions fit in one, and otherwise a decimal, which is far slower.
+    """
+    bounds = rows.agg(F.min("doc_id"), F.max("doc_id"), F.max("start")).first()
+    lowest, highest, last_start = (int(bound or 0) for bound in bounds)
+    starts = last_start + 1
+    fits = (highest - lowest + 1) * starts < 2**63
+    doc_id = F.col("doc_id").cast("bigint" if fits else "decimal(20, 0)")
+    position = (doc_id - lowest) * starts + F.col("start")
+    first = F.call_function("div", F.min(position), F.lit(starts)) + lowest
+    return position, [
+        (first if fits else F.min("doc_id")).alias("first"),
+        (F.min(position) % starts).cast("int").alias("first_start"),
+    ]
+
+
 def _with_sharing(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
     """Add `shared`: null unless the key occurs at several positions, else the earliest and `facts`.
 
@@ -173,15 +190,12 @@ def _with_sharing(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
     At most `SHARES` keys can each have over one part in `SHARES` of the rows. They are answered by
     a broadcast and their rows are scattered, so the join of the others has no hot key.
     """
-    # The least of one number is found in a hash table, whereas that of a struct takes a sort.
-    position = F.col("doc_id").cast("decimal(19, 0)") * _STARTS_PER_TEXT + F.col("start")
-    first_start = F.pmod(F.min(position), _STARTS_PER_TEXT).cast("int").alias("first_start")
-    several = (F.min("doc_id") < F.max("doc_id")) | (F.min("start") < F.max("start"))
+    position, earliest = _numbered_positions(rows)
+    several = F.min(position) < F.max(position)
     summaries = stored(
         rows.groupBy(key)
         .agg(
-            F.when(several, F.struct(F.min("doc_id").alias("first"), first_start, *facts))
-            .alias("shared"),
+            F.when(several, F.struct(*earliest, *facts)).alias("shared"),
             F.count("*").alias("rows"),
         )
         .where(F.isnotnull("shared"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftlake.llm.line_dedup import remove_repeated_runs
-from draftlake.llm.passages import _with_sharing, repeated_passages
+from draftlake.llm.passages import _numbered_positions, _with_sharing, repeated_passages
 from draftlake.plans.sizing import BROADCAST_ROWS_SETTING
 from tests.llm.support import documents, forbid_python_on_executors, keyed_documents, prose
 from tests.support import rows_of, settings
@@ -89,3 +89,21 @@ def test_a_passage_in_a_third_of_all_rows_is_spread_over_the_tasks(spark, monkey
         shared = _with_sharing(rows, "hash").where("shared.first = greatest(3 * hash + 1, 0)")
         sizes = rows_of(shared.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(size for (size,) in sizes) == 60_000 and max(sizes) < (5_000,)
+
+
+@pytest.mark.parametrize(
+    ("low", "high", "needs_decimals"),
+    [
+        (-5, 9, False),
+        (2**63 - 9, 2**63 - 1, False),
+        (-(2**63), 9 - 2**63, False),
+        (0, 2**62, True),
+    ],
+)
+def test_positions_are_decimals_only_if_ids_lie_far_apart(spark, low, high, needs_decimals):
+    places = [(7, high, 1), (7, low, 900), (7, low, 30), (8, high, 2), (8, high, 2)]
+    rows = spark.createDataFrame(places, "hash bigint, doc_id bigint, start int")
+    ((_, kind),) = rows.select(_numbered_positions(rows)[0]).dtypes
+    assert kind.startswith("decimal") == needs_decimals
+    found = _with_sharing(rows, "hash").select("hash", "shared.*")
+    assert rows_of(found) == [(7, low, 30)] * 3 + [(8, None, None)] * 2
