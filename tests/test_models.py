@@ -67,6 +67,24 @@ def test_gradients_match_finite_differences(model, count):
             assert gradient[number][place] == pytest.approx(slope, abs=1e-6)
 
 
+@pytest.mark.parametrize("champions", [256, 257])
+def test_a_gradient_groups_games_by_radix_and_keeps_all_champions_apart(champions, monkeypatch):
+    model = NeuralModel.random(ChampionIndex(np.arange(champions)), 0, dims=1, hidden=())
+    seats = np.arange(300 * 10).reshape(300, 10) % champions
+    games = Games(np.arange(300, dtype=np.uint64), seats, np.arange(300) % 2)
+    argsort, key_bytes = np.argsort, []
+
+    def watched_argsort(keys, **options):
+        key_bytes.append(keys.itemsize)
+        return argsort(keys, **options)
+
+    monkeypatch.setattr(np, "argsort", watched_argsort)
+    logits, (vectors, *_) = model.gradient(games, salt=0)
+    slopes = games.errors(logits)[:, None] * model.weights[1]
+    assert vectors[:, 0] == pytest.approx(np.bincount(seats.ravel(), slopes.ravel()))
+    assert all(size <= 2 for size in key_bytes)
+
+
 def test_dropout_is_unbiased_and_follows_the_game_not_its_neighbours():
     ones = (np.ones((12, 1)), np.ones((200, 10)), np.zeros(200), np.ones((1, 200)), np.zeros(1))
     model, games = NeuralModel(INDEX, ones, dropout=0.7), random_games(2_000)
