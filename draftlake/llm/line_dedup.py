@@ -2,7 +2,7 @@
 
 1. Every window of lines that is just long enough to count selects its least line hash. Equal runs
    hold equal windows, so they are sure to select a common fingerprint.
-2. Positions are joined on their fingerprints. Those that meet no other are done with.
+2. Positions are grouped by their fingerprints. Those that meet no other are done with.
 3. The rest are extended backwards and forwards, and each extension is matched with its earliest
    equal. Matching by hash compares a position with all others of its fingerprint at once, so a
    line that a third of the corpus shares makes no pairs.
@@ -12,20 +12,22 @@ Runs that begin or end inside a line are winnowed over word hashes, in `passages
 same step. Only built-in expressions are used, and no text is shuffled unless some of it repeats.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.decisions import join_decisions
-from draftlake.llm.passages import TEXT_KEY, repeated_passages
+from draftlake.llm.passages import TEXT_KEY, holds, repeated_passages
+from draftlake.llm.routing import with_route
 from draftlake.llm.staging import stored
 from draftlake.plans.workspace import materialize
 
 MIN_LINES = 3
 MIN_WORDS = 50
-# One hash's positions are dealt over at most this many tasks.
-SALTS = 4096
+# A line with this many bytes for each word that a run needs is likely to have enough of them.
+_LONG_WORD_BYTES = 7
 
 
 def remove_repeated_runs(
@@ -58,7 +60,7 @@ def remove_repeated_runs(
     edits = materialize(edits.select(*TEXT_KEY, edit))
 
     lost_lines = F.array_size(F.filter("lines", lambda line: F.isnull(line)))
-    lost_chars = F.length("row.text") - F.length("edited")
+    lost_chars = F.when(F.isnotnull("edited"), F.length("row.text") - F.length("edited"))
     row = (
         F.col("row")
         .withField("text", F.coalesce("edited", "row.text"))
@@ -89,8 +91,9 @@ def repeated_runs(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    texts, rule = materialize(_hashed_lines(docs)), _RunLength(min_lines, min_words)
-    shared = _with_first_position(stored(_fingerprints(texts, rule)))
+    rule = _RunLength(min_lines, min_words)
+    texts = materialize(_hashed_lines(docs, rule.enough_words))
+    shared = _shared_positions(stored(_fingerprints(texts, rule)))
     seeds = shared.groupBy("doc").agg(F.collect_set("place").alias("seeds"))
     matches = _with_first_position(stored(_extensions(texts.join(seeds, "doc"), rule)))
     return _chained(matches.where(F.struct("doc", "place") > F.col("first")))
@@ -139,38 +142,51 @@ class _RunLength(NamedTuple):
         """Every run that counts is covered by stretches of these sizes that count themselves."""
         return range(1, self.min_lines + 1)
 
+    @property
+    def enough_words(self) -> int:
+        """A line with so many words is a run by itself, however many more it has."""
+        return math.ceil(min(max(self.min_words, 1), 2**31 - 1))
+
     def counts(self, start: Column, size: int) -> Column:
         """True if `lines` has so many from the place `start` on, and they make a run."""
         if size >= self.min_lines:
             return start + size - 1 <= F.size("lines")
-        return sum(line["words"] for line in _stretch(start, size)) >= self.min_words
-
-
-def _stretch(start: Column, size: int) -> list[Column]:
-    """So many `lines` from the place `start` on. In a lambda, a slice would copy all the lines."""
-    return [F.get("lines", start + (step - 1)) for step in range(size)]
+        lines = (F.get("lines", start + (step - 1)) for step in range(size))
+        return sum(line["words"] for line in lines) >= self.min_words
 
 
 def _single_spaced(text: Column) -> Column:
     """The text with one space for each run of them, and none at its ends."""
     collapsed = F.regexp_replace(text, "  +", " ")
-    return F.trim(F.when(text.contains("  "), collapsed).otherwise(text))
+    return F.trim(F.when(holds(text, "  "), collapsed).otherwise(text))
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _word_count(line: Column, enough: int) -> Column:
+    """The number of words in a trimmed line. Counting may stop once there are `enough`."""
+    size, head = F.octet_length(line), F.substring_index(line, " ", enough)
+    has_enough = (F.octet_length(head) < size) & ~holds(line, "  ")
+    gaps = F.octet_length(_single_spaced(line)) - F.octet_length(F.replace(line, F.lit(" ")))
+    return (
+        F.when(size == 0, 0)
+        .when((size > enough * _LONG_WORD_BYTES) & has_enough, enough)
+        .otherwise(gaps + 1)
+    )
+
+
+def _hashed_lines(docs: DataFrame, enough_words: int) -> DataFrame:
     """Per text, each filled line's hash, words, `number` among all lines and `place` here."""
 
     def described(line: Column, number: Column) -> Column:
-        gaps = F.octet_length(_single_spaced(line)) - F.octet_length(F.replace(line, F.lit(" ")))
-        words = F.when(line == "", 0).otherwise(gaps + 1)
+        words = _word_count(line, enough_words)
         return F.struct(
             F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words")
         )
 
     def without_blank_ends(line: Column) -> Column:
         # Trimming a set of characters decodes the whole line, so most lines are spared it.
-        has_controls = line.contains("\t") | line.contains("\r")
-        return F.when(has_controls, F.btrim(line, F.lit(" \t\r"))).otherwise(F.trim(line))
+        bare = F.trim(line)
+        tab, carriage_return = (bare.startswith(blank) | bare.endswith(blank) for blank in "\t\r")
+        return F.when(tab | carriage_return, F.btrim(line, F.lit(" \t\r"))).otherwise(bare)
 
     trimmed = F.transform(F.split("text", "\n"), without_blank_ends)
     filled = F.filter(F.transform(trimmed, described), lambda line: line["words"] > 0)
@@ -181,60 +197,80 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(texts: DataFrame, rule: _RunLength) -> DataFrame:
-    """The least hash of each window: the shortest stretch from a line onwards that counts."""
+    """The least hash of each window: the shortest stretch from a line onwards that counts.
+
+    The windows that select one line follow each other, and only the first of them gives a row.
+    """
 
     def least_in_window(start: Column) -> Column:
-        stretches = [
-            F.when(rule.counts(start, size), F.array(_stretch(start, size))) for size in rule.sizes
-        ]
-        return F.array_min(F.coalesce(*stretches))
+        size = F.coalesce(*(F.when(rule.counts(start, size), size) for size in rule.sizes))
+        return F.when(start > 0, F.array_min(F.slice("lines", start, size)))
+
+    start = F.col("start")
+    least, before = least_in_window(start), least_in_window(start - 1)
+    selected = F.when(~least["place"].eqNullSafe(before["place"]), F.array(least))
+    return (
+        texts.withColumn("start", F.explode("lines.place"))
+        .select("doc", F.inline(selected))
+        .where(F.isnotnull("place"))
+        .select("hash", "doc", "place")
+    )
+
 
-    places = F.array_compact(F.transform("lines.place", least_in_window))["place"]
-    selected = F.transform(F.array_distinct(places), lambda place: F.element_at("lines", place))
-    return texts.select("doc", F.inline(selected)).select("hash", "doc", "place")
+def _shared_positions(fingerprints: DataFrame) -> DataFrame:
+    """The `doc` and `place` of the fingerprints whose hash occurs more than once."""
+    return (
+        with_route(fingerprints, "hash", "doc", "place")
+        .withColumn("positions", F.count("*").over(Window.partitionBy("route")))
+        .where("positions > 1 OR scattered")
+        .select("doc", "place")
+    )
 
 
 def _extensions(seeded: DataFrame, rule: _RunLength) -> DataFrame:
     """The stretches that count and hold one of a text's `seeds`, reaching back, forward or both."""
+    start, seed = F.col("start"), F.col("seed")
+
+    def stretch_of(size: int) -> Column:
+        holds_seed = start + size > seed
+        return F.when(holds_seed & rule.counts(start, size), F.slice("lines", start, size))
 
-    def around_seeds(size: int) -> Column:
-        def starts_holding(seed: Column) -> Column:
-            return F.sequence(F.greatest(seed - size + 1, F.lit(1)), seed)
-
-        starts = F.array_distinct(F.flatten(F.transform("seeds", starts_holding)))
-        starts = F.filter(starts, lambda start: rule.counts(start, size))
-        return F.transform(starts, lambda start: F.array(_stretch(start, size)))
-
-    stretch = F.explode(F.concat(*map(around_seeds, rule.sizes))).alias("stretch")
-    return seeded.select("doc", stretch).select(
-        "doc",
-        F.xxhash64("stretch.hash").alias("hash"),
-        F.array_min("stretch.place").alias("place"),
-        F.array_max("stretch.place").alias("last_place"),
-        F.array_min("stretch.number").alias("first_line"),
-        F.array_max("stretch.number").alias("last_line"),
+    # A stretch with several seeds is made only for the first of them.
+    after_last_seed = F.get("seeds", F.col("index") - 1) + 1
+    starts = F.sequence(F.greatest(seed - (rule.min_lines - 1), after_last_seed, F.lit(1)), seed)
+    return (
+        seeded.withColumn("seeds", F.sort_array("seeds"))
+        .select("*", F.posexplode("seeds").alias("index", "seed"))
+        .withColumn("start", F.explode(starts))
+        .select("doc", F.explode(F.array(*map(stretch_of, rule.sizes))).alias("stretch"))
+        .where(F.isnotnull("stretch"))
+        .select(
+            "doc",
+            F.xxhash64("stretch.hash").alias("hash"),
+            F.array_min("stretch.place").alias("place"),
+            F.array_max("stretch.place").alias("last_place"),
+            F.array_min("stretch.number").alias("first_line"),
+            F.array_max("stretch.number").alias("last_line"),
+        )
     )
 
 
 def _with_first_position(rows: DataFrame) -> DataFrame:
     """Keep the rows whose `hash` occurs at several positions, and add the `first` of those.
 
-    Rows are salted by position, and each hash's summary is copied only to the salts it has. So a
-    common hash is spread over many tasks, at no cost to the rare ones.
+    The few common hashes are answered by a broadcast, and their rows are spread over all tasks.
     """
-    position = F.struct("doc", "place")
-    salted = rows.withColumn("salt", F.pmod(F.hash(position), SALTS))
-    summaries = (
-        salted.groupBy("hash")
-        .agg(
-            F.min(position).alias("first"),
-            F.count("*").alias("positions"),
-            F.collect_set("salt").alias("salts"),
-        )
-        .where("positions > 1")
-        .select("hash", "first", F.explode("salts").alias("salt"))
+    position, route = F.struct("doc", "place"), Window.partitionBy("route")
+    routed = with_route(rows, "hash", "doc", "place")
+    common = routed.where("scattered").groupBy("hash").agg(F.min(position).alias("first"))
+    first = F.coalesce("first", F.min(position).over(route))
+    return (
+        routed.join(F.broadcast(materialize(common)), "hash", "left")
+        .withColumn("route", F.expr("if(scattered, xxhash64(doc, place), route)"))
+        .withColumns({"first": first, "positions": F.count("*").over(route)})
+        .where("positions > 1 OR scattered")
+        .select(*rows.columns, "first")
     )
-    return salted.join(summaries, ["hash", "salt"])
 
 
 def _chained(matches: DataFrame) -> DataFrame:

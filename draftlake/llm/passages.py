@@ -4,7 +4,7 @@ A hash of a whole line can't see such a run, so the same winnowing is done over
 
 1. Every window of `length` words selects a seed, its least hash. The words from there on are the
    seed's fingerprint, and all the windows that select it are its context.
-2. Seeds are joined on their fingerprints. Those that meet no other are done with.
+2. Seeds are grouped by their fingerprints. Those that meet no other are done with.
 3. The rest are extended both ways. A context that occurs earlier as a whole is one match,
    which settles copies and the inside of long passages at one row per seed. Only where a
    fingerprint has different contexts is each window matched with its earliest equal.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.decisions import join_decisions
+from draftlake.llm.routing import with_route
 from draftlake.llm.staging import staged, stored
 from draftlake.plans.joins import SHARES
 
@@ -43,29 +44,17 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
         raise ValueError("a passage must have at least 2 words")
     shape = _Shape(length)
     texts = docs.select("doc_id", "text").dropna().withColumn("text_hash", F.xxhash64("text"))
-    varies = (F.min("context") < F.max("context")).alias("varies")
-    seen_before = F.expr("coalesce(shared.first < doc_id OR shared.first_start < start, false)")
-    met = stored(
-        _with_sharing(stored(_seeds(texts, shape)), "fingerprint", varies)
-        .where(F.isnotnull("shared"))
-        .select(*_STRETCH, "context", "shared.varies", seen_before.alias("later"))
-    )
-    doubtful = stored(
-        _with_sharing(met.where("varies"), "context").select(
-            *_STRETCH, "later", seen_before.alias("repeated")
-        )
-    )
-    windows = stored(_windows(texts, doubtful.where("NOT repeated"), shape))
-    partial = _with_sharing(windows, "hash").where(F.col("later") & seen_before)
-    matches = (
-        met.where("later AND NOT varies")
-        .select(*_STRETCH)
-        .union(doubtful.where("repeated").select(*_STRETCH))
-        .union(partial.select(*TEXT_KEY, "start", "start"))
-    )
+    met = stored(_shared_contexts(stored(_seeds(texts, shape))))
+    windows = _matched_windows(_context_words(texts, met.where("NOT repeated"), shape), shape)
+    matches = met.where("repeated").select(*_STRETCH).union(windows)
     return _merged(matches, shape)
 
 
+def holds(text: Column, part: str) -> Column:
+    """Whether `part` occurs in the text. Spark searches bytes faster than it does strings."""
+    return F.contains(text.cast("binary"), F.lit(part.encode()))
+
+
 class _Shape(NamedTuple):
     length: int
 
@@ -87,32 +76,48 @@ class _Shape(NamedTuple):
 def _with_word_hashes(texts: DataFrame) -> DataFrame:
     """Replace `text` by `words`. Splitting at a plain space is far faster than at a pattern."""
     text = F.col("text")
-    has_rare_blanks = reduce(or_, map(text.contains, _RARE_BLANKS))
+    has_rare_blanks = reduce(or_, (holds(text, blank) for blank in _RARE_BLANKS))
     spaced = F.when(has_rare_blanks, F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(
-        F.array_join(F.split(text, "\n"), " ")
+        F.concat_ws(" ", F.split(text, "\n"))
     )
     hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
     return texts.withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit("")))).drop("text")
 
 
-def _windows_selecting_anew(hashed: DataFrame, shape: _Shape) -> DataFrame:
-    """A row for each `start`, from 1, of a window whose seed is not that of the window before.
+def _windows_that_may_select_anew(hashed: DataFrame, shape: _Shape) -> DataFrame:
+    """A row for each `start`, from 1, of a window whose seed may not be that of the window before.
 
     The seed changes if the word that left or entered is less than all that stayed. Few words pass
     that test against the `core`, the words that stay for a whole stride, so few windows are read.
-    No lambda follows the explodes, so the steps fuse into one loop that never copies `words`.
+
+    Where one word is repeated on and on, every window selects anew and equals the one before. The
+    first window of such a stride stands for its `copies` too.
     """
-    first, start = F.col("first"), F.col("start")
-    windows, last = F.size("words") - shape.length + 1, first + shape.stride - 1
+    first, start, core = F.col("first"), F.col("start"), F.col("core")
+    windows, last = F.size("words") - (shape.length - 1), first + (shape.stride - 1)
     strides = F.when(windows > 0, F.sequence(F.lit(1), windows, F.lit(shape.stride)))
-    # Of equal hashes the first is selected, so the word that left wins a tie.
-    moved = F.least(F.get("words", start - 2) - 1, F.get("words", start + shape.choices - 2))
-    stayed = F.array_min(F.slice("words", start, shape.choices - 1))
+    others = F.array_remove(F.slice("words", first - 1, shape.length + shape.stride), core)
+    is_one_word = F.when(F.get("words", first - 2) == core, F.size(others) == 0)
+    starts = F.sequence(first, F.least(last, windows) - F.col("copies"), F.lit(1))
+    left, entered = F.get("words", start - 2), F.get("words", start + (shape.choices - 2))
     return (
         hashed.withColumn("first", F.explode(strides))
         .withColumn("core", F.array_min(F.slice("words", last, shape.choices - shape.stride)))
-        .withColumn("start", F.explode(F.sequence(first, F.least(last, windows), F.lit(1))))
-        .where((start == 1) | ((moved < F.col("core")) & (moved < stayed)))
+        .withColumn("copies", F.when(is_one_word, F.least(last, windows) - first).otherwise(0))
+        .withColumn("start", F.explode(starts))
+        # Of equal hashes the first is selected, so the word that left wins a tie.
+        .where((start == 1) | (left <= core) | (entered < core))
+    )
+
+
+def _with_seed(windows: DataFrame, start: Column, shape: _Shape) -> DataFrame:
+    """Add the `seed` of the window at `start` in `words`, its `offset` there and `fingerprint`."""
+    fingerprint = F.slice("words", start + F.col("offset"), shape.fingerprint_words)
+    return (
+        windows.withColumn("choices", F.slice("words", start, shape.choices))
+        .withColumn("seed", F.array_min("choices"))
+        .withColumn("offset", F.array_position("choices", F.col("seed")).cast("int") - 1)
+        .withColumn("fingerprint", F.xxhash64(fingerprint))
     )
 
 
@@ -120,42 +125,98 @@ def _seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
     """Each seed's fingerprint and context: the windows from `start` to `last_start`, from 1.
 
     A seed is selected until it leaves the window or a smaller hash enters, so every window is in
-    exactly one context.
+    exactly one context. No lambda follows the explodes, so the steps fuse into one loop that never
+    copies `words`.
     """
-    choices, place, more = F.slice("words", 1, shape.choices), F.col("place"), F.col("more")
-    entering = F.slice("words", shape.choices + 1, place - 1)
-    smaller = F.transform(entering, lambda word: word < F.col("seed"))
-    ousted_at = F.when(F.array_min(entering) < F.col("seed"), F.array_position(smaller, True))
-    further_windows = F.least(ousted_at - 1, place - 1, F.size("words") - shape.length)
+    start, seed, offset, most, more = map(F.col, ["start", "seed", "offset", "most", "more"])
+
+    def lasts_for(further_windows: Column) -> Column:
+        entering = F.slice("words", start + shape.choices, further_windows)
+        return F.coalesce(F.array_min(entering) >= seed, F.lit(True))
+
+    is_new = (start == 1) | (F.get("words", start - 2) <= seed) | (offset == shape.choices - 1)
+    windows_left = F.size("words") - start - (shape.length - 1)
+    tries = F.sequence(F.when(lasts_for(most), most).otherwise(0), most, F.lit(1))
+    ousted_next = F.get("words", start + more + (shape.choices - 1)) < seed
     return (
-        _windows_selecting_anew(_with_word_hashes(texts), shape)
-        .withColumn("words", F.slice("words", F.col("start"), shape.choices + shape.length - 1))
-        .withColumn("seed", F.array_min(choices))
-        .withColumn("place", F.array_position("words", F.col("seed")).cast("int"))
-        .withColumn("more", further_windows.cast("int"))
+        _with_seed(_windows_that_may_select_anew(_with_word_hashes(texts), shape), start, shape)
+        .withColumn("most", F.least(offset + F.col("copies"), windows_left))
+        .withColumn("more", F.explode(F.when(is_new, tries)))
+        .where((more == most) | ousted_next)
+        .where(lasts_for(more))
         .select(
             *TEXT_KEY,
             "start",
-            (F.col("start") + more).alias("last_start"),
-            F.xxhash64(F.slice("words", place, shape.fingerprint_words)).alias("fingerprint"),
-            F.xxhash64(F.slice("words", 1, shape.length + more)).alias("context"),
+            (start + more).alias("last_start"),
+            "fingerprint",
+            F.xxhash64(F.slice("words", start, shape.length + more)).alias("context"),
         )
     )
 
 
-def _windows(texts: DataFrame, contexts: DataFrame, shape: _Shape) -> DataFrame:
-    """The `start` and the `hash` of every window in the contexts, and its context's `later`."""
-    fields = ["start", "last_start", "later"]
-    listed = _per_text(contexts, F.collect_set(F.struct(*fields)).alias("contexts"))
-    # An array for each field takes a quarter of the bytes of one array of structs.
-    wanted = staged(listed.select(*TEXT_KEY, *(f"contexts.{field}" for field in fields)))
-    window = F.slice("words", F.col("start"), shape.length)
+def _follows_an_equal(*key: str) -> Column:
+    """Whether a row with the same key has an earlier position."""
+    return F.rank().over(Window.partitionBy(*key).orderBy("doc_id", "start")) > 1
+
+
+def _shared_contexts(seeds: DataFrame) -> DataFrame:
+    """The contexts found `repeated` as a whole, and the others that may share some windows.
+
+    A `scattered` fingerprint is seen only in parts, so none of its contexts is ruled out.
+    """
+    route = Window.partitionBy("route")
+    varies = F.min("context").over(route) < F.max("context").over(route)
+    return (
+        with_route(seeds, "fingerprint", "doc_id", "start")
+        .withColumns({"positions": F.count("*").over(route), "varies": varies})
+        .where("positions > 1 OR scattered")
+        .withColumn("repeated", _follows_an_equal("context", "route"))
+        .where("repeated OR varies OR scattered")
+        .select(*_STRETCH, "repeated", "scattered")
+    )
+
+
+def _context_words(texts: DataFrame, contexts: DataFrame, shape: _Shape) -> DataFrame:
+    """Each context's `start` and `scattered`, with the hashes of its `words`."""
+    start, packed = F.col("start"), F.col("packed")
+    # One number for each context is collected several times faster than a struct.
+    context = start * 2**32 + F.col("scattered").cast("int") * 2**31 + F.col("last_start")
+    numbered = contexts.select(*TEXT_KEY, context.alias("packed"))
+    wanted = staged(_per_text(numbered, F.collect_set(packed).alias("contexts")))
+    words = F.slice("words", start, (packed % 2**31).cast("int") - start + shape.length)
     return (
         _with_word_hashes(join_decisions(texts, wanted, TEXT_KEY, "inner"))
-        .select(*TEXT_KEY, "words", F.inline(F.arrays_zip(*fields)))
-        .withColumn("start", F.explode(F.sequence("start", "last_start")))
-        .select(*TEXT_KEY, "start", "later", F.xxhash64(window).alias("hash"))
+        .withColumn("packed", F.explode("contexts"))
+        .withColumn("start", F.shiftright(packed, 32).cast("int"))
+        .withColumn("scattered", F.bit_get(packed, F.lit(31)) == 1)
+        .select(*TEXT_KEY, "start", "scattered", words.alias("words"))
+    )
+
+
+def _matched_windows(contexts: DataFrame, shape: _Shape) -> DataFrame:
+    """The contexts' windows that equal an earlier one, each as a stretch of its own.
+
+    Equal windows have one fingerprint, so contexts are shuffled whole and taken apart only where
+    they meet. Just the windows of scattered fingerprints go on to be shuffled one by one.
+    """
+    route = F.when(F.col("scattered"), F.xxhash64("words")).otherwise(F.col("fingerprint"))
+    steps = F.sequence(F.lit(0), F.size("words") - shape.length)
+    windows = stored(
+        _with_seed(contexts, F.lit(1), shape)
+        .select(*contexts.columns, route.alias("route"))
+        .repartition("route")
+        .withColumn("step", F.explode(steps))
+        .withColumn("hash", F.xxhash64(F.slice("words", F.col("step") + 1, shape.length)))
+        .withColumn("start", F.col("start") + F.col("step"))
+        .withColumn("repeated", _follows_an_equal("hash", "route"))
+        .where("repeated OR scattered")
+        .select(*TEXT_KEY, "start", "hash", "repeated")
+    )
+    across_routes = _with_sharing(windows.where("NOT repeated"), "hash").where(
+        "coalesce(shared.first < doc_id OR shared.first_start < start, false)"
     )
+    matched = windows.where("repeated").union(across_routes.drop("shared"))
+    return matched.select(*TEXT_KEY, "start", F.col("start").alias("last_start"))
 
 
 def _per_text(rows: DataFrame, *lists: Column) -> DataFrame:

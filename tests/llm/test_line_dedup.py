@@ -51,6 +51,16 @@ def test_exactly_the_later_repeated_runs_go(spark, min_lines, min_words):
     assert rows_of(found) == brute_force(texts, min_lines, min_words)
 
 
+def test_long_words_mixed_blanks_and_scattered_hashes_give_the_same_runs(spark, monkeypatch):
+    monkeypatch.setattr("draftlake.llm.routing.GROUP_ROWS", 5)
+    chance = random.Random(0)
+    pool = [gap.join(["w" * 30] * words) for gap in (" ", "   ") for words in range(6)]
+    pool += [" \t a", "a\r ", "a", "a \tb"]
+    texts = ["\n".join(chance.choices(pool, k=chance.randrange(6))) for _ in range(150)]
+    found = remove_repeated_runs(documents(spark, texts), 3, 4, passage_words=None)
+    assert rows_of(found) == brute_force(texts, 3, 4)
+
+
 def test_a_run_is_extended_both_ways_and_names_its_source(spark, monkeypatch):
     run = [f"shared line {number}" for number in range(12)]
     passage = prose(random.Random(0), 51)

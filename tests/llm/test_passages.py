@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from draftlake.llm.line_dedup import remove_repeated_runs
 from draftlake.llm.passages import _numbered_positions, _with_sharing, repeated_passages
+from draftlake.llm.staging import stored
 from draftlake.plans.sizing import BROADCAST_ROWS_SETTING
 from tests.llm.support import documents, forbid_python_on_executors, keyed_documents, prose
 from tests.support import rows_of, settings
@@ -38,6 +39,43 @@ def test_the_runs_are_those_that_matching_every_window_finds(spark, length, voca
     assert rows_of(found) == repeated_words(texts, length) != []
 
 
+def found_words(spark, texts, length):
+    runs = repeated_passages(documents(spark, texts), length)
+    return rows_of(runs.select("doc_id", F.explode(F.sequence("first_word", "last_word"))))
+
+
+def test_near_copies_do_not_store_a_row_for_each_of_their_windows(spark, monkeypatch):
+    words, sizes = prose(random.Random(0), 4_000).split(), []
+    edits = range(120, len(words), 40)
+    edited = ["edit" if place in edits else word for place, word in enumerate(words)]
+    texts = [" ".join(words), " ".join(edited)]
+
+    def counted(rows):
+        table = stored(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr("draftlake.llm.passages.stored", counted)
+    assert found_words(spark, texts, 50) == repeated_words(texts, 50) != []
+    assert max(sizes) < len(words) / 4
+
+
+@pytest.mark.parametrize(("length", "group_rows"), [(7, 1), (50, 3), (50, 100_000)])
+def test_runs_of_one_word_and_scattered_fingerprints_lose_no_match(
+    spark, monkeypatch, length, group_rows
+):
+    monkeypatch.setattr("draftlake.llm.routing.GROUP_ROWS", group_rows)
+    chance = random.Random(length)
+    pool, counts = prose(chance, 40).split(), [1, 1, 2, *range(length - 2, length + 30), 200]
+    texts = [
+        "".join(f"{word} " * chance.choice(counts) for word in chance.choices(pool, k=number % 5))
+        for number in range(60)
+    ]
+    quote = prose(chance, 2 * length).split()
+    texts += [f"{number} {' '.join(quote[number:][: length + 2])} end" for number in range(9)]
+    assert found_words(spark, texts, length) == repeated_words(texts, length)
+
+
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
 def test_a_passage_is_cut_out_of_the_lines_around_it(spark, monkeypatch, broadcast_rows):
     words = prose(random.Random(0), 50).split()
