stream_daily_champion_stats: stop reserving disk for empty state

Symptom: A stream over a few thousand games took hundreds of megabytes of executor disk.
Evidence: It passed 0.30 GB on the smallest input and was stopped; RocksDB preallocates files for every state partition at every start.
Fix: Turn that preallocation off for all live tables, unless the session sets it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1661 -> 1820 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 9500 -> 7151 s, shuffle 10.06 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.19 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 2114 -> 1861 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's database reserves megabytes of disk at each start, even if empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

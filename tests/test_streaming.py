@@ -1,6 +1,7 @@
 """Live tables under late rows, repeats and failures. The rows are made up for the tests."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -83,6 +84,21 @@ def test_copies_are_thinned_before_they_reach_the_state(spark, awkward_dir, stor
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_small_state_reserves_no_disk(spark, vocabulary, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    table_of(spark, "ladder_picks", numbered(ladder_game("a"))).write.parquet(inbox)
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    earlier = set(local.rglob("MANIFEST-*"))
+    picks = read_inbox(spark, inbox, SCHEMAS["ladder_picks"])
+    query = live_daily_champion_stats(picks, vocabulary, store).start()
+    try:
+        query.processAllAvailable()
+        taken = [512 * file.stat().st_blocks for file in set(local.rglob("MANIFEST-*")) - earlier]
+    finally:
+        query.stop()
+    assert taken and max(taken) < 1_000_000
+
+
 @pytest.mark.parametrize("name", CONSUMERS)
 def test_scattered_arrivals_and_failures_change_nothing(
     spark, awkward_dir, store, tmp_path, monkeypatch, name
