stream_daily_champion_stats: restart from a state snapshot

Symptom: Each catch-up cost more CPU than the last, though it took in as many picks.
Evidence: Dropping repeats took 18, 30 and 45 JVM CPU seconds in three equal batches, since every start replayed the changelog of all earlier picks.
Fix: A catch-up of any live table saves a snapshot per batch and releases the executors' copies; streams that keep running still use the changelog.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1661 -> 1820 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 9500 -> 7151 s, shuffle 10.06 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.19 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 2114 -> 1861 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -14,16 +14,24 @@ from draftlake.sources.keyed_table import KeyedTable
 from draftlake.sources.store import Store
 from draftlake.sources.versions import Versioning
 
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # No row is ever dropped for lateness, so state never expires and must live outside the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    CHANGELOG_SETTING: "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every partition's database reserves megabytes of disk at each start, even if empty.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# A changelog makes frequent commits cheap, but each start replays it key by key from the last
+# snapshot. A run that only catches up may stop before Spark takes one, so it saves one per batch
+# and then lets go of the executors' copies, which a later run can't reuse.
+CATCH_UP_SETTINGS = STATE_SETTINGS | {
+    CHANGELOG_SETTING: "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +59,8 @@ class LiveTable:
             .foreachBatch(self._apply_once)
             .option("checkpointLocation", self.store.folder / "stream")
         )
-        with _state_settings(self.changes.sparkSession, state_partitions):
+        defaults = CATCH_UP_SETTINGS if trigger.get("availableNow") else STATE_SETTINGS
+        with _state_settings(self.changes.sparkSession, state_partitions, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
@@ -82,9 +91,9 @@ def with_batch_id(batch: DataFrame, notes: dict) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None, defaults: dict) -> Iterator[None]:
     """Size the state, and fill in the settings that the session leaves unset, while one starts."""
-    settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     shuffles = "spark.sql.shuffle.partitions"
     partitions = partitions or spark.conf.get(PARTITIONS_SETTING, spark.conf.get(shuffles, None))
     if partitions or is_single_machine(spark):

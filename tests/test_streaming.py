@@ -1,6 +1,7 @@
 """Live tables under late rows, repeats and failures. The rows are made up for the tests."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from draftlake.streaming.ladder_games import live_matches, live_model_metrics
 from draftlake.streaming.live_table import STATE_SETTINGS
 from draftlake.streaming.replay import read_inbox
 from draftlake.streaming.suggestions import live_suggestions
-from tests.awkward_tables import CODES, NAMES, ladder_game, numbered
+from tests.awkward_tables import ALIASES, CODES, NAMES, ladder_game, numbered
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
 # Each live table's function, the table it consumes and the static inputs it needs.
@@ -48,6 +49,11 @@ def feed(spark, tmp_path):
     return arrive
 
 
+def dated_game(matchid):
+    champions = [name for name in NAMES if name not in ALIASES][:10]
+    return ladder_game(matchid, champions, played_at=datetime(2025, 1, 6, tzinfo=UTC))
+
+
 def test_a_game_appears_when_complete_and_goes_when_overfull(vocabulary, store, feed):
     late, steady = numbered(ladder_game("a"), first=0), numbered(ladder_game("b"), first=10)
     repeat = numbered(ladder_game("a"), first=20)
@@ -99,6 +105,32 @@ def test_a_small_state_reserves_no_disk(spark, vocabulary, store, tmp_path):
     assert taken and max(taken) < 1_000_000
 
 
+def test_catching_up_leaves_no_changelog_to_replay(vocabulary, store, feed):
+    game = dated_game("a")
+    needed = ("matchid", "teamid", "champion", "result", "played_at")
+    unusable = [{**game[0], name: None} for name in needed] + [{**game[0], "matchid": ""}]
+    for rows in (game * 2 + unusable, game + dated_game("b")):
+        totals = feed(numbered(rows), live_daily_champion_stats, vocabulary, store)
+    assert rows_of(totals, "picks", "wins") == [(2, 0)] * 5 + [(2, 2)] * 5
+    saved = {file.suffix for file in Path(store.folder / "stream/state").rglob("*")}
+    assert ".zip" in saved and ".changelog" not in saved
+
+
+def test_a_stream_can_alternate_between_following_and_catching_up(
+    spark, vocabulary, store, tmp_path
+):
+    inbox, rows = str(tmp_path / "inbox"), []
+    for matchid, trigger in (("a", {}), ("b", {"availableNow": True}), ("c", {})):
+        rows += dated_game(matchid)
+        table_of(spark, "ladder_picks", numbered(rows)).write.mode("append").parquet(inbox)
+        picks = read_inbox(spark, inbox, SCHEMAS["ladder_picks"])
+        table = live_daily_champion_stats(picks, vocabulary, store)
+        query = table.start(**trigger)
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(table.read(), "picks") == [(3,)] * 10
+
+
 @pytest.mark.parametrize("name", CONSUMERS)
 def test_scattered_arrivals_and_failures_change_nothing(
     spark, awkward_dir, store, tmp_path, monkeypatch, name
