draft_win_chances: score only the picks that can take a place

Symptom: Every request paid for two double-precision network passes per champion to return five picks.
Evidence: Python took 157 of 160 CPU seconds on 102,000 requests, all in the scoring stage.
Fix: A single-precision pass with a worst-case rounding bound rules out picks that five others are sure to beat; the rest are scored and ranked in double precision as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 977 -> 648 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4986 -> 2535 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 236 -> 6 s, peak JVM execution memory of a task 117 -> 260 MB; with hot keys, at 1 GB of input CPU 1206 -> 599 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -18,6 +18,8 @@ from draftlake.models.champion_index import ChampionIndex, read_vectors
 from draftlake.plans.sizing import collect_within_budget
 
 START_SCALE = 0.3
+# The largest share of a value that one rounding to single precision can change.
+SINGLE_ROUNDING = 2.0**-24
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,13 +73,33 @@ class NeuralModel(WinModel):
         outputs = [self._outputs(seats[chunk], masks=())[-1] for chunk in chunks(len(seats))]
         return np.concatenate(outputs)[:, 0]
 
-    def logits_by_pick(self, seats: np.ndarray, open_seats: np.ndarray) -> np.ndarray:
-        """Blue's logit for each game, with every champion in turn in the game's open seat."""
-        shares = self._seat_shares[open_seats]
-        games = np.arange(len(seats))
-        others = self._first_layer(seats) - shares[games, seats[games, open_seats]]
-        shares += others[:, None, :]
-        return self._onwards(shares.reshape(-1, shares.shape[2]), ())[-1].reshape(len(seats), -1)
+    def logits_by_pick(
+        self, seats: np.ndarray, open_seats: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """Blue's logit for each game, with every champion in turn in the game's open seat.
+
+        `wanted` has a flag per game and champion; the logits that it doesn't ask for are NaN.
+        """
+        others, logits = self._other_seats(seats, open_seats), np.full(wanted.shape, np.nan)
+        cells = np.argwhere(wanted)
+        for chunk in chunks(len(cells)):
+            games, champions = cells[chunk].T
+            first_layer = self._seat_shares[open_seats[games], champions] + others[games]
+            logits[games, champions] = self._onwards(first_layer, ())[-1][:, 0]
+        return logits
+
+    def bounds_by_pick(
+        self, seats: np.ndarray, open_seats: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A lower and an upper bound on all `logits_by_pick`, from a pass in single precision."""
+        others = self._other_seats(seats, open_seats)
+        shares = self._single_shares[open_seats]
+        shares += others.astype(np.float32)[:, None, :]
+        outputs = self._in_single_precision._onwards(shares.reshape(-1, shares.shape[2]), ())
+        *hidden, last = (output.reshape(*shares.shape[:2], -1) for output in outputs)
+        first_terms = np.abs(others) + self._largest_shares[open_seats]
+        error = self._rounding_error(first_terms, [units.max(axis=1) for units in hidden])
+        return last[:, :, 0] - error, last[:, :, 0] + error
 
     def gradient(self, games: Games, salt: int) -> tuple[np.ndarray, list[np.ndarray]]:
         first_bias = self.weights[2]
@@ -123,6 +145,40 @@ class NeuralModel(WinModel):
     def _first_seat_with_bias(self) -> np.ndarray:
         return self._seat_shares[0] + self.weights[2]
 
+    @cached_property
+    def _single_shares(self) -> np.ndarray:
+        return self._seat_shares.astype(np.float32)
+
+    @cached_property
+    def _largest_shares(self) -> np.ndarray:
+        return np.abs(self._seat_shares).max(axis=1)
+
+    @cached_property
+    def _in_single_precision(self) -> "NeuralModel":
+        return self.with_weights(array.astype(np.float32) for array in self.weights)
+
+    @cached_property
+    def _unsigned_upper_layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(np.abs(matrix), np.abs(bias)) for matrix, bias in self.layers[1:]]
+
+    def _rounding_error(self, first_terms: np.ndarray, hidden: Sequence[np.ndarray]) -> np.ndarray:
+        """The most that single precision can move a game's logit, from its units' largest values.
+
+        The first layer rounds each of its terms twice. A later one does so at most once per input,
+        and for the weight and the bias. A ReLU never enlarges an error. One spare rounding per
+        layer covers the far smaller errors of double precision.
+        """
+        error = 3 * SINGLE_ROUNDING * first_terms
+        for inputs, (matrix, bias) in zip(hidden, self._unsigned_upper_layers):
+            share = (1 + SINGLE_ROUNDING) ** (matrix.shape[1] + 3) - 1
+            error = (error + share * inputs) @ matrix.T + share * bias
+        return error[:, :1]
+
+    def _other_seats(self, seats: np.ndarray, open_seats: np.ndarray) -> np.ndarray:
+        """Each game's first layer without the share of its open seat."""
+        held = seats[np.arange(len(seats)), open_seats]
+        return self._first_layer(seats) - self._seat_shares[open_seats, held]
+
     def _outputs(self, seats: np.ndarray, masks: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Every layer's output; `masks` say which hidden units to keep while training."""
         return self._onwards(self._first_layer(seats), masks)

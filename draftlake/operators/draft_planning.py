@@ -20,13 +20,18 @@ from draftlake.plans.sizing import collect_bounded
 _POSITION_NAMES = sorted(POSITIONS)
 # Enough drafts for efficient matrix products, and few enough for the processor's cache.
 _DRAFTS_PER_CHUNK = 1_024
+# Picks are ranked for many requests at once, so that the few contenders still fill a matrix.
+_PICKS_PER_RANKING = 16_384
+# Covers the rounding of a chance itself, which its logits' bounds don't.
+_CHANCE_MARGIN = 1e-12
 
 
 def next_pick_chances(requests: DataFrame, model: NeuralModel, places: int = 5) -> DataFrame:
     """Each unfinished draft's `chance_now`, and the picks with the best `chance_after`.
 
     Teams fill their first slots in list order, and an open slot holds an average champion. A
-    chance is the mean over playing Blue and playing Red.
+    chance is the mean over playing Blue and playing Red. Cheap bounds rule out the picks that
+    can't take a place; the others are scored and ranked in double precision.
     """
     index, vectors = model.index, model.weights[0]
     # Equal vectors are scored once, so that they tie exactly. The last stands for an open slot.
@@ -42,10 +47,17 @@ def next_pick_chances(requests: DataFrame, model: NeuralModel, places: int = 5)
 
     def answer(allies: pa.Array, enemies: pa.Array, taken: pa.Array) -> pa.Array:
         own, other, open_slot = slots(allies), slots(enemies), to_ragged(allies)[1]
-        as_blue = scorer.logits_by_pick(np.hstack([own, other]), open_slot)
-        as_red = scorer.logits_by_pick(np.hstack([other, own]), open_slot + TEAM_SIZE)
-        chances = 0.5 + (np.tanh(as_blue / 2) - np.tanh(as_red / 2)) / 4
-        after = np.where(not_in(taken, index), chances[:, option_of], -1)
+        as_blue, as_red = np.hstack([own, other]), np.hstack([other, own])
+        low, high = _chance_bounds(scorer, as_blue, as_red, open_slot)[:, :, option_of]
+        contenders = _contenders(low, high, not_in(taken, index), places)
+        asking, champions = np.nonzero(contenders)
+        wanted = np.zeros((len(own), len(options)), bool)
+        wanted[asking, option_of[champions]] = wanted[:, -1] = True
+        chances = _chance(
+            scorer.logits_by_pick(as_blue, open_slot, wanted),
+            scorer.logits_by_pick(as_red, open_slot + TEAM_SIZE, wanted),
+        )
+        after = np.where(contenders, chances[:, option_of], -1)
         best = np.argsort(-after, axis=1, kind="stable")[:, :places]
         after = np.take_along_axis(after, best, axis=1)
         counts = (after >= 0).sum(axis=1)
@@ -58,7 +70,7 @@ def next_pick_chances(requests: DataFrame, model: NeuralModel, places: int = 5)
 
     @F.arrow_udf("array<struct<champion_idx bigint, chance_now double, chance_after double>>")
     def best_picks(allies: pa.Array, enemies: pa.Array, taken: pa.Array) -> pa.Array:
-        step = max(_DRAFTS_PER_CHUNK // len(options), 1)
+        step = max(_PICKS_PER_RANKING // len(index), 1)
         parts = [slice(at, at + step) for at in range(0, len(allies), step)]
         return pa.concat_arrays([answer(allies[p], enemies[p], taken[p]) for p in parts])
 
@@ -115,6 +127,33 @@ def position_plans(
     return partial_teams(requests, index).select("request_id", F.inline(plans("allies", "taken")))
 
 
+def _chance(as_blue: np.ndarray, as_red: np.ndarray) -> np.ndarray:
+    """A team's mean chance of winning, from Blue's logits when it plays either side."""
+    return 0.5 + (np.tanh(as_blue / 2) - np.tanh(as_red / 2)) / 4
+
+
+def _chance_bounds(
+    scorer: NeuralModel, as_blue: np.ndarray, as_red: np.ndarray, open_slot: np.ndarray
+) -> np.ndarray:
+    """A lower and an upper bound on each draft's chance with every vector in its open slot."""
+    step, bounds = max(_DRAFTS_PER_CHUNK // len(scorer.weights[0]), 1), []
+    for at in range(0, len(open_slot), step):
+        part = slice(at, at + step)
+        blue_low, blue_high = scorer.bounds_by_pick(as_blue[part], open_slot[part])
+        red_low, red_high = scorer.bounds_by_pick(as_red[part], open_slot[part] + TEAM_SIZE)
+        bounds.append([_chance(blue_low, red_high), _chance(blue_high, red_low)])
+    return np.concatenate(bounds, axis=1)
+
+
+def _contenders(
+    low: np.ndarray, high: np.ndarray, available: np.ndarray, places: int
+) -> np.ndarray:
+    """Each request's available picks, without those that `places` others are sure to beat."""
+    surest = np.sort(np.where(available, low, -1), axis=1)[:, ::-1][:, :places]
+    beaten = high + _CHANCE_MARGIN < surest.min(axis=1, keepdims=True, initial=1)
+    return available & ~beaten
+
+
 def _likely_holders(members: np.ndarray, sizes: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """For each team, the member in each position, or -1. The members lie team after team."""
     holders = np.full((len(sizes), TEAM_SIZE), -1)
