draft_win_chances: share scores among requests about one draft

Symptom: Requests with the same allies and enemies each paid for their own network passes.
Evidence: Scoring still took 89 of 92 CPU seconds on 102,000 requests, which were dealt out by id alone.
Fix: Range partitions, whose number grows with the requests, bring equal drafts together and spread a common one by id; each request still applies its own bans.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 977 -> 648 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4986 -> 2535 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 236 -> 6 s, peak JVM execution memory of a task 117 -> 260 MB; with hot keys, at 1 GB of input CPU 1206 -> 599 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,6 +3,7 @@
 As in `advice`, what the vocabulary bounds travels to the requests, which are answered in place.
 """
 
+import math
 from itertools import permutations
 
 import numpy as np
@@ -22,6 +23,8 @@ _POSITION_NAMES = sorted(POSITIONS)
 _DRAFTS_PER_CHUNK = 1_024
 # Picks are ranked for many requests at once, so that the few contenders still fill a matrix.
 _PICKS_PER_RANKING = 16_384
+# One Arrow batch by default, so that all of a task's requests about one draft meet without a sort.
+_REQUESTS_PER_TASK = 10_000
 # Covers the rounding of a chance itself, which its logits' bounds don't.
 _CHANCE_MARGIN = 1e-12
 
@@ -45,18 +48,19 @@ def next_pick_chances(requests: DataFrame, model: NeuralModel, places: int = 5)
         filled[np.arange(TEAM_SIZE) < sizes[:, None]] = option_of[index.rows(codes)]
         return filled
 
-    def answer(allies: pa.Array, enemies: pa.Array, taken: pa.Array) -> pa.Array:
-        own, other, open_slot = slots(allies), slots(enemies), to_ragged(allies)[1]
-        as_blue, as_red = np.hstack([own, other]), np.hstack([other, own])
+    def answer(seats: np.ndarray, taken: pa.Array) -> pa.Array:
+        as_blue, draft_of = np.unique(seats, axis=0, return_inverse=True)
+        as_red = np.roll(as_blue, TEAM_SIZE, axis=1)
+        open_slot = (as_blue == len(options) - 1).argmax(axis=1)
         low, high = _chance_bounds(scorer, as_blue, as_red, open_slot)[:, :, option_of]
-        contenders = _contenders(low, high, not_in(taken, index), places)
+        contenders = _contenders(low[draft_of], high[draft_of], not_in(taken, index), places)
         asking, champions = np.nonzero(contenders)
-        wanted = np.zeros((len(own), len(options)), bool)
-        wanted[asking, option_of[champions]] = wanted[:, -1] = True
+        wanted = np.zeros((len(as_blue), len(options)), bool)
+        wanted[draft_of[asking], option_of[champions]] = wanted[:, -1] = True
         chances = _chance(
             scorer.logits_by_pick(as_blue, open_slot, wanted),
             scorer.logits_by_pick(as_red, open_slot + TEAM_SIZE, wanted),
-        )
+        )[draft_of]
         after = np.where(contenders, chances[:, option_of], -1)
         best = np.argsort(-after, axis=1, kind="stable")[:, :places]
         after = np.take_along_axis(after, best, axis=1)
@@ -70,16 +74,21 @@ def next_pick_chances(requests: DataFrame, model: NeuralModel, places: int = 5)
 
     @F.arrow_udf("array<struct<champion_idx bigint, chance_now double, chance_after double>>")
     def best_picks(allies: pa.Array, enemies: pa.Array, taken: pa.Array) -> pa.Array:
-        step = max(_PICKS_PER_RANKING // len(index), 1)
-        parts = [slice(at, at + step) for at in range(0, len(allies), step)]
-        return pa.concat_arrays([answer(allies[p], enemies[p], taken[p]) for p in parts])
+        seats = np.hstack([slots(allies), slots(enemies)])
+        by_draft, step = np.lexsort(seats.T), max(_PICKS_PER_RANKING // len(index), 1)
+        parts = [by_draft[at : at + step] for at in range(0, len(seats), step)]
+        answers = pa.concat_arrays([answer(seats[p], taken.take(p)) for p in parts])
+        return answers.take(np.argsort(by_draft))
 
     states = draft_states(requests, index, in_order=True).where(
         (F.size("allies") < TEAM_SIZE) & (F.size("enemies") <= TEAM_SIZE)
     )
+    # A request is a few bytes but hundreds of network passes, so bytes can't size the tasks.
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(requests.count() / _REQUESTS_PER_TASK), 2 * cores)
     return (
-        # A request is a few bytes but hundreds of network passes, so bytes can't size the tasks.
-        states.repartition(2 * requests.sparkSession.sparkContext.defaultParallelism, "request_id")
+        # Ranges let equal drafts share their scores, and the id spreads a common one over tasks.
+        states.repartitionByRange(tasks, "allies", "enemies", "request_id")
         .select("request_id", F.posexplode(best_picks("allies", "enemies", "taken")))
         .selectExpr("request_id", "pos + 1 AS place", "col.*")
         .select(*ANSWER, "chance_now", "chance_after")

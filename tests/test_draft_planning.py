@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.models.neural import NeuralModel
@@ -74,3 +75,29 @@ def test_odd_requests_are_ranked_exactly_however_close_the_picks_are(spark, spre
 
 def test_no_requests_get_no_answers(spark):
     assert rows_of(next_pick_chances(table_of(spark, "draft_requests", []), MODEL)) == []
+
+
+def test_requests_about_one_draft_share_its_scores_but_not_their_bans(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    class CountingModel(NeuralModel):
+        def bounds_by_pick(self, seats, open_seats):
+            scored.add(len(seats))
+            return super().bounds_by_pick(seats, open_seats)
+
+    requests = [
+        {"request_id": at, "allies": [[1, 2], [2, 1]][at % 2], "bans": list(range(at % 50))}
+        for at in range(200)
+    ]
+    model = CountingModel(MODEL.index, MODEL.weights)
+    found = next_pick_chances(table_of(spark, "draft_requests", requests), model).collect()
+    assert sorted(map(tuple, found)) == plain_answers(MODEL, requests)
+    assert 0 < scored.value < 40
+
+
+def test_a_common_draft_is_spread_over_tasks_that_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr("draftlake.operators.draft_planning._REQUESTS_PER_TASK", 50)
+    requests = [{"request_id": at, "allies": [1]} for at in range(1_000)]
+    found = next_pick_chances(table_of(spark, "draft_requests", requests), MODEL, places=1)
+    sizes = rows_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 20 and max(sizes) < (100,)
