lineup_history: shuffle a team once per lead champion

Symptom: Looking up lineups shuffled 273 MB for 64 MB of input.
Evidence: Each team travelled once per asked pair of its champions, which made 11.6 million rows and 156 MB.
Fix: Pairs with the same lower champion share one copy of a team and are told apart in the task; large groups are still cut into shares, and go by pair where that moves fewer rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1215 -> 1093 s, shuffle 3.30 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 370 -> 206 MB; at 6 GB of input CPU 4855 -> 4329 s, shuffle 20.18 -> 13.20 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1161 -> 1053 s, shuffle 2.72 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 370 -> 240 MB.

@@ -1,15 +1,16 @@
 """Count the teams that hold some champions, and whose opponents hold some others.
 
-A team that holds a question's allies holds the rarest pair among them. So Spark groups each
-question with the teams of that one pair, and a team is shuffled at most ten times, however many
-questions there are. Within a group, bitmaps compare a question with 64 teams at a time.
+A team that holds a question's allies holds the rarest pair among them, so a question need only meet
+the teams of that pair. The pairs with the same lower member, their lead, share a route through the
+shuffle, so a team travels four times instead of ten. A lead keeps a route per pair only where that
+moves fewer rows. Within a group, bitmaps compare a question with 64 teams of its pair at a time.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlake.conventions import TEAM_SIZE
@@ -17,11 +18,13 @@ from draftlake.functions.teams import code_layout, set_members
 from draftlake.models.arrays import to_matrix
 from draftlake.plans.joins import lookup_join
 from draftlake.plans.workspace import materialize
+from draftlake.session import shuffle_partitions
 
 COUNTS = ("teams", "wins", "faced", "faced_wins")
-# A pair with more teams is cut into shares, each of which answers all of the pair's questions.
+# A route with more teams is cut into shares, each of which answers all of the route's questions.
 TEAMS_PER_SHARE = 500_000
-TEAMS_PER_TASK = 2_000_000
+# An average, low enough for several whole shares to be hashed to one task.
+TEAMS_PER_TASK = 500_000
 # Each champion has a bitmap of this many 64-bit words, marking the partners asked about with it.
 SIEVE_WORDS = 8
 # Few enough bitmap words to stay in the processor's cache.
@@ -35,28 +38,33 @@ def count_lineups(questions: DataFrame, teams: DataFrame, largest: int) -> DataF
     `set_code` of numbers up to `largest`.
     """
     pairs = _by_partner(_by_lead(teams, "team", largest), largest)
-    sizes = materialize(pairs.groupBy("pair").agg(F.count("*").alias("size")))
+    # A team has one first partner per lead, so `led` adds up to the number of a lead's teams.
+    led = F.count_if(F.col("partner") == F.get("partners", 0)).alias("led")
+    sizes = materialize(pairs.groupBy("pair").agg(F.count("*").alias("size"), led))
     choices = _by_partner(_by_lead(questions, "core", largest), largest)
     asked = materialize(
-        lookup_join(choices, sizes, ["pair"], spread_by="rivals")
+        lookup_join(choices, sizes.drop("led"), ["pair"], spread_by="rivals")
         .groupBy("core", "rivals")
-        .agg(F.min_by("pair", "size").alias("pair"), F.min("size").alias("size"))
-        .withColumn("shares", F.ceil(F.col("size") / TEAMS_PER_SHARE))
+        .agg(F.min_by("pair", "size").alias("pair"))
     )
-    wanted = materialize(asked.select("pair", "size", "shares").distinct())
-    listings = wanted.agg(F.sum("size")).first()[0] or 0
+    wanted = materialize(_routed_pairs(asked, sizes, _share_size(sizes), largest))
+    routes = materialize(wanted.select("route", "size", "shares").distinct())
+    listings = routes.agg(F.sum("size")).first()[0] or 0
     cores = teams.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(listings / TEAMS_PER_TASK), cores)
 
-    group = (F.col("share") * (largest + 1) ** 2 + F.col("pair")).alias("group")
-    copied = asked.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
-    copied = copied.select(group, "core", "rivals")
-    dealt = _teams_by_pair(teams, wanted, largest).select(group, "won", "team", "opponents")
+    group = (F.col("share") * (largest + 1) ** 2 + F.col("route")).alias("group")
+    copied = (
+        lookup_join(asked, wanted, ["pair"], spread_by="rivals")
+        .withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+        .select(group, "partner", "core", "rivals")
+    )
+    dealt = _teams_by_pair(teams, wanted, routes, largest).select(group, "won", "team", "opponents")
     left, right = (side.repartition(tasks, "group").groupBy("group") for side in (copied, dealt))
     schema = questions.withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("bigint"))).schema
     return (
         left.cogroup(right)
-        .applyInArrow(lambda some, theirs: _count_group(some, theirs, largest), schema)
+        .applyInArrow(lambda some, theirs: _count_by_pair(some, theirs, largest), schema)
         .groupBy("core", "rivals")
         .agg(*[F.sum(name).alias(name) for name in COUNTS])
     )
@@ -77,29 +85,94 @@ def _by_partner(leads: DataFrame, largest: int) -> DataFrame:
     return leads.withColumn("partner", F.explode("partners")).withColumn("pair", pair)
 
 
-def _teams_by_pair(teams: DataFrame, wanted: DataFrame, largest: int) -> DataFrame:
-    """Each team under those of its pairs that are `wanted`, in one `share` of each.
+def _route() -> Column:
+    """A pair's own number if its lead goes `by_pair`, else one number for all of the lead's."""
+    return F.expr("if(by_pair, pair, pair - partner)")
+
+
+def _share_size(sizes: DataFrame) -> int:
+    """`TEAMS_PER_SHARE`, or fewer if the few leads would otherwise leave partitions idle."""
+    spark, listings = sizes.sparkSession, sizes.agg(F.sum("led")).first()[0] or 1
+    partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return min(math.ceil(listings / partitions), TEAMS_PER_SHARE)
 
-    The sieve drops other pairs before the join, which is a shuffle if many are wanted.
+
+def _routed_pairs(asked: DataFrame, sizes: DataFrame, share_size: int, largest: int) -> DataFrame:
+    """Each pair that is asked about with its `route`, and the route's `size` and `shares`.
+
+    One route for a whole lead saves copies of teams, but its questions go to more shares.
+    """
+
+    def shares(size: Column) -> Column:
+        return F.ceil(size / share_size)
+
+    def rows_moved(size: Column, questions: Column) -> Column:
+        # A question goes to every share, and a count comes back from each.
+        return size + 2 * questions * shares(size)
+
+    def of_lead(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy("lead"))
+
+    size, questions = F.col("size"), F.col("count")
+    lead_size = F.least(of_lead("led"), of_lead(F.when(questions > 0, size)))
+    by_pair = of_lead(rows_moved(size, questions)) < rows_moved(lead_size, of_lead(questions))
+    return (
+        sizes.join(asked.groupBy("pair").count(), "pair", "left")
+        .selectExpr("*", f"pair div {largest + 1} AS lead", f"pair % {largest + 1} AS partner")
+        .withColumns({"by_pair": by_pair, "size": F.when(by_pair, size).otherwise(lead_size)})
+        .where(questions > 0)
+        .withColumns({"route": _route(), "shares": shares(size)})
+        .drop("led", "count")
+    )
+
+
+def _teams_by_pair(
+    teams: DataFrame, wanted: DataFrame, routes: DataFrame, largest: int
+) -> DataFrame:
+    """Each team once on every `route` that one of its `wanted` pairs takes, in one `share` of it.
+
+    The sieve drops other pairs before the join, which is a shuffle if there are many routes.
     """
 
     def place(partner: Column) -> tuple[Column, Column]:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (partner % 64).cast("int"))
         return (F.shiftright(partner, 6) % SIEVE_WORDS).cast("int"), bit
 
-    word, bit = place(F.col("pair") % (largest + 1))
+    def may_be_wanted(partner: Column) -> Column:
+        word, bit = place(partner)
+        return F.get("sieve", word).bitwiseAND(bit) != 0
+
+    word, bit = place(F.col("partner"))
     sieve = F.array(*[F.bit_or(F.when(word == at, bit)) for at in range(SIEVE_WORDS)])
-    lead = F.expr(f"pair div {largest + 1} AS lead")
-    sieves = materialize(wanted.groupBy(lead).agg(sieve.alias("sieve")))
+    sieves = materialize(wanted.groupBy("lead", "by_pair").agg(sieve.alias("sieve")))
     leads = lookup_join(_by_lead(teams, "team", largest), sieves, ["lead"], spread_by="game")
-    word, bit = place(F.col("partner"))
-    listed = _by_partner(leads, largest).where(F.get("sieve", word).bitwiseAND(bit) != 0)
+    partners = [F.get("partners", at) for at in range(TEAM_SIZE - 1)]
+    first_wanted = F.coalesce(*[F.when(may_be_wanted(partner), partner) for partner in partners])
+    one_per_route = F.when(F.col("by_pair"), F.col("partners")).otherwise(F.array(first_wanted))
+    listed = (
+        _by_partner(leads.withColumn("partners", one_per_route), largest)
+        .where(may_be_wanted(F.col("partner")))
+        .withColumn("route", _route())
+    )
     share = F.pmod("game", "shares")
-    return lookup_join(listed, wanted, ["pair"], spread_by="game").withColumn("share", share)
+    return lookup_join(listed, routes, ["route"], spread_by="game").withColumn("share", share)
+
+
+def _count_by_pair(questions: pa.Table, teams: pa.Table, largest: int) -> pa.Table:
+    """The `COUNTS` of a lead's questions, each among the teams that hold its `partner` too."""
+    teams, partners = teams.combine_chunks(), questions["partner"].to_numpy()
+    # Integers of up to 16 bits are sorted by radix, in linear time.
+    members = _members(teams["team"], largest).astype(np.min_scalar_type(largest)).ravel()
+    ends = np.cumsum(np.bincount(members, minlength=largest + 1))
+    seats, counted = np.argsort(members, kind="stable"), []
+    for partner in np.unique(partners):
+        holders = teams.take(seats[ends[partner - 1] : ends[partner]] // TEAM_SIZE)
+        counted.append(_count_group(questions.filter(partners == partner), holders, largest))
+    return pa.concat_tables(counted).combine_chunks()
 
 
 def _count_group(questions: pa.Table, teams: pa.Table, largest: int) -> pa.Table:
-    """The questions of one group with their `COUNTS` among its teams."""
+    """The questions of one pair with their `COUNTS` among its teams."""
     won = teams["won"].to_numpy()
     # Winners fill the first words of a bitmap and losers the rest, so one count yields both.
     win_words = math.ceil(won.sum() / 64)

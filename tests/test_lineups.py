@@ -1,6 +1,7 @@
 """Lineup counts against a comparison of every request with every team."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from draftlake.functions.teams import set_code
 from draftlake.models.champion_index import ChampionIndex
 from draftlake.operators import lineups
 from draftlake.operators.request_history import lineup_records
-from tests.support import rows_of, table_of
+from tests.support import rows_of, settings, table_of
 
 GAMES = "gameid int, blue_champions array<bigint>, red_champions array<bigint>, result_binary int"
 
@@ -59,3 +60,75 @@ def test_only_the_questions_asked_are_counted(spark):
     questions = ids.where("id % 2 = 0").select(coded("1", "2"), rivals).toDF("core", "rivals")
     found = lineups.count_lineups(questions, teams, 200)
     assert rows_of(found, *lineups.COUNTS) == [(4_900, 4_900, 1, 1)] * 2_450
+
+
+@pytest.fixture
+def team_copies(monkeypatch):
+    """The number of team rows that each count sends to its shuffle."""
+    copies, deal = [], lineups._teams_by_pair
+
+    def counted(*given):
+        copies.append((dealt := deal(*given)).count())
+        return dealt
+
+    monkeypatch.setattr(lineups, "_teams_by_pair", counted)
+    return copies
+
+
+def records(spark, requests, games, champions=12):
+    frames = table_of(spark, "draft_requests", requests), spark.createDataFrame(games, GAMES)
+    return rows_of(lineup_records(*frames, ChampionIndex(np.arange(champions))))
+
+
+def test_a_team_is_shuffled_once_per_lead_however_many_pairs_are_asked(spark, team_copies):
+    games = [(number, [0, 1, 2, 3, 4], [5, 6, 7, 8, 9], number % 2) for number in range(50)]
+    requests = [
+        {"request_id": number, "allies": list(pair), "enemies": [9]}
+        for number, pair in enumerate(combinations(range(5), 2))
+    ]
+    assert records(spark, requests, games) == [plain_record(one, games) for one in requests]
+    assert team_copies == [4 * len(games)]
+
+
+@pytest.mark.parametrize(("enemy_sets", "copies"), [(1, 30), (20, 40)])
+def test_a_lead_goes_by_pair_if_copying_its_questions_costs_more(
+    spark, monkeypatch, team_copies, enemy_sets, copies
+):
+    monkeypatch.setattr(lineups, "TEAMS_PER_SHARE", 20)
+    blues = [[0, 1, 1, 1, 1], [0, 2, 2, 2, 2], [0, 1, 2, 2, 2]] * 10
+    games = [(number, blue, [5, 6, 7, 8, 9], number % 2) for number, blue in enumerate(blues)]
+    requests = [
+        {"request_id": 2 * number + partner, "allies": [0, partner], "enemies": list(enemies)}
+        for number, enemies in zip(range(enemy_sets), combinations(range(5, 12), 2))
+        for partner in (1, 2)
+    ]
+    assert records(spark, requests, games) == [plain_record(one, games) for one in requests]
+    assert team_copies == [copies]
+
+
+def test_shares_shrink_to_fill_the_partitions_and_stay_bounded(spark):
+    few, many = (spark.createDataFrame([(led,)], "led bigint") for led in (10_000, 10**12))
+    with settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        assert lineups._share_size(few) == 100
+        assert lineups._share_size(many) == lineups.TEAMS_PER_SHARE
+
+
+def test_a_partner_that_only_slips_through_the_sieve_hides_no_team(spark):
+    twin = 1 + 64 * lineups.SIEVE_WORDS
+    games = [(1, [0, 1, twin, 2, 3], [5, 6, 7, 8, 9], 1), (2, [0, 1, 2, 3, 4], [5, 6, 7, 8, 9], 1)]
+    requests = [{"request_id": 1, "allies": [0, twin]}]
+    assert records(spark, requests, games, champions=twin + 1) == [(1, 1, 1, 1, 1)]
+
+
+def test_odd_requests_and_games_keep_their_records(spark):
+    games = [(None, [0, 1, 1, 2, 3], [0, 1, 7, 8, 9], 1)] * 2
+    requests = [
+        {"request_id": 1},
+        {"request_id": 2, "allies": [1, None, 1, 99]},
+        {"request_id": 3, "allies": [1, None, 0, 1, 99], "enemies": [None, 9, 9, 99]},
+        {"request_id": 4, "allies": [0, 1]},
+        {"request_id": 5, "allies": [10, 11], "enemies": []},
+    ] * 2
+    assert records(spark, requests, games) == [(3, 4, 2, 2, 2), (4, 4, 2, 4, 2), (5, 0, 0, 0, 0)]
+    assert records(spark, requests, []) == [(number, 0, 0, 0, 0) for number in (3, 4, 5)]
+    assert records(spark, [], games) == []
