draft_win_chances: keep fewer copies of the model in a task

Symptom: Bounding the picks made each Python worker a few megabytes larger.
Evidence: It copied the first layer twice for no use; the executor peak was 920 and 859 MB in two runs.
Fix: Round only the later layers, and find the largest shares without a copy.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 977 -> 648 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4986 -> 2535 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 236 -> 6 s, peak JVM execution memory of a task 117 -> 260 MB; with hot keys, at 1 GB of input CPU 1206 -> 599 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -151,11 +151,13 @@ class NeuralModel(WinModel):
 
     @cached_property
     def _largest_shares(self) -> np.ndarray:
-        return np.abs(self._seat_shares).max(axis=1)
+        return np.maximum(self._seat_shares.max(axis=1), -self._seat_shares.min(axis=1))
 
     @cached_property
     def _in_single_precision(self) -> "NeuralModel":
-        return self.with_weights(array.astype(np.float32) for array in self.weights)
+        """The model with the layers after the first rounded to single precision."""
+        upper = [array.astype(np.float32) for array in self.weights[3:]]
+        return self.with_weights([*self.weights[:3], *upper])
 
     @cached_property
     def _unsigned_upper_layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
